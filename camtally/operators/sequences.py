@@ -43,6 +43,26 @@ def with_previous(
     )
 
 
+def running_sum(
+    rows: DataFrame, key: Sequence[str], position: str, value: str, sum_as: str
+) -> DataFrame:
+    """Add the sum of the key's ``value`` up to and including each row.
+
+    ``rows`` has one row per key and position, without nulls. Each block is summed on its own and
+    then raised by the total of the blocks before it.
+    """
+    blocks = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
+    earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocks.groupBy(*key, "_block")
+        .agg(F.sum(value).alias("_total"))
+        .select(*key, "_block", F.zeroifnull(F.sum("_total").over(earlier)).alias("_carried"))
+    )
+    so_far = Window.partitionBy(*key, "_block").orderBy(position)
+    total = F.col("_carried") + F.sum(value).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    return blocks.join(carried, [*key, "_block"]).select(*rows.columns, total.alias(sum_as))
+
+
 def as_of_join(
     rows: DataFrame, history: DataFrame, key: Sequence[str], position: str, value: str
 ) -> DataFrame:
