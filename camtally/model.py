@@ -76,6 +76,7 @@ LOCATION_UPDATES = schema_of(
     {"is_removed": BooleanType(), "effective_at": TimestampType()},
 )
 LOCATION_GRANTS = schema_of({STAFF: LongType(), LOCATION: LongType()})
+NAMED_DETECTIONS = schema_of(DETECTIONS, {LOCATION_NAME: StringType(), ARRIVED_AT: TimestampType()})
 ITEM_COUNTS = schema_of({LOCATION: LongType(), ITEM: StringType(), ITEM_COUNT: LongType()})
 RANKING = schema_of(
     {LOCATION: LongType(), ITEM_RANK: IntegerType(), ITEM: StringType(), ITEM_COUNT: LongType()}

@@ -1,11 +1,11 @@
 """Matching rows against the location table. A location is known if its id is listed there."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from camtally.model import LOCATION
+from camtally.model import LOCATION, LOCATION_NAME
 from camtally.operators.joins import lookup_join
-from camtally.plans.locations.directory import location_names
+from camtally.plans.locations.directory import location_names, location_versions
 
 IS_KNOWN = "is_known"
 
@@ -27,3 +27,25 @@ def with_location_names(rows: DataFrame, locations: DataFrame, strategy: str = "
     """The rows at known locations, each with its location's name."""
     names = location_names(locations)
     return lookup_join(rows, names, LOCATION, strategy=strategy, no_larger_than=locations)
+
+
+def with_names_as_of(
+    rows: DataFrame, instant: str, locations: DataFrame, updates: DataFrame
+) -> DataFrame:
+    """The rows whose location existed at their ``instant``, with the name that it had then.
+
+    Only the versions in force during the rows' span of time are joined: for a short span, such as
+    a micro-batch, that is one version per location however long its history is.
+    """
+    at = F.unix_micros(instant)
+    [(first, last)] = rows.agg(F.min(at), F.max(at)).collect()
+    versions = location_versions(locations, updates).where(_in_force(F.lit(first), F.lit(last)))
+    entries = updates.unionByName(locations, allowMissingColumns=True)
+    joined = lookup_join(rows, versions, LOCATION, no_larger_than=entries)
+    return joined.where(_in_force(at, at)).select(*rows.columns, LOCATION_NAME)
+
+
+def _in_force(first: Column, last: Column) -> Column:
+    """Whether a version was valid at any time between two epoch microseconds, both included."""
+    start, end = F.unix_micros("valid_from"), F.unix_micros("valid_to")
+    return (start.isNull() | (start <= last)) & (end.isNull() | (end > first))
