@@ -1,38 +1,20 @@
 """Commands for the batch jobs."""
 
-import inspect
 from argparse import Namespace
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from camtally.archive import queries as archive
+from camtally.catalog import named_queries
 from camtally.cli.options import add_command, positive
 from camtally.model import DETECTIONS, LOCATION_UPDATES, LOCATIONS
 from camtally.operators.skew import DEFAULT_SPLITS
-from camtally.plans.capacity import queries as capacity
-from camtally.plans.detector import queries as detector
-from camtally.plans.locations import queries as locations
 from camtally.plans.locations.directory import LocationStore
-from camtally.plans.quality import queries as quality
-from camtally.plans.ranking import queries as ranking
 from camtally.plans.ranking.core import DEFAULT_TOP
 from camtally.plans.ranking.incremental import IncrementalRanking
 from camtally.plans.ranking.job import PREVIEW_ROWS, preview, run_job
 from camtally.sources.sinks import check_output_path, replace_table
 from camtally.sources.synthetic import sample_detections, sample_locations
 from camtally.sources.tables import Tables, read_table
-from camtally.streaming import queries as streaming
-
-
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every job that runs over a folder of tables, by name."""
-    return {
-        name: function
-        for module in (ranking, locations, quality, capacity, detector, archive, streaming)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
 
 
 def add_commands(commands) -> None:
@@ -79,9 +61,9 @@ def add_commands(commands) -> None:
     group = commands.add_parser("query", help=summary, description=summary)
     queries = group.add_subparsers(required=True, metavar="NAME")
     for name, query in named_queries().items():
-        parser = add_command(queries, name, query, tables="a folder of NAME.parquet tables")
+        parser = add_command(queries, name, query.run, tables="a folder of NAME.parquet tables")
         parser.add_argument("--output", metavar="PATH", help="write here instead of printing")
-        parser.set_defaults(run=_query, query=query)
+        parser.set_defaults(run=_query, query=query.run)
 
 
 def _rank(spark: SparkSession, given: Namespace) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from camtally.arguments import as_list
-from camtally.operators.skew import heavy_keys, salt
+from camtally.operators.skew import heavy_keys
 from camtally.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.camtally.broadcastLimitBytes"
@@ -85,13 +85,18 @@ def near_ids(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: list[str], how: str, strategy: str
 ) -> DataFrame:
-    """Split the rows of each hot key into parts and give every part a copy of its matches."""
+    """Split the rows of each hot key into parts and give every part a copy of its matches.
+
+    A row's part follows from the partition it comes from. That separates even identical rows, and
+    is the same again when a lost task is retried.
+    """
+    if how in ("left_semi", "left_anti"):
+        table = table.select(*key).distinct()
     fingerprint = F.xxhash64(*key)
     hot = heavy_keys(rows, fingerprint.alias("fingerprint"), _HOT_KEY_SHARE).collect()
     is_hot = fingerprint.isin([row.fingerprint for row in hot])
     splits = shuffle_partitions(rows.sparkSession)
-    spread_by = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    parts = rows.withColumn("_part", F.when(is_hot, salt(spread_by, splits)).otherwise(0))
+    parts = rows.withColumn("_part", F.when(is_hot, F.spark_partition_id() % splits).otherwise(0))
     last_part = F.when(is_hot, splits - 1).otherwise(0)
     copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), last_part)))
     return parts.join(copies.hint(strategy), [*key, "_part"], how).drop("_part")
