@@ -24,7 +24,7 @@ from camtally.arguments import require_positive
 from camtally.functions.times import event_date
 from camtally.model import DELIVERY, DETECTED_AT, EVENT_DATE, LOCATION, schema_of
 from camtally.operators.skew import salt
-from camtally.sources.files import Files
+from camtally.sources.files import Files, escape_glob
 from camtally.sources.versions import empty_table
 
 GROUP = "location_group"
@@ -110,8 +110,9 @@ class Archive:
             reader = reader.schema(schema_of(schema, levels))
         else:
             return empty_table(self.spark, schema_of(schema, levels))
-        dates = sorted({f"{self.root}/{EVENT_DATE}={part.event_date or _UNDATED}" for part in parts})
-        rows = reader.parquet(*dates).withColumn(EVENT_DATE, F.col(EVENT_DATE).cast("date"))
+        dates = sorted({str(part.event_date or _UNDATED) for part in parts})
+        rows = reader.parquet(*(f"{escape_glob(self.root)}/{EVENT_DATE}={day}" for day in dates))
+        rows = rows.withColumn(EVENT_DATE, F.col(EVENT_DATE).cast("date"))
         key = F.concat_ws("/", F.col(EVENT_DATE).cast("string"), LOAD)
         return rows.where(key.isin([part.key for part in parts]))
 

@@ -9,6 +9,15 @@ from camtally.arguments import ColumnOrName, as_column
 
 SEPARATORS = " -_"
 
+# Spark's names for the JSON types. Any other name is that of a kind of number.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def folded(text: ColumnOrName) -> Column:
     """The text with A to Z lowered and spaces, hyphens and underscores removed."""
@@ -33,5 +42,5 @@ def json_object(text: ColumnOrName) -> Column:
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: null, boolean, number, string, array or object."""
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    named = kind.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT")
-    return F.when(kind == "VOID", "null").when(named, F.lower(kind)).otherwise("number")
+    names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
+    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))

@@ -34,6 +34,7 @@ STAFF = "staff_oid"
 EVENT_DATE = "event_date"
 ITEM_COUNT = "item_count"
 ITEM_RANK = "item_rank"
+DELTA = "delta"
 
 
 def schema_of(*parts: StructType | dict[str, DataType]) -> StructType:

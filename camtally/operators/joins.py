@@ -33,8 +33,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it fits. Meant for joins on keys that cannot be hot."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """Mark a table for broadcast if it fits, else for a sort-merge join on keys that are not hot."""
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 def lookup_join(

@@ -4,14 +4,14 @@ A plain window would sort all rows of a key in one task. These operators cut the
 blocks, so the size of every sorted group is bounded whatever share of the table one key holds.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from camtally.arguments import require_positive
-from camtally.operators.joins import lookup_join
+from camtally.operators.joins import broadcast_if_small, lookup_join
 from camtally.sources.workspace import materialize
 
 _BLOCK_BITS = 14
@@ -51,16 +51,8 @@ def running_sum(
     ``rows`` has one row per key and position, without nulls. Each block is summed on its own and
     then raised by the total of the blocks before it.
     """
-    blocks = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
-    earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocks.groupBy(*key, "_block")
-        .agg(F.sum(value).alias("_total"))
-        .select(*key, "_block", F.zeroifnull(F.sum("_total").over(earlier)).alias("_carried"))
-    )
-    so_far = Window.partitionBy(*key, "_block").orderBy(position)
-    total = F.col("_carried") + F.sum(value).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    return blocks.join(carried, [*key, "_block"]).select(*rows.columns, total.alias(sum_as))
+    summed = _accumulate(rows.withColumn(sum_as, F.col(value)), key, position, sum_as, F.sum)
+    return summed.withColumn(sum_as, F.col(sum_as) + F.zeroifnull("_carried")).drop("_carried")
 
 
 def as_of_join(
@@ -79,28 +71,11 @@ def as_of_join(
         .dropna(subset=at)
         .groupBy(*at)
         .agg(F.max(value).alias(value), F.max("_asked").alias("_asked"))
-        .withColumn("_block", F.shiftright(position, _BLOCK_BITS))
-    )
-    in_block = Window.partitionBy(*key, "_block").orderBy(position)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = points.withColumns(
-        {
-            value: F.last(value, ignorenulls=True).over(so_far),
-            "_closes": F.lead(position).over(in_block).isNull(),
-        }
-    ).where(F.col("_asked") | F.col("_closes"))
-    filled = materialize(filled, "as-of")
-
-    earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = filled.where("_closes").select(
-        *key, "_block", F.last(value, ignorenulls=True).over(earlier).alias("_carried")
-    )
-    answers = (
-        filled.where("_asked")
-        .join(carried, [*key, "_block"])
-        .select(*at, F.coalesce(value, "_carried").alias(value))
     )
-    return lookup_join(rows, answers, at, "left", no_larger_than=filled)
+    last_stated = partial(F.last, ignorenulls=True)
+    filled = _accumulate(points, key, position, value, last_stated, keep=F.col("_asked"))
+    answers = filled.select(*at, F.coalesce(value, "_carried").alias(value))
+    return lookup_join(rows, answers, at, "left")
 
 
 def missing_ranges(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame:
@@ -138,6 +113,35 @@ def missing_ranges(rows: DataFrame, key: Sequence[str], position: str) -> DataFr
     )
 
 
+def _accumulate(
+    rows: DataFrame,
+    key: Sequence[str],
+    position: str,
+    value: str,
+    aggregate: Callable[[str], Column],
+    keep: Column | None = None,
+) -> DataFrame:
+    """Replace ``value`` by its aggregate from the start of the row's block up to the row.
+
+    The column ``_carried`` holds the aggregate of all the key's blocks before. Only the rows that
+    satisfy ``keep`` are returned, though all take part.
+    """
+    keep = F.lit(True) if keep is None else keep
+    in_block = Window.partitionBy(*key, "_block").orderBy(position)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS)).withColumns(
+        {value: aggregate(value).over(so_far), "_closes": F.lead(position).over(in_block).isNull()}
+    )
+    blocks = materialize(blocks.where(keep | F.col("_closes")), "blocks")
+
+    earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.where("_closes").select(
+        *key, "_block", aggregate(value).over(earlier).alias("_carried")
+    )
+    joined = blocks.where(keep).join(broadcast_if_small(carried), [*key, "_block"])
+    return joined.select(*rows.columns, "_carried")
+
+
 def _positions_of(bits: Column) -> Column:
     """The positions that the set bits of the word at ``_base`` stand for, ascending."""
     indexes = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda index: F.getbit(bits, index) == 1)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from camtally.arguments import require_positive
 from camtally.functions.times import MICROS_PER_SECOND, hour_start
 from camtally.functions.values import as_rows
-from camtally.model import ARRIVED_AT, DELIVERY, DETECTION
+from camtally.model import ARRIVED_AT, DETECTION
 from camtally.operators.joins import lookup_join
 from camtally.operators.sequences import running_sum
+from camtally.session import shuffle_partitions
 from camtally.sources.workspace import materialize, scratch_folder
 
 CANDIDATE_WINDOWS = (10, 60, 600, 3_600, 86_400)
@@ -52,7 +53,7 @@ def retries_caught(feed: DataFrame, windows: Sequence[int] = CANDIDATE_WINDOWS)
     joined back to their deliveries.
     """
     micros = _window_micros(windows)
-    arrivals = feed.select(DETECTION, DELIVERY, F.unix_micros(ARRIVED_AT).alias("at"))
+    arrivals = feed.select(DETECTION, F.unix_micros(ARRIVED_AT).alias("at"))
     per_id = arrivals.groupBy(DETECTION).agg(
         F.min("at").alias("first_at"),
         (F.max("at") - F.min("at")).alias("span"),
@@ -111,17 +112,21 @@ def _contending_seconds(instants: DataFrame, windows: list[int], scratch: str) -
         for window in windows
         for at, entering, change in ((second, arrived, arrived), (second + window, F.lit(0), -arrived))
     )
-    per_second = materialize(instants.groupBy(second).count(), "per-second", scratch)
+    # Each second turns into many steps, so the seconds are kept spread over all partitions.
     changes = (
-        per_second.select(steps)
+        instants.groupBy(second)
+        .count()
+        .repartition(shuffle_partitions(instants.sparkSession), second)
+        .select(steps)
         .groupBy(WINDOW, second)
         .agg(F.sum("entering").alias("entering"), F.sum("change").alias("change"))
     )
     levels = running_sum(changes, [WINDOW], "second", "change", "closing").where("entering > 0")
-    levels = materialize(levels.selectExpr("*", "closing - change AS opening"), "levels", scratch)
+    levels = levels.withColumn("opening", F.col("closing") - F.col("change"))
     best = dict(levels.groupBy(WINDOW).agg(F.max("closing")).collect())
     floor = F.coalesce(*(F.when(F.col(WINDOW) == w, best.get(w, 0)) for w in windows))
-    return levels.where(F.col("opening") + F.col("entering") >= floor)
+    contenders = levels.where(F.col("opening") + F.col("entering") >= floor)
+    return materialize(contenders, "contenders", scratch)
 
 
 def _exact_peaks(instants: DataFrame, contenders: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ class LocationStore:
         """Store a new version with the updates applied. Readers see the old one until then."""
         both = self._table.read().unionByName(updates)
         latest = keep_highest(both, LOCATION, ["effective_at", "update_id"])
-        self._table.replace(latest, self._table.next_version())
+        self._table.replace(latest, self._table.last_version() + 1)
 
     def read(self) -> DataFrame:
         """The locations that exist now, each with its ``last_update_id`` if it has one."""

@@ -3,8 +3,9 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from camtally.functions.text import json_object, json_type
 from camtally.functions.values import as_rows
@@ -18,6 +19,7 @@ from camtally.model import (
     OFFSET,
     PAYLOAD,
     SHARD,
+    schema_of,
 )
 from camtally.operators.sequences import missing_ranges
 from camtally.session import overridden
@@ -25,6 +27,8 @@ from camtally.sources.workspace import materialize
 
 REASON = "reason"
 
+_UNTYPED_FIELDS = schema_of(dict.fromkeys([*DETECTION_COLUMNS, CONFIDENCE], VariantType()))
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the five detection columns, ``confidence`` and ``reason`` to batch or streamed messages.
@@ -38,24 +42,29 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     * ``too_long``: the item name exceeds its declared length.
     """
     wanted = {field.name: field.dataType.simpleString().upper() for field in DETECTIONS}
-    found = {name: F.col(f"_type_of_{name}") for name in wanted}
+    fields = F.col("_fields")
     types = {
-        f"_type_of_{name}": F.coalesce(F.schema_of_variant(_field(name)), F.lit("VOID"))
+        f"_type_of_{name}": F.coalesce(F.schema_of_variant(fields[name]), F.lit("VOID"))
         for name in wanted
     }
-    values = {name: F.when(found[name] == kind, _field(name, kind)) for name, kind in wanted.items()}
+    found = dict(zip(wanted, map(F.col, types)))
+    values = {
+        name: F.when(found[name] == kind, fields[name].try_cast(kind))
+        for name, kind in wanted.items()
+    }
     reason = (
-        F.when(F.col("_object").isNull(), "not_object")
+        F.when(fields.isNull(), "not_object")
         .when(reduce(or_, (kind == "VOID" for kind in found.values())), "missing_field")
         .when(reduce(or_, (found[name] != kind for name, kind in wanted.items())), "wrong_type")
         .when(F.length(values[ITEM]) > MAX_LENGTHS[ITEM], "too_long")
     )
-    confidence = F.when(json_type(_field(CONFIDENCE)) == "number", _field(CONFIDENCE, "double"))
+    score = fields[CONFIDENCE]
+    confidence = F.when(json_type(score) == "number", score.try_cast("double"))
     # Unlike a projection, a generator is not copied into later filters, so each payload is parsed
     # once whatever the caller does with the result.
     decoded = as_rows([{**values, CONFIDENCE: confidence, REASON: reason}])
-    parsed = messages.withColumn("_object", json_object(PAYLOAD)).withColumns(types)
-    return parsed.select(*messages.columns, decoded)
+    parsed = messages.withColumn("_fields", json_object(PAYLOAD).cast(_UNTYPED_FIELDS))
+    return parsed.withColumns(types).select(*messages.columns, decoded)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
@@ -87,7 +96,3 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that each shard lacks between its first and last message."""
     length = F.col("last_missing") - F.col("first_missing") + 1
     return missing_ranges(messages, [SHARD], OFFSET).withColumn("missing_count", length)
-
-
-def _field(name: str, kind: str = "variant") -> Column:
-    return F.try_variant_get("_object", f"$.{name}", kind)

@@ -71,13 +71,6 @@ def count_location_items(
     return salted_count(rows, [LOCATION, ITEM], is_hot, DETECTION, splits, ITEM_COUNT)
 
 
-def add_to_counts(counts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply the ``delta`` of each change to the counts. A count that falls to zero is left out."""
-    deltas = changes.select(LOCATION, ITEM, F.col("delta").cast("long").alias(ITEM_COUNT))
-    both = counts.unionByName(deltas).groupBy(LOCATION, ITEM)
-    return both.agg(F.sum(ITEM_COUNT).alias(ITEM_COUNT)).where(F.col(ITEM_COUNT) > 0)
-
-
 def rank_items(counts: DataFrame, n: int, per: str | Sequence[str] = LOCATION) -> DataFrame:
     """Each group's first ``n`` items by count descending, then name ascending."""
     ranked = top_n(counts, per, ITEM, ITEM_COUNT, n, ITEM_RANK)

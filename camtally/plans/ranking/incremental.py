@@ -7,11 +7,11 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 from camtally.arguments import require_positive
 from camtally.functions.values import nulls_last_struct
 from camtally.model import (
+    DELTA,
     DETECTION,
     DETECTION_COLUMNS,
     DETECTIONS,
     ITEM,
-    ITEM_COUNTS,
     ITEM_RANK,
     LOCATION,
     RANKING,
@@ -19,7 +19,8 @@ from camtally.model import (
 )
 from camtally.operators.joins import broadcast_if_small, near_ids
 from camtally.plans.copies import COPY_ORDER, unique_detections
-from camtally.plans.ranking.core import DEFAULT_TOP, add_to_counts, keep_rankable, rank_items
+from camtally.plans.ranking.core import DEFAULT_TOP
+from camtally.plans.ranking.stored_counts import StoredCounts
 from camtally.sources.versions import VERSION, AppendTable, SnapshotTable
 
 _CHANGED_ROWS = schema_of(
@@ -55,8 +56,9 @@ class DetectionStore:
             stored = near_ids(stored, detections, DETECTION)
         copy = nulls_last_struct(COPY_ORDER)
         former = F.col("former")
+        rivals = stored.select(DETECTION, VERSION, copy.alias("former"))
         changed = (
-            incoming.join(stored.select(DETECTION, VERSION, copy.alias("former")), DETECTION, "left")
+            incoming.join(rivals.hint("merge"), DETECTION, "left")
             .where(former.isNull() | (copy < former))
             .select(
                 *DETECTION_COLUMNS,
@@ -65,7 +67,7 @@ class DetectionStore:
                 former[ITEM].alias("former_item"),
             )
         )
-        self._table.append(changed, self._table.next_version(), load)
+        self._table.append(changed, self._table.last_version() + 1, load)
 
     def read(self) -> DataFrame:
         """One row per detection, with its ``outcome`` in the last load."""
@@ -81,7 +83,7 @@ class DetectionStore:
         """What these loads did to the counts, as rows of location, item and ``delta``."""
         rows = self._table.read_versions(versions)
         replacing = rows.where(F.col("former_version").isNotNull())
-        return rows.select(LOCATION, ITEM, F.lit(1).alias("delta")).union(
+        return rows.select(LOCATION, ITEM, F.lit(1).alias(DELTA)).union(
             replacing.select("former_location", "former_item", F.lit(-1))
         )
 
@@ -108,7 +110,7 @@ class IncrementalRanking:
         require_positive("n", n)
         self._n = n
         self._detections = DetectionStore(spark, f"{path}/detections")
-        self._counts = SnapshotTable(spark, f"{path}/counts", ITEM_COUNTS)
+        self._counts = StoredCounts(spark, f"{path}/counts")
         self._ranking = SnapshotTable(spark, f"{path}/ranking", _COMPARED_RANKING)
 
     def apply(self, detections: DataFrame, locations: DataFrame, load: str) -> None:
@@ -119,13 +121,12 @@ class IncrementalRanking:
         if self._ranking.is_complete(latest):
             return
 
-        first_uncounted = self._counts.next_version()
-        uncounted = [version for version in versions if version >= first_uncounted]
-        changes = self._detections.count_changes(uncounted)
-        self._counts.replace(add_to_counts(self._counts.read(), changes), latest)
+        counted = self._counts.last_version()
+        uncounted = [version for version in versions if version > counted]
+        self._counts.add(self._detections.count_changes(uncounted), latest)
 
         previous = self.read().select(LOCATION, ITEM, F.col(ITEM_RANK).alias("previous_rank"))
-        ranking = rank_items(keep_rankable(self._counts.read(), locations), self._n)
+        ranking = self._counts.ranking(locations, self._n, self._ranking)
         self._ranking.replace(ranking.join(previous, [LOCATION, ITEM], "left"), latest)
 
     def read(self) -> DataFrame:

@@ -64,7 +64,7 @@ class Files:
             raise OSError(f"could not rename {source} to {target}")
 
     def remove_own(self, path: str) -> None:
-        """Remove a folder. Only for folders that the caller made earlier in this run."""
+        """Remove a file or folder. Only for those that the caller made earlier in this run."""
         self._system.delete(self._path(path), True)
 
 

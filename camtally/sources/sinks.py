@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from camtally.sources.files import Files
+from camtally.sources.files import Files, escape_glob
 
 
 def check_output_path(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
@@ -29,4 +29,4 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     else:
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)

@@ -1,7 +1,7 @@
 """Parquet tables that change in numbered steps and stay readable when a writer stops midway.
 
-Step N is written to the folder ``version=N`` and counts only once it holds a completion marker.
-Writing a completed step again does nothing, so a restarted job never applies a step twice.
+Step N is written to the folder ``version=N`` and counts only once the marker ``_complete/N``
+exists. Writing a completed step again does nothing, so a restarted job never applies a step twice.
 Each table has one writer at a time.
 """
 
@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from camtally.model import schema_of
-from camtally.sources.files import Files
+from camtally.sources.files import Files, escape_glob
 
 VERSION = "version"
-MARKER = "_COMPLETE"
 SNAPSHOTS_KEPT = 10
 
 
@@ -31,21 +30,24 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self._files = Files(spark, path)
+        self._markers = f"{self.path}/_complete"
+        self._own_versions: list[int] = []
 
-    def versions(self) -> list[int]:
-        """The completed versions, ascending."""
-        markers = self._files.below(self.path, f"{VERSION}=*/{MARKER}")
-        return sorted(int(marker.split("/")[0].split("=")[1]) for marker in markers)
+    def versions(self, before: int | None = None) -> list[int]:
+        """The completed versions, or those ``before`` a version, ascending."""
+        numbers = sorted(map(int, self._files.below(self._markers, "[0-9]*")))
+        return [number for number in numbers if before is None or number < before]
 
-    def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+    def last_version(self, before: int | None = None) -> int:
+        """The highest of those versions, or -1."""
+        return max(self.versions(before), default=-1)
 
     def is_complete(self, version: int) -> bool:
-        return self._files.exists(f"{self._folder(version)}/{MARKER}")
+        return self._files.exists(f"{self._markers}/{version}")
 
     def label(self, version: int) -> str:
         """The text that the writer attached to a completed version."""
-        return self._files.read_text(f"{self._folder(version)}/{MARKER}")
+        return self._files.read_text(f"{self._markers}/{version}")
 
     def read_versions(self, versions: list[int]) -> DataFrame:
         """The rows of these versions, with the column ``version``."""
@@ -53,18 +55,24 @@ class VersionedTable:
         if not versions:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions))
+        return reader.parquet(*(escape_glob(self._folder(version)) for version in versions))
+
+    def remove_own_before(self, version: int) -> None:
+        """Remove the older versions that this very object wrote. All others stay."""
+        while self._own_versions and self._own_versions[0] < version:
+            oldest = self._own_versions.pop(0)
+            self._files.remove_own(f"{self._markers}/{oldest}")
+            self._files.remove_own(self._folder(oldest))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{VERSION}={version}"
 
-    def _write(self, rows: DataFrame, version: int, label: str = "") -> bool:
-        """Write and complete a version. False if it was complete already."""
+    def _write(self, rows: DataFrame, version: int, label: str = "") -> None:
         if self.is_complete(version):
-            return False
+            return
         rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(version))
-        self._files.create_text(f"{self._folder(version)}/{MARKER}", label)
-        return True
+        self._files.create_text(f"{self._markers}/{version}", label)
+        self._own_versions.append(version)
 
 
 class AppendTable(VersionedTable):
@@ -84,17 +92,10 @@ class SnapshotTable(VersionedTable):
     removes the older ones it wrote. Snapshots of earlier runs are never removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(spark, path, schema)
-        self._written: list[int] = []
-
     def replace(self, rows: DataFrame, version: int) -> None:
-        if self._write(rows, version):
-            self._written.append(version)
-        if len(self._written) > SNAPSHOTS_KEPT:
-            self._files.remove_own(self._folder(self._written.pop(0)))
+        self._write(rows, version)
+        self.remove_own_before(min(self._own_versions[-SNAPSHOTS_KEPT:], default=0))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest snapshot, or the latest one ``before`` a version."""
-        versions = [number for number in self.versions() if before is None or number < before]
-        return self.read_versions(versions[-1:]).drop(VERSION)
+        return self.read_versions(self.versions(before)[-1:]).drop(VERSION)

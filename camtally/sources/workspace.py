@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from camtally.sources.files import Files
+from camtally.sources.files import Files, escape_glob
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,4 +51,13 @@ def materialize(rows: DataFrame, purpose: str, inside: str | None = None) -> Dat
     spark = rows.sparkSession
     path = f"{inside}/{purpose}" if inside else new_folder(spark, purpose)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for a ``with`` block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -4,17 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from camtally.arguments import require_positive
-from camtally.model import (
-    DELIVERY,
-    DETECTION,
-    ITEM,
-    ITEM_COUNTS,
-    LOCATION,
-    LOCATIONS,
-    RANKING,
-    schema_of,
-)
-from camtally.plans.ranking.core import DEFAULT_TOP, add_to_counts, keep_rankable, rank_items
+from camtally.model import DELIVERY, DELTA, DETECTION, ITEM, LOCATION, LOCATIONS, RANKING, schema_of
+from camtally.plans.ranking.core import DEFAULT_TOP
+from camtally.plans.ranking.stored_counts import StoredCounts
 from camtally.sources.tables import read_table
 from camtally.sources.versions import AppendTable, SnapshotTable
 from camtally.streaming.job import StreamJob
@@ -23,7 +15,7 @@ from camtally.streaming.retraction import DEFAULT_EXPECTED_DETECTIONS, count_cha
 COUNT_CHANGES = schema_of(
     {
         DELIVERY: LongType(),
-        "delta": IntegerType(),
+        DELTA: IntegerType(),
         DETECTION: LongType(),
         LOCATION: LongType(),
         ITEM: StringType(),
@@ -68,11 +60,11 @@ class LiveCounts(_RetractingJob):
         self, spark: SparkSession, path: str, expected_detections: int = DEFAULT_EXPECTED_DETECTIONS
     ):
         super().__init__(expected_detections)
-        self._counts = SnapshotTable(spark, path, ITEM_COUNTS)
-        self.tables = [self._counts]
+        self._counts = StoredCounts(spark, path)
+        self.tables = self._counts.tables
 
     def write(self, batch: DataFrame, number: int) -> None:
-        self._counts.replace(add_to_counts(self._counts.read(before=number), batch), number)
+        self._counts.add(batch, number)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -98,13 +90,12 @@ class LiveRanking(LiveCounts):
         self._locations_path = locations_path
         self._n = n
         self._ranking = SnapshotTable(spark, f"{path}/ranking", RANKING)
-        self.tables = [self._counts, self._ranking]
+        self.tables = [*self._counts.tables, self._ranking]
 
     def write(self, batch: DataFrame, number: int) -> None:
         super().write(batch, number)
         locations = read_table(batch.sparkSession, self._locations_path, LOCATIONS)
-        rankable = keep_rankable(self._counts.read(), locations)
-        self._ranking.replace(rank_items(rankable, self._n), number)
+        self._ranking.replace(self._counts.ranking(locations, self._n, self._ranking), number)
 
     def read(self) -> DataFrame:
         return self._ranking.read()

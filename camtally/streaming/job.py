@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from camtally.session import overridden
 from camtally.sources.files import Files
 from camtally.sources.versions import VersionedTable
+from camtally.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +25,8 @@ STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A small batch is handled by few tasks, so that it does not leave a tiny file for every partition.
+MIN_ROWS_PER_TASK = 50_000
 
 
 class StreamJob(ABC):
@@ -90,13 +94,10 @@ class StreamJob(ABC):
 
     def _handle(self, batch: DataFrame, number: int) -> None:
         # Caching makes the stateful operators run once, to the end, however the batch is used.
-        batch.persist()
-        try:
+        with cached(batch):
             rows = batch.count()
             logger.info("%s: batch %d has %d rows", type(self).__name__, number, rows)
             if rows:
                 # Spark turns adaptive execution off for stateful streams. The writes can use it.
                 with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                    self.write(batch, number)
-        finally:
-            batch.unpersist()
+                    self.write(batch.coalesce(math.ceil(rows / MIN_ROWS_PER_TASK)), number)

@@ -8,17 +8,19 @@ from camtally.functions.times import hour_start
 from camtally.model import (
     ARRIVED_AT,
     DELIVERY,
+    DELTA,
     DETECTION,
     ITEM,
     ITEM_COUNT,
-    ITEM_COUNTS,
     LOCATION,
     LOCATIONS,
     schema_of,
 )
 from camtally.plans.ranking.core import count_items, keep_rankable
+from camtally.plans.ranking.stored_counts import StoredCounts
 from camtally.sources.tables import read_table
 from camtally.sources.versions import AppendTable, SnapshotTable
+from camtally.sources.workspace import cached
 from camtally.streaming.dedup import first_arrivals
 from camtally.streaming.job import StreamJob
 
@@ -35,7 +37,6 @@ NOTICES = schema_of(
         PREVIOUS: StringType(),
     }
 )
-_TOTALS = schema_of(ITEM_COUNTS, {HOUR: TimestampType(), IS_LATEST: BooleanType()})
 _LEADERS = schema_of(NOTICES, {IS_LATEST: BooleanType()})
 
 
@@ -52,10 +53,10 @@ class LeaderChanges(StreamJob):
 
     def __init__(self, spark: SparkSession, locations_path: str, path: str):
         self._locations_path = locations_path
-        self._totals = SnapshotTable(spark, f"{path}/totals", _TOTALS)
+        self._counts = StoredCounts(spark, f"{path}/counts")
         self._leaders = SnapshotTable(spark, f"{path}/leaders", _LEADERS)
         self.notices = AppendTable(spark, f"{path}/notices", NOTICES)
-        self.tables = [self._totals, self._leaders, self.notices]
+        self.tables = [*self._counts.tables, self._leaders, self.notices]
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream.select(ARRIVED_AT, DELIVERY, DETECTION, LOCATION, ITEM))
@@ -65,12 +66,10 @@ class LeaderChanges(StreamJob):
         was_open = _open_hour(earlier)
         locations = read_table(batch.sparkSession, self._locations_path, LOCATIONS)
         hour = F.greatest(hour_start(F.unix_seconds(ARRIVED_AT)), was_open).alias(HOUR)
-        hourly = count_items(keep_rankable(batch, locations), [LOCATION, hour])
-
-        so_far = self._totals.read(before=number).where(IS_LATEST).select(*ITEM_COUNTS.names)
-        self._totals.replace(_running_totals(so_far, hourly), number)
-        risen = self._totals.read().where(F.col(HOUR).isNotNull())
-        self._leaders.replace(_hourly_leaders(earlier, risen), number)
+        with cached(count_items(keep_rankable(batch, locations), [LOCATION, hour])) as hourly:
+            risen = _running_totals(self._counts.counts_before(number, hourly), hourly)
+            self._leaders.replace(_hourly_leaders(earlier, risen), number)
+            self._counts.add(hourly.withColumnRenamed(ITEM_COUNT, DELTA), number)
 
         leaders = self._leaders.read()
         just_closed = (was_open.isNull() | (F.col(HOUR) >= was_open)) & (
@@ -86,10 +85,12 @@ class LeaderChanges(StreamJob):
 
 
 def _running_totals(so_far: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Each item's total before the batch, with a null hour, and after each hour it rose in."""
+    """Each item's total at the end of every hour in which it rose."""
     in_time = Window.partitionBy(LOCATION, ITEM).orderBy(F.asc_nulls_first(HOUR))
-    return hourly.unionByName(so_far, allowMissingColumns=True).withColumns(
-        {ITEM_COUNT: F.sum(ITEM_COUNT).over(in_time), IS_LATEST: F.lead(HOUR).over(in_time).isNull()}
+    return (
+        hourly.unionByName(so_far, allowMissingColumns=True)
+        .withColumn(ITEM_COUNT, F.sum(ITEM_COUNT).over(in_time))
+        .dropna(subset=HOUR)
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from camtally.arguments import require_positive
-from camtally.model import ARRIVED_AT, DELIVERY, DETECTED_AT, DETECTION, ITEM, LOCATION
+from camtally.model import ARRIVED_AT, DELIVERY, DELTA, DETECTED_AT, DETECTION, ITEM, LOCATION
 
 # Tasks receive this module's functions with the job, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,7 +30,7 @@ DEFAULT_EXPECTED_DETECTIONS = 10**12
 _BLOCK_BITS = 12
 _SCATTERED_IDS_PER_STATE_ROW = 512
 _BEFORE_ANY_ARRIVAL = np.iinfo(np.int64).min
-_CHANGE_SCHEMA = "delivery long, delta int, id long, has_location boolean, location long, item string"
+_CHANGES = "delivery long, delta int, id long, has_location boolean, location long, item string"
 
 
 def count_changes(
@@ -63,11 +63,11 @@ def count_changes(
         .withColumn("block", block)
         .groupBy("block")
         .applyInPandasWithState(
-            _update_block, _CHANGE_SCHEMA, "standing binary", "append", GroupStateTimeout.NoTimeout
+            _update_block, _CHANGES, "standing binary", "append", GroupStateTimeout.NoTimeout
         )
         .select(
             F.col("delivery").alias(DELIVERY),
-            "delta",
+            F.col("delta").alias(DELTA),
             F.col("id").alias(DETECTION),
             F.when(F.col("has_location"), F.col("location")).alias(LOCATION),
             F.col("item").alias(ITEM),

@@ -37,6 +37,10 @@ def test_the_ranking_is_written_and_replaces_earlier_output(spark, inputs, outpu
     assert_rows(written, [(1, 1, "tram"), (2, 1, "van")])
 
 
+def test_an_output_path_is_taken_literally(spark, inputs, tmp_path):
+    assert_rows(run_job(spark, *inputs, str(tmp_path / "top [3] {new}"), 3), RANKING)
+
+
 def test_empty_input_writes_an_empty_table_with_the_columns(spark, inputs, output, tmp_path):
     run_job(spark, save(tmp_path / "none", DETECTIONS, []), inputs[1], output, 3)
     written = spark.read.parquet(output)
