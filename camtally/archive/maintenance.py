@@ -54,7 +54,9 @@ def backfill(archive: Archive, feed: DataFrame, since: datetime) -> DataFrame:
     counts = _rows_per_date(archive, "rows_after").unionByName(before, allowMissingColumns=True)
     earlier, later = F.zeroifnull(F.sum("rows_before")), F.sum("rows_after")
     return counts.groupBy(EVENT_DATE).agg(
-        earlier.alias("rows_before"), (later - earlier).alias("rows_added"), later.alias("rows_after")
+        earlier.alias("rows_before"),
+        (later - earlier).alias("rows_added"),
+        later.alias("rows_after"),
     )
 
 

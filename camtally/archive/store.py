@@ -24,12 +24,14 @@ from camtally.arguments import require_positive
 from camtally.functions.times import event_date
 from camtally.model import DELIVERY, DETECTED_AT, EVENT_DATE, LOCATION, schema_of
 from camtally.operators.skew import salt
+from camtally.session import overridden
 from camtally.sources.files import Files, escape_glob
 from camtally.sources.versions import empty_table
 
 GROUP = "location_group"
 LOAD = "load"
 
+_MERGE_SMALL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_TYPES = {EVENT_DATE: DateType(), GROUP: IntegerType(), LOAD: StringType()}
 
@@ -68,7 +70,9 @@ class Archive:
         placed = rows.withColumn(EVENT_DATE, event_date())
         if GROUP in self._levels:
             placed = placed.withColumn(GROUP, salt(LOCATION, self._groups))
-        self.publish(self.stage(placed.hint("rebalance", *self._levels), name))
+        # Merging small partitions would save no file here, and leave many files to one task.
+        with overridden(rows.sparkSession, {_MERGE_SMALL_PARTITIONS: "false"}):
+            self.publish(self.stage(placed.hint("rebalance", *self._levels), name))
 
     def read(
         self,

@@ -5,7 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from camtally.archive.maintenance import DEFAULT_FILE_BYTES, backfill, compact, expire, replay_ranking
+from camtally.archive.maintenance import (
+    DEFAULT_FILE_BYTES,
+    backfill,
+    compact,
+    expire,
+    replay_ranking,
+)
 from camtally.archive.store import Archive
 from camtally.cli.options import add_command, instant, positive
 from camtally.model import EVENT_DATE, FEED, LOCATIONS
@@ -42,13 +48,15 @@ def add_commands(commands) -> None:
 
 def _replay(spark: SparkSession, given: Namespace) -> None:
     """Rank a past range of dates."""
-    archive, locations = Archive(spark, given.archive), read_table(spark, given.locations, LOCATIONS)
+    archive = Archive(spark, given.archive)
+    locations = read_table(spark, given.locations, LOCATIONS)
     replay_ranking(archive, locations, given.first_date, given.last_date, given.output, given.top)
 
 
 def _backfill(spark: SparkSession, given: Namespace) -> None:
     """Add the deliveries that an outage kept out."""
-    _print(backfill(Archive(spark, given.archive), read_table(spark, given.feed, FEED), given.since))
+    feed = read_table(spark, given.feed, FEED)
+    _print(backfill(Archive(spark, given.archive), feed, given.since))
 
 
 def _compact(spark: SparkSession, given: Namespace) -> None:

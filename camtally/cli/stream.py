@@ -1,14 +1,20 @@
-"""Commands for the streaming jobs. Each follows a folder into which Parquet files are moved."""
+"""Commands for the streaming jobs.
+
+Each follows a folder into which Parquet files are moved. The jobs that read the raw event log also
+take a source of the form ``kafka://HOST:PORT/TOPIC``.
+"""
 
 from argparse import ArgumentParser, Namespace
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from camtally.archive.store import Archive
 from camtally.cli.options import add_command, positive
 from camtally.model import FEED, MESSAGES
 from camtally.plans.ranking.core import DEFAULT_TOP
+from camtally.sources.event_log import read_topic
 from camtally.sources.tables import read_stream
 from camtally.streaming.archiving import JoinedArchiving, RawArchiving
 from camtally.streaming.counts import ChangeLog, LiveCounts, LiveRanking
@@ -57,7 +63,16 @@ def _add_job(jobs, name: str, run, **paths: str) -> ArgumentParser:
 
 def _follow(spark: SparkSession, given: Namespace, schema: StructType, job: StreamJob) -> None:
     trigger = {"availableNow": True} if given.once else {"processingTime": f"{given.every} seconds"}
-    job.start(read_stream(spark, given.source, schema), given.progress, **trigger).awaitTermination()
+    job.start(_open(spark, given.source, schema), given.progress, **trigger).awaitTermination()
+
+
+def _open(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+    address = urlsplit(source)
+    if address.scheme != "kafka":
+        return read_stream(spark, source, schema)
+    if schema != MESSAGES:
+        raise ValueError("a topic holds raw messages, which only dashboard and ingest read")
+    return read_topic(spark, address.netloc, address.path.lstrip("/"))
 
 
 def _dashboard(spark: SparkSession, given: Namespace) -> None:

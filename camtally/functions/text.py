@@ -1,14 +1,26 @@
 """Expressions that read text."""
 
+import unicodedata
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, VariantType
 
-from camtally.arguments import ColumnOrName, as_column
+from camtally.arguments import ColumnOrName
+from camtally.model import schema_of
 
 SEPARATORS = " -_"
 
+_ACCENTED_LATIN = range(0x00C0, 0x0250)
+_FULL_WIDTH_ASCII = range(0xFF01, 0xFF5F)
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 # Spark's names for the JSON types. Any other name is that of a kind of number.
 _JSON_TYPES = {
     "VOID": "null",
@@ -24,19 +36,40 @@ def folded(text: ColumnOrName) -> Column:
     return F.translate(text, ascii_uppercase + SEPARATORS, ascii_lowercase)
 
 
-def json_object(text: ColumnOrName) -> Column:
-    """The text as a variant if it is exactly one well-formed JSON object, else null.
+def plain_words(text: ColumnOrName) -> Column:
+    """The words of a text in lower case, without accents and full-width forms."""
+    letters = [chr(code) for code in (*_ACCENTED_LATIN, *_FULL_WIDTH_ASCII)]
+    bases = {letter: _without_marks(letter) for letter in letters}
+    bases = {letter: base for letter, base in bases.items() if len(base) == 1 and base != letter}
+    plain = F.lower(F.translate(text, "".join(bases), "".join(bases.values())))
+    plain = F.regexp_replace(plain, r"(?<=\p{IsLatin})\p{Mn}+", "")
+    return F.array_remove(F.split(plain, r"[\s\p{Z}_-]+"), "")
+
+
+def json_object(text: ColumnOrName, fields: Sequence[str] | None = None) -> Column:
+    """The members of the text as variants if it is exactly one well-formed JSON object, else null.
+
+    The result is a struct of the named ``fields``, or without them a map of all members.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first
-    element of an array, and must be followed directly by a second one: its own hash.
+    Spark's parser ignores whatever follows the first value. So the text is parsed inside an array,
+    and must turn out to be the one element between two that hold its own hash.
     """
-    text = as_column(text)
-    seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_object = text.rlike(r"^[ \t\r\n]*\{")
-    # Passing the parsed pair through a lambda makes Spark parse it once for both uses.
-    sealed = F.filter(F.array(pair), lambda both: F.try_variant_get(both, "$[1]", "long") == seal)
-    return F.when(is_object, F.try_variant_get(F.get(sealed, 0), "$[0]", "variant"))
+    if fields is None:
+        members, seal_name = MapType(StringType(), VariantType()), "seal"
+    else:
+        members, seal_name = schema_of(dict.fromkeys(fields, VariantType())), fields[0]
+    digest = F.xxhash64(text)
+    seal = F.concat(F.lit(f'{{"{seal_name}":'), digest.cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"parts":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    wrapper = schema_of({"parts": ArrayType(members), "fault": StringType()})
+
+    def unwrap(parsed: Column) -> Column:
+        before, value, after = (F.get(parsed["parts"], index) for index in range(3))
+        opens, closes = (part[seal_name].try_cast("long") == digest for part in (before, after))
+        return F.when(parsed["fault"].isNull() & opens & closes, value)
+
+    # Passing the result through a lambda makes Spark parse the text once for all its uses.
+    return F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)), unwrap)[0]
 
 
 def json_type(value: Column) -> Column:
@@ -44,3 +77,8 @@ def json_type(value: Column) -> Column:
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
     return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
+
+
+def _without_marks(letter: str) -> str:
+    parts = unicodedata.normalize("NFKD", letter)
+    return "".join(part for part in parts if not unicodedata.combining(part))

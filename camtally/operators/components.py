@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from camtally.arguments import require_positive
@@ -38,17 +38,16 @@ def connected_components(
         while True:
             links = materialize(links, f"links-{len(passes)}", scratch)
             tasks = max(1, math.ceil(links.count() / edges_per_task))
-            passes.append(materialize(_contract(links, tasks, seed=len(passes)), "roots"))
+            roots = materialize(_contract(links, tasks, seed=len(passes)), "roots")
+            passes.append(roots.where("is_first").select("node", "component"))
             if tasks == 1:
                 break
-            shared = passes[-1].where(F.size("roots") > 1)
-            roots = shared.select("component", F.explode("roots").alias("root"))
             links = _distinct_links(roots, "root", "component")
 
-    labels = passes.pop().drop("roots")
+    labels = passes.pop()
     while passes:
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("_final"))
-        joined = lookup_join(passes.pop().drop("roots"), later, "component", "left")
+        joined = lookup_join(passes.pop(), later, "component", "left")
         final = F.coalesce("_final", "component").alias("component")
         labels = materialize(joined.select("node", final), "labels")
     return labels
@@ -61,12 +60,13 @@ def _distinct_links(edges: DataFrame, source: str, target: str) -> DataFrame:
 
 
 def _contract(links: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """Per node its ``roots``, at most one from each task, and the lowest as its ``component``."""
+    """A node's ``root`` in each task that saw it, and the lowest of those as its ``component``."""
     pieces = links.repartitionByRange(tasks, "high", "low").mapInArrow(
         lambda batches: _roots_of_range(batches, seed), "node long, root long"
     )
-    return pieces.groupBy("node").agg(
-        F.min("root").alias("component"), F.collect_set("root").alias("roots")
+    per_node = Window.partitionBy("node").orderBy("root").rowsBetween(Window.unboundedPreceding, 0)
+    return pieces.withColumns(
+        {"component": F.min("root").over(per_node), "is_first": F.row_number().over(per_node) == 1}
     )
 
 

@@ -33,7 +33,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it fits, else for a sort-merge join on keys that are not hot."""
+    """Mark a table for broadcast if it fits, else for a sort-merge join. No key may be hot."""
     return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 

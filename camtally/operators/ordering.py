@@ -27,7 +27,8 @@ def sort_and_number(
     else:
         require_positive("partitions", partitions)
         ranges = rows.repartitionByRange(partitions, *order)
-    numbered = ranges.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    ordered = ranges.sortWithinPartitions(*order)
+    numbered = ordered.withColumn("_id", F.monotonically_increasing_id())
     # The range bounds come from a sample. The checkpoint fixes them, and with them the numbers.
     shared_folder(rows.sparkSession)
     numbered = numbered.checkpoint()

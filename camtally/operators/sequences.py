@@ -4,13 +4,13 @@ A plain window would sort all rows of a key in one task. These operators cut the
 blocks, so the size of every sorted group is bounded whatever share of the table one key holds.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from camtally.arguments import require_positive
+from camtally.arguments import ColumnOrName, as_column, require_positive
 from camtally.operators.joins import broadcast_if_small, lookup_join
 from camtally.sources.workspace import materialize
 
@@ -43,16 +43,18 @@ def with_previous(
     )
 
 
-def running_sum(
-    rows: DataFrame, key: Sequence[str], position: str, value: str, sum_as: str
+def running_sums(
+    rows: DataFrame, key: Sequence[str], position: str, sums: Mapping[str, ColumnOrName]
 ) -> DataFrame:
-    """Add the sum of the key's ``value`` up to and including each row.
+    """Add, under each name in ``sums``, the key's sum of that value up to and including the row.
 
     ``rows`` has one row per key and position, without nulls. Each block is summed on its own and
     then raised by the total of the blocks before it.
     """
-    summed = _accumulate(rows.withColumn(sum_as, F.col(value)), key, position, sum_as, F.sum)
-    return summed.withColumn(sum_as, F.col(sum_as) + F.zeroifnull("_carried")).drop("_carried")
+    values = rows.withColumns({name: as_column(value) for name, value in sums.items()})
+    return _accumulate(
+        values, key, position, list(sums), F.sum, lambda own, before: own + F.zeroifnull(before)
+    )
 
 
 def as_of_join(
@@ -73,9 +75,8 @@ def as_of_join(
         .agg(F.max(value).alias(value), F.max("_asked").alias("_asked"))
     )
     last_stated = partial(F.last, ignorenulls=True)
-    filled = _accumulate(points, key, position, value, last_stated, keep=F.col("_asked"))
-    answers = filled.select(*at, F.coalesce(value, "_carried").alias(value))
-    return lookup_join(rows, answers, at, "left")
+    filled = _accumulate(points, key, position, [value], last_stated, F.coalesce, F.col("_asked"))
+    return lookup_join(rows, materialize(filled.select(*at, value), "as-of-values"), at, "left")
 
 
 def missing_ranges(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame:
@@ -117,29 +118,35 @@ def _accumulate(
     rows: DataFrame,
     key: Sequence[str],
     position: str,
-    value: str,
+    values: Sequence[str],
     aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
     keep: Column | None = None,
 ) -> DataFrame:
-    """Replace ``value`` by its aggregate from the start of the row's block up to the row.
+    """Replace each of the ``values`` by its aggregate over the key's rows up to this one.
 
-    The column ``_carried`` holds the aggregate of all the key's blocks before. Only the rows that
-    satisfy ``keep`` are returned, though all take part.
+    ``combine`` makes that from the aggregate inside the row's block and that of all blocks before.
+    Only the rows that satisfy ``keep`` are returned, though all take part.
     """
     keep = F.lit(True) if keep is None else keep
     in_block = Window.partitionBy(*key, "_block").orderBy(position)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     blocks = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS)).withColumns(
-        {value: aggregate(value).over(so_far), "_closes": F.lead(position).over(in_block).isNull()}
+        {
+            **{value: aggregate(value).over(so_far) for value in values},
+            "_closes": F.lead(position).over(in_block).isNull(),
+            "_has_kept": F.bool_or(keep).over(so_far),
+        }
     )
     blocks = materialize(blocks.where(keep | F.col("_closes")), "blocks")
 
     earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.where("_closes").select(
-        *key, "_block", aggregate(value).over(earlier).alias("_carried")
-    )
+    before = F.struct(*(aggregate(value).over(earlier).alias(value) for value in values))
+    carried = blocks.where("_closes").withColumn("_before", before).where("_has_kept")
+    carried = materialize(carried.select(*key, "_block", "_before"), "carried")
     joined = blocks.where(keep).join(broadcast_if_small(carried), [*key, "_block"])
-    return joined.select(*rows.columns, "_carried")
+    totals = {value: combine(F.col(value), F.col("_before")[value]) for value in values}
+    return joined.withColumns(totals).select(*rows.columns)
 
 
 def _positions_of(bits: Column) -> Column:

@@ -10,8 +10,7 @@ from camtally.functions.times import MICROS_PER_SECOND, hour_start
 from camtally.functions.values import as_rows
 from camtally.model import ARRIVED_AT, DETECTION
 from camtally.operators.joins import lookup_join
-from camtally.operators.sequences import running_sum
-from camtally.session import shuffle_partitions
+from camtally.operators.sequences import running_sums
 from camtally.sources.workspace import materialize, scratch_folder
 
 CANDIDATE_WINDOWS = (10, 60, 600, 3_600, 86_400)
@@ -20,7 +19,9 @@ DESIGNED_EVENTS_PER_SECOND = 10_000
 WINDOW = "window_seconds"
 
 
-def hourly_throughput(feed: DataFrame, designed_rate: int = DESIGNED_EVENTS_PER_SECOND) -> DataFrame:
+def hourly_throughput(
+    feed: DataFrame, designed_rate: int = DESIGNED_EVENTS_PER_SECOND
+) -> DataFrame:
     """Per hour of arrival: deliveries, new detections, and the busiest second with its load."""
     second, hour = F.col("second"), hour_start(F.col("second")).alias("hour_start")
     arrivals = feed.select(DETECTION, F.unix_seconds(ARRIVED_AT).alias("second"))
@@ -106,26 +107,25 @@ def peak_ids_held(feed: DataFrame, windows: Sequence[int] = CANDIDATE_WINDOWS) -
 
 def _contending_seconds(instants: DataFrame, windows: list[int], scratch: str) -> DataFrame:
     """The seconds whose opening level plus arrivals reach the best closing level of any second."""
-    second, arrived = F.col("second"), F.col("count")
-    steps = as_rows(
-        {WINDOW: F.lit(window), "second": at, "entering": entering, "change": change}
-        for window in windows
-        for at, entering, change in ((second, arrived, arrived), (second + window, F.lit(0), -arrived))
-    )
-    # Each second turns into many steps, so the seconds are kept spread over all partitions.
-    changes = (
-        instants.groupBy(second)
+    age, arrived, entering = F.col("age"), F.col("count"), F.col("aged_0")
+    ages = [0, *windows]
+    # One row per second, with the ids that arrive in it and those that reach each window's end.
+    seconds = (
+        instants.groupBy("second")
         .count()
-        .repartition(shuffle_partitions(instants.sparkSession), second)
-        .select(steps)
-        .groupBy(WINDOW, second)
-        .agg(F.sum("entering").alias("entering"), F.sum("change").alias("change"))
+        .withColumn("age", F.explode(F.lit(ages)))
+        .groupBy((F.col("second") + age).alias("second"))
+        .agg(*(F.sum(F.when(age == n, arrived).otherwise(0)).alias(f"aged_{n}") for n in ages))
+    )
+    changes = {f"closing_{window}": entering - F.col(f"aged_{window}") for window in windows}
+    levels = running_sums(seconds, [], "second", changes).where(entering > 0)
+    [best] = levels.agg(*map(F.max, changes)).collect()
+
+    per_window = as_rows(
+        {WINDOW: F.lit(window), "opening": F.col(closing) - change, "best": F.lit(level or 0)}
+        for window, (closing, change), level in zip(windows, changes.items(), best)
     )
-    levels = running_sum(changes, [WINDOW], "second", "change", "closing").where("entering > 0")
-    levels = levels.withColumn("opening", F.col("closing") - F.col("change"))
-    best = dict(levels.groupBy(WINDOW).agg(F.max("closing")).collect())
-    floor = F.coalesce(*(F.when(F.col(WINDOW) == w, best.get(w, 0)) for w in windows))
-    contenders = levels.where(F.col("opening") + F.col("entering") >= floor)
+    contenders = levels.select("second", entering, per_window).where("opening + aged_0 >= best")
     return materialize(contenders, "contenders", scratch)
 
 
@@ -133,7 +133,8 @@ def _exact_peaks(instants: DataFrame, contenders: DataFrame) -> DataFrame:
     """In a second, the ids of that second enter and those of one window earlier leave."""
     second, micro = F.col("second"), F.col("micro")
     sides = as_rows(
-        [{"source": second, "step": F.lit(1)}, {"source": second - F.col(WINDOW), "step": F.lit(-1)}]
+        {"source": source, "step": F.lit(step)}
+        for source, step in ((second, 1), (second - F.col(WINDOW), -1))
     )
     sources = contenders.select(WINDOW, second, "opening", sides)
     steps = (

@@ -25,7 +25,10 @@ def fit_calibration(reviewed: DataFrame, model_path: str) -> DataFrame:
     tallies = materialize(tallies, "confidence-tallies")
     rates = tallies.withColumn("rate", F.col("correct_count") / F.col("reviewed_count"))
     regression = IsotonicRegression(
-        featuresCol=CONFIDENCE, labelCol="rate", weightCol="reviewed_count", predictionCol=PROBABILITY
+        featuresCol=CONFIDENCE,
+        labelCol="rate",
+        weightCol="reviewed_count",
+        predictionCol=PROBABILITY,
     )
     regression.fit(rates).save(model_path)
     return calibrate(tallies, model_path)

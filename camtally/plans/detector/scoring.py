@@ -9,8 +9,7 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -28,6 +27,7 @@ WRONG_PROBABILITY = "wrong_probability"
 # The penalty equals a normal prior of this variance on every effect, in log-odds.
 PRIOR_VARIANCE = 0.4
 MIN_HASH_BITS, MAX_HASH_BITS = 12, 20
+EXAMPLES_PER_TASK = 250_000
 
 
 class Quality(NamedTuple):
@@ -48,15 +48,15 @@ def review_role(cutoff: datetime) -> Column:
 
 def fit_error_model(training: DataFrame, model_path: str) -> None:
     """Fit the model on reviewed detections and store it."""
-    features = _features()
-    examples = training.select(_is_wrong(), *(value.alias(name) for name, value in features.items()))
     [(rows, kinds)] = training.agg(
         F.count("*"), F.approx_count_distinct(ITEM) + F.approx_count_distinct(CAMERA)
     ).collect()
+    features = (value.alias(name) for name, value in _features().items())
     # One blank example of each outcome keeps the fit finite when the reviews show only one.
     blanks = training.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS is_wrong")
-    hash_bits = min(MAX_HASH_BITS, max(MIN_HASH_BITS, (8 * kinds).bit_length()))
-    hasher = FeatureHasher(inputCols=list(features), outputCol="_vector", numFeatures=1 << hash_bits)
+    examples = training.select(_is_wrong(), *features).unionByName(blanks, allowMissingColumns=True)
+    # Every partition sends a whole gradient in every iteration, so few examples get few partitions.
+    examples = examples.repartition(rows // EXAMPLES_PER_TASK + 1)
     regression = LogisticRegression(
         featuresCol="_vector",
         labelCol="is_wrong",
@@ -66,13 +66,14 @@ def fit_error_model(training: DataFrame, model_path: str) -> None:
         regParam=1 / (PRIOR_VARIANCE * (rows + 2)),
         standardization=False,
     )
-    pipeline = Pipeline(stages=[hasher, regression])
-    pipeline.fit(examples.unionByName(blanks, allowMissingColumns=True)).save(model_path)
+    hash_bits = min(MAX_HASH_BITS, max(MIN_HASH_BITS, (8 * kinds).bit_length()))
+    regression.fit(_hashed(examples, 1 << hash_bits)).save(model_path)
 
 
 def score_detections(detections: DataFrame, model_path: str) -> DataFrame:
     """Add ``wrong_probability`` by a stored model. Missing values simply add no evidence."""
-    scored = PipelineModel.load(model_path).transform(detections.withColumns(_features()))
+    model = LogisticRegressionModel.load(model_path)
+    scored = model.transform(_hashed(detections.withColumns(_features()), model.numFeatures))
     probability = vector_to_array(F.col("_probabilities"))[1].alias(WRONG_PROBABILITY)
     return scored.select(*detections.columns, probability)
 
@@ -83,7 +84,9 @@ def report_quality(scored: DataFrame) -> Quality:
     [(rows, share, mean)] = outcomes.agg(
         F.count("*"), F.avg("is_wrong"), F.avg(WRONG_PROBABILITY)
     ).collect()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=WRONG_PROBABILITY, labelCol="is_wrong")
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol=WRONG_PROBABILITY, labelCol="is_wrong"
+    )
     area = evaluator.evaluate(outcomes) if rows and 0 < share < 1 else None
     quality = Quality(rows, share, mean, area)
     logger.info("Scores on held-out reviews: %s", quality)
@@ -94,6 +97,11 @@ def _is_wrong() -> Column:
     return (~F.col(IS_CORRECT)).cast("double").alias("is_wrong")
 
 
+def _hashed(rows: DataFrame, size: int) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(_features()), outputCol="_vector", numFeatures=size)
+    return hasher.transform(rows)
+
+
 def _features() -> dict[str, Column]:
     """The model's inputs. Strings and booleans become indicators; numbers keep their value."""
     given = F.col(CONFIDENCE)

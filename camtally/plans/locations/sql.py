@@ -56,7 +56,8 @@ DETECTIONS_WITH_LOCATION_SHUFFLE_HASH = DETECTIONS_WITH_LOCATION
 
 ORPHAN_DETECTIONS = f"""
     SELECT *,
-           detection_oid IN (SELECT detection_oid FROM detections WHERE {IS_KNOWN}) AS has_known_copy
+           detection_oid IN (SELECT detection_oid FROM detections WHERE {IS_KNOWN})
+               AS has_known_copy
     FROM {UNIQUE} WHERE NOT {IS_KNOWN}
 """
 

@@ -1,19 +1,20 @@
 """Learning which item names mean the same thing.
 
-Names are first grouped by spelling. Spellings are then linked by three kinds of evidence, and all
+Names are first grouped by spelling. Spellings are then linked by four kinds of evidence, and all
 names that the links connect are mapped to the most used one among them.
 """
 
-import unicodedata
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from camtally.functions.text import plain_words
 from camtally.functions.values import as_rows
 from camtally.model import DETECTION, DETECTION_COLUMNS, ITEM, TRUE_ITEM
 from camtally.operators.components import connected_components
 from camtally.operators.dedup import keep_highest
+from camtally.operators.edits import one_edit_links
 from camtally.operators.joins import lookup_join
 from camtally.plans.detector.evaluation import reviewed_detections
 from camtally.plans.quality.names import ROW_COUNT, most_used_name
@@ -24,10 +25,14 @@ STANDARD_NAME = "standard_name"
 # A short form keeps at least this many letters of every word, and is this many times rarer.
 STEM_LETTERS = 3
 SHORT_FORM_RARITY = 10
+# A typo is this many times rarer than the name it misspells. Shorter names are too easily alike.
+TYPO_RARITY = 50
+TYPO_MIN_LETTERS = 5
+# The evidence for redirecting a name must outweigh its mentions as a review's truth this much.
+EVIDENCE_PER_CONFIRMATION = 10
 
 _Z_95 = 1.96
-_ACCENTED_LATIN = range(0x00C0, 0x0250)
-_FULL_WIDTH_ASCII = range(0xFF01, 0xFF5F)
+_TALLIES = (ROW_COUNT, "detections", "confirmed")
 
 
 def learn_aliases(detections: DataFrame, feed: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -37,11 +42,12 @@ def learn_aliases(detections: DataFrame, feed: DataFrame, reviews: DataFrame) ->
     * ``spelling``: it differs only in case, separators, accents or letter width;
     * ``reviews``: human checks turn it into one other name in a clear majority of cases;
     * ``copies``: a clear majority of its detections were also sent under one other name;
-    * ``short_form``: it abbreviates, word by word, a far more common name.
+    * ``short_form``: it abbreviates, word by word, a far more common name;
+    * ``typo``: it is one edit away from a far more common name.
 
-    The middle two need no likeness between the names, so they find translations. Things that the
-    detector merely confuses stay apart: a name that reviews often give as the truth is an item in
-    its own right and is never redirected.
+    Reviews and copies need no likeness between the names, so they find translations. Things that
+    the detector merely confuses stay apart: a name that reviews often give as the truth is an item
+    in its own right and is never redirected.
     """
     rows = detections.select(*DETECTION_COLUMNS).union(feed.select(*DETECTION_COLUMNS))
     with scratch_folder(detections.sparkSession, "aliases") as scratch:
@@ -52,7 +58,12 @@ def learn_aliases(detections: DataFrame, feed: DataFrame, reviews: DataFrame) ->
         names = materialize(_vocabulary(sent, verdicts), "names", scratch)
         spellings = materialize(_spellings(names), "spellings", scratch)
 
-        proposals = [_review_links(verdicts), _copy_links(sent, spellings), _short_links(spellings)]
+        proposals = [
+            _review_links(verdicts),
+            _copy_links(sent, spellings),
+            _short_links(spellings),
+            _typo_links(spellings),
+        ]
         links = materialize(_accepted_links(proposals, spellings), "links", scratch)
         standards = materialize(_standard_names(spellings, links), "standards", scratch)
         evidence = F.when(F.col(ITEM) == F.col(STANDARD_NAME), "standard").otherwise(
@@ -73,15 +84,16 @@ def _vocabulary(sent: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every name in use, with its rows, its detections and its mentions as a review's truth."""
     detected = sent.select(ITEM, F.col("count").alias(ROW_COUNT), F.lit(1).alias("detections"))
     confirmed = verdicts.select(F.col(TRUE_ITEM).alias(ITEM), F.col("count").alias("confirmed"))
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in (ROW_COUNT, "detections", "confirmed"))
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _TALLIES)
     names = detected.unionByName(confirmed, allowMissingColumns=True).groupBy(ITEM).agg(*sums)
     return names.withColumn("spelling", _spelling(ITEM))
 
 
 def _spellings(names: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in (ROW_COUNT, "detections", "confirmed"))
+    sums = (F.sum(name).alias(name) for name in _TALLIES)
     grouped = names.groupBy("spelling").agg(most_used_name().alias(ITEM), *sums)
-    return grouped.withColumn("node", F.monotonically_increasing_id())
+    numbered = grouped.withColumn("node", F.monotonically_increasing_id())
+    return numbered.withColumn("words", plain_words(ITEM))
 
 
 def _review_links(verdicts: DataFrame) -> DataFrame:
@@ -92,7 +104,7 @@ def _review_links(verdicts: DataFrame) -> DataFrame:
         F.max(F.struct("support", "other")).alias("best"), F.sum("support").alias("cases")
     )
     clear = favourites.where(_is_clear_majority(F.col("best.support"), F.col("cases")))
-    return clear.select("spelling", "best.other", "best.support", F.lit("reviews").alias("evidence"))
+    return _as_proposals(clear, "best.other", "best.support", "reviews")
 
 
 def _copy_links(sent: DataFrame, spellings: DataFrame) -> DataFrame:
@@ -107,13 +119,13 @@ def _copy_links(sent: DataFrame, spellings: DataFrame) -> DataFrame:
     pairs = twins.select(both_ways).groupBy("spelling", "other").agg(F.count("*").alias("support"))
     favourites = keep_highest(pairs, "spelling", ["support", "other"]).join(spellings, "spelling")
     clear = favourites.where(_is_clear_majority(F.col("support"), F.col("detections")))
-    return clear.select("spelling", "other", "support", F.lit("copies").alias("evidence"))
+    return _as_proposals(clear, "other", "support", "copies")
 
 
 def _short_links(spellings: DataFrame) -> DataFrame:
     """Among the names whose words start alike, compare each with the dominant one only."""
     stems = F.transform("words", lambda word: F.left(word, F.lit(STEM_LETTERS)))
-    worded = spellings.withColumn("words", _words(ITEM)).withColumn("stems", F.array_join(stems, " "))
+    worded = spellings.withColumn("stems", F.array_join(stems, " "))
     dominant = (
         worded.groupBy("stems")
         .agg(
@@ -123,25 +135,44 @@ def _short_links(spellings: DataFrame) -> DataFrame:
         .where(F.col("other_rows").between(1, F.col("long")[ROW_COUNT] / SHORT_FORM_RARITY))
     )
     abbreviates = F.forall(F.zip_with("long.words", "words", F.startswith), lambda starts: starts)
-    return (
-        lookup_join(worded, dominant, "stems")
-        .where(abbreviates & (F.size("words") > 0))
-        .select(
-            "spelling",
-            F.col("long.spelling").alias("other"),
-            F.col("detections").alias("support"),
-            F.lit("short_form").alias("evidence"),
-        )
+    short = lookup_join(worded, dominant, "stems").where(abbreviates & (F.size("words") > 0))
+    return _as_proposals(short, "long.spelling", "detections", "short_form")
+
+
+def _typo_links(spellings: DataFrame) -> DataFrame:
+    """Links lead to the lowest id, so ids that start with the negated rows find the commonest."""
+    texts = spellings.where(F.col(ROW_COUNT) > 0).select(
+        F.struct((-F.col(ROW_COUNT)).alias("negated_rows"), "node").alias("id"), "spelling"
     )
+    links = (
+        one_edit_links(texts, "id", "spelling")
+        .where(F.col("target.negated_rows") <= TYPO_RARITY * F.col("source.negated_rows"))
+        .groupBy(F.col("source.node").alias("node"))
+        .agg(F.min("target")["node"].alias("other_node"))
+    )
+    typos = spellings.where(F.length("spelling") >= TYPO_MIN_LETTERS).join(links, "node")
+    named = lookup_join(typos, _as_targets(spellings), "other_node")
+    return _as_proposals(named, "other", "detections", "typo")
+
+
+def _as_proposals(rows: DataFrame, other: str, support: str, evidence: str) -> DataFrame:
+    """Links from ``spelling`` to ``other``, each with the number of cases that support it."""
+    links = rows.select("spelling", F.col(other).alias("other"), F.col(support).alias("support"))
+    return links.withColumn("evidence", F.lit(evidence))
+
+
+def _as_targets(spellings: DataFrame) -> DataFrame:
+    return spellings.select(F.col("spelling").alias("other"), F.col("node").alias("other_node"))
 
 
 def _accepted_links(proposals: list[DataFrame], spellings: DataFrame) -> DataFrame:
     """At most one link for each spelling, and none for one that reviews often confirm."""
-    targets = spellings.select(F.col("spelling").alias("other"), F.col("node").alias("other_node"))
     proposed = reduce(DataFrame.unionByName, proposals).where("spelling != other")
-    outweighing = proposed.join(spellings, "spelling").where("support > 10 * confirmed")
-    best = keep_highest(outweighing, "spelling", ["support", "evidence"])
-    return lookup_join(best, targets, "other").select("node", "other_node", "evidence")
+    outweighs = F.col("support") > EVIDENCE_PER_CONFIRMATION * F.col("confirmed")
+    accepted = proposed.join(spellings, "spelling").where(outweighs)
+    best = keep_highest(accepted, "spelling", ["support", "evidence"])
+    linked = lookup_join(best, _as_targets(spellings), "other")
+    return linked.select("node", "other_node", "evidence")
 
 
 def _standard_names(spellings: DataFrame, links: DataFrame) -> DataFrame:
@@ -162,20 +193,5 @@ def _is_clear_majority(support: Column, cases: Column) -> Column:
     return 2 * support - cases > _Z_95 * F.sqrt(cases)
 
 
-def _words(name: str) -> Column:
-    """The words of a name in lower case, without accents and full-width forms."""
-    letters = [chr(code) for code in (*_ACCENTED_LATIN, *_FULL_WIDTH_ASCII)]
-    bases = {letter: _without_marks(letter) for letter in letters}
-    bases = {letter: base for letter, base in bases.items() if len(base) == 1 and base != letter}
-    plain = F.lower(F.translate(name, "".join(bases), "".join(bases.values())))
-    plain = F.regexp_replace(plain, r"(?<=\p{IsLatin})\p{Mn}+", "")
-    return F.array_remove(F.split(plain, r"[\s\p{Z}_-]+"), "")
-
-
 def _spelling(name: str) -> Column:
-    return F.array_join(_words(name), "")
-
-
-def _without_marks(letter: str) -> str:
-    parts = unicodedata.normalize("NFKD", letter)
-    return "".join(part for part in parts if not unicodedata.combining(part))
+    return F.array_join(plain_words(name), "")

@@ -5,7 +5,6 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from camtally.functions.text import json_object, json_type
 from camtally.functions.values import as_rows
@@ -19,7 +18,6 @@ from camtally.model import (
     OFFSET,
     PAYLOAD,
     SHARD,
-    schema_of,
 )
 from camtally.operators.sequences import missing_ranges
 from camtally.session import overridden
@@ -27,8 +25,6 @@ from camtally.sources.workspace import materialize
 
 REASON = "reason"
 
-_UNTYPED_FIELDS = schema_of(dict.fromkeys([*DETECTION_COLUMNS, CONFIDENCE], VariantType()))
-
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the five detection columns, ``confidence`` and ``reason`` to batch or streamed messages.
@@ -63,7 +59,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     # Unlike a projection, a generator is not copied into later filters, so each payload is parsed
     # once whatever the caller does with the result.
     decoded = as_rows([{**values, CONFIDENCE: confidence, REASON: reason}])
-    parsed = messages.withColumn("_fields", json_object(PAYLOAD).cast(_UNTYPED_FIELDS))
+    parsed = messages.withColumn("_fields", json_object(PAYLOAD, [*DETECTION_COLUMNS, CONFIDENCE]))
     return parsed.withColumns(types).select(*messages.columns, decoded)
 
 
@@ -74,21 +70,24 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 
 def field_drift(messages: DataFrame) -> DataFrame:
-    """Which top-level fields the payloads carry, with which JSON types, how often and when."""
-    spark = messages.sparkSession
-    members = F.explode(json_object(PAYLOAD).cast("map<string, variant>"))
+    """Which top-level fields the payloads carry, with which JSON types, how often and when.
+
+    A payload that repeats a name counts once, with the first of its values.
+    """
+    members, name = F.col("members"), F.col("field_name")
     report = (
-        messages.select(ARRIVED_AT, members.alias("field_name", "value"))
-        .groupBy("field_name", json_type(F.col("value")).alias("json_type"))
+        messages.select(ARRIVED_AT, json_object(PAYLOAD).alias("members"))
+        .withColumn("field_name", F.explode(F.array_distinct(F.map_keys(members))))
+        .groupBy(name, json_type(members[name]).alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),
             F.min(ARRIVED_AT).alias("first_seen"),
             F.max(ARRIVED_AT).alias("last_seen"),
         )
-        .withColumn("is_declared", F.col("field_name").isin(*DETECTION_COLUMNS))
+        .withColumn("is_declared", name.isin(*DETECTION_COLUMNS))
     )
-    # A payload that repeats a name is too ambiguous to ingest, but its fields belong in here.
-    with overridden(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+    # Otherwise a name that repeats inside a nested object would hide the whole payload.
+    with overridden(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
         return materialize(report, "field-drift")
 
 

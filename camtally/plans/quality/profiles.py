@@ -37,7 +37,9 @@ def partition_profile(table: DataFrame, table_name: str) -> DataFrame:
     ).agg(F.count("*").alias("row_count"))
 
 
-def account_for_rows(detections: DataFrame, locations: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:
+def account_for_rows(
+    detections: DataFrame, locations: DataFrame, n: int = DEFAULT_TOP
+) -> DataFrame:
     """Per location id, how its input rows divide among the fates that a ranking run gives them."""
     counts = materialize(count_items(unique_detections(detections)), "item-counts")
     count = F.col(ITEM_COUNT)
@@ -49,7 +51,8 @@ def account_for_rows(detections: DataFrame, locations: DataFrame, n: int = DEFAU
     ]
     stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tallies)
     names = ["input", "kept", "nameless", "listed"]
-    totals = stacked.groupBy(LOCATION).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names))
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in names)
+    totals = stacked.groupBy(LOCATION).agg(*sums)
 
     given, kept, nameless, listed = map(F.col, names)
     known = F.col(IS_KNOWN).cast("int")

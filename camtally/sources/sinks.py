@@ -29,4 +29,5 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     else:
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    return written.select(*rows.columns)

@@ -38,7 +38,10 @@ def read_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
     A backlog is worked off oldest file first, in batches sized for the cluster.
     """
-    parent, name = Files(spark, path).canonical(path).rsplit("/", 1)
+    files = Files(spark, path)
+    if not files.exists(path):
+        raise FileNotFoundError(f"the source {path} does not exist")
+    parent, name = files.canonical(path).rsplit("/", 1)
     # The file source accepts a single file only as the match of a pattern.
     pattern = f"{escape_glob(parent)}/{{{escape_glob(name)}}}"
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

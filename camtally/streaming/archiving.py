@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from camtally.archive.store import Archive
-from camtally.model import ARRIVED_AT, DELIVERY, DETECTION_COLUMNS, FEED, NAMED_DETECTIONS
-from camtally.streaming.dedup import first_arrivals
+from camtally.model import FEED, NAMED_DETECTIONS
+from camtally.streaming.dedup import FirstDeliveryJob
 from camtally.streaming.job import StreamJob
 from camtally.streaming.serving import with_current_names
 
@@ -15,6 +15,10 @@ class RawArchiving(StreamJob):
     def __init__(self, archive: Archive):
         self._archive = archive
 
+    def handle(self, batch: DataFrame, number: int) -> None:
+        """A batch without state that is written once needs no cache."""
+        self.write(batch, number)
+
     def write(self, batch: DataFrame, number: int) -> None:
         self._archive.append(batch, f"{self.stream_id}-{number}")
 
@@ -22,21 +26,16 @@ class RawArchiving(StreamJob):
         return self._archive.read(FEED)
 
 
-class JoinedArchiving(RawArchiving):
+class JoinedArchiving(FirstDeliveryJob):
     """Archive the first delivery of each detection with its location's name, if that is known."""
 
-    output_mode = "update"
-
     def __init__(self, archive: Archive, locations_path: str):
-        super().__init__(archive)
+        self._archive = archive
         self._locations_path = locations_path
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream.select(ARRIVED_AT, DELIVERY, *DETECTION_COLUMNS))
-
     def write(self, batch: DataFrame, number: int) -> None:
         named = with_current_names(batch, self._locations_path)
-        super().write(named.select(*NAMED_DETECTIONS.names), number)
+        self._archive.append(named.select(*NAMED_DETECTIONS.names), f"{self.stream_id}-{number}")
 
     def read(self) -> DataFrame:
         return self._archive.read(NAMED_DETECTIONS)

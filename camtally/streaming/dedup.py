@@ -69,6 +69,17 @@ def rows_dropped_as_late(query: StreamingQuery) -> int:
     return sum(operator.numRowsDroppedByWatermark for operator in operators)
 
 
+class FirstDeliveryJob(StreamJob):
+    """A job whose batches hold the first delivery of each detection of the feed."""
+
+    output_mode = "update"
+    # What the job needs of a delivery besides its id and arrival time.
+    columns: Sequence[str] = DETECTION_COLUMNS
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return first_arrivals(stream.select(ARRIVED_AT, DELIVERY, *self.columns))
+
+
 class RetryFilter(StreamJob):
     """Append the feed's detections to a table, without the retries inside a window."""
 

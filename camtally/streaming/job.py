@@ -68,7 +68,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{progress_path}/checkpoint")
-            .foreachBatch(self._handle)
+            .foreachBatch(self.handle)
         )
         if trigger:
             writer = writer.trigger(**trigger)
@@ -77,6 +77,17 @@ class StreamJob(ABC):
         with overridden(spark, defaults):
             return writer.start()
 
+    def handle(self, batch: DataFrame, number: int) -> None:
+        """Compute a micro-batch and pass it to ``write`` unless it is empty."""
+        # Caching makes the stateful operators run once, to the end, however the batch is used.
+        with cached(batch):
+            rows = batch.count()
+            logger.info("%s: batch %d has %d rows", type(self).__name__, number, rows)
+            if rows:
+                # Spark turns adaptive execution off for stateful streams. The writes can use it.
+                with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    self.write(batch.coalesce(math.ceil(rows / MIN_ROWS_PER_TASK)), number)
+
     def _claim(self, files: Files, progress_path: str) -> str:
         """Check that the progress folder belongs with this job's tables, and return its id."""
         path = f"{progress_path}/job.json"
@@ -91,13 +102,3 @@ class StreamJob(ABC):
         if recorded != job:
             raise ValueError(f"{progress_path} holds the progress of {recorded}, not of {job}")
         return stream_id
-
-    def _handle(self, batch: DataFrame, number: int) -> None:
-        # Caching makes the stateful operators run once, to the end, however the batch is used.
-        with cached(batch):
-            rows = batch.count()
-            logger.info("%s: batch %d has %d rows", type(self).__name__, number, rows)
-            if rows:
-                # Spark turns adaptive execution off for stateful streams. The writes can use it.
-                with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                    self.write(batch.coalesce(math.ceil(rows / MIN_ROWS_PER_TASK)), number)

@@ -7,7 +7,6 @@ from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 from camtally.functions.times import hour_start
 from camtally.model import (
     ARRIVED_AT,
-    DELIVERY,
     DELTA,
     DETECTION,
     ITEM,
@@ -21,8 +20,7 @@ from camtally.plans.ranking.stored_counts import StoredCounts
 from camtally.sources.tables import read_table
 from camtally.sources.versions import AppendTable, SnapshotTable
 from camtally.sources.workspace import cached
-from camtally.streaming.dedup import first_arrivals
-from camtally.streaming.job import StreamJob
+from camtally.streaming.dedup import FirstDeliveryJob
 
 HOUR = "hour_start"
 PREVIOUS = "previous_item_name"
@@ -40,7 +38,7 @@ NOTICES = schema_of(
 _LEADERS = schema_of(NOTICES, {IS_LATEST: BooleanType()})
 
 
-class LeaderChanges(StreamJob):
+class LeaderChanges(FirstDeliveryJob):
     """Give notice for each hour of arrival that ends with a new leader at a known location.
 
     The leader is the item with most unique detections so far, the smallest name on a tie. Notices
@@ -49,7 +47,7 @@ class LeaderChanges(StreamJob):
     the open one.
     """
 
-    output_mode = "update"
+    columns = (DETECTION, LOCATION, ITEM)
 
     def __init__(self, spark: SparkSession, locations_path: str, path: str):
         self._locations_path = locations_path
@@ -58,9 +56,6 @@ class LeaderChanges(StreamJob):
         self.notices = AppendTable(spark, f"{path}/notices", NOTICES)
         self.tables = [*self._counts.tables, self._leaders, self.notices]
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream.select(ARRIVED_AT, DELIVERY, DETECTION, LOCATION, ITEM))
-
     def write(self, batch: DataFrame, number: int) -> None:
         earlier = self._leaders.read(before=number).where(IS_LATEST)
         was_open = _open_hour(earlier)

@@ -42,13 +42,15 @@ def stream_dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_message_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The typed table after decoding the log, with the invalid messages quarantined."""
     job = MessageIngest(spark, new_folder(spark, "typed"), new_folder(spark, "quarantine"))
-    return drain(job, read_stream(spark, Tables(spark, folder).path("detection_messages"), MESSAGES))
+    log = read_stream(spark, Tables(spark, folder).path("detection_messages"), MESSAGES)
+    return drain(job, log)
 
 
 def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries that were set aside as late, dated in the future or undated."""
     job = LateRouting(spark, new_folder(spark, "on-time"), new_folder(spark, "set-aside"))
-    return drain(job, _feed_stream(spark, folder)).select(DELIVERY, DETECTION, CAMERA, REASON, DELAY)
+    set_aside = drain(job, _feed_stream(spark, folder))
+    return set_aside.select(DELIVERY, DETECTION, CAMERA, REASON, DELAY)
 
 
 def stream_archive_raw(spark: SparkSession, folder: str) -> DataFrame:

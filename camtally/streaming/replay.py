@@ -10,7 +10,7 @@ from camtally.arguments import require_positive
 from camtally.model import ARRIVED_AT
 from camtally.sources.files import Files, escape_glob
 from camtally.sources.workspace import scratch_folder
-from camtally.streaming.job import StreamJob
+from camtally.streaming.job import MIN_ROWS_PER_TASK, StreamJob
 
 MIN_PERIODS = 3
 BATCH_ROWS_PER_CORE = 2_000_000
@@ -37,7 +37,7 @@ def replay(
     with scratch_folder(spark, "replay") as scratch:
         files = Files(spark, scratch)
         waiting, inbox = f"{scratch}/waiting", f"{scratch}/inbox"
-        _with_period(events, periods).write.partitionBy("period").parquet(waiting)
+        _write_periods(events, periods, waiting)
         files.make_folder(inbox)
 
         stream = spark.readStream.schema(events.schema).parquet(f"{escape_glob(inbox)}/*")
@@ -54,14 +54,18 @@ def replay(
     return job.read()
 
 
-def _with_period(events: DataFrame, periods: int) -> DataFrame:
+def _write_periods(events: DataFrame, periods: int, path: str) -> None:
+    """Write a folder for each period, with enough files that all cores share in reading it."""
     arrival = F.unix_micros(ARRIVED_AT)
     [(rows, first, last)] = events.agg(F.count("*"), F.min(arrival), F.max(arrival)).collect()
     if not rows:
-        return events.withColumn("period", F.lit(0))
-    batch_rows = BATCH_ROWS_PER_CORE * events.sparkSession.sparkContext.defaultParallelism
-    length = (last - first) // max(periods, math.ceil(rows / batch_rows)) + 1
-    return events.withColumn("period", F.floor((arrival - first) / length))
+        return
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    periods = max(periods, math.ceil(rows / (BATCH_ROWS_PER_CORE * cores)))
+    length = (last - first) // periods + 1
+    writer = events.withColumn("period", F.floor((arrival - first) / length)).write
+    file_rows = max(MIN_ROWS_PER_TASK, rows // (periods * cores))
+    writer.option("maxRecordsPerFile", file_rows).partitionBy("period").parquet(path)
 
 
 def _period_number(folder: str) -> int:

@@ -14,7 +14,6 @@ from camtally.functions.times import MICROS_PER_SECOND
 from camtally.model import (
     ARRIVED_AT,
     CONFIDENCE,
-    DELIVERY,
     DETECTION,
     DETECTION_COLUMNS,
     LOCATION_UPDATES,
@@ -29,7 +28,7 @@ from camtally.plans.locations.matching import with_location_names, with_names_as
 from camtally.plans.quality.messages import REASON, decode_messages
 from camtally.sources.tables import read_table
 from camtally.sources.versions import AppendTable
-from camtally.streaming.dedup import first_arrivals
+from camtally.streaming.dedup import FirstDeliveryJob, first_arrivals
 from camtally.streaming.ingest import QUARANTINE
 from camtally.streaming.job import StreamJob
 
@@ -97,24 +96,19 @@ class Dashboard(StreamJob):
         return self._serving.read()
 
 
-class NamingAsOfArrival(StreamJob):
+class NamingAsOfArrival(FirstDeliveryJob):
     """Name each detection's location as it was when the detection first arrived.
 
     A detection is dropped if its location did not exist at that moment. Later updates never alter
     the rows already written.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, locations_path: str, updates_path: str, path: str):
         self._locations_path = locations_path
         self._updates_path = updates_path
         self._named = AppendTable(spark, path, NAMED_DETECTIONS)
         self.tables = [self._named]
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream.select(ARRIVED_AT, DELIVERY, *DETECTION_COLUMNS))
-
     def write(self, batch: DataFrame, number: int) -> None:
         locations = read_table(batch.sparkSession, self._locations_path, LOCATIONS)
         updates = read_table(batch.sparkSession, self._updates_path, LOCATION_UPDATES)
@@ -124,14 +118,14 @@ class NamingAsOfArrival(StreamJob):
         return self._named.read()
 
 
-class TimedServing(StreamJob):
+class TimedServing(FirstDeliveryJob):
     """Keep ``path/detections`` current from the feed, and time how long detections take to show.
 
     The stream needs a column ``published_at``, such as the log's append time. The clock stops when
     the batch has become readable in the serving table.
     """
 
-    output_mode = "update"
+    columns = (PUBLISHED_AT, *DETECTION_COLUMNS)
 
     def __init__(
         self,
@@ -147,9 +141,6 @@ class TimedServing(StreamJob):
         self._visibility = AppendTable(spark, f"{path}/visibility", VISIBILITY)
         self.tables = [self.serving, self._visibility]
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream.select(ARRIVED_AT, DELIVERY, PUBLISHED_AT, *DETECTION_COLUMNS))
-
     def write(self, batch: DataFrame, number: int) -> None:
         self.serving.append(with_current_names(batch, self._locations_path), number)
         visible_at = F.lit(datetime.now(UTC))

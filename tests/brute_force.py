@@ -31,3 +31,11 @@ def non_decreasing_fit(totals: list[int], weights: list[int]) -> list[float]:
         max(min(rate(first, last) for last in range(index, size)) for first in range(index + 1))
         for index in range(size)
     ]
+
+
+def area_under_roc(scored: list[tuple[float, bool]]) -> float:
+    """The chance that a positive row scores above a negative one, ties counting half."""
+    positives = [score for score, is_positive in scored if is_positive]
+    negatives = [score for score, is_positive in scored if not is_positive]
+    wins = sum((high > low) + (high == low) / 2 for high in positives for low in negatives)
+    return wins / (len(positives) * len(negatives))

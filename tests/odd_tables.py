@@ -59,6 +59,7 @@ def write_odd_tables(folder: Path, rows: int = 1500) -> str:
     draw = _Draws(rows)
     days = [datetime(2025, 1, day) for day in (1, 2, 3)] + [None]
     numbers = [1.0, 2.0, -3.5, float("nan"), None]
+    part_ids = [*range(9), None]
     pick = draw.pick
     makers = {
         "detections": (model.DETECTIONS, rows, lambda _: draw.detection(range(-21, 1))),
@@ -76,7 +77,7 @@ def write_odd_tables(folder: Path, rows: int = 1500) -> str:
         "lineitem": (
             _LINES,
             rows // 2,
-            lambda n: (n // 3, pick([*range(9), None]), pick(CAMERAS), 1, pick(numbers), pick(days)),
+            lambda n: (n // 3, pick(part_ids), pick(CAMERAS), 1, pick(numbers), pick(days)),
         ),
         "part": (_PARTS, min(rows, 8), lambda n: (n, pick(["nut", "bolt", "cog", "pin", None]))),
         "supplier": (_SUPPLIERS, min(rows, 4), lambda n: (CAMERAS[n],)),

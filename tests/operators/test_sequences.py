@@ -3,7 +3,7 @@ from itertools import pairwise
 
 import pytest
 
-from camtally.operators.sequences import as_of_join, missing_ranges, running_sum, with_previous
+from camtally.operators.sequences import as_of_join, missing_ranges, running_sums, with_previous
 from tests.build import LARGEST, SMALLEST, table
 from tests.compare import assert_rows
 
@@ -36,7 +36,7 @@ def test_running_sums_carry_over_blocks(spark):
     def total(key, position):
         return sum(value for k, p, value in ROWS if k == key and p <= position)
 
-    found = running_sum(table(spark, SCHEMA, ROWS), ["key"], "position", "value", "total")
+    found = running_sums(table(spark, SCHEMA, ROWS), ["key"], "position", {"total": "value"})
     assert_rows(found, [(*row, total(*row[:2])) for row in ROWS])
 
 

@@ -60,7 +60,8 @@ def test_n_below_one_is_refused_before_anything_is_read(spark, output):
 
 
 @pytest.mark.parametrize(
-    "spelling", ["{}/detections", "file:{}/locations/", "{}/x/../detections", "{}", "{}/locations/a"]
+    "spelling",
+    ["{}/detections", "file:{}/locations/", "{}/x/../detections", "{}", "{}/locations/a"],
 )
 def test_an_output_that_overlaps_an_input_is_refused(spark, inputs, tmp_path, spelling):
     with pytest.raises(ValueError, match="overlaps"):
@@ -79,7 +80,8 @@ def test_an_input_is_recognised_behind_a_link_or_a_pattern(spark, inputs, tmp_pa
 def test_faulty_columns_are_all_named_and_earlier_output_survives(spark, inputs, output, tmp_path):
     run_job(spark, *inputs, output, 3)
     faulty = save(tmp_path / "faulty", StructType.fromDDL("geographical_location_oid string"), [])
-    with pytest.raises(SchemaError, match=r"is string, not bigint; column geo\w+ \(string\) is miss"):
+    both_faults = r"is string, not bigint; column geo\w+ \(string\) is miss"
+    with pytest.raises(SchemaError, match=both_faults):
         run_job(spark, inputs[0], faulty, output, 3)
     assert_rows(spark.read.parquet(output), RANKING)
 

@@ -55,7 +55,9 @@ def test_the_earliest_copy_brings_its_own_location_and_item(spark):
     assert_rows(rank(spark, [(1, 10, 1, "van", 9), (2, 20, 1, "owl", 5)]), [(2, 1, "owl")])
 
 
-@pytest.mark.parametrize("earliest", [(8, 10, 1, "van", 1), (None, 10, 1, "van", 1), (1, 10, 1, None, 1)])
+@pytest.mark.parametrize(
+    "earliest", [(8, 10, 1, "van", 1), (None, 10, 1, "van", 1), (1, 10, 1, None, 1)]
+)
 def test_a_later_copy_never_replaces_an_earliest_one_that_is_dropped(spark, earliest):
     assert_rows(rank(spark, [earliest, (1, 10, 1, "van", 2)]), [])
 

@@ -89,7 +89,8 @@ def test_what_passes_the_retry_window_stays_within_its_bounds(spark, request, ta
     assert passed <= rows_of(deliveries.select(*DETECTION_COLUMNS))
 
     arrivals = defaultdict(list)
-    for detection, micros in rows_of(deliveries.select("detection_oid", F.unix_micros("arrived_at"))):
+    timed = deliveries.select("detection_oid", F.unix_micros("arrived_at"))
+    for detection, micros in rows_of(timed):
         arrivals[detection].append(micros)
     times_passed = Counter(row[2] for row in passed.elements())
     for detection, micros in arrivals.items():

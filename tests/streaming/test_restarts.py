@@ -30,6 +30,7 @@ JOBS = {
     "stream_top_items": lambda spark, places, path: LiveRanking(spark, places, path),
     "stream_leader_changes": lambda spark, places, path: LeaderChanges(spark, places, path),
 }
+LOG, DECODED_FEED = ("detection_messages", MESSAGES), ("detection_feed", FEED)
 FROM_THE_LOG = ("stream_dashboard_job", "stream_message_ingest")
 
 
@@ -38,7 +39,7 @@ def test_a_stop_after_the_first_write_of_a_batch_loses_and_repeats_nothing(
     spark, stream, odd_folder, output, monkeypatch, name
 ):
     tables = Tables(spark, odd_folder)
-    source, schema = ("detection_messages", MESSAGES) if name in FROM_THE_LOG else ("detection_feed", FEED)
+    source, schema = LOG if name in FROM_THE_LOG else DECODED_FEED
     order = ["arrived_at", *schema.names[:2]]
     stored = pq.read_table(tables.path(source)).sort_by([(column, "ascending") for column in order])
     rows = [tuple(row.values()) for row in stored.to_pylist()]

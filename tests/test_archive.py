@@ -95,7 +95,8 @@ def test_expiry_hides_old_dates_and_leaves_files_of_other_runs_to_their_owner(ar
     assert_rows(expire(archive, 1, WEDNESDAY), [(MONDAY, True, 2, 0), *kept])
     assert_rows(expire(archive, 1, WEDNESDAY), kept)
     assert files_below(root) == files
-    assert {folder.split("/")[-3] for folder in archive.retired_folders()} == {"event_date=2025-03-24"}
+    retired = {folder.split("/")[-3] for folder in archive.retired_folders()}
+    assert retired == {"event_date=2025-03-24"}
 
 
 def test_expiry_removes_files_of_its_own_run(spark, root):
@@ -154,7 +155,9 @@ def test_compacted_files_hold_one_date_in_order_and_every_delivery_once(spark, r
         assert len({row.event_date for row in rows}) == 1
 
 
-def test_replaying_twice_gives_the_same_and_leaves_the_archive_alone(spark, archive, root, tmp_path):
+def test_replaying_twice_gives_the_same_and_leaves_the_archive_alone(
+    spark, archive, root, tmp_path
+):
     files, listed = files_below(root), locations(spark, [1, 2])
     for _ in range(2):
         ranking = replay_ranking(archive, listed, MONDAY, TUESDAY, str(tmp_path / "ranking"))

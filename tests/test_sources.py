@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType
 from camtally.model import DETECTIONS, LOCATIONS, schema_of
 from camtally.sources import versions
 from camtally.sources.synthetic import ITEM_NAMES, sample_detections, sample_locations
-from camtally.sources.tables import check_columns
+from camtally.sources.tables import check_columns, read_stream
 from camtally.sources.versions import AppendTable, SnapshotTable
 from camtally.sources.workspace import materialize, scratch_folder, shared_folder
 from tests.build import table
@@ -65,6 +65,11 @@ def test_intermediate_rows_lie_in_the_shared_folder_and_scratch_is_removed(spark
     assert not Path(scratch.removeprefix("file:")).exists()
 
 
+def test_a_stream_source_that_does_not_exist_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="misspelt"):
+        read_stream(spark, str(tmp_path / "misspelt"), IDS)
+
+
 def cluster_session(settings):
     """A stand-in, made up for the test, for a session on a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
