@@ -1,12 +1,11 @@
 """Expressions that read text."""
 
 import unicodedata
-from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from camtally.arguments import ColumnOrName
 from camtally.model import schema_of
@@ -46,18 +45,16 @@ def plain_words(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(plain, r"[\s\p{Z}_-]+"), "")
 
 
-def json_object(text: ColumnOrName, fields: Sequence[str] | None = None) -> Column:
-    """The members of the text as variants if it is exactly one well-formed JSON object, else null.
+def json_object(text: ColumnOrName, members: StructType | MapType) -> Column:
+    """The ``members`` of the text if it is exactly one well-formed JSON object, else null.
 
-    The result is a struct of the named ``fields``, or without them a map of all members.
+    It is null too if a member does not have its declared type. A member declared as string or
+    variant takes any value, and the first must take a whole number.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed inside an array,
     and must turn out to be the one element between two that hold its own hash.
     """
-    if fields is None:
-        members, seal_name = MapType(StringType(), VariantType()), "seal"
-    else:
-        members, seal_name = schema_of(dict.fromkeys(fields, VariantType())), fields[0]
+    seal_name = members.names[0] if isinstance(members, StructType) else "seal"
     digest = F.xxhash64(text)
     seal = F.concat(F.lit(f'{{"{seal_name}":'), digest.cast("string"), F.lit("}"))
     wrapped = F.concat(F.lit('{"parts":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from camtally.arguments import require_positive
-from camtally.sources.workspace import shared_folder
+from camtally.sources.workspace import checkpointed
 
 # monotonically_increasing_id() keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -28,10 +28,8 @@ def sort_and_number(
         require_positive("partitions", partitions)
         ranges = rows.repartitionByRange(partitions, *order)
     ordered = ranges.sortWithinPartitions(*order)
-    numbered = ordered.withColumn("_id", F.monotonically_increasing_id())
     # The range bounds come from a sample. The checkpoint fixes them, and with them the numbers.
-    shared_folder(rows.sparkSession)
-    numbered = numbered.checkpoint()
+    numbered = checkpointed(ordered.withColumn("_id", F.monotonically_increasing_id()))
 
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())

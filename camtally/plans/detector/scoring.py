@@ -28,6 +28,7 @@ WRONG_PROBABILITY = "wrong_probability"
 PRIOR_VARIANCE = 0.4
 MIN_HASH_BITS, MAX_HASH_BITS = 12, 20
 EXAMPLES_PER_TASK = 250_000
+GRADIENT_TOLERANCE = 1e-3
 
 
 class Quality(NamedTuple):
@@ -65,6 +66,7 @@ def fit_error_model(training: DataFrame, model_path: str) -> None:
         rawPredictionCol="",
         regParam=1 / (PRIOR_VARIANCE * (rows + 2)),
         standardization=False,
+        tol=GRADIENT_TOLERANCE,
     )
     hash_bits = min(MAX_HASH_BITS, max(MIN_HASH_BITS, (8 * kinds).bit_length()))
     regression.fit(_hashed(examples, 1 << hash_bits)).save(model_path)

@@ -1,13 +1,14 @@
 """The raw event log: decoding its payloads and checking it for drift and losses."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, VariantType
 
 from camtally.functions.text import json_object, json_type
-from camtally.functions.values import as_rows
 from camtally.model import (
     ARRIVED_AT,
     CONFIDENCE,
@@ -18,6 +19,7 @@ from camtally.model import (
     OFFSET,
     PAYLOAD,
     SHARD,
+    schema_of,
 )
 from camtally.operators.sequences import missing_ranges
 from camtally.session import overridden
@@ -25,6 +27,14 @@ from camtally.sources.workspace import materialize
 
 REASON = "reason"
 
+# Spark would read any value as a string, so the item name is read as a variant, which has a type.
+_TYPED_FIELDS = schema_of(
+    {field.name: field.dataType for field in DETECTIONS}
+    | {ITEM: VariantType(), CONFIDENCE: VariantType()}
+)
+_FIELDS_AS_TEXT = schema_of(dict.fromkeys(DETECTION_COLUMNS, StringType()))
+_ANY_FIELDS = MapType(StringType(), VariantType())
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the five detection columns, ``confidence`` and ``reason`` to batch or streamed messages.
@@ -37,30 +47,26 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     * ``wrong_type``: the item name is no string, or another field is no plain 64-bit integer;
     * ``too_long``: the item name exceeds its declared length.
     """
-    wanted = {field.name: field.dataType.simpleString().upper() for field in DETECTIONS}
-    fields = F.col("_fields")
-    types = {
-        f"_type_of_{name}": F.coalesce(F.schema_of_variant(fields[name]), F.lit("VOID"))
-        for name in wanted
-    }
-    found = dict(zip(wanted, map(F.col, types)))
-    values = {
-        name: F.when(found[name] == kind, fields[name].try_cast(kind))
-        for name, kind in wanted.items()
+    typed, raw = F.col("_typed"), F.col("_raw")
+    values = {name: typed[name] for name in DETECTION_COLUMNS} | {
+        ITEM: _if_of_type(typed[ITEM], "string", "string"),
+        CONFIDENCE: _if_of_type(typed[CONFIDENCE], "number", "double"),
     }
+    is_faulty = _any_null(map(F.col, DETECTION_COLUMNS))
     reason = (
-        F.when(fields.isNull(), "not_object")
-        .when(reduce(or_, (kind == "VOID" for kind in found.values())), "missing_field")
-        .when(reduce(or_, (found[name] != kind for name, kind in wanted.items())), "wrong_type")
-        .when(F.length(values[ITEM]) > MAX_LENGTHS[ITEM], "too_long")
+        F.when(~is_faulty, F.when(F.length(ITEM) > MAX_LENGTHS[ITEM], "too_long"))
+        .when(raw.isNull(), "not_object")
+        .when(_any_null(raw[name] for name in DETECTION_COLUMNS), "missing_field")
+        .otherwise("wrong_type")
+    )
+    # Only a faulty payload is parsed a second time, to tell its fault. Unlike a projection, the
+    # final generator keeps Spark from copying the parsing into the caller's filters.
+    return (
+        messages.withColumn("_typed", json_object(PAYLOAD, _TYPED_FIELDS))
+        .withColumns(values)
+        .withColumn("_raw", F.when(is_faulty, json_object(PAYLOAD, _FIELDS_AS_TEXT)))
+        .select(*messages.columns, F.inline(F.array(F.struct(*values, reason.alias(REASON)))))
     )
-    score = fields[CONFIDENCE]
-    confidence = F.when(json_type(score) == "number", score.try_cast("double"))
-    # Unlike a projection, a generator is not copied into later filters, so each payload is parsed
-    # once whatever the caller does with the result.
-    decoded = as_rows([{**values, CONFIDENCE: confidence, REASON: reason}])
-    parsed = messages.withColumn("_fields", json_object(PAYLOAD, [*DETECTION_COLUMNS, CONFIDENCE]))
-    return parsed.withColumns(types).select(*messages.columns, decoded)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ def field_drift(messages: DataFrame) -> DataFrame:
     """
     members, name = F.col("members"), F.col("field_name")
     report = (
-        messages.select(ARRIVED_AT, json_object(PAYLOAD).alias("members"))
+        messages.select(ARRIVED_AT, json_object(PAYLOAD, _ANY_FIELDS).alias("members"))
         .withColumn("field_name", F.explode(F.array_distinct(F.map_keys(members))))
         .groupBy(name, json_type(members[name]).alias("json_type"))
         .agg(
@@ -95,3 +101,11 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that each shard lacks between its first and last message."""
     length = F.col("last_missing") - F.col("first_missing") + 1
     return missing_ranges(messages, [SHARD], OFFSET).withColumn("missing_count", length)
+
+
+def _if_of_type(value: Column, json_name: str, spark_name: str) -> Column:
+    return F.when(json_type(value) == json_name, value.try_cast(spark_name))
+
+
+def _any_null(values: Iterable[Column]) -> Column:
+    return reduce(or_, (value.isNull() for value in values))

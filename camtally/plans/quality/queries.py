@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camtally.model import ITEM, ITEM_COUNT, LOCATION
-from camtally.plans.quality import duplicates, messages, names, profiles
+from camtally.plans.quality import clocks, duplicates, messages, names, profiles
 from camtally.plans.quality.aliases import apply_aliases, learn_aliases
 from camtally.plans.ranking.core import DEFAULT_TOP, item_counts, rank_items
 from camtally.sources.tables import Tables
@@ -37,6 +37,11 @@ def camera_duplicate_rates(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.duplicates_per_camera(Tables(spark, folder).detections())
 
 
+def camera_clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each camera's clock is off, judged by the usual delay of its deliveries."""
+    return clocks.clock_offsets(Tables(spark, folder).feed())
+
+
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The detection ids whose copies disagree, and in which columns."""
     return duplicates.conflicts(Tables(spark, folder).detections())

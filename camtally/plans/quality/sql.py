@@ -2,7 +2,9 @@
 
 from camtally.model import DETECTION_COLUMNS, LOCATIONS
 from camtally.plans.sql import (
+    ARRIVAL_SECOND,
     EVENT_DATE,
+    IS_DATED,
     IS_KNOWN,
     RANKED,
     UNIQUE,
@@ -57,6 +59,18 @@ CAMERA_DUPLICATE_RATES = """
     GROUP BY video_camera_oid
 """
 
+CAMERA_CLOCK_OFFSETS = f"""
+    SELECT video_camera_oid, sum(deliveries)::BIGINT AS delivery_count,
+           first(delay ORDER BY deliveries DESC, abs(delay), delay) AS usual_delay,
+           abs(usual_delay) > 60 AS is_off
+    FROM (
+        SELECT video_camera_oid, {ARRIVAL_SECOND} - timestamp_detected AS delay,
+               count(*) AS deliveries
+        FROM detection_feed WHERE video_camera_oid IS NOT NULL AND {IS_DATED} GROUP BY ALL
+    )
+    GROUP BY video_camera_oid
+"""
+
 CONFLICTING_DUPLICATES = """
     SELECT detection_oid, count(*) AS copy_count, count(DISTINCT detections) AS version_count,
            count(DISTINCT [geographical_location_oid]) > 1 AS location_differs,

@@ -37,8 +37,13 @@ def item_counts(
     hot_locations: Collection[int] = (),
     splits: int = DEFAULT_SPLITS,
 ) -> DataFrame:
-    """How often each named item was detected at each known location."""
-    return count_location_items(rankable_detections(detections, locations), hot_locations, splits)
+    """How often each named item was detected at each known location.
+
+    Spark moves a broadcast filter ahead of the count. If the locations are too many to broadcast,
+    only the counts are shuffled to meet them.
+    """
+    counts = count_location_items(unique_detections(detections), hot_locations, splits)
+    return keep_rankable(counts, locations)
 
 
 def rankable_detections(detections: DataFrame, locations: DataFrame) -> DataFrame:

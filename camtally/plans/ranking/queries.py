@@ -1,22 +1,15 @@
 """The ranking jobs, run over a folder of tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camtally.model import (
-    CAMERA,
-    DETECTED_AT,
-    DETECTION,
-    EVENT_DATE,
-    ITEM,
-    ITEM_COUNT,
-    ITEM_RANK,
-    LOCATION,
-)
+from camtally.model import CAMERA, DETECTED_AT, DETECTION, EVENT_DATE, ITEM, ITEM_COUNT, LOCATION
 from camtally.operators.dedup import keep_lowest
 from camtally.operators.joins import lookup_join
 from camtally.operators.ordering import sort_and_number
-from camtally.operators.ranking import flatten_lists, top_n, top_n_lists
+from camtally.operators.ranking import top_n, top_n_lists
 from camtally.plans.copies import unique_detections
 from camtally.plans.ranking import reports, resends, trends
 from camtally.plans.ranking.core import (
@@ -63,13 +56,6 @@ def top_items_lists(spark: SparkSession, folder: str) -> DataFrame:
     return top_n_lists(counts, LOCATION, ITEM, ITEM_COUNT, DEFAULT_TOP, "ranked_items")
 
 
-def flatten_ranked(spark: SparkSession, folder: str) -> DataFrame:
-    """Each location id's list of up to 2000 items, turned into one row per entry."""
-    counts = count_items(dedup_earliest(spark, folder).dropna(subset=[LOCATION, ITEM]))
-    lists = top_n_lists(counts, LOCATION, ITEM, ITEM_COUNT, 2000, "ranked_items")
-    return flatten_lists(lists, LOCATION, "ranked_items", ITEM, ITEM_RANK)
-
-
 def top_items_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking with location names, counts, shares and ties."""
     counts = location_item_counts(spark, folder)
@@ -112,8 +98,17 @@ def weekly_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Write the counts per hour, location and item for a dashboard, one folder per date."""
-    rollup = trends.hourly_rollup(_rankable(spark, folder))
-    return replace_table(rollup, new_folder(spark, "hourly-rollup"), EVENT_DATE).drop(EVENT_DATE)
+    return _stored_rollup(spark, folder).drop(EVENT_DATE)
+
+
+def top_items_in_period(
+    spark: SparkSession,
+    folder: str,
+    start: datetime = datetime(2025, 3, 10, 6, tzinfo=UTC),
+    end: datetime = datetime(2025, 3, 14, 18, tzinfo=UTC),
+) -> DataFrame:
+    """Answer a dashboard's question for the top items of a period from the stored hourly counts."""
+    return trends.ranking_of_period(_stored_rollup(spark, folder), start, end)
 
 
 def top_items_without_resends(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,6 +190,11 @@ def top_parts_per_supplier(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.withColumnsRenamed({LOCATION: "l_suppkey", ITEM: "p_name"})
 
 
+def _stored_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    rollup = trends.hourly_rollup(_rankable(spark, folder))
+    return replace_table(rollup, new_folder(spark, "hourly-rollup"), EVENT_DATE)
+
+
 def _rankable(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     return rankable_detections(tables.detections(), tables.locations())

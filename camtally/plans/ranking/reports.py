@@ -53,7 +53,22 @@ def locations_per_item(counts: DataFrame, locations: DataFrame, n: int = 5) -> D
 
 
 def staff_ranking(counts: DataFrame, grants: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:
-    """Each staff member's top items over just the locations granted to them."""
-    visible = lookup_join(counts, grants.distinct(), LOCATION, no_larger_than=grants)
+    """Each staff member's top items over just the locations granted to them.
+
+    Whoever sees a location has ``n`` items with at least that location's ``n``-th count. An item
+    with less than that in all locations together cannot be listed for them, so a location's long
+    tail is left out before its rows are copied for every grant.
+    """
+    cuts = (
+        rank_items(counts, n)
+        .where(F.col(ITEM_RANK) == n)
+        .select(LOCATION, F.col(ITEM_COUNT).alias("cut"))
+    )
+    granted = grants.select(LOCATION).distinct().join(cuts, LOCATION, "left")
+    overall = counts.groupBy(ITEM).agg(F.sum(ITEM_COUNT).alias("overall"))
+    compared = lookup_join(counts.join(overall, ITEM), granted, LOCATION, no_larger_than=grants)
+    contenders = compared.where(F.col("overall") >= F.zeroifnull("cut"))
+
+    visible = lookup_join(contenders, grants.distinct(), LOCATION, no_larger_than=grants)
     totals = visible.groupBy(STAFF, ITEM).agg(F.sum(ITEM_COUNT).alias(ITEM_COUNT))
     return rank_items(totals, n, per=STAFF)

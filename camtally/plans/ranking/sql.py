@@ -31,12 +31,6 @@ TOP_ITEMS_LISTS = f"""
     FROM {RANKED} WHERE item_rank <= 10 GROUP BY ALL
 """
 
-_NAMED = f"(SELECT * FROM {UNIQUE} WHERE item_name IS NOT NULL)"
-FLATTEN_RANKED = f"""
-    SELECT * EXCLUDE (item_count) FROM {ranked_items(_NAMED)}
-    WHERE item_rank <= 2000 AND geographical_location_oid IS NOT NULL
-"""
-
 TOP_ITEMS_REPORT = f"""
     SELECT geographical_location_oid, geographical_location, item_rank, item_name, item_count,
            item_count / sum(item_count) OVER (PARTITION BY geographical_location_oid) AS item_share,
@@ -104,6 +98,13 @@ SERVING_ROLLUP = f"""
     FROM {RANKABLE} GROUP BY ALL
 """
 
+_IN_PERIOD = f"""(
+    SELECT * FROM {RANKABLE}
+    WHERE timestamp_detected >= epoch(TIMESTAMP '2025-03-10 06:00:00')
+      AND timestamp_detected < epoch(TIMESTAMP '2025-03-14 18:00:00')
+)"""
+TOP_ITEMS_IN_PERIOD = f"SELECT * FROM {ranked_items(_IN_PERIOD)} WHERE item_rank <= 10"
+
 TOP_ITEMS_WITHOUT_RESENDS = f"""
     WITH judged AS (
         SELECT *, coalesce(video_camera_oid IS NOT NULL AND timestamp_detected::HUGEINT - 2

@@ -1,4 +1,6 @@
-"""Rankings and counts by UTC hour, day and week. All take the rankable detections."""
+"""Rankings and counts by UTC hour, day and week, made from the rankable detections."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +46,18 @@ def hourly_rollup(rankable: DataFrame) -> DataFrame:
         .agg(F.count("*").alias(ITEM_COUNT), F.count_distinct(CAMERA).alias("camera_count"))
         .withColumn(EVENT_DATE, event_date(F.unix_seconds("hour_start")))
     )
+
+
+def ranking_of_period(
+    rollup: DataFrame, start: datetime, end: datetime, n: int = DEFAULT_TOP
+) -> DataFrame:
+    """Each location's top items over the rollup's hours that begin from ``start`` until ``end``.
+
+    The end is excluded. Of a rollup that is stored by date, only the period's dates are read.
+    """
+    if start >= end:
+        raise ValueError(f"the period's start {start} must lie before its end {end}")
+    hour = F.col("hour_start")
+    dates = F.col(EVENT_DATE).between(start.astimezone(UTC).date(), end.astimezone(UTC).date())
+    hours = rollup.where(dates & (hour >= F.lit(start)) & (hour < F.lit(end)))
+    return rank_items(hours.groupBy(LOCATION, ITEM).agg(F.sum(ITEM_COUNT).alias(ITEM_COUNT)), n)

@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's default of 4 MB leaves a small but densely packed file to one or two tasks.
+_SESSION_DEFAULTS = {"spark.sql.files.openCostInBytes": "1m"}
+
 
 def get_session(
     app_name: str = "camtally",
@@ -12,7 +15,7 @@ def get_session(
     shuffle_partitions: int | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session without web page or progress bar.
+    """Return a session without web page, progress bar or the slow tracing of call sites.
 
     Master and shuffle partitions are left to ``spark-submit`` unless they are given here.
     """
@@ -20,12 +23,22 @@ def get_session(
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if master is not None:
         builder = builder.master(master)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", shuffle_partitions)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in unless_set(spark, _SESSION_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """The defaults for which the session has not chosen a value of its own."""
+    chosen = spark.conf.getAll
+    return {key: value for key, value in defaults.items() if key not in chosen}
 
 
 @contextmanager

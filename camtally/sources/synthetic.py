@@ -16,16 +16,16 @@ from camtally.model import (
 
 # The sample's vocabulary, its first timestamp, and the one detection at an unlisted location.
 ITEM_NAMES = (
-    "bicycle",
-    "bus",
     "car",
-    "cat",
-    "dog",
-    "motorbike",
+    "bicycle",
     "pedestrian",
-    "stroller",
     "traffic_light",
+    "dog",
+    "motorbike",
+    "bus",
     "truck",
+    "cat",
+    "stroller",
 )
 START_SECOND = 1_700_000_000
 ORPHAN_ITEM = "ghost_item"

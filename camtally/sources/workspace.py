@@ -54,6 +54,15 @@ def materialize(rows: DataFrame, purpose: str, inside: str | None = None) -> Dat
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but every partition keeps its rows and their order."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for a ``with`` block. Lost parts are computed again."""

@@ -26,11 +26,13 @@ COUNT_CHANGES = schema_of(
 class _RetractingJob(StreamJob):
     """A job whose batches are the count changes of the feed."""
 
+    net_changes = False
+
     def __init__(self, expected_detections: int):
         self._expected_detections = expected_detections
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return count_changes(stream, self._expected_detections)
+        return count_changes(stream, self._expected_detections, self.net_changes)
 
     def state_layout(self) -> dict[str, int]:
         return {"expected_detections": self._expected_detections}
@@ -56,6 +58,8 @@ class ChangeLog(_RetractingJob):
 class LiveCounts(_RetractingJob):
     """Keep a table of the counts per location id and item current, nulls included."""
 
+    net_changes = True
+
     def __init__(
         self, spark: SparkSession, path: str, expected_detections: int = DEFAULT_EXPECTED_DETECTIONS
     ):

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from camtally.session import overridden
+from camtally.session import overridden, unless_set
 from camtally.sources.files import Files
 from camtally.sources.versions import VersionedTable
 from camtally.sources.workspace import cached
@@ -72,9 +72,7 @@ class StreamJob(ABC):
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        chosen = spark.conf.getAll
-        defaults = {key: value for key, value in STATE_STORE_DEFAULTS.items() if key not in chosen}
-        with overridden(spark, defaults):
+        with overridden(spark, unless_set(spark, STATE_STORE_DEFAULTS)):
             return writer.start()
 
     def handle(self, batch: DataFrame, number: int) -> None:

@@ -3,11 +3,12 @@
 import math
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camtally.arguments import require_positive
 from camtally.model import ARRIVED_AT
+from camtally.session import overridden, shuffle_partitions
 from camtally.sources.files import Files, escape_glob
 from camtally.sources.workspace import scratch_folder
 from camtally.streaming.job import MIN_ROWS_PER_TASK, StreamJob
@@ -37,14 +38,15 @@ def replay(
     with scratch_folder(spark, "replay") as scratch:
         files = Files(spark, scratch)
         waiting, inbox = f"{scratch}/waiting", f"{scratch}/inbox"
-        _write_periods(events, periods, waiting)
+        rows = _write_periods(events, periods, waiting)
         files.make_folder(inbox)
 
         stream = spark.readStream.schema(events.schema).parquet(f"{escape_glob(inbox)}/*")
         if stamp_as is not None:
             folder_name = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
             stream = stream.withColumn(stamp_as, F.timestamp_micros(folder_name.cast("long")))
-        query = job.start(stream, f"{scratch}/progress")
+        with overridden(spark, {"spark.sql.shuffle.partitions": _state_partitions(spark, rows)}):
+            query = job.start(stream, f"{scratch}/progress")
         try:
             for period in sorted(files.below(waiting, "period=*"), key=_period_number):
                 files.rename(f"{waiting}/{period}", f"{inbox}/{time.time_ns() // 1000}")
@@ -54,18 +56,25 @@ def replay(
     return job.read()
 
 
-def _write_periods(events: DataFrame, periods: int, path: str) -> None:
-    """Write a folder for each period, with enough files that all cores share in reading it."""
+def _write_periods(events: DataFrame, periods: int, path: str) -> int:
+    """Write each period as a folder with files for all cores, and return the number of rows."""
     arrival = F.unix_micros(ARRIVED_AT)
     [(rows, first, last)] = events.agg(F.count("*"), F.min(arrival), F.max(arrival)).collect()
     if not rows:
-        return
+        return 0
     cores = events.sparkSession.sparkContext.defaultParallelism
     periods = max(periods, math.ceil(rows / (BATCH_ROWS_PER_CORE * cores)))
     length = (last - first) // periods + 1
     writer = events.withColumn("period", F.floor((arrival - first) / length)).write
     file_rows = max(MIN_ROWS_PER_TASK, rows // (periods * cores))
     writer.option("maxRecordsPerFile", file_rows).partitionBy("period").parquet(path)
+    return rows
+
+
+def _state_partitions(spark: SparkSession, rows: int) -> str:
+    """Every partition commits its state in every batch, so few rows should not get many."""
+    needed = max(spark.sparkContext.defaultParallelism, math.ceil(rows / BATCH_ROWS_PER_CORE))
+    return str(min(needed, shuffle_partitions(spark)))
 
 
 def _period_number(folder: str) -> int:

@@ -9,6 +9,7 @@ out over time it touches few blocks.
 import math
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -34,12 +35,14 @@ _CHANGES = "delivery long, delta int, id long, has_location boolean, location lo
 
 
 def count_changes(
-    feed: DataFrame, expected_detections: int = DEFAULT_EXPECTED_DETECTIONS
+    feed: DataFrame, expected_detections: int = DEFAULT_EXPECTED_DETECTIONS, net: bool = False
 ) -> DataFrame:
     """Rows of delivery id, ``delta``, detection id, location and item, in ``append`` mode.
 
     The first delivery of a detection gives +1. A later one with a smaller timestamp, or with the
-    first non-null one, gives -1 for the copy that stood and +1 for its own.
+    first non-null one, gives -1 for the copy that stood and +1 for its own. With ``net``, copies
+    that are replaced within their batch may be skipped: the sums are the same, and an id sends few
+    rows per task even if every copy beats the one before.
 
     ``expected_detections`` limits the number of state rows, so that ids scattered over the whole
     64-bit range still share them. It never changes the result, but must stay fixed over restarts.
@@ -59,7 +62,7 @@ def count_changes(
     )
     block = F.pmod(F.xxhash64(F.shiftright("id", _BLOCK_BITS)), F.lit(state_rows))
     return (
-        copies.mapInArrow(_drop_beaten_copies, copies.schema)
+        copies.mapInArrow(partial(_drop_beaten_copies, net=net), copies.schema)
         .withColumn("block", block)
         .groupBy("block")
         .applyInPandasWithState(
@@ -85,10 +88,16 @@ def _standing_in_turn(copies: pa.Table) -> pa.Table:
     return arrived.take(places[places == np.minimum.accumulate(places)][::-1])
 
 
-def _drop_beaten_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _is_replaced(turns: pa.Table) -> np.ndarray:
+    ids = turns["id"].to_numpy()
+    return np.append(ids[:-1] == ids[1:], False)[: len(ids)]
+
+
+def _drop_beaten_copies(chunks: Iterator[pa.RecordBatch], net: bool) -> Iterator[pa.RecordBatch]:
     """Run before the shuffle, so that an id in a retry loop does not flood one task."""
     for chunk in chunks:
-        yield from _standing_in_turn(pa.Table.from_batches([chunk])).to_batches()
+        turns = _standing_in_turn(pa.Table.from_batches([chunk]))
+        yield from (turns.filter(~_is_replaced(turns)) if net else turns).to_batches()
 
 
 def _update_block(
@@ -102,8 +111,7 @@ def _update_block(
     if not is_new.any():
         return
 
-    ids = turns["id"].to_numpy()
-    is_replaced = np.append(ids[:-1] == ids[1:], False)
+    is_replaced = _is_replaced(turns)
     state.update((_to_state(turns.filter(~is_replaced)),))
 
     gains, losses = np.flatnonzero(is_new), np.flatnonzero(is_replaced)

@@ -47,6 +47,12 @@ def test_a_count_that_falls_to_zero_leaves_the_table(spark, stream, output):
     assert_rows(stream.run(LiveCounts(spark, output), [better]), [(2, "car", 1)])
 
 
+def test_of_many_ever_better_copies_only_the_best_is_counted(spark, stream, output):
+    copies = [delivery(n, n, 5, item=f"item {n}", time=-n) for n in range(200)]
+    stream.run(LiveCounts(spark, output), copies[:100])
+    assert_rows(stream.run(LiveCounts(spark, output), copies[100:]), [(1, "item 199", 1)])
+
+
 def test_the_ranking_is_current_after_every_batch(spark, stream, listed, output):
     def run(rows):
         return stream.run(LiveRanking(spark, listed, output, n=1), rows)
