@@ -3,6 +3,7 @@
 from camtally.plans.ranking.core import top_items
 from camtally.plans.ranking.job import run_job
 from camtally.session import get_session
+from camtally.sources.versions import read_current
 
 __version__ = "0.1.0"
-__all__ = ["get_session", "run_job", "top_items"]
+__all__ = ["get_session", "read_current", "run_job", "top_items"]

@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+Reader = Callable[[SparkSession, str], DataFrame]
+
 _PACKAGES = (
     "camtally.plans.ranking",
     "camtally.plans.locations",
@@ -21,7 +23,7 @@ _PACKAGES = (
 class Query(NamedTuple):
     """A job, and the DuckDB SQL for its result if SQL can state that."""
 
-    run: Callable[[SparkSession, str], DataFrame]
+    run: Reader
     sql: str | None
 
 

@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from camtally.catalog import named_queries
+from camtally.catalog import Reader, named_queries
 from camtally.cli.options import add_command, positive
 from camtally.model import DETECTIONS, LOCATION_UPDATES, LOCATIONS
 from camtally.operators.skew import DEFAULT_SPLITS
@@ -15,6 +15,7 @@ from camtally.plans.ranking.job import PREVIEW_ROWS, preview, run_job
 from camtally.sources.sinks import check_output_path, replace_table
 from camtally.sources.synthetic import sample_detections, sample_locations
 from camtally.sources.tables import Tables, read_table
+from camtally.sources.versions import read_current
 
 
 def add_commands(commands) -> None:
@@ -49,6 +50,9 @@ def add_commands(commands) -> None:
         output="the locations that exist now; earlier output is replaced",
     )
 
+    parser = add_command(commands, "show", _show, table="a table that a stream or update keeps")
+    parser.add_argument("--output", metavar="PATH", help="write here instead of printing")
+
     parser = add_command(commands, "generate", _generate)
     parser.add_argument("--output-dir", required=True, metavar="PATH")
     parser.add_argument("--num-detections", type=positive, default=2000, help="distinct ids")
@@ -105,9 +109,18 @@ def _generate(spark: SparkSession, given: Namespace) -> None:
         print(f"{path}: {replace_table(rows, path).count()} rows")
 
 
+def _show(spark: SparkSession, given: Namespace) -> None:
+    """Print or export a stored table as it stands."""
+    _deliver(spark, read_current, given.table, given.output)
+
+
 def _query(spark: SparkSession, given: Namespace) -> None:
-    if given.output is None:
-        given.query(spark, given.tables).show(PREVIEW_ROWS, truncate=60)
+    _deliver(spark, given.query, given.tables, given.output)
+
+
+def _deliver(spark: SparkSession, read: Reader, source: str, output: str | None) -> None:
+    if output is None:
+        read(spark, source).show(PREVIEW_ROWS, truncate=60)
     else:
-        check_output_path(spark, given.output, [given.tables])
-        replace_table(given.query(spark, given.tables), given.output)
+        check_output_path(spark, output, [source])
+        replace_table(read(spark, source), output)

@@ -4,10 +4,12 @@ Each follows a folder into which Parquet files are moved. The jobs that read the
 take a source of the form ``kafka://HOST:PORT/TOPIC``.
 """
 
+import logging
 from argparse import ArgumentParser, Namespace
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from camtally.archive.store import Archive
@@ -18,11 +20,16 @@ from camtally.sources.event_log import read_topic
 from camtally.sources.tables import read_stream
 from camtally.streaming.archiving import JoinedArchiving, RawArchiving
 from camtally.streaming.counts import ChangeLog, LiveCounts, LiveRanking
-from camtally.streaming.dedup import DEFAULT_RETRY_WINDOW, RetryFilter
+from camtally.streaming.dedup import DEFAULT_RETRY_WINDOW, RetryFilter, rows_dropped_as_late
 from camtally.streaming.ingest import DEFAULT_ALLOWANCE, LateRouting, MessageIngest
 from camtally.streaming.job import StreamJob
 from camtally.streaming.leaders import LeaderChanges
-from camtally.streaming.serving import Dashboard, NamingAsOfArrival
+from camtally.streaming.serving import PUBLISHED_AT, Dashboard, NamingAsOfArrival, TimedServing
+
+logger = logging.getLogger(__name__)
+
+REPORT_SECONDS = 60
+ARCHIVE_BATCH_SECONDS = 300
 
 _LOCATIONS = "the location table, read anew for every batch"
 _OUTPUT = "where the job keeps its tables"
@@ -38,6 +45,7 @@ def add_commands(commands) -> None:
     _add_job(jobs, "changes", _changes, output=_OUTPUT)
     _add_job(jobs, "counts", _counts, output=_OUTPUT)
     _add_job(jobs, "leaders", _leaders, locations=_LOCATIONS, output=_OUTPUT)
+    _add_job(jobs, "latency", _latency, locations=_LOCATIONS, output=_OUTPUT)
     _add_job(jobs, "name", _name, locations=_LOCATIONS, updates="its updates", output=_OUTPUT)
 
     parser = _add_job(jobs, "rank", _rank, locations=_LOCATIONS, output=_OUTPUT)
@@ -49,6 +57,7 @@ def add_commands(commands) -> None:
     parser = _add_job(jobs, "archive", _archive, output="the archive")
     parser.add_argument("--locations", metavar="PATH", help="archive unique, named detections")
     parser.add_argument("--location-groups", type=positive, default=16, help="folders per date")
+    parser.set_defaults(every=ARCHIVE_BATCH_SECONDS)
 
 
 def _add_job(jobs, name: str, run, **paths: str) -> ArgumentParser:
@@ -62,8 +71,17 @@ def _add_job(jobs, name: str, run, **paths: str) -> ArgumentParser:
 
 
 def _follow(spark: SparkSession, given: Namespace, schema: StructType, job: StreamJob) -> None:
+    _run(job, _open(spark, given.source, schema), given)
+
+
+def _run(job: StreamJob, stream: DataFrame, given: Namespace) -> None:
     trigger = {"availableNow": True} if given.once else {"processingTime": f"{given.every} seconds"}
-    job.start(_open(spark, given.source, schema), given.progress, **trigger).awaitTermination()
+    query = job.start(stream, given.progress, **trigger)
+    has_ended = False
+    while not has_ended:
+        has_ended = query.awaitTermination(REPORT_SECONDS)
+        if dropped := rows_dropped_as_late(query):
+            logger.warning("Recent batches dropped %d rows that were behind the watermark", dropped)
 
 
 def _open(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
@@ -105,6 +123,13 @@ def _leaders(spark: SparkSession, given: Namespace) -> None:
     _follow(spark, given, FEED, LeaderChanges(spark, given.locations, given.output))
 
 
+def _latency(spark: SparkSession, given: Namespace) -> None:
+    """Serve the feed's detections and time how long after its file was written each one shows."""
+    written_at = F.col("_metadata.file_modification_time")
+    feed = read_stream(spark, given.source, FEED).withColumn(PUBLISHED_AT, written_at)
+    _run(TimedServing(spark, given.locations, given.output), feed, given)
+
+
 def _name(spark: SparkSession, given: Namespace) -> None:
     """Name each detection's location as it was on arrival."""
     job = NamingAsOfArrival(spark, given.locations, given.updates, given.output)

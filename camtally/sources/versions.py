@@ -1,8 +1,8 @@
 """Parquet tables that change in numbered steps and stay readable when a writer stops midway.
 
-Step N is written to the folder ``version=N`` and counts only once the marker ``_complete/N``
-exists. Writing a completed step again does nothing, so a restarted job never applies a step twice.
-Each table has one writer at a time.
+Step N is written to the folder ``version=N`` and counts only once its marker file exists. Writing a
+completed step again does nothing, so a restarted job never applies a step twice. Each table has one
+writer at a time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +25,14 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 class VersionedTable:
     """The numbered folders of a table with a declared schema."""
 
+    marker_folder: str
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self._files = Files(spark, path)
-        self._markers = f"{self.path}/_complete"
+        self._markers = f"{self.path}/{self.marker_folder}"
         self._own_versions: list[int] = []
 
     def versions(self, before: int | None = None) -> list[int]:
@@ -78,6 +80,8 @@ class VersionedTable:
 class AppendTable(VersionedTable):
     """A table to which every version adds rows."""
 
+    marker_folder = "_appended"
+
     def append(self, rows: DataFrame, version: int, label: str = "") -> None:
         self._write(rows, version, label)
 
@@ -92,6 +96,8 @@ class SnapshotTable(VersionedTable):
     removes the older ones it wrote. Snapshots of earlier runs are never removed.
     """
 
+    marker_folder = "_snapshots"
+
     def replace(self, rows: DataFrame, version: int) -> None:
         self._write(rows, version)
         self.remove_own_before(min(self._own_versions[-SNAPSHOTS_KEPT:], default=0))
@@ -99,3 +105,13 @@ class SnapshotTable(VersionedTable):
     def read(self, before: int | None = None) -> DataFrame:
         """The latest snapshot, or the latest one ``before`` a version."""
         return self.read_versions(self.versions(before)[-1:]).drop(VERSION)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """A versioned table as it stands, for a reader that knows neither its kind nor its columns."""
+    for kind in (AppendTable, SnapshotTable):
+        latest = kind(spark, path, StructType()).last_version()
+        if latest >= 0:
+            schema = spark.read.parquet(f"{escape_glob(path)}/{VERSION}={latest}").schema
+            return kind(spark, path, schema).read()
+    raise FileNotFoundError(f"{path} holds no completed version")

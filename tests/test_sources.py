@@ -13,7 +13,7 @@ from camtally.model import DETECTIONS, LOCATIONS, schema_of
 from camtally.sources import versions
 from camtally.sources.synthetic import ITEM_NAMES, sample_detections, sample_locations
 from camtally.sources.tables import check_columns, read_stream
-from camtally.sources.versions import AppendTable, SnapshotTable
+from camtally.sources.versions import AppendTable, SnapshotTable, read_current
 from camtally.sources.workspace import materialize, scratch_folder, shared_folder
 from tests.build import table
 from tests.compare import assert_rows, rows_of
@@ -47,6 +47,17 @@ def test_a_failed_write_leaves_the_earlier_snapshot_readable(spark, tmp_path):
     assert_rows(snapshots.read(before=1), [(1,)])
 
 
+def test_a_reader_needs_only_the_path(spark, tmp_path):
+    log, snapshots = str(tmp_path / "log [1]"), str(tmp_path / "snapshots")
+    for version, values in enumerate([(1,), (2,), ()]):
+        AppendTable(spark, log, IDS).append(ids(spark, *values), version)
+        SnapshotTable(spark, snapshots, IDS).replace(ids(spark, version), version)
+    assert_rows(read_current(spark, log), [(1,), (2,)])
+    assert_rows(read_current(spark, snapshots), [(2,)])
+    with pytest.raises(FileNotFoundError, match="no completed version"):
+        read_current(spark, str(tmp_path))
+
+
 def test_a_writer_removes_only_old_snapshots_of_its_own(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "SNAPSHOTS_KEPT", 2)
     SnapshotTable(spark, str(tmp_path), IDS).replace(ids(spark, 0), 0)
