@@ -1,8 +1,9 @@
 """A Parquet archive organised by event date and, if wanted, by location.
 
 Files lie in ``event_date=DATE/[location_group=N/]load=ID`` and are sorted by location and time.
-Undated rows have a date folder of their own. Locations are hashed into groups because a folder for
-each of thousands of locations would hold tiny files.
+Undated rows have a date folder of their own. Locations are hashed into groups, because a folder for
+each of thousands of locations holds tiny files unless the volume is huge. For such a volume,
+``EACH_LOCATION`` makes every location id a group of its own.
 
 Files are never changed. A load counts once its marker exists in ``_loads``, and the same marker can
 retire older parts. So every change shows at once or not at all, and appends can go on while one
@@ -18,7 +19,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from camtally.arguments import require_positive
 from camtally.functions.times import event_date
@@ -30,10 +31,11 @@ from camtally.sources.versions import empty_table
 
 GROUP = "location_group"
 LOAD = "load"
+EACH_LOCATION = 0
 
 _MERGE_SMALL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
-_FOLDER_TYPES = {EVENT_DATE: DateType(), GROUP: IntegerType(), LOAD: StringType()}
+_FOLDER_TYPES = {EVENT_DATE: DateType(), GROUP: LongType(), LOAD: StringType()}
 
 
 class Part(NamedTuple):
@@ -51,14 +53,15 @@ class Archive:
     """The archive at ``root``. An existing one keeps the location groups it was started with."""
 
     def __init__(self, spark: SparkSession, root: str, location_groups: int = 1):
-        require_positive("location_groups", location_groups)
+        if location_groups != EACH_LOCATION:
+            require_positive("location_groups", location_groups)
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
         self._layout = f"{self.root}/_location_groups"
         started = self._files.exists(self._layout)
         self._groups = int(self._files.read_text(self._layout)) if started else location_groups
-        self._levels = [EVENT_DATE, GROUP] if self._groups > 1 else [EVENT_DATE]
+        self._levels = [EVENT_DATE] if self._groups == 1 else [EVENT_DATE, GROUP]
         self._own_loads: set[str] = set()
 
     def append(self, rows: DataFrame, name: str) -> None:
@@ -69,7 +72,7 @@ class Archive:
             return
         placed = rows.withColumn(EVENT_DATE, event_date())
         if GROUP in self._levels:
-            placed = placed.withColumn(GROUP, salt(LOCATION, self._groups))
+            placed = placed.withColumn(GROUP, self._group_of(F.col(LOCATION)))
         # Merging small partitions would save no file here, and leave many files to one task.
         with overridden(rows.sparkSession, {_MERGE_SMALL_PARTITIONS: "false"}):
             self.publish(self.stage(placed.hint("rebalance", *self._levels), name))
@@ -86,22 +89,18 @@ class Archive:
         A range of dates, both included, leaves out the undated rows. Only the folders of the
         requested dates and location are read.
         """
-        parts = self.parts()
-        if first_date or last_date:
-            low, high = first_date or date.min, last_date or date.max
-            parts = [part for part in parts if part.event_date and low <= part.event_date <= high]
-        rows = self.read_parts(parts, schema)
+        rows = self.read_parts(self.parts(first_date, last_date), schema)
         if location is not None:
             wanted = F.lit(location).cast("long")
             rows = rows.where(F.col(LOCATION) == wanted)
             if GROUP in self._levels:
-                rows = rows.where(F.col(GROUP) == salt(wanted, self._groups))
+                rows = rows.where(F.col(GROUP) == self._group_of(wanted))
         return rows.select(*schema.names, EVENT_DATE)
 
-    def parts(self) -> list[Part]:
-        """The parts that readers see: published and not retired."""
+    def parts(self, first_date: date | None = None, last_date: date | None = None) -> list[Part]:
+        """The parts that readers see, published and not retired, of all dates or of a range."""
         published, retired = self._read_markers()
-        stored = dict.fromkeys(self._folders().values())
+        stored = dict.fromkeys(self._folders(first_date, last_date).values())
         return [part for part in stored if part.load in published and part.key not in retired]
 
     def read_parts(self, parts: Sequence[Part], schema: StructType | None = None) -> DataFrame:
@@ -174,13 +173,19 @@ class Archive:
                 retired.update(json.loads(self._files.read_text(f"{self.root}/_loads/{marker}")))
         return published, retired
 
-    def _folders(self) -> dict[str, Part]:
-        pattern = "/".join(f"{level}=*" for level in [*self._levels, LOAD])
+    def _group_of(self, location: Column) -> Column:
+        return location if self._groups == EACH_LOCATION else salt(location, self._groups)
+
+    def _folders(self, first: date | None = None, last: date | None = None) -> dict[str, Part]:
+        """The folder of every stored part. Dates outside the range are not even listed."""
+        pattern = "/".join(f"{level}=*" for level in [*self._levels[1:], LOAD])
         folders = {}
-        for folder in self._files.below(self.root, pattern):
-            day, *_, load = (level.split("=")[1] for level in folder.split("/"))
-            parsed = None if day == _UNDATED else date.fromisoformat(day)
-            folders[f"{self.root}/{folder}"] = Part(parsed, load)
+        for name in self._files.below(self.root, f"{EVENT_DATE}=*"):
+            day = None if name.endswith(_UNDATED) else date.fromisoformat(name.split("=")[1])
+            if (first or last) and not (day and (first or day) <= day <= (last or day)):
+                continue
+            for inner in self._files.below(f"{self.root}/{name}", pattern):
+                folders[f"{self.root}/{name}/{inner}"] = Part(day, inner.split("=")[-1])
         return folders
 
 

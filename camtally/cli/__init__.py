@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from camtally.cli import archive, batch, stream
+from camtally.cli import archive, batch, detector, stream
 from camtally.session import get_session
 
 DEFAULT_COMMAND = "rank"
@@ -19,7 +19,7 @@ def parse_arguments(argv: Sequence[str]) -> argparse.Namespace:
         prog="camtally", description="Count, rank, audit and archive camera detections."
     )
     commands = parser.add_subparsers(dest="command", required=True)
-    for module in (batch, stream, archive):
+    for module in (batch, stream, archive, detector):
         module.add_commands(commands)
     if argv and argv[0].startswith("--") and argv[0] != "--help":
         argv = [DEFAULT_COMMAND, *argv]

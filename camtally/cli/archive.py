@@ -13,7 +13,7 @@ from camtally.archive.maintenance import (
     replay_ranking,
 )
 from camtally.archive.store import Archive
-from camtally.cli.options import add_command, instant, positive
+from camtally.cli.options import add_command, add_group, instant, positive
 from camtally.model import EVENT_DATE, FEED, LOCATIONS
 from camtally.plans.ranking.core import DEFAULT_TOP
 from camtally.sources.tables import read_table
@@ -22,10 +22,7 @@ _ARCHIVE = "the archive's root folder"
 
 
 def add_commands(commands) -> None:
-    summary = "Maintain or replay an archive."
-    jobs = commands.add_parser("archive", help=summary, description=summary).add_subparsers(
-        required=True, metavar="JOB"
-    )
+    jobs = add_group(commands, "archive", "Maintain or replay an archive.")
     parser = add_command(
         jobs, "replay", _replay, archive=_ARCHIVE, locations="the location table", output="ranking"
     )

@@ -1,11 +1,12 @@
 """Commands for the batch jobs."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from camtally.catalog import Reader, named_queries
-from camtally.cli.options import add_command, positive
+from camtally.cli.options import add_command, add_group, add_parameters, positive
 from camtally.model import DETECTIONS, LOCATION_UPDATES, LOCATIONS
 from camtally.operators.skew import DEFAULT_SPLITS
 from camtally.plans.locations.directory import LocationStore
@@ -16,6 +17,7 @@ from camtally.sources.sinks import check_output_path, replace_table
 from camtally.sources.synthetic import sample_detections, sample_locations
 from camtally.sources.tables import Tables, read_table
 from camtally.sources.versions import read_current
+from camtally.sources.workspace import discarding_intermediates
 
 
 def add_commands(commands) -> None:
@@ -61,13 +63,12 @@ def add_commands(commands) -> None:
     parser.add_argument("--duplicate-rate", type=float, default=0.1)
     parser.add_argument("--seed", type=int, default=42)
 
-    summary = "Run a named job over a folder of tables."
-    group = commands.add_parser("query", help=summary, description=summary)
-    queries = group.add_subparsers(required=True, metavar="NAME")
+    queries = add_group(commands, "query", "Run a named job over a folder of tables.")
     for name, query in named_queries().items():
         parser = add_command(queries, name, query.run, tables="a folder of NAME.parquet tables")
         parser.add_argument("--output", metavar="PATH", help="write here instead of printing")
-        parser.set_defaults(run=_query, query=query.run)
+        parameters = add_parameters(parser, query.run)
+        parser.set_defaults(run=_query, query=query.run, parameters=parameters)
 
 
 def _rank(spark: SparkSession, given: Namespace) -> None:
@@ -115,7 +116,9 @@ def _show(spark: SparkSession, given: Namespace) -> None:
 
 
 def _query(spark: SparkSession, given: Namespace) -> None:
-    _deliver(spark, given.query, given.tables, given.output)
+    query = partial(given.query, **{name: getattr(given, name) for name in given.parameters})
+    with discarding_intermediates(spark):
+        _deliver(spark, query, given.tables, given.output)
 
 
 def _deliver(spark: SparkSession, read: Reader, source: str, output: str | None) -> None:

@@ -1,8 +1,15 @@
 """Building blocks for commands."""
 
 import argparse
+import inspect
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+
+
+def add_group(commands, name: str, summary: str):
+    """Add a command that only holds further commands."""
+    parser = commands.add_parser(name, help=summary, description=summary)
+    return parser.add_subparsers(required=True, metavar="JOB")
 
 
 def add_command(commands, name: str, run: Callable, **paths: str) -> argparse.ArgumentParser:
@@ -15,6 +22,22 @@ def add_command(commands, name: str, run: Callable, **paths: str) -> argparse.Ar
     return parser
 
 
+def add_parameters(parser: argparse.ArgumentParser, function: Callable) -> list[str]:
+    """Add an option for each parameter of a function that has a default, and return their names."""
+    readers = {int: int, str: str, date: date.fromisoformat, datetime: instant}
+    names = []
+    for name, parameter in inspect.signature(function).parameters.items():
+        if parameter.default is not parameter.empty:
+            names.append(name)
+            parser.add_argument(
+                f"--{name.replace('_', '-')}",
+                type=readers[parameter.annotation],
+                default=parameter.default,
+                help="default: %(default)s",
+            )
+    return names
+
+
 def positive(text: str) -> int:
     """A whole number of at least 1."""
     if int(text) < 1:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from camtally.archive.store import Archive
-from camtally.cli.options import add_command, positive
+from camtally.cli.options import add_command, add_group, positive
 from camtally.model import FEED, MESSAGES
 from camtally.plans.ranking.core import DEFAULT_TOP
 from camtally.sources.event_log import read_topic
@@ -36,10 +36,7 @@ _OUTPUT = "where the job keeps its tables"
 
 
 def add_commands(commands) -> None:
-    summary = "Run a streaming job."
-    jobs = commands.add_parser("stream", help=summary, description=summary).add_subparsers(
-        required=True, metavar="JOB"
-    )
+    jobs = add_group(commands, "stream", "Run a streaming job.")
     _add_job(jobs, "dashboard", _dashboard, locations=_LOCATIONS, serving="the serving table")
     _add_job(jobs, "ingest", _ingest, output="the typed table", quarantine="invalid messages")
     _add_job(jobs, "changes", _changes, output=_OUTPUT)
@@ -56,7 +53,9 @@ def add_commands(commands) -> None:
     parser.add_argument("--allowance", type=positive, default=DEFAULT_ALLOWANCE, metavar="SECONDS")
     parser = _add_job(jobs, "archive", _archive, output="the archive")
     parser.add_argument("--locations", metavar="PATH", help="archive unique, named detections")
-    parser.add_argument("--location-groups", type=positive, default=16, help="folders per date")
+    parser.add_argument(
+        "--location-groups", type=int, default=16, help="folders per date; 0 for one per location"
+    )
     parser.set_defaults(every=ARCHIVE_BATCH_SECONDS)
 
 

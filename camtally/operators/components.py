@@ -36,7 +36,7 @@ def connected_components(
     with scratch_folder(edges.sparkSession, "components") as scratch:
         links = _distinct_links(edges, source, target)
         while True:
-            links = materialize(links, f"links-{len(passes)}", scratch)
+            links = materialize(links, "links", scratch)
             tasks = max(1, math.ceil(links.count() / edges_per_task))
             roots = materialize(_contract(links, tasks, seed=len(passes)), "roots")
             passes.append(roots.where("is_first").select("node", "component"))

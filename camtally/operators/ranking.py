@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from camtally.arguments import ColumnOrName, Columns, as_list, require_positive
 from camtally.operators.joins import lookup_join
-from camtally.operators.skew import salt
-from camtally.session import shuffle_partitions
 
 _LARGEST_RANK = 2**31 - 1
 
@@ -35,7 +33,7 @@ def top_n(
     if not key:
         rows = rows.orderBy(*order).limit(n)
     elif n > built_in_cut:
-        rows = _best_of_each_part(rows, key, order, [member, score], n)
+        rows = _best_of_each_partition(rows, key, order, n)
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn(rank_as, rank).where(F.col(rank_as) <= n)
 
@@ -99,21 +97,10 @@ def ranks_of(
     )
 
 
-def _best_of_each_part(
-    rows: DataFrame, key: list[ColumnOrName], order: list[Column], spread_by: Columns, n: int
+def _best_of_each_partition(
+    rows: DataFrame, key: list[ColumnOrName], order: list[Column], n: int
 ) -> DataFrame:
-    """Split every key into parts and keep the first ``n`` rows of each part.
-
-    Equal rows would all fall into one part, so they travel as one row with a number of copies.
-    """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    part = salt(spread_by, shuffle_partitions(rows.sparkSession))
-    so_far = (
-        Window.partitionBy(*key, part)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    free_places = n - F.sum("_copies").over(so_far) + F.col("_copies")
-    placed = distinct.withColumn("_places", F.least("_copies", free_places)).where("_places > 0")
-    repeated = placed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_places")))
-    return repeated.select(*rows.columns)
+    """The first ``n`` rows that each key has in each partition, among which its best must be."""
+    place = F.row_number().over(Window.partitionBy(*key, "_part").orderBy(*order))
+    placed = rows.withColumn("_part", F.spark_partition_id()).withColumn("_place", place)
+    return placed.where(F.col("_place") <= n).drop("_part", "_place")

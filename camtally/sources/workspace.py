@@ -11,8 +11,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from camtally.session import overridden
 from camtally.sources.files import Files, escape_glob
 
+_INTERMEDIATES_SETTING = "spark.camtally.intermediatesFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session gets a temporary one if unset."""
@@ -26,9 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
+def new_folder(spark: SparkSession, purpose: str, inside: str | None = None) -> str:
     """The path of a folder that nothing else uses."""
-    return f"{shared_folder(spark)}/camtally/{purpose}-{uuid.uuid4().hex}"
+    parent = inside or f"{shared_folder(spark)}/camtally"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -43,13 +47,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.remove_own(folder)
 
 
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove all that is materialized inside a ``with`` block when it ends."""
+    with scratch_folder(spark, "intermediates") as folder:
+        with overridden(spark, {_INTERMEDIATES_SETTING: folder}):
+            yield
+
+
 def materialize(rows: DataFrame, purpose: str, inside: str | None = None) -> DataFrame:
     """Compute the rows once and read them back, which also cuts their lineage.
 
-    They go to a new folder, or to one named after the purpose ``inside`` a scratch folder.
+    They go to a new folder, if wanted ``inside`` a scratch folder.
     """
     spark = rows.sparkSession
-    path = f"{inside}/{purpose}" if inside else new_folder(spark, purpose)
+    path = new_folder(spark, purpose, inside or spark.conf.get(_INTERMEDIATES_SETTING, None))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 

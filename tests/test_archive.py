@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from camtally.archive import queries
 from camtally.archive.maintenance import backfill, compact, expire, replay_ranking
 from camtally.archive.reports import file_positions
-from camtally.archive.store import Archive
+from camtally.archive.store import EACH_LOCATION, Archive
 from camtally.model import DETECTION_COLUMNS, FEED
 from camtally.sources.tables import Tables
-from tests.build import at, delivery, feed, files_below, locations
+from tests.build import LARGEST, at, delivery, feed, files_below, locations
 from tests.compare import assert_rows, plan_of, rows_of
 
 DAY = 86_400
@@ -62,6 +62,16 @@ def test_only_the_folders_of_the_wanted_dates_and_location_are_read(archive):
     assert "location_group" in plan_of(rows).split("PartitionFilters")[1]
 
 
+def test_every_location_can_have_a_folder_of_its_own(spark, root):
+    far = delivery(7, 0, 7, location=LARGEST)
+    Archive(spark, str(root), EACH_LOCATION).append(feed(spark, [*ROWS, far]), "all")
+    archive = Archive(spark, str(root))
+    compact(archive)
+    assert (root / f"event_date=2025-03-24/location_group={LARGEST}").is_dir()
+    assert_rows(archive.read(FEED), [*DATED_ROWS, (*far, MONDAY)])
+    assert_rows(archive.read(FEED, location=LARGEST), [(*far, MONDAY)])
+
+
 def test_older_files_stay_untouched_when_rows_gain_a_column(spark, root):
     archive = Archive(spark, str(root))
     archive.append(feed(spark, ROWS[:1]).select(*DETECTION_COLUMNS), "older")
