@@ -1,8 +1,8 @@
 """Learning from reviews which detections are likely wrong.
 
-The model is a logistic regression on the confidence score, the delivery's delay, and hashed
-indicators of item, camera and hour of day. A ridge penalty keeps the effect of a rarely reviewed
-item or camera near zero.
+The model is a logistic regression on the confidence score, the delivery's delay, and the track
+records of the item, the camera and the hour of day. A track record says how many more errors the
+reviews found than the overall rate predicts; that of a rarely reviewed value counts for little.
 """
 
 import logging
@@ -11,8 +11,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +23,13 @@ logger = logging.getLogger(__name__)
 
 WRONG_PROBABILITY = "wrong_probability"
 
-# The penalty equals a normal prior of this variance on every effect, in log-odds.
+# How far the true effects of items, cameras and hours are taken to vary, in log-odds.
 PRIOR_VARIANCE = 0.4
-MIN_HASH_BITS, MAX_HASH_BITS = 12, 20
-EXAMPLES_PER_TASK = 250_000
-GRADIENT_TOLERANCE = 1e-3
+# Values are hashed into this many track records of three numbers, so all can be broadcast.
+MAX_RECORDS = 1 << 19
+EXAMPLES_PER_TASK = 100_000
+
+_RECORDS = "slot long, excess double, weight double"
 
 
 class Quality(NamedTuple):
@@ -49,35 +50,35 @@ def review_role(cutoff: datetime) -> Column:
 
 def fit_error_model(training: DataFrame, model_path: str) -> None:
     """Fit the model on reviewed detections and store it."""
-    [(rows, kinds)] = training.agg(
-        F.count("*"), F.approx_count_distinct(ITEM) + F.approx_count_distinct(CAMERA)
-    ).collect()
-    features = (value.alias(name) for name, value in _features().items())
+    [(rows, wrong)] = training.agg(F.count("*"), F.count_if(~F.col(IS_CORRECT))).collect()
+    rate = (wrong + 1) / (rows + 2)
+    excess, weight = F.col("is_wrong") - rate, F.lit(rate * (1 - rate))
+    labelled = training.select("*", _is_wrong())
+    records = labelled.withColumn("slot", F.explode(F.array(*_slots().values()))).groupBy("slot")
+    records = records.agg(F.sum(excess).alias("excess"), F.sum(weight).alias("weight"))
+    records.write.parquet(f"{model_path}/records")
+
+    # A review is taken out of its own track records, or the fit would trust them too much.
+    features = _features(own_excess=excess, own_weight=weight)
+    examples = _with_records(labelled, model_path).withColumns(features)
     # One blank example of each outcome keeps the fit finite when the reviews show only one.
     blanks = training.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS is_wrong")
-    examples = training.select(_is_wrong(), *features).unionByName(blanks, allowMissingColumns=True)
-    # Every partition sends a whole gradient in every iteration, so few examples get few partitions.
-    examples = examples.repartition(rows // EXAMPLES_PER_TASK + 1)
-    regression = LogisticRegression(
-        featuresCol="_vector",
-        labelCol="is_wrong",
-        probabilityCol="_probabilities",
-        predictionCol="",
-        rawPredictionCol="",
-        regParam=1 / (PRIOR_VARIANCE * (rows + 2)),
-        standardization=False,
-        tol=GRADIENT_TOLERANCE,
+    examples = examples.select("is_wrong", *features).unionByName(blanks, allowMissingColumns=True)
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(
+        examples.fillna(0).repartition(rows // EXAMPLES_PER_TASK + 1)
     )
-    hash_bits = min(MAX_HASH_BITS, max(MIN_HASH_BITS, (8 * kinds).bit_length()))
-    regression.fit(_hashed(examples, 1 << hash_bits)).save(model_path)
+    ridge = 1 / (rows + 2)
+    regression = LogisticRegression(labelCol="is_wrong", regParam=ridge, standardization=False)
+    regression.fit(vectors).save(f"{model_path}/regression")
 
 
 def score_detections(detections: DataFrame, model_path: str) -> DataFrame:
     """Add ``wrong_probability`` by a stored model. Missing values simply add no evidence."""
-    model = LogisticRegressionModel.load(model_path)
-    scored = model.transform(_hashed(detections.withColumns(_features()), model.numFeatures))
-    probability = vector_to_array(F.col("_probabilities"))[1].alias(WRONG_PROBABILITY)
-    return scored.select(*detections.columns, probability)
+    model = LogisticRegressionModel.load(f"{model_path}/regression")
+    terms = zip(model.coefficients.toArray().tolist(), _features().values(), strict=True)
+    log_odds = sum((coefficient * value for coefficient, value in terms), model.intercept)
+    probability = (1 / (1 + F.exp(-log_odds))).alias(WRONG_PROBABILITY)
+    return _with_records(detections, model_path).select(*detections.columns, probability)
 
 
 def report_quality(scored: DataFrame) -> Quality:
@@ -99,20 +100,36 @@ def _is_wrong() -> Column:
     return (~F.col(IS_CORRECT)).cast("double").alias("is_wrong")
 
 
-def _hashed(rows: DataFrame, size: int) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(_features()), outputCol="_vector", numFeatures=size)
-    return hasher.transform(rows)
+def _slots() -> dict[str, Column]:
+    """Where a detection's three track records lie."""
+    hour = F.floor(plausible_seconds() % DAY / HOUR)
+    values = {"_item": F.col(ITEM), "_camera": F.col(CAMERA), "_hour": hour}
+    return {
+        name: F.pmod(F.xxhash64(F.lit(name), value), F.lit(MAX_RECORDS))
+        for name, value in values.items()
+    }
 
 
-def _features() -> dict[str, Column]:
-    """The model's inputs. Strings and booleans become indicators; numbers keep their value."""
+def _with_records(detections: DataFrame, model_path: str) -> DataFrame:
+    stored = detections.sparkSession.read.schema(_RECORDS).parquet(f"{model_path}/records")
+    for name, slot in _slots().items():
+        records = stored.select("slot", F.struct("excess", "weight").alias(name))
+        detections = detections.withColumn("slot", slot).join(F.broadcast(records), "slot", "left")
+    return detections
+
+
+def _features(
+    own_excess: Column | float = 0.0, own_weight: Column | float = 0.0
+) -> dict[str, Column]:
+    """The regression's inputs, of a detection that has its track records."""
     given = F.col(CONFIDENCE)
     score = F.when(has_valid_confidence(), given).when(given.between(1, 100), given / 100)
-    return {
+    features = {
         "_log_odds": F.log((score + 0.02) / (1.02 - score)),
-        "_unscored": score.isNull(),
+        "_unscored": score.isNull().cast("double"),
         "_log_delay": F.log1p(F.abs(arrival_delay())),
-        "_hour": F.floor(plausible_seconds() % DAY / HOUR).cast("string"),
-        "_item": F.col(ITEM),
-        "_camera": F.col(CAMERA).cast("string"),
     }
+    for name in _slots():
+        excess, weight = F.col(name)["excess"] - own_excess, F.col(name)["weight"] - own_weight
+        features[f"{name}_effect"] = excess / (weight + 1 / PRIOR_VARIANCE)
+    return {name: F.zeroifnull(value) for name, value in features.items()}

@@ -29,7 +29,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DEFAULT_EXPECTED_DETECTIONS = 10**12
 
 _BLOCK_BITS = 12
-_SCATTERED_IDS_PER_STATE_ROW = 512
 _BEFORE_ANY_ARRIVAL = np.iinfo(np.int64).min
 _CHANGES = "delivery long, delta int, id long, has_location boolean, location long, item string"
 
@@ -48,7 +47,7 @@ def count_changes(
     64-bit range still share them. It never changes the result, but must stay fixed over restarts.
     """
     require_positive("expected_detections", expected_detections)
-    state_rows = math.ceil(expected_detections / _SCATTERED_IDS_PER_STATE_ROW)
+    state_rows = math.ceil(expected_detections / (1 << _BLOCK_BITS))
     # Nulls travel as flags: pandas would turn a 64-bit column with a null into floats.
     copies = feed.select(
         F.col(DETECTION).alias("id"),
