@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from camtally.model import LOCATION, LOCATION_NAME
 from camtally.operators.joins import lookup_join
+from camtally.operators.sequences import as_of_join
 from camtally.plans.locations.directory import location_names, location_versions
 
 IS_KNOWN = "is_known"
 
+# Beyond this many updates of one location, trying each version for each row costs too much.
+MAX_VERSIONS_TRIED = 100
+
 
 def keep_known(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """The rows at known locations."""
@@ -35,16 +39,29 @@ def with_names_as_of(
     """The rows whose location existed at their ``instant``, with the name that it had then.
 
     Only the versions in force during the rows' span of time are joined: for a short span, such as
-    a micro-batch, that is one version per location however long its history is.
+    a micro-batch, that is one version per location however long its history is. If a location
+    changes very often within the span, each row's version is first found by an as-of join.
     """
     at = F.unix_micros(instant)
     [(first, last)] = rows.agg(F.min(at), F.max(at)).collect()
     versions = location_versions(locations, updates).where(_in_force(F.lit(first), F.lit(last)))
+    keyed, key = rows, [LOCATION]
+    if _most_updates(updates, first, last) > MAX_VERSIONS_TRIED:
+        starts = versions.withColumn("_at", F.greatest(F.unix_micros("valid_from"), F.lit(first)))
+        keyed = as_of_join(rows.withColumn("_at", at), starts, key, "_at", "version_number")
+        key = [LOCATION, "version_number"]
     entries = updates.unionByName(locations, allowMissingColumns=True)
-    joined = lookup_join(rows, versions, LOCATION, no_larger_than=entries)
+    joined = lookup_join(keyed, versions, key, no_larger_than=entries)
     return joined.where(_in_force(at, at)).select(*rows.columns, LOCATION_NAME)
 
 
+def _most_updates(updates: DataFrame, first: int | None, last: int | None) -> int:
+    """The most updates that any one location has between two epoch microseconds."""
+    within = updates.where(F.unix_micros("effective_at").between(F.lit(first), F.lit(last)))
+    [(most,)] = within.groupBy(LOCATION).count().agg(F.max("count")).collect()
+    return most or 0
+
+
 def _in_force(first: Column, last: Column) -> Column:
     """Whether a version was valid at any time between two epoch microseconds, both included."""
     start, end = F.unix_micros("valid_from"), F.unix_micros("valid_to")

@@ -45,7 +45,7 @@ def replay(
         if stamp_as is not None:
             folder_name = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
             stream = stream.withColumn(stamp_as, F.timestamp_micros(folder_name.cast("long")))
-        with overridden(spark, {"spark.sql.shuffle.partitions": _state_partitions(spark, rows)}):
+        with overridden(spark, _stream_settings(spark, rows)):
             query = job.start(stream, f"{scratch}/progress")
         try:
             for period in sorted(files.below(waiting, "period=*"), key=_period_number):
@@ -71,10 +71,13 @@ def _write_periods(events: DataFrame, periods: int, path: str) -> int:
     return rows
 
 
-def _state_partitions(spark: SparkSession, rows: int) -> str:
-    """Every partition commits its state in every batch, so few rows should not get many."""
+def _stream_settings(spark: SparkSession, rows: int) -> dict[str, str]:
+    """Every partition commits its state in every batch, so spare idle partitions and batches."""
     needed = max(spark.sparkContext.defaultParallelism, math.ceil(rows / BATCH_ROWS_PER_CORE))
-    return str(min(needed, shuffle_partitions(spark)))
+    return {
+        "spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark))),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
 
 
 def _period_number(folder: str) -> int:

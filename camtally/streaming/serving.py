@@ -28,6 +28,7 @@ from camtally.plans.locations.matching import with_location_names, with_names_as
 from camtally.plans.quality.messages import REASON, decode_messages
 from camtally.sources.tables import read_table
 from camtally.sources.versions import AppendTable
+from camtally.sources.workspace import discarding_intermediates
 from camtally.streaming.dedup import FirstDeliveryJob, first_arrivals
 from camtally.streaming.ingest import QUARANTINE
 from camtally.streaming.job import StreamJob
@@ -112,7 +113,8 @@ class NamingAsOfArrival(FirstDeliveryJob):
     def write(self, batch: DataFrame, number: int) -> None:
         locations = read_table(batch.sparkSession, self._locations_path, LOCATIONS)
         updates = read_table(batch.sparkSession, self._updates_path, LOCATION_UPDATES)
-        self._named.append(with_names_as_of(batch, ARRIVED_AT, locations, updates), number)
+        with discarding_intermediates(batch.sparkSession):
+            self._named.append(with_names_as_of(batch, ARRIVED_AT, locations, updates), number)
 
     def read(self) -> DataFrame:
         return self._named.read()
