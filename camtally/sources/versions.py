@@ -1,8 +1,8 @@
 """Parquet tables that change in numbered steps and stay readable when a writer stops midway.
 
-Step N is written to the folder ``version=N`` and counts only once its marker file exists. Writing a
-completed step again does nothing, so a restarted job never applies a step twice. Each table has one
-writer at a time.
+Step N is written to a new folder ``version=N/attempt=K`` and counts only once its marker file
+exists, so what a stopped attempt left behind is neither read nor touched. Writing a completed step
+again does nothing, so a restarted job never applies a step twice. A table has one writer at a time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +33,11 @@ class VersionedTable:
         self.schema = schema
         self._files = Files(spark, path)
         self._markers = f"{self.path}/{self.marker_folder}"
-        self._own_versions: list[int] = []
+        self._own_attempts: dict[int, int] = {}
 
     def versions(self, before: int | None = None) -> list[int]:
         """The completed versions, or those ``before`` a version, ascending."""
-        numbers = sorted(map(int, self._files.below(self._markers, "[0-9]*")))
+        numbers = sorted(self._completed_attempts())
         return [number for number in numbers if before is None or number < before]
 
     def last_version(self, before: int | None = None) -> int:
@@ -45,11 +45,11 @@ class VersionedTable:
         return max(self.versions(before), default=-1)
 
     def is_complete(self, version: int) -> bool:
-        return self._files.exists(f"{self._markers}/{version}")
+        return self._files.exists(self._marker(version, self._last_attempt(version)))
 
     def label(self, version: int) -> str:
         """The text that the writer attached to a completed version."""
-        return self._files.read_text(f"{self._markers}/{version}")
+        return self._files.read_text(self._marker(version, self._last_attempt(version)))
 
     def read_versions(self, versions: list[int]) -> DataFrame:
         """The rows of these versions, with the column ``version``."""
@@ -57,24 +57,43 @@ class VersionedTable:
         if not versions:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(escape_glob(self._folder(version)) for version in versions))
+        return reader.parquet(*self.patterns(versions)).select(*schema.names)
+
+    def patterns(self, versions: list[int]) -> list[str]:
+        """The folders of these completed versions, as patterns for a reader."""
+        attempts = self._completed_attempts()
+        return [escape_glob(self._folder(version, attempts[version])) for version in versions]
 
     def remove_own_before(self, version: int) -> None:
         """Remove the older versions that this very object wrote. All others stay."""
-        while self._own_versions and self._own_versions[0] < version:
-            oldest = self._own_versions.pop(0)
-            self._files.remove_own(f"{self._markers}/{oldest}")
-            self._files.remove_own(self._folder(oldest))
+        for older in [number for number in self._own_attempts if number < version]:
+            attempt = self._own_attempts.pop(older)
+            folder = self._folder(older, attempt)
+            self._files.remove_own(self._marker(older, attempt))
+            # A first attempt also made the version's folder.
+            self._files.remove_own(folder.removesuffix("/attempt=0"))
+
+    def _completed_attempts(self) -> dict[int, int]:
+        markers = self._files.below(self._markers, "[0-9]*")
+        return dict(map(int, marker.split(".")) for marker in markers)
+
+    def _last_attempt(self, version: int) -> int:
+        folders = self._files.below(f"{self.path}/{VERSION}={version}", "attempt=*")
+        return max((int(folder.removeprefix("attempt=")) for folder in folders), default=-1)
+
+    def _marker(self, version: int, attempt: int) -> str:
+        return f"{self._markers}/{version}.{attempt}"
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{VERSION}={version}"
+    def _folder(self, version: int, attempt: int) -> str:
+        return f"{self.path}/{VERSION}={version}/attempt={attempt}"
 
     def _write(self, rows: DataFrame, version: int, label: str = "") -> None:
         if self.is_complete(version):
             return
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(version))
-        self._files.create_text(f"{self._markers}/{version}", label)
-        self._own_versions.append(version)
+        attempt = self._last_attempt(version) + 1
+        rows.select(*self.schema.names).write.parquet(self._folder(version, attempt))
+        self._files.create_text(self._marker(version, attempt), label)
+        self._own_attempts[version] = attempt
 
 
 class AppendTable(VersionedTable):
@@ -100,7 +119,7 @@ class SnapshotTable(VersionedTable):
 
     def replace(self, rows: DataFrame, version: int) -> None:
         self._write(rows, version)
-        self.remove_own_before(min(self._own_versions[-SNAPSHOTS_KEPT:], default=0))
+        self.remove_own_before(min(sorted(self._own_attempts)[-SNAPSHOTS_KEPT:], default=0))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest snapshot, or the latest one ``before`` a version."""
@@ -110,8 +129,8 @@ class SnapshotTable(VersionedTable):
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """A versioned table as it stands, for a reader that knows neither its kind nor its columns."""
     for kind in (AppendTable, SnapshotTable):
-        latest = kind(spark, path, StructType()).last_version()
-        if latest >= 0:
-            schema = spark.read.parquet(f"{escape_glob(path)}/{VERSION}={latest}").schema
+        untyped = kind(spark, path, StructType())
+        if versions := untyped.versions():
+            schema = spark.read.parquet(*untyped.patterns(versions[-1:])).schema
             return kind(spark, path, schema).read()
     raise FileNotFoundError(f"{path} holds no completed version")

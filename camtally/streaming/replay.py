@@ -31,7 +31,8 @@ def replay(
 
     Stored rows have no order, so they are first cut, without a shuffle, into equal periods of
     arrival time: at least ``periods``, more for a large table. Each period is then published to
-    the running job as one micro-batch. ``stamp_as`` adds a column with the time of publication.
+    the running job as one micro-batch, by a rename of its folder that the file system must do in
+    one step. ``stamp_as`` adds a column with the time of publication.
     """
     require_positive("periods", periods)
     spark = events.sparkSession

@@ -1,6 +1,10 @@
 """Decoding the event log. All payloads are made up for the test, many broken on purpose."""
 
-from camtally.model import MESSAGES
+import json
+import random
+from collections import Counter
+
+from camtally.model import DETECTION_COLUMNS, MESSAGES
 from camtally.plans.quality.messages import decode_messages, field_drift
 from camtally.sources.event_log import as_messages
 from camtally.sources.tables import check_columns
@@ -65,6 +69,44 @@ def test_each_payload_gets_its_first_fault(spark):
     assert_rows(decoded.select("payload", "reason"), expected)
 
 
+def damaged_payloads(count):
+    """Valid payloads after one to three random edits, with their members by Python's parser."""
+    draw = random.Random(1)
+    rich = payload(item_name=r'"a\né"', confidence="0.5e-1", box='{"x":[1,true,null,"y"]}')
+    pieces = [*'{}[]":,\\ \t\n\x00-+.0eE/', "", "", "", "null", '""', "9" * 20]
+    for _ in range(count):
+        text = draw.choice([VALID, rich])
+        for _ in range(draw.randint(1, 3)):
+            place = draw.randrange(len(text) + 1)
+            text = text[:place] + draw.choice(pieces) + text[place + draw.randrange(2) :]
+        try:
+            members = json.loads(text)
+        except ValueError:
+            members = None
+        yield text, members if isinstance(members, dict) else None
+
+
+def first_fault(members):
+    if members is None:
+        return "not_object"
+    values = {name: members.get(name) for name in DETECTION_COLUMNS}
+    if None in values.values():
+        return "missing_field"
+    is_named = isinstance(values.pop("item_name"), str)
+    are_whole = all(type(n) is int and SMALLEST <= n <= LARGEST for n in values.values())
+    return None if is_named and are_whole else "wrong_type"
+
+
+def test_randomly_damaged_payloads_are_judged_as_by_a_strict_parser(spark):
+    cases = list(damaged_payloads(30_000))
+    log = messages(spark, [text for text, _ in cases])
+    expected = [(text, first_fault(members)) for text, members in cases]
+    assert_rows(decode_messages(log).select("payload", "reason"), expected)
+
+    names = Counter(name for _, members in cases for name in members or ())
+    assert_rows(field_drift(log).groupBy("field_name").sum("message_count"), names.items())
+
+
 def test_values_are_decoded_exactly(spark):
     scores = {"0.1": 0.1, "87": 87.0, "25e-2": 0.25, '"0.5"': None, "true": None, "null": None}
     name = r'" caf\u00e9\n\/\" "'

@@ -11,11 +11,12 @@ from pyspark.sql.types import LongType
 
 from camtally.model import DETECTIONS, LOCATIONS, schema_of
 from camtally.sources import versions
+from camtally.sources.files import Files
 from camtally.sources.synthetic import ITEM_NAMES, sample_detections, sample_locations
 from camtally.sources.tables import check_columns, read_stream
 from camtally.sources.versions import AppendTable, SnapshotTable, read_current
 from camtally.sources.workspace import materialize, scratch_folder, shared_folder
-from tests.build import table
+from tests.build import files_below, table
 from tests.compare import assert_rows, rows_of
 
 IDS = schema_of({"id": LongType()})
@@ -47,6 +48,22 @@ def test_a_failed_write_leaves_the_earlier_snapshot_readable(spark, tmp_path):
     assert_rows(snapshots.read(before=1), [(1,)])
 
 
+def test_rows_of_a_stopped_attempt_are_neither_read_nor_removed(spark, tmp_path, monkeypatch):
+    def stop(*_arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "create_text", stop)
+        AppendTable(spark, str(tmp_path), IDS).append(ids(spark, 1), 0)
+    left_behind = files_below(tmp_path)
+
+    later_run = AppendTable(spark, str(tmp_path), IDS)
+    later_run.append(ids(spark, 2), 0)
+    assert_rows(later_run.read(), [(2,)])
+    later_run.remove_own_before(1)
+    assert left_behind and files_below(tmp_path) == left_behind
+
+
 def test_a_reader_needs_only_the_path(spark, tmp_path):
     log, snapshots = str(tmp_path / "log [1]"), str(tmp_path / "snapshots")
     for version, values in enumerate([(1,), (2,), ()]):
