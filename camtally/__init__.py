@@ -1,9 +1,16 @@
 """Spark jobs that count, rank, audit and archive the items that video cameras detect."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from camtally.plans.ranking.core import top_items
 from camtally.plans.ranking.job import run_job
 from camtally.session import get_session
 from camtally.sources.versions import read_current
 
-__version__ = "0.1.0"
+# Tasks receive the package's functions with the job, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+__version__ = "0.2.0"
 __all__ = ["get_session", "read_current", "run_job", "top_items"]

@@ -16,6 +16,12 @@ def require_positive(name: str, value: int) -> None:
         raise ValueError(f"{name} must be a whole number of at least 1, not {value!r}")
 
 
+def require_share(name: str, value: float) -> None:
+    """Raise ``ValueError`` unless ``value`` is above 0 and at most 1."""
+    if not 0 < value <= 1:
+        raise ValueError(f"{name} must be above 0 and at most 1, not {value!r}")
+
+
 def as_list(columns: Columns) -> list[ColumnOrName]:
     """Accept one column where a list of columns is expected."""
     return [columns] if isinstance(columns, (str, Column)) else list(columns)

@@ -1,21 +1,16 @@
 """Connected components of a graph with whole-number nodes."""
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from camtally.arguments import require_positive
 from camtally.operators.joins import lookup_join
-from camtally.sources.workspace import materialize, scratch_folder
-
-# Tasks receive this module's functions with the job, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from camtally.sources.workspace import materialize, materialize_only
 
 EDGES_PER_TASK = 500_000
 
@@ -32,24 +27,26 @@ def connected_components(
     logarithmic number of passes, and the edges of a hub are shared among tasks like any others.
     """
     require_positive("edges_per_task", edges_per_task)
+    links = _distinct_links(edges, source, target)
+    return materialize_only(edges.sparkSession, lambda: _label(links, edges_per_task), "components")
+
+
+def _label(links: DataFrame, edges_per_task: int) -> DataFrame:
     passes = []
-    with scratch_folder(edges.sparkSession, "components") as scratch:
-        links = _distinct_links(edges, source, target)
-        while True:
-            links = materialize(links, "links", scratch)
-            tasks = max(1, math.ceil(links.count() / edges_per_task))
-            roots = materialize(_contract(links, tasks, seed=len(passes)), "roots")
-            passes.append(roots.where("is_first").select("node", "component"))
-            if tasks == 1:
-                break
-            links = _distinct_links(roots, "root", "component")
-
-    labels = passes.pop()
-    while passes:
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("_final"))
-        joined = lookup_join(passes.pop(), later, "component", "left")
-        final = F.coalesce("_final", "component").alias("component")
-        labels = materialize(joined.select("node", final), "labels")
+    while True:
+        links = materialize(links, "links")
+        tasks = max(1, math.ceil(links.count() / edges_per_task))
+        roots = _contract(links, tasks, seed=len(passes))
+        if tasks == 1:
+            break
+        passes.append(materialize(roots, "roots"))
+        links = _distinct_links(passes[-1], "root", "component")
+
+    labels = roots.where("is_first").select("node", "component")
+    for roots in reversed(passes):
+        later = materialize(labels, "labels").toDF("component", "_final")
+        joined = lookup_join(roots.where("is_first"), later, "component", "left")
+        labels = joined.select("node", F.coalesce("_final", "component").alias("component"))
     return labels
 
 

@@ -1,5 +1,6 @@
 """Joins of a large table, whose keys may be skewed, with a table to look things up in."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,8 @@ STRATEGIES = ("auto", "merge", "shuffle_hash")
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 _WORD_BYTES = 8
-_HOT_KEY_SHARE = 0.001
+_LEAST_HOT_SHARE = 0.001
+_SAMPLE_SHARE = 0.02
 _BLOCK_COUNT_BITS = 20
 
 
@@ -44,6 +46,7 @@ def lookup_join(
     how: str = "inner",
     strategy: str = "auto",
     no_larger_than: DataFrame | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a table that has few rows per key. Null keys match nothing.
 
@@ -51,19 +54,21 @@ def lookup_join(
 
     * ``auto`` measures the table and broadcasts it if it fits, else it acts as ``merge``.
       ``no_larger_than`` is measured in its place if given, such as the table it was reduced from.
-    * ``merge`` and ``shuffle_hash`` shuffle both sides for a sort-merge or a hash join. They first
-      find the hot keys of ``rows`` and spread each over all partitions.
+    * ``merge`` and ``shuffle_hash`` shuffle both sides for a sort-merge or a hash join. They find
+      the hot keys in a sample of ``rows`` and spread each over as many tasks as it needs. If
+      ``rows`` are costly to compute, ``skewed_like`` is sampled instead, such as their input.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
     key = as_list(on)
-    if strategy != "auto":
-        return _salted_join(rows, table, key, how, strategy)
-    if fits_broadcast(table if no_larger_than is None else no_larger_than):
-        return rows.join(F.broadcast(table), key, how)
-    return _salted_join(rows, table, key, how, "merge")
+    if strategy == "auto":
+        if fits_broadcast(table if no_larger_than is None else no_larger_than):
+            return rows.join(F.broadcast(table), key, how)
+        strategy = "merge"
+    splits = _splits_of_keys(rows if skewed_like is None else skewed_like, key)
+    return _salted_join(rows, table, key, how, strategy, splits)
 
 
 def near_ids(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
@@ -82,8 +87,22 @@ def near_ids(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     return in_span.join(F.broadcast(occupied), block == F.col("_block"), "left_semi")
 
 
+def _splits_of_keys(rows: DataFrame, key: list[str]) -> Column:
+    """The parts that a row's key needs, so that each fills half a partition at most."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    fingerprint = F.xxhash64(*key)
+    sample = rows.select(fingerprint.alias("fingerprint")).sample(_SAMPLE_SHARE, seed=0)
+    hot = heavy_keys(sample, "fingerprint", max(_LEAST_HOT_SHARE, 0.5 / partitions)).collect()
+    if not hot:
+        return F.lit(1)
+    keys = [row.fingerprint for row in hot]
+    splits = [math.ceil(2 * row.share * partitions) for row in hot]
+    by_key = F.map_from_arrays(F.lit(keys).cast("array<long>"), F.lit(splits))
+    return F.when(fingerprint.isin(keys), by_key[fingerprint]).otherwise(1)
+
+
 def _salted_join(
-    rows: DataFrame, table: DataFrame, key: list[str], how: str, strategy: str
+    rows: DataFrame, table: DataFrame, key: list[str], how: str, strategy: str, splits: Column
 ) -> DataFrame:
     """Split the rows of each hot key into parts and give every part a copy of its matches.
 
@@ -92,13 +111,8 @@ def _salted_join(
     """
     if how in ("left_semi", "left_anti"):
         table = table.select(*key).distinct()
-    fingerprint = F.xxhash64(*key)
-    hot = heavy_keys(rows, fingerprint.alias("fingerprint"), _HOT_KEY_SHARE).collect()
-    is_hot = fingerprint.isin([row.fingerprint for row in hot])
-    splits = shuffle_partitions(rows.sparkSession)
-    parts = rows.withColumn("_part", F.when(is_hot, F.spark_partition_id() % splits).otherwise(0))
-    last_part = F.when(is_hot, splits - 1).otherwise(0)
-    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), last_part)))
+    parts = rows.withColumn("_part", F.spark_partition_id() % splits)
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), splits - 1)))
     return parts.join(copies.hint(strategy), [*key, "_part"], how).drop("_part")
 
 

@@ -6,7 +6,7 @@ All folders are made inside the shared folder that ``spark.checkpoint.dir`` name
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +60,23 @@ def materialize(rows: DataFrame, purpose: str, inside: str | None = None) -> Dat
 
     They go to a new folder, if wanted ``inside`` a scratch folder.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose, inside or spark.conf.get(_INTERMEDIATES_SETTING, None))
+    return _written(rows, _intermediate_path(rows.sparkSession, purpose, inside))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what ``build`` returns, and remove all that it materialized on the way."""
+    path = _intermediate_path(spark, purpose)
+    with discarding_intermediates(spark):
+        return _written(build(), path)
+
+
+def _intermediate_path(spark: SparkSession, purpose: str, inside: str | None = None) -> str:
+    return new_folder(spark, purpose, inside or spark.conf.get(_INTERMEDIATES_SETTING, None))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ out over time it touches few blocks.
 """
 
 import math
-import sys
 from collections.abc import Iterator
 from functools import partial
 
@@ -15,7 +14,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -23,9 +21,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from camtally.arguments import require_positive
 from camtally.model import ARRIVED_AT, DELIVERY, DELTA, DETECTED_AT, DETECTION, ITEM, LOCATION
 
-# Tasks receive this module's functions with the job, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DEFAULT_EXPECTED_DETECTIONS = 10**12
 
 _BLOCK_BITS = 12
