@@ -72,7 +72,7 @@ def matches_in_band(one: np.ndarray, other: np.ndarray, behind: int, ahead: int)
     width = behind + ahead + 1
     codes = np.unique(np.concatenate([one, other]), return_inverse=True)[1].astype(np.int32)
     rows = codes[: len(one), None]
-    columns = np.pad(codes[len(one) :], (behind, len(one) + ahead), constant_values=-1)
+    columns = np.pad(codes[len(one) :], (behind, len(one) + width), constant_values=-1)
     bands = sliding_window_view(columns, width)[: len(one)]
     full = (1 << width) - 1
     flat, passed = full, 0
