@@ -53,7 +53,7 @@ def without_boilerplate(docs: DataFrame) -> DataFrame:
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than clean."""
+    """Drop the documents that the severity model calls toxic."""
     model = severity_model(Tables(spark, folder))
     return toxicity.drop_toxic(docs.select(*DOCUMENT_COLUMNS), model)
 

@@ -16,12 +16,16 @@ from camtally.operators.dedup import keep_lowest
 from camtally.sources.workspace import discarding_intermediates, materialize
 
 MAX_EXAMPLES = 50_000
-MAX_FEATURES = 4096
+MAX_FEATURES = 8192
+# Keeping a toxic document is taken to cost three times as much as losing a clean one.
+THRESHOLD = 0.25
 
 # Added to a text's length, so that one word does not weigh too much in a very short text.
 _LENGTH_SMOOTHING = 100
 # A word marks toxicity if its toxic examples outnumber its clean ones, plus one, by this factor.
 _MARKER_ODDS = 3
+# A feature's trend with the grade must exceed this many standard deviations.
+_LEAST_TREND = 3
 
 
 @dataclass(frozen=True)
@@ -92,23 +96,31 @@ def graded_by_intensity(examples: Examples, levels: int) -> Examples:
     row, column, count, size = examples.counts
     in_toxic, in_clean = (np.bincount(column, side[row], size) for side in (is_toxic, ~is_toxic))
     is_marker = in_toxic >= _MARKER_ODDS * (in_clean + 1)
-    markers = np.bincount(row, count * is_marker[column], len(is_toxic))
-    density = markers / (examples.n_words + _LENGTH_SMOOTHING)
+    marks = _feature(count, examples.n_words[row]) * is_marker[column]
+    density = np.bincount(row, marks, len(is_toxic))
     steps = np.quantile(density[is_toxic], np.arange(1, levels) / levels)
     return replace(examples, grades=is_toxic * (1 + np.searchsorted(steps, density)))
 
 
-def fit_severity_model(examples: Examples, penalty: float = 0.1) -> SeverityModel:
-    """Fit the cumulative-link model. With one grade it predicts that one; with none, grade 0."""
+def fit_severity_model(examples: Examples, penalty: float = 0.01) -> SeverityModel:
+    """Fit the cumulative-link model. With one grade it predicts that one; with none, grade 0.
+
+    Each feature is scaled by how far its examples' ranks lie from the mean, after Wang and Manning
+    (2012). So the penalty weighs most on the common words that say little.
+    """
     grades, ranks = np.unique(examples.grades, return_inverse=True)
-    counts = examples.counts
-    features = counts._replace(value=_feature(counts.value, examples.n_words[counts.row]))
-    weights, thresholds = fit_cumulative_logit(features, ranks, penalty)
+    row, column, count, size = examples.counts
+    excess = np.bincount(column, ranks[row] - ranks.sum() / max(1, len(ranks)), size)
+    scale = abs(excess) / (np.bincount(column, minlength=size) + 1)
+    values = _feature(count, examples.n_words[row]) * scale[column]
+    weights, thresholds = fit_cumulative_logit(SparseRows(row, column, values, size), ranks, penalty)
     known = tuple(grades.tolist()) or (0,)
-    return SeverityModel(examples.vocabulary, weights, tuple(thresholds.tolist()), known)
+    return SeverityModel(examples.vocabulary, weights * scale, tuple(thresholds.tolist()), known)
 
 
-def grade_documents(docs: DataFrame, model: SeverityModel, threshold: float = 0.5) -> DataFrame:
+def grade_documents(
+    docs: DataFrame, model: SeverityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Each row's ``doc_id``, ``expected_severity``, median ``grade`` and ``toxic_probability``.
 
     That is the probability of a grade above 0, and the document ``is_toxic`` if it reaches
@@ -131,7 +143,7 @@ def grade_documents(docs: DataFrame, model: SeverityModel, threshold: float = 0.
     )
 
 
-def drop_toxic(docs: DataFrame, model: SeverityModel, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: SeverityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The whole rows that ``grade_documents`` does not call toxic."""
     return docs.where(_toxic_probability(_score(model), model) < threshold)
 
@@ -185,9 +197,10 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _telling_words(entries: DataFrame, grades: np.ndarray) -> DataFrame:
     """The words of several examples, by the Cochran-Armitage test for trend, clearest first."""
-    mean = float(grades.mean()) if len(grades) else 0.0
+    mean, deviation = (float(grades.mean()), float(grades.std())) if len(grades) else (0.0, 0.0)
     holders = F.count("*")
     spread = F.sqrt(holders * (1 - holders / (len(grades) + 1)))
     trend = F.abs(F.sum("grade") - holders * mean) / spread
     tested = entries.groupBy("word").agg(holders.alias("holders"), trend.alias("trend"))
-    return tested.where("holders > 1").orderBy(F.desc("trend"), "word").select("word")
+    is_telling = (F.col("holders") > 1) & (F.col("trend") > _LEAST_TREND * deviation)
+    return tested.where(is_telling).orderBy(F.desc("trend"), "word").select("word")
