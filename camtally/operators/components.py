@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from camtally.arguments import require_positive
 from camtally.operators.joins import lookup_join
-from camtally.sources.workspace import materialize, materialize_only
+from camtally.sources.workspace import in_few_files, materialize_narrow, materialize_only
 
 EDGES_PER_TASK = 500_000
 
@@ -34,20 +34,20 @@ def connected_components(
 def _label(links: DataFrame, edges_per_task: int) -> DataFrame:
     passes = []
     while True:
-        links = materialize(links, "links")
+        links = materialize_narrow(links, "links")
         tasks = max(1, math.ceil(links.count() / edges_per_task))
         roots = _contract(links, tasks, seed=len(passes))
         if tasks == 1:
             break
-        passes.append(materialize(roots, "roots"))
+        passes.append(materialize_narrow(roots, "roots"))
         links = _distinct_links(passes[-1], "root", "component")
 
     labels = roots.where("is_first").select("node", "component")
     for roots in reversed(passes):
-        later = materialize(labels, "labels").toDF("component", "_final")
+        later = materialize_narrow(labels, "labels").toDF("component", "_final")
         joined = lookup_join(roots.where("is_first"), later, "component", "left")
         labels = joined.select("node", F.coalesce("_final", "component").alias("component"))
-    return labels
+    return in_few_files(labels)
 
 
 def _distinct_links(edges: DataFrame, source: str, target: str) -> DataFrame:

@@ -11,10 +11,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from camtally.session import overridden
+from camtally.session import overridden, shuffle_partitions
 from camtally.sources.files import Files, escape_glob
 
 _INTERMEDIATES_SETTING = "spark.camtally.intermediatesFolder"
+_NARROW_PARTITIONS_PER_FILE = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,7 +64,24 @@ def materialize(rows: DataFrame, purpose: str, inside: str | None = None) -> Dat
     return _written(rows, _intermediate_path(rows.sparkSession, purpose, inside))
 
 
-def materialize_only(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Prepare a table for storing that is far narrower than the input it was made from.
+
+    Shuffles are sized for the input, so a file for each of their partitions would be tiny.
+    """
+    spark = rows.sparkSession
+    files = shuffle_partitions(spark) // _NARROW_PARTITIONS_PER_FILE
+    return rows.coalesce(max(files, spark.sparkContext.defaultParallelism))
+
+
+def materialize_narrow(rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize a table ``in_few_files``."""
+    return materialize(in_few_files(rows), purpose)
+
+
+def materialize_only(
+    spark: SparkSession, build: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
     """Materialize what ``build`` returns, and remove all that it materialized on the way."""
     path = _intermediate_path(spark, purpose)
     with discarding_intermediates(spark):
