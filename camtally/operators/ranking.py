@@ -1,5 +1,6 @@
 """The best members of each key, by score descending and then member ascending."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,8 +8,12 @@ from pyspark.sql import functions as F
 
 from camtally.arguments import ColumnOrName, Columns, as_list, require_positive
 from camtally.operators.joins import lookup_join
+from camtally.session import overridden, shuffle_partitions
+from camtally.sources.workspace import materialize
 
 _LARGEST_RANK = 2**31 - 1
+# Up to this n Spark cuts every task's rows to n per key before a shuffle.
+_CUT_UP_TO = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def top_n(
@@ -22,18 +27,17 @@ def top_n(
     """Keep each key's first ``n`` rows and number them 1, 2, ... without gaps or repeats.
 
     Rows are never merged: a repeated member takes a place each time. Null scores and members come
-    last. An empty ``key`` ranks the whole table. No task ever holds all rows of a key.
+    last. An empty ``key`` ranks the whole table. No task ever holds all rows of a key. For an
+    ``n`` above Spark's own limit of 1000, the first cut is computed at once and stored.
     """
     require_positive("n", n)
     n = min(n, _LARGEST_RANK)
     key = as_list(key)
     order = [F.desc_nulls_last(score), F.asc_nulls_last(member)]
-    # Up to this n Spark itself cuts every task's rows to n per key before the shuffle.
-    built_in_cut = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if not key:
         rows = rows.orderBy(*order).limit(n)
-    elif n > built_in_cut:
-        rows = _best_of_each_partition(rows, key, order, n)
+    elif n > int(rows.sparkSession.conf.get(_CUT_UP_TO)):
+        rows = _best_of_each_split(rows, key, order, n)
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn(rank_as, rank).where(F.col(rank_as) <= n)
 
@@ -97,10 +101,16 @@ def ranks_of(
     )
 
 
-def _best_of_each_partition(
+def _best_of_each_split(
     rows: DataFrame, key: list[ColumnOrName], order: list[Column], n: int
 ) -> DataFrame:
-    """The first ``n`` rows that each key has in each partition, among which its best must be."""
-    place = F.row_number().over(Window.partitionBy(*key, "_part").orderBy(*order))
-    placed = rows.withColumn("_part", F.spark_partition_id()).withColumn("_place", place)
-    return placed.where(F.col("_place") <= n).drop("_part", "_place")
+    """The first ``n`` rows that each key has in each split, among which its best must be.
+
+    Every task cuts its own rows first. With the root of the partitions as the number of splits,
+    a split and the final merge each get that many times ``n`` rows of a key.
+    """
+    splits = math.isqrt(shuffle_partitions(rows.sparkSession)) + 1
+    place = F.row_number().over(Window.partitionBy(*key, "_split").orderBy(*order))
+    placed = rows.withColumn("_split", F.spark_partition_id() % splits).withColumn("_place", place)
+    with overridden(rows.sparkSession, {_CUT_UP_TO: str(n)}):
+        return materialize(placed.where(F.col("_place") <= n).drop("_split", "_place"), "best")

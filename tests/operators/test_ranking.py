@@ -1,13 +1,15 @@
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from camtally.operators import ranking
 from camtally.operators.ranking import flatten_lists, ranks_of, top_n, top_n_lists
 from camtally.session import overridden
 from tests.build import table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 SCHEMA = "key long, member string, score long"
 
@@ -75,6 +77,21 @@ def test_deep_rankings_are_whole(spark, n):
     assert_rows(rank(spark, rows, n), ranked_by_hand(rows, n))
 
 
+def test_a_deep_ranking_is_cut_before_the_shuffle_and_merged_from_few_splits(spark, monkeypatch):
+    materialize, stored = ranking.materialize, []
+
+    def watch(rows, purpose):
+        assert re.search(r"Exchange.*\n.*WindowGroupLimit.*1500, Partial", plan_of(rows))
+        stored.append(materialize(rows, purpose))
+        return stored[0]
+
+    monkeypatch.setattr(ranking, "materialize", watch)
+    numbers = spark.range(40_000, numPartitions=20)
+    rows = numbers.selectExpr("id % 1 AS key", "id", "id % 9 AS score")
+    assert top_n(rows, "key", "id", "score", 1500).count() == 1500
+    assert stored[0].count() == 2 * 1500
+
+
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(
     rows=st.lists(
