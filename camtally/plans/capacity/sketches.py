@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from camtally.arguments import require_positive
 from camtally.functions.times import arrival_delay, event_date
 from camtally.model import DETECTION, EVENT_DATE, ITEM, ITEM_COUNT, LOCATION
-from camtally.operators.joins import lookup_join
-from camtally.plans.ranking.core import DEFAULT_TOP, count_items, rank_items
-from camtally.sources.workspace import materialize
+from camtally.operators.skew import salt
+from camtally.plans.ranking.core import DEFAULT_TOP, rank_items
 
-# A frequent-items sketch of this size is off by less than 0.35% of a location's rows.
-ITEMS_TRACKED = 750
+# For ten places, a frequent-items sketch of this size is off by less than 0.35% of the rows.
+TRACKED_PER_PLACE = 75
 # 2**13 registers take about 4 KB and give a standard error of 1.2%.
 DISTINCT_PRECISION = 13
 # Quantiles are off by at most 1/1000 of a location's rows.
@@ -21,26 +20,27 @@ QUANTILE_ACCURACY = 1_000
 DELAY_QUANTILES = {"p50_delay": 0.5, "p95_delay": 0.95, "p99_delay": 0.99}
 
 
-def estimate_top_items(
-    rankable: DataFrame, n: int = DEFAULT_TOP, items_tracked: int = ITEMS_TRACKED
-) -> DataFrame:
+def estimate_top_items(rankable: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:
     """Each location's top items by ``estimated_count``, from one frequent-items sketch each.
 
     Where nearly all items are rare, a sketch can forget so many that fewer than ``n`` are left.
-    Such locations are counted exactly, in parallel as the main job does.
+    So each location also keeps one name of each of ``n`` hash classes, to fill the list with an
+    estimate of 1. A sketch forgets only among so many names that no class is empty.
     """
     require_positive("n", n)
-    sketch = F.call_function("approx_top_k", F.col(ITEM), F.lit(n), F.lit(max(n, items_tracked)))
-    tops = rankable.groupBy(LOCATION).agg(sketch.alias("top"), F.count("*").alias("rows"))
-    tops = materialize(tops, "top-item-sketches")
-
-    listed_rows = F.aggregate("top.count", F.lit(0).cast("long"), lambda total, rows: total + rows)
-    is_short = (F.size("top") < n) & (listed_rows != F.col("rows"))
-    counts = tops.where(~is_short).select(LOCATION, F.inline("top").alias(ITEM, ITEM_COUNT))
-    short = tops.where(is_short).select(LOCATION)
-    if not short.isEmpty():
-        counts = counts.union(count_items(lookup_join(rankable, short, LOCATION, "left_semi")))
-    return rank_items(counts, n).withColumnRenamed(ITEM_COUNT, "estimated_count")
+    sketch = F.call_function("approx_top_k", F.col(ITEM), F.lit(n), F.lit(n * TRACKED_PER_PLACE))
+    spares = (F.min(F.when(F.col("class") == number, F.col(ITEM))) for number in range(n))
+    summaries = (
+        rankable.withColumn("class", salt(ITEM, n))
+        .groupBy(LOCATION)
+        .agg(sketch.alias("top"), F.array_compact(F.array(*spares)).alias("spares"))
+    )
+    once = F.lit(1).cast("long").alias("count")
+    unlisted = F.array_except("spares", "top.item")
+    fill = F.transform(unlisted, lambda name: F.struct(name.alias("item"), once))
+    listed = F.inline(F.slice(F.concat("top", fill), 1, n)).alias(ITEM, ITEM_COUNT)
+    ranked = rank_items(summaries.select(LOCATION, listed), n)
+    return ranked.withColumnRenamed(ITEM_COUNT, "estimated_count")
 
 
 def daily_summaries(detections: DataFrame) -> DataFrame:

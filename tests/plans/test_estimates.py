@@ -10,7 +10,7 @@ from camtally.plans.quality.queries import partition_profile
 from camtally.plans.ranking.sql import LOCATION_ITEM_COUNTS
 from camtally.plans.sql import ARRIVAL_SECOND, IS_DATED
 from tests.build import START_SECOND, detections
-from tests.compare import assert_rows, run_sql
+from tests.compare import assert_rows, plan_of, run_sql
 
 
 @pytest.fixture(params=["sample_folder", "odd_folder"])
@@ -50,7 +50,9 @@ def test_top_items_of_locations_with_more_names_than_a_sketch_holds(spark):
         "concat('item ', if(id % 4 = 0, id % 60, id)) AS item_name",
     )
     counts = rows.groupBy(*rows.columns).count().collect()
-    assert_top_items_close(sketches.estimate_top_items(rows), counts)
+    estimates = sketches.estimate_top_items(rows)
+    assert plan_of(estimates).count("Exchange") == 1
+    assert_top_items_close(estimates, counts)
 
 
 def test_distinct_detections(spark, folder):
