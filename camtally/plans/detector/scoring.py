@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from camtally.functions.times import DAY, HOUR, arrival_delay, plausible_seconds
 from camtally.model import CAMERA, CONFIDENCE, ITEM, REVIEWED_AT
+from camtally.operators.joins import lookup_join
 from camtally.plans.detector.evaluation import IS_CORRECT, has_valid_confidence
 
 logger = logging.getLogger(__name__)
@@ -25,11 +26,9 @@ WRONG_PROBABILITY = "wrong_probability"
 
 # How far the true effects of items, cameras and hours are taken to vary, in log-odds.
 PRIOR_VARIANCE = 0.4
-# Values are hashed into this many track records of three numbers, so all can be broadcast.
-MAX_RECORDS = 1 << 19
 EXAMPLES_PER_TASK = 100_000
 
-_RECORDS = "slot long, excess double, weight double"
+_RECORDS = "subject string, excess double, weight double"
 
 
 class Quality(NamedTuple):
@@ -54,7 +53,8 @@ def fit_error_model(training: DataFrame, model_path: str) -> None:
     rate = (wrong + 1) / (rows + 2)
     excess, weight = F.col("is_wrong") - rate, F.lit(rate * (1 - rate))
     labelled = training.select("*", _is_wrong())
-    records = labelled.withColumn("slot", F.explode(F.array(*_slots().values()))).groupBy("slot")
+    subject = F.explode(F.array(*_subjects().values()))
+    records = labelled.withColumn("subject", subject).groupBy("subject")
     records = records.agg(F.sum(excess).alias("excess"), F.sum(weight).alias("weight"))
     records.write.parquet(f"{model_path}/records")
 
@@ -100,22 +100,22 @@ def _is_wrong() -> Column:
     return (~F.col(IS_CORRECT)).cast("double").alias("is_wrong")
 
 
-def _slots() -> dict[str, Column]:
-    """Where a detection's three track records lie."""
+def _subjects() -> dict[str, Column]:
+    """The keys of a detection's three track records: the kind and the value, which may be null."""
     hour = F.floor(plausible_seconds() % DAY / HOUR)
     values = {"_item": F.col(ITEM), "_camera": F.col(CAMERA), "_hour": hour}
-    return {
-        name: F.pmod(F.xxhash64(F.lit(name), value), F.lit(MAX_RECORDS))
-        for name, value in values.items()
-    }
+    return {kind: F.concat_ws(":", F.lit(kind), value) for kind, value in values.items()}
 
 
 def _with_records(detections: DataFrame, model_path: str) -> DataFrame:
     stored = detections.sparkSession.read.schema(_RECORDS).parquet(f"{model_path}/records")
-    for name, slot in _slots().items():
-        records = stored.select("slot", F.struct("excess", "weight").alias(name))
-        detections = detections.withColumn("slot", slot).join(F.broadcast(records), "slot", "left")
-    return detections
+    joined = detections
+    for kind, subject in _subjects().items():
+        own = stored.where(F.col("subject").startswith(kind))
+        records = own.select("subject", F.struct("excess", "weight").alias(kind))
+        keyed, keys = (rows.withColumn("subject", subject) for rows in (joined, detections))
+        joined = lookup_join(keyed, records, "subject", "left", skewed_like=keys)
+    return joined
 
 
 def _features(
@@ -129,7 +129,7 @@ def _features(
         "_unscored": score.isNull().cast("double"),
         "_log_delay": F.log1p(F.abs(arrival_delay())),
     }
-    for name in _slots():
+    for name in _subjects():
         excess, weight = F.col(name)["excess"] - own_excess, F.col(name)["weight"] - own_weight
         features[f"{name}_effect"] = excess / (weight + 1 / PRIOR_VARIANCE)
     return {name: F.zeroifnull(value) for name, value in features.items()}

@@ -8,11 +8,11 @@ import pytest
 from camtally.model import FEED, REVIEWS
 from camtally.plans.detector import queries
 from camtally.plans.detector.calibration import calibrate, fit_calibration
-from camtally.plans.detector.scoring import report_quality
+from camtally.plans.detector.scoring import fit_error_model, report_quality
 from camtally.plans.sql import STANDING_DELIVERIES
 from camtally.session import overridden
 from tests.brute_force import area_under_roc, non_decreasing_fit
-from tests.build import at, delivery, save, table
+from tests.build import at, delivery, feed, save, table
 from tests.compare import assert_rows, run_sql
 
 BEFORE_CUTOFF, AT_CUTOFF = at(3 * 86_400 - 1), at(3 * 86_400)
@@ -105,6 +105,12 @@ def test_every_named_detection_is_scored(spark, request, tables, least_area):
     assert area_under_roc(held_out) >= least_area
 
 
+def test_every_item_has_a_track_record_of_its_own(spark, tmp_path):
+    rows = feed(spark, [delivery(n, 0, n, item=f"item {n}") for n in range(5000)])
+    fit_error_model(rows.selectExpr("*", "delivery_id % 2 = 0 AS is_correct"), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "records")).count() == 5000 + len(["camera", "hour"])
+
+
 def test_the_quality_report(spark):
     rows = [(0.9, False), (0.6, True), (0.4, False), (0.1, True)]
     scored = table(spark, "wrong_probability double, is_correct boolean", rows)
