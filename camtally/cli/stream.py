@@ -4,7 +4,6 @@ Each follows a folder into which Parquet files are moved. The jobs that read the
 take a source of the form ``kafka://HOST:PORT/TOPIC``.
 """
 
-import logging
 from argparse import ArgumentParser, Namespace
 from urllib.parse import urlsplit
 
@@ -18,17 +17,22 @@ from camtally.model import FEED, MESSAGES
 from camtally.plans.ranking.core import DEFAULT_TOP
 from camtally.sources.event_log import read_topic
 from camtally.sources.tables import read_stream
+from camtally.sources.versions import SmallFiles
 from camtally.streaming.archiving import JoinedArchiving, RawArchiving
 from camtally.streaming.counts import ChangeLog, LiveCounts, LiveRanking
-from camtally.streaming.dedup import DEFAULT_RETRY_WINDOW, RetryFilter, rows_dropped_as_late
+from camtally.streaming.dedup import DEFAULT_RETRY_WINDOW, RetryFilter
 from camtally.streaming.ingest import DEFAULT_ALLOWANCE, LateRouting, MessageIngest
 from camtally.streaming.job import StreamJob
 from camtally.streaming.leaders import LeaderChanges
-from camtally.streaming.serving import PUBLISHED_AT, Dashboard, NamingAsOfArrival, TimedServing
+from camtally.streaming.replay import follow_in_order
+from camtally.streaming.serving import (
+    PUBLISHED_AT,
+    Dashboard,
+    FeedServing,
+    NamingAsOfArrival,
+    TimedServing,
+)
 
-logger = logging.getLogger(__name__)
-
-REPORT_SECONDS = 60
 ARCHIVE_BATCH_SECONDS = 300
 
 _LOCATIONS = "the location table, read anew for every batch"
@@ -45,6 +49,9 @@ def add_commands(commands) -> None:
     _add_job(jobs, "latency", _latency, locations=_LOCATIONS, output=_OUTPUT)
     _add_job(jobs, "name", _name, locations=_LOCATIONS, updates="its updates", output=_OUTPUT)
 
+    parser = _add_job(jobs, "serve", _serve, locations=_LOCATIONS, output="the serving table")
+    parser.add_argument("--small-files", type=positive, default=SmallFiles().count, help="at most")
+    parser.add_argument("--small-file-rows", type=positive, default=SmallFiles().rows)
     parser = _add_job(jobs, "rank", _rank, locations=_LOCATIONS, output=_OUTPUT)
     parser.add_argument("--top", type=positive, default=DEFAULT_TOP, help="items per location")
     parser = _add_job(jobs, "dedup", _dedup, output=_OUTPUT)
@@ -63,6 +70,9 @@ def _add_job(jobs, name: str, run, **paths: str) -> ArgumentParser:
     parser = add_command(
         jobs, name, run, source="the folder to follow", **paths, progress="what a restart needs"
     )
+    parser.add_argument(
+        "--batch-rows", type=positive, help="of a backlog, in the jobs that need arrival order"
+    )
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--once", action="store_true", help="stop when the source is worked off")
     pace.add_argument("--every", type=positive, default=1, metavar="SECONDS", help="batch interval")
@@ -70,23 +80,21 @@ def _add_job(jobs, name: str, run, **paths: str) -> ArgumentParser:
 
 
 def _follow(spark: SparkSession, given: Namespace, schema: StructType, job: StreamJob) -> None:
-    _run(job, _open(spark, given.source, schema), given)
+    _run(job, _open(spark, given.source, schema, job.needs_order), given)
 
 
 def _run(job: StreamJob, stream: DataFrame, given: Namespace) -> None:
     trigger = {"availableNow": True} if given.once else {"processingTime": f"{given.every} seconds"}
-    query = job.start(stream, given.progress, **trigger)
-    has_ended = False
-    while not has_ended:
-        has_ended = query.awaitTermination(REPORT_SECONDS)
-        if dropped := rows_dropped_as_late(query):
-            logger.warning("Recent batches dropped %d rows that were behind the watermark", dropped)
+    if job.needs_order:
+        follow_in_order(job, stream, given.progress, given.batch_rows, **trigger)
+    else:
+        job.start(stream, given.progress, **trigger).awaitTermination()
 
 
-def _open(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+def _open(spark: SparkSession, source: str, schema: StructType, whole_backlog: bool) -> DataFrame:
     address = urlsplit(source)
     if address.scheme != "kafka":
-        return read_stream(spark, source, schema)
+        return read_stream(spark, source, schema, whole_backlog)
     if schema != MESSAGES:
         raise ValueError("a topic holds raw messages, which only dashboard and ingest read")
     return read_topic(spark, address.netloc, address.path.lstrip("/"))
@@ -102,6 +110,12 @@ def _ingest(spark: SparkSession, given: Namespace) -> None:
     _follow(spark, given, MESSAGES, MessageIngest(spark, given.output, given.quarantine))
 
 
+def _serve(spark: SparkSession, given: Namespace) -> None:
+    """Serve each detection of the decoded feed once, with its location's name."""
+    tolerated = SmallFiles(given.small_files, given.small_file_rows)
+    _follow(spark, given, FEED, FeedServing(spark, given.locations, given.output, tolerated))
+
+
 def _changes(spark: SparkSession, given: Namespace) -> None:
     """Log the +1 and -1 count changes of the feed."""
     _follow(spark, given, FEED, ChangeLog(spark, given.output))

@@ -71,6 +71,8 @@ REVIEWS = schema_of(
         REVIEWED_AT: TimestampType(),
     }
 )
+DETECTION_LABELS = schema_of({DETECTION: LongType(), ITEM: StringType()})
+ITEM_CATALOG = schema_of({ITEM: StringType()})
 LOCATION_UPDATES = schema_of(
     {"update_id": LongType()},
     LOCATIONS,
@@ -84,6 +86,8 @@ RANKING = schema_of(
 )
 
 DETECTION_COLUMNS = tuple(DETECTIONS.names)
+# Events arrive in the order of those of these columns that they have.
+ARRIVAL_ORDER = (ARRIVED_AT, DELIVERY, SHARD, OFFSET)
 
 # Declared lengths of the text columns, in code points. Parquet does not enforce them.
 MAX_LENGTHS = {ITEM: 5000, LOCATION_NAME: 500}

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from camtally.arguments import as_list
 from camtally.operators.skew import heavy_keys
 from camtally.session import shuffle_partitions
+from camtally.sources.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.camtally.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
@@ -20,7 +23,6 @@ JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _WORD_BYTES = 8
 _LEAST_HOT_SHARE = 0.001
 _SAMPLE_SHARE = 0.02
-_BLOCK_COUNT_BITS = 20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -28,10 +30,9 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     File sizes would not do for this: compression hides any amount of data.
     """
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     row_bytes = sum(map(_value_bytes, table.schema), F.lit(_WORD_BYTES).cast("long"))
     [(size,)] = table.agg(F.sum(row_bytes)).collect()
-    return (size or 0) <= int(limit)
+    return (size or 0) <= _broadcast_limit(table)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -71,20 +72,36 @@ def lookup_join(
     return _salted_join(rows, table, key, how, strategy, splits)
 
 
-def near_ids(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """Drop, without a shuffle, most of the rows whose whole-number id is not among ``others``.
+def rows_with_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows whose whole-number id is among the distinct ``ids``, without shuffling any.
 
-    No row with a match is dropped. The span of the other ids is cut into about a million blocks
-    at most, so the set of occupied blocks can be broadcast however many ids there are.
+    The ids are broadcast, if need be in several ranges that each keep the limit. A range is pushed
+    down to the scan, so files that are sorted by id are read only once in all. Only a session that
+    forbids broadcasts gets a shuffle join.
     """
-    [(low, high)] = others.agg(F.min(column), F.max(column)).collect()
-    if low is None:
-        return rows.where(F.lit(False))
-    shift = max(0, (high - low).bit_length() - _BLOCK_COUNT_BITS)
-    block = F.shiftright(column, shift)
-    occupied = others.select(block.alias("_block")).distinct()
-    in_span = rows.where(F.col(column).between(low, high))
-    return in_span.join(F.broadcast(occupied), block == F.col("_block"), "left_semi")
+    ids, key = ids.select(column), F.col(column)
+    per_range = _broadcast_limit(ids) // (2 * _WORD_BYTES)
+    if per_range < 1:
+        return rows.join(ids, column, "left_semi")
+    [(count, low, high)] = ids.agg(F.count(key), F.min(key), F.max(key)).collect()
+    if count <= per_range:
+        in_span = rows.where(key.between(F.lit(low), F.lit(high)))
+        return in_span.join(F.broadcast(ids), column, "left_semi")
+
+    # Half-full ranges leave room for the error of the quantiles.
+    ranges = math.ceil(2 * count / per_range)
+    shares = [step / ranges for step in range(1, ranges)]
+    [(cuts,)] = ids.agg(F.percentile_approx(key, shares, 4 * ranges)).collect()
+    found = []
+    for start, end in pairwise(sorted({low, *cuts, high + 1})):
+        inside = key.between(start, end - 1)
+        matches = rows.where(inside).join(F.broadcast(ids.where(inside)), column, "left_semi")
+        found.append(materialize(matches, "matches"))
+    return reduce(DataFrame.union, found)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def _splits_of_keys(rows: DataFrame, key: list[str]) -> Column:

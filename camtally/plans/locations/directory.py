@@ -49,6 +49,12 @@ def location_versions(locations: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def updated_locations(locations: DataFrame, updates: DataFrame) -> DataFrame:
+    """The locations that exist once all updates have taken effect, each with its name."""
+    latest = _last_updates(_as_first_updates(locations).unionByName(updates))
+    return latest.where(~F.col("is_removed")).select(LOCATION, LOCATION_NAME)
+
+
 class LocationStore:
     """The stored location table, into which additions, renames and removals are merged.
 
@@ -61,13 +67,11 @@ class LocationStore:
 
     def start_from(self, locations: DataFrame) -> None:
         """Store the starting table, unless the store has been started before."""
-        if not self._table.versions():
-            self._table.replace(_as_first_updates(locations), 0)
+        self._table.replace(_as_first_updates(locations), 0)
 
     def merge(self, updates: DataFrame) -> None:
         """Store a new version with the updates applied. Readers see the old one until then."""
-        both = self._table.read().unionByName(updates)
-        latest = keep_highest(both, LOCATION, ["effective_at", "update_id"])
+        latest = _last_updates(self._table.read().unionByName(updates))
         self._table.replace(latest, self._table.last_version() + 1)
 
     def read(self) -> DataFrame:
@@ -76,6 +80,10 @@ class LocationStore:
         return present.select(LOCATION, LOCATION_NAME, F.col("update_id").alias("last_update_id"))
 
 
+def _last_updates(updates: DataFrame) -> DataFrame:
+    return keep_highest(updates, LOCATION, ["effective_at", "update_id"])
+
+
 def _as_first_updates(locations: DataFrame) -> DataFrame:
     """The starting table as additions that precede all updates."""
     return location_names(locations).withColumns(

@@ -1,5 +1,7 @@
 """Unique detections, counts and ranking that are stored and then updated load by load."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
@@ -17,15 +19,17 @@ from camtally.model import (
     RANKING,
     schema_of,
 )
-from camtally.operators.joins import broadcast_if_small, near_ids
 from camtally.plans.copies import COPY_ORDER, unique_detections
 from camtally.plans.ranking.core import DEFAULT_TOP
 from camtally.plans.ranking.stored_counts import StoredCounts
-from camtally.sources.versions import VERSION, AppendTable, SnapshotTable
+from camtally.sources.files import Files
+from camtally.sources.versions import VERSION, KeyedTable, SnapshotTable
+from camtally.sources.workspace import cached, discarding_intermediates
 
+_FORMER = "former"
 _CHANGED_ROWS = schema_of(
-    DETECTIONS,
-    {"former_version": LongType(), "former_location": LongType(), "former_item": StringType()},
+    {name: DETECTIONS[name].dataType for name in (DETECTION, *COPY_ORDER)},
+    {VERSION: LongType(), _FORMER: schema_of({LOCATION: LongType(), ITEM: StringType()})},
 )
 _COMPARED_RANKING = schema_of(RANKING, {"previous_rank": IntegerType()})
 
@@ -33,70 +37,59 @@ _COMPARED_RANKING = schema_of(RANKING, {"previous_rank": IntegerType()})
 class DetectionStore:
     """The stored table of unique detections, in which the earliest copy always stands.
 
-    A load writes only the rows it inserts or replaces, and a replacing row names the version that
-    held its predecessor. So a merge never rewrites the history, and shuffles only the stored rows
-    whose ids lie near those of the load.
+    A load writes only the rows it inserts or replaces, and shuffles only the stored rows that have
+    one of its ids.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, path, _CHANGED_ROWS)
+        self._table = KeyedTable(spark, path, _CHANGED_ROWS)
+        self._files = Files(spark, path)
 
-    def versions(self) -> list[int]:
-        """One number for each load merged so far, ascending."""
-        return self._table.versions()
+    def last_version(self) -> int:
+        """The number of the last load, or -1."""
+        return self._table.last_version()
 
     def merge(self, detections: DataFrame, load: str) -> None:
         """Merge a load, whole or not at all. A load name that was merged before is skipped."""
-        versions = self.versions()
-        if load in map(self._table.label, versions):
+        last, last_load, _ = self._table.manifest()
+        # The table itself remembers only its last load's name.
+        if last >= 0 and not self._files.exists(self._receipt(last_load)):
+            self._files.create_text(self._receipt(last_load), last_load)
+        if self._files.exists(self._receipt(load)):
             return
         incoming = unique_detections(detections.select(*DETECTION_COLUMNS))
-        stored = self._standing_rows(versions)
-        if versions:
-            stored = near_ids(stored, detections, DETECTION)
-        copy = nulls_last_struct(COPY_ORDER)
-        former = F.col("former")
-        rivals = stored.select(DETECTION, VERSION, copy.alias("former"))
-        changed = (
-            incoming.join(rivals.hint("merge"), DETECTION, "left")
-            .where(former.isNull() | (copy < former))
-            .select(
-                *DETECTION_COLUMNS,
-                F.col(VERSION).alias("former_version"),
-                former[LOCATION].alias("former_location"),
-                former[ITEM].alias("former_item"),
-            )
-        )
-        self._table.append(changed, self._table.last_version() + 1, load)
+        if last < 0:
+            self._table.add(_changed_rows(incoming, self._table.layers()), 0, load)
+            return
+        with cached(incoming), discarding_intermediates(detections.sparkSession):
+            stored = self._table.rows_of(incoming, before=last + 1)
+            self._table.add(_changed_rows(incoming, stored), last + 1, load)
 
     def read(self) -> DataFrame:
         """One row per detection, with its ``outcome`` in the last load."""
-        versions = self.versions()
         outcome = (
-            F.when(F.col(VERSION) < max(versions, default=0), "kept")
-            .when(F.col("former_version").isNull(), "inserted")
+            F.when(F.col(VERSION) < self.last_version(), "kept")
+            .when(F.isnull(_FORMER), "inserted")
             .otherwise("replaced")
         )
-        return self._standing_rows(versions).select(*DETECTION_COLUMNS, outcome.alias("outcome"))
-
-    def count_changes(self, versions: list[int]) -> DataFrame:
-        """What these loads did to the counts, as rows of location, item and ``delta``."""
-        rows = self._table.read_versions(versions)
-        replacing = rows.where(F.col("former_version").isNotNull())
-        return rows.select(LOCATION, ITEM, F.lit(1).alias(DELTA)).union(
-            replacing.select("former_location", "former_item", F.lit(-1))
-        )
+        standing = self._table.read(may_replace=F.isnotnull(_FORMER))
+        return standing.select(*DETECTION_COLUMNS, outcome.alias("outcome"))
 
-    def _standing_rows(self, versions: list[int]) -> DataFrame:
-        rows = self._table.read_versions(versions)
-        if len(versions) < 2:
-            return rows
-        replaced = (
-            self._table.read_versions(versions[1:])
-            .where(F.col("former_version").isNotNull())
-            .select(DETECTION, F.col("former_version").alias(VERSION))
-        )
-        return rows.join(broadcast_if_small(replaced), [DETECTION, VERSION], "left_anti")
+    def count_changes(self) -> DataFrame:
+        """What the last load did to the counts, as rows of location, item and ``delta``."""
+        rows = self._table.layers(after=self.last_version() - 1)
+        losses = rows.where(F.isnotnull(_FORMER)).select(f"{_FORMER}.*", F.lit(-1))
+        return rows.select(LOCATION, ITEM, F.lit(1).alias(DELTA)).union(losses)
+
+    def _receipt(self, load: str) -> str:
+        return f"{self._table.path}/_loads/{sha256(load.encode()).hexdigest()}"
+
+
+def _changed_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows that are new or beat the stored one, with what that one counted for."""
+    copy, rival = nulls_last_struct(COPY_ORDER), F.col("rival")
+    rivals = stored.select(DETECTION, copy.alias("rival"), F.struct(LOCATION, ITEM).alias(_FORMER))
+    return incoming.join(rivals, DETECTION, "left").where(rival.isNull() | (copy < rival))
 
 
 class IncrementalRanking:
@@ -115,16 +108,11 @@ class IncrementalRanking:
 
     def apply(self, detections: DataFrame, locations: DataFrame, load: str) -> None:
         """Take in a load. Called again after a stop, it does only the steps that are missing."""
+        self._count_last_load()
         self._detections.merge(detections, load)
-        versions = self._detections.versions()
-        latest = versions[-1]
+        latest = self._count_last_load()
         if self._ranking.is_complete(latest):
             return
-
-        counted = self._counts.last_version()
-        uncounted = [version for version in versions if version > counted]
-        self._counts.add(self._detections.count_changes(uncounted), latest)
-
         previous = self.read().select(LOCATION, ITEM, F.col(ITEM_RANK).alias("previous_rank"))
         ranking = self._counts.ranking(locations, self._n, self._ranking)
         self._ranking.replace(ranking.join(previous, [LOCATION, ITEM], "left"), latest)
@@ -132,3 +120,9 @@ class IncrementalRanking:
     def read(self) -> DataFrame:
         """The stored ranking. ``previous_rank`` is an item's place before the last load."""
         return self._ranking.read()
+
+    def _count_last_load(self) -> int:
+        latest = self._detections.last_version()
+        if not self._counts.table.is_complete(latest):
+            self._counts.add(self._detections.count_changes(), latest)
+        return latest

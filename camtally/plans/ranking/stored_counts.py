@@ -6,53 +6,36 @@ from pyspark.sql import functions as F
 from camtally.model import DELTA, ITEM, ITEM_COUNT, ITEM_COUNTS, LOCATION
 from camtally.operators.joins import lookup_join
 from camtally.plans.ranking.core import keep_rankable, rank_items
-from camtally.sources.versions import VERSION, AppendTable, SnapshotTable
+from camtally.sources.versions import SnapshotTable, SumTable
 
-# A step is small if it has fewer changes than this share of the rows of the totals.
-SMALL_STEP_SHARE = 0.1
-MAX_PENDING_STEPS = 30
+# Above this share of changed counts, ranking all anew is cheaper. The result is the same.
+RANK_ANEW_SHARE = 0.1
 
 _KEY = [LOCATION, ITEM]
 
 
 class StoredCounts:
-    """The counts, kept as totals and as the changes that are pending since. Null is a key too.
+    """The counts at ``path``, current for every reader after every step. Null is a key too.
 
-    A small step writes only its own changes, so a stream does not rewrite its history with every
-    batch. A large step, or one small step too many, folds all changes into new totals.
+    A step writes only its own changes, so a stream does not rewrite its history with every batch.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._totals = SnapshotTable(spark, f"{path}/totals", ITEM_COUNTS)
-        self._changes = AppendTable(spark, f"{path}/changes", ITEM_COUNTS)
-        self.tables = [self._totals, self._changes]
-
-    def last_version(self) -> int:
-        """The number of the last step, or -1."""
-        return max(table.last_version() for table in self.tables)
+        self.table = SumTable(spark, path, ITEM_COUNTS)
 
     def add(self, changes: DataFrame, version: int) -> None:
         """Apply rows of location, item and ``delta`` as a numbered step, and each step once."""
-        if version <= self.last_version():
-            return
         deltas = changes.select(*_KEY, F.col(DELTA).cast("long").alias(ITEM_COUNT))
-        folded = self._totals.last_version()
-        has_room = folded >= 0 and len(self._steps_after(folded)) < MAX_PENDING_STEPS
-        if has_room and deltas.count() < SMALL_STEP_SHARE * self._totals.read().count():
-            self._changes.append(_add_up(deltas), version)
-        else:
-            self._totals.replace(_add_up(self._entries().union(deltas)), version)
-            self._changes.remove_own_before(folded)
+        self.table.add(self.table.merged(deltas), version)
 
     def read(self) -> DataFrame:
         """One row per location and item whose count is not zero."""
-        if self._steps_after(self._totals.last_version()):
-            return _add_up(self._entries())
-        return self._totals.read()
+        return self.table.read()
 
     def counts_before(self, version: int, wanted: DataFrame) -> DataFrame:
-        """The counts that the locations and items of ``wanted`` had before a step."""
-        return _add_up(lookup_join(self._entries(version), wanted.select(_KEY), _KEY, "left_semi"))
+        """The counts that the locations and items of ``wanted`` had before the latest step."""
+        entries = self.table.layers(before=version)
+        return self.table.merged(lookup_join(entries, wanted.select(_KEY), _KEY, "left_semi"))
 
     def ranking(self, locations: DataFrame, n: int, earlier: SnapshotTable) -> DataFrame:
         """The top items of the known locations now, given the rankings made after earlier steps.
@@ -60,33 +43,21 @@ class StoredCounts:
         Where the list was full and no listed item has fallen since, only the listed items and
         those that changed can be in it now. The other items of such a location are not shuffled.
         """
-        ranked_at = earlier.last_version()
-        if ranked_at < max(0, self._totals.last_version()):
-            return rank_items(keep_rankable(self.read(), locations), n)
-
-        changed = _add_up(self._read_steps(self._steps_after(ranked_at)))
-        listed = earlier.read().select(_KEY)
-        held = listed.join(changed.where(F.col(ITEM_COUNT) < 0), _KEY, "left_anti")
-        firm = held.groupBy(LOCATION).count().where(F.col("count") >= n).select(LOCATION)
-        contenders = listed.union(changed.select(_KEY)).join(firm, LOCATION, "left_semi")
-
-        entries = keep_rankable(self._entries(), locations)
-        at_firm = lookup_join(entries, contenders, _KEY, "left_semi")
-        elsewhere = lookup_join(entries, firm, LOCATION, "left_anti", no_larger_than=listed)
-        return rank_items(_add_up(at_firm.union(elsewhere)), n)
-
-    def _entries(self, before: int | None = None) -> DataFrame:
-        """The rows of the totals and of the pending changes, not yet added up."""
-        pending = self._steps_after(self._totals.last_version(before), before)
-        return self._totals.read(before).union(self._read_steps(pending))
-
-    def _steps_after(self, version: int, before: int | None = None) -> list[int]:
-        return [step for step in self._changes.versions(before) if step > version]
-
-    def _read_steps(self, steps: list[int]) -> DataFrame:
-        return self._changes.read_versions(steps).drop(VERSION)
-
-
-def _add_up(entries: DataFrame) -> DataFrame:
-    sums = entries.groupBy(_KEY).agg(F.sum(ITEM_COUNT).alias(ITEM_COUNT))
-    return sums.where(F.col(ITEM_COUNT) != 0)
+        entries = keep_rankable(self.table.layers(), locations)
+        ranked_at, sizes = earlier.last_version(), self.table.layer_sizes()
+        changes = sum(rows for version, rows in sizes.items() if version > ranked_at)
+        if ranked_at in sizes and changes < RANK_ANEW_SHARE * sizes.total():
+            entries = self._contending(entries, earlier.read().select(_KEY), ranked_at, n)
+        return rank_items(self.table.merged(entries), n)
+
+    def _contending(self, entries: DataFrame, listed: DataFrame, since: int, n: int) -> DataFrame:
+        changed = self.table.layers(after=since)
+        fallen = self.table.merged(changed).where(F.col(ITEM_COUNT) < 0)
+        held = listed.join(fallen, _KEY, "left_anti").groupBy(LOCATION).count()
+        keys = listed.union(changed.select(_KEY))
+        contenders = keys.distinct().withColumn("contends", F.lit(True))
+        marked = lookup_join(entries, held, LOCATION, "left", no_larger_than=listed)
+        marked = lookup_join(
+            marked, contenders, _KEY, "left", no_larger_than=keys, skewed_like=changed
+        )
+        return marked.where(F.col("contends") | (F.zeroifnull("count") < n))

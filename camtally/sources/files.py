@@ -2,7 +2,7 @@
 
 import os
 import re
-from urllib.parse import urlsplit
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +11,14 @@ class Files:
     """The Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
+        self._settings = spark._jsc.hadoopConfiguration()
+        system = self._path(path).getFileSystem(self._settings)
+        self._is_local = system.getScheme() == "file"
+        # A local file and its checksum file could not be replaced in one step.
+        self._system = system.getRawFileSystem() if self._is_local else system
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -20,7 +26,7 @@ class Files:
     def canonical(self, path: str) -> str:
         """The one spelling of a path: absolute, with its scheme, local links resolved."""
         qualified = self._system.makeQualified(self._path(path))
-        if urlsplit(qualified.toString()).scheme == "file":
+        if self._is_local:
             return "file:" + os.path.realpath(qualified.toUri().getPath())
         return qualified.toString()
 
@@ -45,16 +51,30 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. The path must be free."""
-        folder, name = path.rsplit("/", 1)
-        draft = f"{folder}/.{name}.draft"
-        stream = self._system.create(self._path(draft))
+    def parquet_rows(self, path: str) -> int:
+        """The number of rows of a Parquet file, from its footer."""
+        reader = self._spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        opened = reader.open(self._settings, self._path(path))
         try:
-            stream.write(text.encode())
+            return opened.getRecordCount()
         finally:
-            stream.close()
-        self.rename(draft, path)
+            opened.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. The path must be free."""
+        self.rename(self._draft(path, text), path)
+
+    def replace_text(self, path: str, text: str) -> None:
+        """Give a small file new contents. Readers get the old or the new, never a mixture."""
+        draft, target = self._path(self._draft(path, text)), self._path(path)
+        if not self._is_local:
+            mode = self._hadoop.Options.Rename
+            options = self._spark.sparkContext._gateway.new_array(mode, 1)
+            options[0] = mode.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
+            context.rename(draft, target, options)
+        elif not self._system.rename(draft, target):
+            raise OSError(f"could not replace {path}")
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a path that is still free."""
@@ -67,6 +87,15 @@ class Files:
         """Remove a file or folder. Only for those that the caller made earlier in this run."""
         self._system.delete(self._path(path), True)
 
+    def _draft(self, path: str, text: str) -> str:
+        draft = f"{path.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return draft
+
 
 def escape_glob(path: str) -> str:
     """A glob pattern that matches just this path."""

@@ -33,10 +33,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return check_columns(spark.read.parquet(path), schema, path)
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType, whole_backlog: bool = True
+) -> DataFrame:
     """Read a Parquet file, or the files that appear in a folder, as a stream.
 
-    A backlog is worked off oldest file first, in batches sized for the cluster.
+    Files promise no order of arrival, so by default a batch takes all that are waiting. A job to
+    which order does not matter can turn ``whole_backlog`` off, for batches sized for the cluster.
     """
     files = Files(spark, path)
     if not files.exists(path):
@@ -44,8 +47,10 @@ def read_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     parent, name = files.canonical(path).rsplit("/", 1)
     # The file source accepts a single file only as the match of a pattern.
     pattern = f"{escape_glob(parent)}/{{{escape_glob(name)}}}"
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(schema)
+    if not whole_backlog:
+        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(pattern)
 
 
@@ -71,6 +76,13 @@ class Tables:
         """The decoded event stream: one row per delivery."""
         return read_table(self.spark, self.path("detection_feed"), model.FEED)
 
+    def feed_stream(self, whole_backlog: bool = True) -> DataFrame:
+        return read_stream(self.spark, self.path("detection_feed"), model.FEED, whole_backlog)
+
+    def message_stream(self, whole_backlog: bool = True) -> DataFrame:
+        path = self.path("detection_messages")
+        return read_stream(self.spark, path, model.MESSAGES, whole_backlog)
+
     def messages(self) -> DataFrame:
         """The raw event log: one JSON payload per row."""
         return read_table(self.spark, self.path("detection_messages"), model.MESSAGES)
@@ -79,6 +91,14 @@ class Tables:
         """Human checks of detections."""
         return read_table(self.spark, self.path("detection_reviews"), model.REVIEWS)
 
+    def detection_labels(self) -> DataFrame:
+        """What labelling teams called detections, each in its own words."""
+        return read_table(self.spark, self.path("detection_labels"), model.DETECTION_LABELS)
+
+    def item_catalog(self) -> DataFrame:
+        """The standard item names."""
+        return read_table(self.spark, self.path("item_catalog"), model.ITEM_CATALOG)
+
     def location_updates(self) -> DataFrame:
         """Additions, renames and removals of locations."""
         return read_table(self.spark, self.path("location_updates"), model.LOCATION_UPDATES)

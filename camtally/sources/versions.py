@@ -1,19 +1,61 @@
 """Parquet tables that change in numbered steps and stay readable when a writer stops midway.
 
-Step N is written to a new folder ``version=N/attempt=K`` and counts only once its marker file
-exists, so what a stopped attempt left behind is neither read nor touched. Writing a completed step
-again does nothing, so a restarted job never applies a step twice. A table has one writer at a time.
+A step writes new files and then replaces the manifest ``_table.json``, which lists the live ones.
+So nobody lists the table's folders, and what a stopped attempt left behind is neither read nor
+touched. Writing a completed step again does nothing, so a restarted job never applies one twice.
+
+A table has one writer at a time. It removes the files that it wrote and superseded itself, after a
+grace period for readers. Those of earlier runs are never removed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import time
+import uuid
+from abc import ABC, abstractmethod
+from collections import Counter
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StringType, StructType
 
+from camtally.arguments import require_positive
 from camtally.model import schema_of
+from camtally.operators.dedup import keep_highest
+from camtally.operators.joins import broadcast_if_small, rows_with_ids
 from camtally.sources.files import Files, escape_glob
 
 VERSION = "version"
-SNAPSHOTS_KEPT = 10
+FILE_NAME = "file_name"
+READER_GRACE_SECONDS = 600
+LAYERS_PER_FOLD = 4
+
+_MANIFEST = "_table.json"
+
+
+class DataFile(NamedTuple):
+    """A live file, by its path inside the table. ``version`` is the last step whose rows it has."""
+
+    name: str
+    version: int
+    rows: int
+    is_provisional: bool = False
+
+
+class Manifest(NamedTuple):
+    """The last completed step, the text that its writer attached, and the live files."""
+
+    version: int = -1
+    label: str = ""
+    files: Sequence[DataFile] = ()
+
+
+class SmallFiles(NamedTuple):
+    """A table tolerates ``count`` files of fewer than ``rows`` rows."""
+
+    count: int = 16
+    rows: int = 100_000
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -22,115 +64,235 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).where(F.lit(False))
 
 
-class VersionedTable:
-    """The numbered folders of a table with a declared schema."""
-
-    marker_folder: str
+class VersionedTable(ABC):
+    """The files and the manifest of a table with a declared schema."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self._files = Files(spark, path)
-        self._markers = f"{self.path}/{self.marker_folder}"
-        self._own_attempts: dict[int, int] = {}
+        self._own_folders_last_live: dict[str, float] = {}
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The completed versions, or those ``before`` a version, ascending."""
-        numbers = sorted(self._completed_attempts())
-        return [number for number in numbers if before is None or number < before]
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as it stands."""
 
-    def last_version(self, before: int | None = None) -> int:
-        """The highest of those versions, or -1."""
-        return max(self.versions(before), default=-1)
+    def manifest(self) -> Manifest:
+        stored = _stored_manifest(self._files, self.path)
+        if stored is None:
+            return Manifest()
+        files = [DataFile(**file) for file in stored["files"]]
+        return Manifest(stored["version"], stored["label"], files)
+
+    def last_version(self) -> int:
+        """The number of the last completed step, or -1."""
+        return self.manifest().version
 
     def is_complete(self, version: int) -> bool:
-        return self._files.exists(self._marker(version, self._last_attempt(version)))
-
-    def label(self, version: int) -> str:
-        """The text that the writer attached to a completed version."""
-        return self._files.read_text(self._marker(version, self._last_attempt(version)))
-
-    def read_versions(self, versions: list[int]) -> DataFrame:
-        """The rows of these versions, with the column ``version``."""
-        schema = schema_of(self.schema, {VERSION: LongType()})
-        if not versions:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*self.patterns(versions)).select(*schema.names)
-
-    def patterns(self, versions: list[int]) -> list[str]:
-        """The folders of these completed versions, as patterns for a reader."""
-        attempts = self._completed_attempts()
-        return [escape_glob(self._folder(version, attempts[version])) for version in versions]
-
-    def remove_own_before(self, version: int) -> None:
-        """Remove the older versions that this very object wrote. All others stay."""
-        for older in [number for number in self._own_attempts if number < version]:
-            attempt = self._own_attempts.pop(older)
-            folder = self._folder(older, attempt)
-            self._files.remove_own(self._marker(older, attempt))
-            # A first attempt also made the version's folder.
-            self._files.remove_own(folder.removesuffix("/attempt=0"))
-
-    def _completed_attempts(self) -> dict[int, int]:
-        markers = self._files.below(self._markers, "[0-9]*")
-        return dict(map(int, marker.split(".")) for marker in markers)
-
-    def _last_attempt(self, version: int) -> int:
-        folders = self._files.below(f"{self.path}/{VERSION}={version}", "attempt=*")
-        return max((int(folder.removeprefix("attempt=")) for folder in folders), default=-1)
-
-    def _marker(self, version: int, attempt: int) -> str:
-        return f"{self._markers}/{version}.{attempt}"
-
-    def _folder(self, version: int, attempt: int) -> str:
-        return f"{self.path}/{VERSION}={version}/attempt={attempt}"
-
-    def _write(self, rows: DataFrame, version: int, label: str = "") -> None:
-        if self.is_complete(version):
-            return
-        attempt = self._last_attempt(version) + 1
-        rows.select(*self.schema.names).write.parquet(self._folder(version, attempt))
-        self._files.create_text(self._marker(version, attempt), label)
-        self._own_attempts[version] = attempt
+        return version <= self.last_version()
+
+    def _read(self, files: Sequence[DataFile]) -> DataFrame:
+        if not files:
+            return empty_table(self.spark, self.schema)
+        paths = (escape_glob(f"{self.path}/{file.name}") for file in files)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _stage(self, rows: DataFrame, version: int) -> list[DataFile]:
+        """Write files that no reader sees yet."""
+        folder = f"v{version}-{uuid.uuid4().hex[:12]}"
+        rows.select(*self.schema.names).write.parquet(f"{self.path}/{folder}")
+        self._own_folders_last_live[folder] = time.monotonic()
+        return [
+            DataFile(name, version, self._files.parquet_rows(f"{self.path}/{name}"))
+            for name in self._files.below(self.path, f"{folder}/*.parquet")
+        ]
+
+    def _commit(self, manifest: Manifest) -> None:
+        in_use = {file.name.split("/")[0] for file in [*self.manifest().files, *manifest.files]}
+        stored = manifest._asdict() | {
+            "kind": type(self).__name__,
+            "schema": self.schema.jsonValue(),
+            "files": [file._asdict() for file in manifest.files],
+        }
+        self._files.replace_text(f"{self.path}/{_MANIFEST}", json.dumps(stored))
+        now = time.monotonic()
+        for folder, last_live in list(self._own_folders_last_live.items()):
+            if folder in in_use:
+                self._own_folders_last_live[folder] = now
+            elif now - last_live >= READER_GRACE_SECONDS:
+                self._files.remove_own(f"{self.path}/{folder}")
+                del self._own_folders_last_live[folder]
 
 
 class AppendTable(VersionedTable):
-    """A table to which every version adds rows."""
-
-    marker_folder = "_appended"
-
-    def append(self, rows: DataFrame, version: int, label: str = "") -> None:
-        self._write(rows, version, label)
+    """A table to which every version adds rows. Its small files are folded as they accumulate."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        small_files: SmallFiles = SmallFiles(),
+    ):
+        super().__init__(spark, path, schema)
+        for name, value in small_files._asdict().items():
+            require_positive(name, value)
+        self._small_files = small_files
+
+    def append(
+        self, rows: DataFrame, version: int, label: str = "", provisional: DataFrame | None = None
+    ) -> None:
+        """Add rows for good, and ``provisional`` ones that last until the next version."""
+        if not self.is_complete(version):
+            files = [file for file in self.manifest().files if not file.is_provisional]
+            files += self._stage(rows, version)
+            if provisional is not None:
+                staged = self._stage(provisional, version)
+                files += [file._replace(is_provisional=True) for file in staged]
+            self._commit(Manifest(version, label, [file for file in files if file.rows]))
+        self._fold_small_files()
+
+    def rewrite(self, stale: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """As one new version, replace the files that ``stale`` names by a ``change`` of their rows.
+
+        ``stale`` is any part of ``read_with_file_names``. All other files stay untouched.
+        """
+        version, label, files = self.manifest()
+        names = {name for (name,) in stale.select(FILE_NAME).distinct().collect()}
+        rows = change(self._read([file for file in files if file.name in names]))
+        files = [file for file in files if file.name not in names] + self._stage(rows, version + 1)
+        self._commit(Manifest(version + 1, label, [file for file in files if file.rows]))
 
     def read(self) -> DataFrame:
-        return self.read_versions(self.versions()).drop(VERSION)
+        return self._read(self.manifest().files)
+
+    def read_with_file_names(self) -> DataFrame:
+        """The rows, each with the ``file_name`` of its file inside the table."""
+        files = self.manifest().files
+        if not files:
+            return empty_table(self.spark, schema_of(self.schema, {FILE_NAME: StringType()}))
+        name = F.substring_index("_metadata.file_path", "/", -2)
+        return self._read(files).withColumn(FILE_NAME, name)
+
+    def _fold_small_files(self) -> None:
+        version, label, files = self.manifest()
+        tolerated, least_rows = self._small_files
+        small = [file for file in files if file.rows < least_rows and not file.is_provisional]
+        if len(small) > tolerated:
+            parts = sum(file.rows for file in small) // (2 * least_rows)
+            rows = self._read(small)
+            even = rows.repartition(parts) if parts > 1 else rows.coalesce(1)
+            folded = self._stage(even, version)
+            self._commit(Manifest(version, label, [*sorted(set(files) - set(small)), *folded]))
 
 
 class SnapshotTable(VersionedTable):
-    """A table of which every version holds all rows.
-
-    A writer keeps its last ``SNAPSHOTS_KEPT`` snapshots for readers that are still at work and
-    removes the older ones it wrote. Snapshots of earlier runs are never removed.
-    """
-
-    marker_folder = "_snapshots"
+    """A table of which every version holds all rows. The one before the latest stays readable."""
 
     def replace(self, rows: DataFrame, version: int) -> None:
-        self._write(rows, version)
-        self.remove_own_before(min(sorted(self._own_attempts)[-SNAPSHOTS_KEPT:], default=0))
+        latest, _, files = self.manifest()
+        if version > latest:
+            kept = [file for file in files if file.version == latest]
+            self._commit(Manifest(version, files=kept + self._stage(rows, version)))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest snapshot, or the latest one ``before`` a version."""
-        return self.read_versions(self.versions(before)[-1:]).drop(VERSION)
+        files = [file for file in self.manifest().files if before is None or file.version < before]
+        latest = max((file.version for file in files), default=-1)
+        return self._read([file for file in files if file.version == latest])
+
+
+class LayeredTable(VersionedTable):
+    """A table of which every version writes only its changes, as a layer over the earlier ones.
+
+    Earlier layers of like size are folded into one. So the number of layers, and how often a row
+    is rewritten, grow only with the logarithm of the history.
+    """
+
+    def add(self, rows: DataFrame, version: int, label: str = "") -> None:
+        if not self.is_complete(version):
+            stamped = rows.withColumn(VERSION, F.lit(version).cast("long"))
+            files = self._folded(self.manifest().files) + self._stage(stamped, version)
+            self._commit(Manifest(version, label, files))
+
+    def layer_sizes(self) -> Counter[int]:
+        """The rows of each layer, by the last version in it."""
+        sizes = Counter()
+        for file in self.manifest().files:
+            sizes[file.version] += file.rows
+        return sizes
+
+    def layers(self, after: int = -1, before: int | None = None) -> DataFrame:
+        """The rows of the layers between two versions, not merged."""
+        files = [file for file in self.manifest().files if file.version > after]
+        return self._read([file for file in files if before is None or file.version < before])
+
+    @abstractmethod
+    def merged(self, layers: DataFrame) -> DataFrame:
+        """The one layer that has the effect of these."""
+
+    def _folded(self, files: Sequence[DataFile]) -> list[DataFile]:
+        chosen = Counter()
+        for version, rows in sorted(self.layer_sizes().items(), reverse=True):
+            if chosen and rows > 2 * chosen.total():
+                break
+            chosen[version] = rows
+        if len(chosen) < LAYERS_PER_FOLD:
+            return list(files)
+        rows = self.merged(self._read([file for file in files if file.version in chosen]))
+        untouched = [file for file in files if file.version not in chosen]
+        return untouched + self._stage(rows, max(chosen))
+
+
+class SumTable(LayeredTable):
+    """Sums of the last column, per value of the others. A sum of zero leaves the table."""
+
+    def merged(self, layers: DataFrame) -> DataFrame:
+        *key, amount = self.schema.names
+        return layers.groupBy(key).agg(F.sum(amount).alias(amount)).where(F.col(amount) != 0)
+
+    def read(self) -> DataFrame:
+        return self.merged(self.layers())
+
+
+class KeyedTable(LayeredTable):
+    """The latest row of each id. The id is the first column, and another must be ``version``."""
+
+    def add(self, rows: DataFrame, version: int, label: str = "") -> None:
+        super().add(rows.sortWithinPartitions(self._id), version, label)
+
+    def merged(self, layers: DataFrame) -> DataFrame:
+        return keep_highest(layers, self._id, VERSION).sortWithinPartitions(self._id)
+
+    def rows_of(self, ids: DataFrame, before: int) -> DataFrame:
+        """The rows that these ids had before a version. No other stored row is shuffled."""
+        layers = self.layers(before=before)
+        if not any(rows for version, rows in self.layer_sizes().items() if version < before):
+            return layers
+        return self.merged(rows_with_ids(layers, ids, self._id))
+
+    def read(self, may_replace: Column | str = "true") -> DataFrame:
+        """All latest rows. Rows that fail ``may_replace`` are known to be their id's first."""
+        newer = self.layers(after=min(self.layer_sizes(), default=-1)).where(may_replace)
+        newer = broadcast_if_small(newer.select(self._id, VERSION).toDF("_id", "_newer"))
+        is_replaced = (F.col(self._id) == F.col("_id")) & (F.col(VERSION) < F.col("_newer"))
+        return self.layers().join(newer, is_replaced, "left_anti")
+
+    @property
+    def _id(self) -> str:
+        return self.schema.names[0]
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """A versioned table as it stands, for a reader that knows neither its kind nor its columns."""
-    for kind in (AppendTable, SnapshotTable):
-        untyped = kind(spark, path, StructType())
-        if versions := untyped.versions():
-            schema = spark.read.parquet(*untyped.patterns(versions[-1:])).schema
-            return kind(spark, path, schema).read()
-    raise FileNotFoundError(f"{path} holds no completed version")
+    stored = _stored_manifest(Files(spark, path), path)
+    if stored is None:
+        raise FileNotFoundError(f"{path} holds no completed version")
+    kinds = {kind.__name__: kind for kind in (AppendTable, SnapshotTable, SumTable, KeyedTable)}
+    return kinds[stored["kind"]](spark, path, StructType.fromJson(stored["schema"])).read()
+
+
+def _stored_manifest(files: Files, table_path: str) -> dict | None:
+    path = f"{table_path}/{_MANIFEST}"
+    return json.loads(files.read_text(path)) if files.exists(path) else None

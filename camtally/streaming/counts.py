@@ -1,6 +1,7 @@
 """Live counts and rankings in which the earliest copy of a detection stands, however late."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from camtally.arguments import require_positive
@@ -9,8 +10,16 @@ from camtally.plans.ranking.core import DEFAULT_TOP
 from camtally.plans.ranking.stored_counts import StoredCounts
 from camtally.sources.tables import read_table
 from camtally.sources.versions import AppendTable, SnapshotTable
+from camtally.sources.workspace import discarding_intermediates
 from camtally.streaming.job import StreamJob
-from camtally.streaming.retraction import DEFAULT_EXPECTED_DETECTIONS, count_changes
+from camtally.streaming.retraction import (
+    COPY,
+    Replacements,
+    changed_ids,
+    copies_of,
+    count_changes,
+    every_replacement,
+)
 
 COUNT_CHANGES = schema_of(
     {
@@ -23,52 +32,51 @@ COUNT_CHANGES = schema_of(
 )
 
 
-class _RetractingJob(StreamJob):
-    """A job whose batches are the count changes of the feed."""
-
-    net_changes = False
-
-    def __init__(self, expected_detections: int):
-        self._expected_detections = expected_detections
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return count_changes(stream, self._expected_detections, self.net_changes)
-
-    def state_layout(self) -> dict[str, int]:
-        return {"expected_detections": self._expected_detections}
+class ChangeLog(StreamJob):
+    """Append the +1 and -1 changes to a log from which other systems can keep right counts.
 
+    The first delivery of a detection gives +1. A later one with a smaller timestamp, or with the
+    first non-null one, gives -1 for the copy that stood and +1 for its own.
+    """
 
-class ChangeLog(_RetractingJob):
-    """Append the +1 and -1 changes to a log from which other systems can keep right counts."""
+    output_mode = "update"
+    needs_order = True
 
-    def __init__(
-        self, spark: SparkSession, path: str, expected_detections: int = DEFAULT_EXPECTED_DETECTIONS
-    ):
-        super().__init__(expected_detections)
+    def __init__(self, spark: SparkSession, path: str):
         self._log = AppendTable(spark, path, COUNT_CHANGES)
-        self.tables = [self._log]
+        self._replacements = Replacements(spark, f"{path}/_replacements")
+        self.tables = [self._log, self._replacements.table]
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        copies = copies_of(stream)
+        return changed_ids(copies).unionByName(copies, allowMissingColumns=True)
 
     def write(self, batch: DataFrame, number: int) -> None:
-        self._log.append(batch, number)
+        copies = batch.where(F.isnotnull(COPY)).select(DETECTION, COPY)
+        with discarding_intermediates(self._log.spark):
+            changed = self._replacements.settle(batch.where(F.isnull(COPY)).drop(COPY), number)
+            self._log.append(count_changes(every_replacement(copies, changed)), number)
 
     def read(self) -> DataFrame:
         return self._log.read()
 
 
-class LiveCounts(_RetractingJob):
+class LiveCounts(StreamJob):
     """Keep a table of the counts per location id and item current, nulls included."""
 
-    net_changes = True
+    output_mode = "update"
 
-    def __init__(
-        self, spark: SparkSession, path: str, expected_detections: int = DEFAULT_EXPECTED_DETECTIONS
-    ):
-        super().__init__(expected_detections)
+    def __init__(self, spark: SparkSession, path: str):
         self._counts = StoredCounts(spark, path)
-        self.tables = self._counts.tables
+        self._replacements = Replacements(spark, f"{path}/_replacements")
+        self.tables = [self._counts.table, self._replacements.table]
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return changed_ids(copies_of(stream))
 
     def write(self, batch: DataFrame, number: int) -> None:
-        self._counts.add(batch, number)
+        with discarding_intermediates(self._counts.table.spark):
+            self._counts.add(count_changes(self._replacements.settle(batch, number)), number)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -81,20 +89,13 @@ class LiveRanking(LiveCounts):
     into the ranking. The locations are read anew for every batch.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        locations_path: str,
-        path: str,
-        n: int = DEFAULT_TOP,
-        expected_detections: int = DEFAULT_EXPECTED_DETECTIONS,
-    ):
+    def __init__(self, spark: SparkSession, locations_path: str, path: str, n: int = DEFAULT_TOP):
         require_positive("n", n)
-        super().__init__(spark, f"{path}/counts", expected_detections)
+        super().__init__(spark, f"{path}/counts")
         self._locations_path = locations_path
         self._n = n
         self._ranking = SnapshotTable(spark, f"{path}/ranking", RANKING)
-        self.tables = [*self._counts.tables, self._ranking]
+        self.tables = [*self.tables, self._ranking]
 
     def write(self, batch: DataFrame, number: int) -> None:
         super().write(batch, number)

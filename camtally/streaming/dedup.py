@@ -1,52 +1,49 @@
-"""Dropping the repeats of a detection from a stream."""
+"""Dropping the repeats of a detection from a stream.
+
+Only ids pass through Spark's state, which tells which of them are new. The rows themselves go
+around it and meet that answer in the micro-batch, so no name or payload is ever kept.
+"""
 
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from camtally.arguments import require_positive
-from camtally.model import ARRIVED_AT, DELIVERY, DETECTION, DETECTION_COLUMNS, DETECTIONS
+from camtally.functions.times import MICROS_PER_SECOND
+from camtally.model import (
+    ARRIVAL_ORDER,
+    ARRIVED_AT,
+    DELIVERY,
+    DETECTION,
+    DETECTION_COLUMNS,
+    DETECTIONS,
+)
 from camtally.sources.versions import AppendTable
 from camtally.streaming.job import StreamJob
 
 DEFAULT_RETRY_WINDOW = 600
 
+_IS_MARK = "_is_mark"
 
-def first_arrivals(
-    stream: DataFrame,
-    order: Sequence[str] = (ARRIVED_AT, DELIVERY),
-    key: Sequence[str] = (DETECTION,),
-) -> DataFrame:
-    """Let the first row of each key through, however late its repeats come.
 
-    Needs the ``update`` output mode, and keeps one state row per key for good. Within a batch the
-    lowest ``order`` is first. Being an aggregate, it reduces a key's rows before the shuffle. A key
-    is new exactly if all its rows carry the time of one and the same micro-batch.
+def new_ids(stream: DataFrame) -> DataFrame:
+    """Each detection id, in the batch that first brings it. Needs the ``update`` output mode.
+
+    Being an aggregate, this reduces an id's rows before the shuffle. An id is new exactly if all
+    its rows carry the time of one and the same micro-batch. It is remembered for good.
     """
-    others = [name for name in stream.columns if name not in order]
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*key)
-        .agg(
-            F.min(F.struct(*order, *others)).alias("_first"),
-            (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
-        )
-        .where("_is_new")
-        .select("_first.*")
-        .select(*stream.columns)
-    )
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(DETECTION).agg(is_new).where("_is_new").select(DETECTION)
 
 
-def drop_retries(stream: DataFrame, window_seconds: int = DEFAULT_RETRY_WINDOW) -> DataFrame:
-    """Drop the rows whose detection id arrived less than a window before, then forget the id.
+def ids_new_in_window(stream: DataFrame, window_seconds: int) -> DataFrame:
+    """The detection ids that did not arrive less than a window before. Older ones are forgotten.
 
-    The state is bounded by the window, so a later repeat passes again. Rows more than a window
-    behind the newest arrival are dropped as late; ``rows_dropped_as_late`` counts them.
+    Rows that lie a window behind the newest arrival give no answer.
     """
-    require_positive("window_seconds", window_seconds)
 
     def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
@@ -54,45 +51,76 @@ def drop_retries(stream: DataFrame, window_seconds: int = DEFAULT_RETRY_WINDOW)
             yield chunk.filter(~repeats.to_numpy())
 
     # Spark's operator shuffles every row, so an id in a retry loop would flood one task.
-    windowed = stream.withColumn("_window", F.floor(F.unix_seconds(ARRIVED_AT) / window_seconds))
+    window = F.floor(F.unix_seconds(ARRIVED_AT) / window_seconds).alias("_window")
+    arrivals = stream.select(DETECTION, ARRIVED_AT, window)
     return (
-        windowed.mapInArrow(thin_out, windowed.schema)
-        .drop("_window")
+        arrivals.mapInArrow(thin_out, arrivals.schema)
         .withWatermark(ARRIVED_AT, f"{window_seconds} seconds")
         .dropDuplicatesWithinWatermark([DETECTION])
+        .select(DETECTION, ARRIVED_AT)
     )
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """How many rows the query's recent batches dropped for being behind the watermark."""
-    operators = (op for progress in query.recentProgress for op in progress.stateOperators)
-    return sum(operator.numRowsDroppedByWatermark for operator in operators)
+def with_marks(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """One stream of the rows and of a mark for each id, as ``first_marked_rows`` takes it."""
+    return rows.unionByName(ids.withColumn(_IS_MARK, F.lit(True)), allowMissingColumns=True)
+
+
+def first_marked_rows(
+    batch: DataFrame, key: Sequence[str] = (DETECTION,), or_where: Column | None = None
+) -> DataFrame:
+    """The first row to arrive of each key that has a mark, or a row that satisfies ``or_where``."""
+    columns = batch.drop(_IS_MARK).columns
+    order = [name for name in ARRIVAL_ORDER if name in columns]
+    row = F.struct(*order, *(name for name in columns if name not in order))
+    passes = F.col(_IS_MARK) if or_where is None else F.col(_IS_MARK) | or_where
+    reduced = batch.groupBy(*key).agg(
+        F.min(F.when(F.isnull(_IS_MARK), row)).alias("_first"), F.bool_or(passes).alias("_passes")
+    )
+    return reduced.where("_passes").select("_first.*").select(*columns)
 
 
 class FirstDeliveryJob(StreamJob):
-    """A job whose batches hold the first delivery of each detection of the feed."""
+    """A job whose batches hold the first delivery of each detection, however late its repeats."""
 
     output_mode = "update"
+    needs_order = True
     # What the job needs of a delivery besides its id and arrival time.
     columns: Sequence[str] = DETECTION_COLUMNS
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream.select(ARRIVED_AT, DELIVERY, *self.columns))
+        return with_marks(stream.select(ARRIVED_AT, DELIVERY, *self.columns), new_ids(stream))
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return first_marked_rows(batch)
 
 
 class RetryFilter(StreamJob):
-    """Append the feed's detections to a table, without the retries inside a window."""
+    """Append the feed's detections to a table, without the retries inside a window.
+
+    The state is bounded by the window, so a later repeat passes again. So does a row that lies a
+    window behind the rows already passed: nothing shows that it is a repeat, and none may be lost.
+    """
+
+    needs_order = True
 
     def __init__(self, spark: SparkSession, path: str, window_seconds: int = DEFAULT_RETRY_WINDOW):
+        require_positive("window_seconds", window_seconds)
         self._window_seconds = window_seconds
         self._passed = AppendTable(spark, path, DETECTIONS)
         self.tables = [self._passed]
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return drop_retries(stream.select(ARRIVED_AT, *DETECTION_COLUMNS), self._window_seconds)
+        rows = stream.select(ARRIVED_AT, DELIVERY, *DETECTION_COLUMNS)
+        return with_marks(rows, ids_new_in_window(stream, self._window_seconds))
 
     def write(self, batch: DataFrame, number: int) -> None:
-        self._passed.append(batch, number)
+        """Each version is labelled with the newest arrival so far, in epoch microseconds."""
+        arrival = F.unix_micros(ARRIVED_AT)
+        earlier = F.lit(self._passed.manifest().label).try_cast("long")
+        is_behind = arrival <= earlier - self._window_seconds * MICROS_PER_SECOND
+        [(newest,)] = batch.agg(F.greatest(F.max(arrival), earlier)).collect()
+        self._passed.append(first_marked_rows(batch, or_where=is_behind), number, str(newest))
 
     def read(self) -> DataFrame:
         return self._passed.read()

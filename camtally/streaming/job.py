@@ -26,7 +26,7 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # A small batch is handled by few tasks, so that it does not leave a tiny file for every partition.
-MIN_ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 250_000
 
 
 class StreamJob(ABC):
@@ -37,6 +37,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether the result depends on batches coming in order of arrival.
+    needs_order = False
     tables: Sequence[VersionedTable] = ()
     stream_id = ""
 
@@ -44,18 +46,18 @@ class StreamJob(ABC):
         """The streaming part of the job, including any state that it keeps across batches."""
         return stream
 
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        """The rows to write for a transformed micro-batch, which this may read only once."""
+        return batch
+
     @abstractmethod
     def write(self, batch: DataFrame, number: int) -> None:
-        """Store one transformed, non-empty micro-batch."""
+        """Store one reduced, non-empty micro-batch."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def state_layout(self) -> dict[str, int]:
-        """The parameters that the stored state depends on, and that a restart must not change."""
-        return {}
-
     def start(self, stream: DataFrame, progress_path: str, **trigger: str | bool) -> StreamingQuery:
         """Start the job, or resume it from what ``progress_path`` records.
 
@@ -78,21 +80,21 @@ class StreamJob(ABC):
     def handle(self, batch: DataFrame, number: int) -> None:
         """Compute a micro-batch and pass it to ``write`` unless it is empty."""
         # Caching makes the stateful operators run once, to the end, however the batch is used.
-        with cached(batch):
-            rows = batch.count()
+        with cached(self.reduce(batch)) as reduced:
+            rows = reduced.count()
             logger.info("%s: batch %d has %d rows", type(self).__name__, number, rows)
             if rows:
                 # Spark turns adaptive execution off for stateful streams. The writes can use it.
                 with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                    self.write(batch.coalesce(math.ceil(rows / MIN_ROWS_PER_TASK)), number)
+                    self.write(reduced.coalesce(math.ceil(rows / ROWS_PER_TASK)), number)
 
     def _claim(self, files: Files, progress_path: str) -> str:
         """Check that the progress folder belongs with this job's tables, and return its id."""
         path = f"{progress_path}/job.json"
-        job = {"job": type(self).__name__, **self.state_layout()}
+        job = {"job": type(self).__name__}
         if not files.exists(path):
             for table in self.tables:
-                if table.versions():
+                if table.last_version() >= 0:
                     raise ValueError(f"{table.path} was not filled from {progress_path}")
             files.create_text(path, json.dumps({"id": uuid.uuid4().hex[:12], **job}))
         recorded = json.loads(files.read_text(path))

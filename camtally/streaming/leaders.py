@@ -41,9 +41,9 @@ _LEADERS = schema_of(NOTICES, {IS_LATEST: BooleanType()})
 class LeaderChanges(FirstDeliveryJob):
     """Give notice for each hour of arrival that ends with a new leader at a known location.
 
-    The leader is the item with most unique detections so far, the smallest name on a tie. Notices
-    are appended to ``path/notices`` once a later hour has begun. Those of the open hour can still
-    change; ``read`` adds them as they stand. A row that comes after its hour has closed counts in
+    The leader is the item with most unique detections so far, the smallest name on a tie. All
+    notices are in ``path/notices``. Those of the open hour stand there as of the last batch, and
+    become final once a later hour has begun. A row that comes after its hour has closed counts in
     the open one.
     """
 
@@ -54,7 +54,7 @@ class LeaderChanges(FirstDeliveryJob):
         self._counts = StoredCounts(spark, f"{path}/counts")
         self._leaders = SnapshotTable(spark, f"{path}/leaders", _LEADERS)
         self.notices = AppendTable(spark, f"{path}/notices", NOTICES)
-        self.tables = [*self._counts.tables, self._leaders, self.notices]
+        self.tables = [self._counts.table, self._leaders, self.notices]
 
     def write(self, batch: DataFrame, number: int) -> None:
         earlier = self._leaders.read(before=number).where(IS_LATEST)
@@ -67,16 +67,14 @@ class LeaderChanges(FirstDeliveryJob):
             self._counts.add(hourly.withColumnRenamed(ITEM_COUNT, DELTA), number)
 
         leaders = self._leaders.read()
-        just_closed = (was_open.isNull() | (F.col(HOUR) >= was_open)) & (
-            F.col(HOUR) < _open_hour(leaders)
-        )
-        self.notices.append(_changes(leaders).where(just_closed), number)
+        now_open = _open_hour(leaders)
+        fresh = _changes(leaders).where(was_open.isNull() | (F.col(HOUR) >= was_open))
+        closed = fresh.where(F.col(HOUR) < now_open)
+        still_open = fresh.where(F.col(HOUR) == now_open)
+        self.notices.append(closed, number, provisional=still_open)
 
     def read(self) -> DataFrame:
-        versions = self.notices.versions()
-        closed = self.notices.read_versions(versions).select(*NOTICES.names)
-        leaders = self._leaders.read_versions(versions[-1:])
-        return closed.union(_changes(leaders).where(F.col(HOUR) == _open_hour(leaders)))
+        return self.notices.read()
 
 
 def _running_totals(so_far: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -5,29 +5,29 @@ events replayed in order of arrival, in several micro-batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from camtally.archive.store import Archive
-from camtally.model import (
-    ARRIVED_AT,
-    CAMERA,
-    DELIVERY,
-    DETECTION,
-    FEED,
-    ITEM,
-    LOCATION,
-    LOCATION_NAME,
-    MESSAGES,
-)
+from camtally.arguments import require_positive
+from camtally.functions.times import MICROS_PER_SECOND
+from camtally.model import ARRIVED_AT, CAMERA, DELIVERY, DETECTION, ITEM, LOCATION, LOCATION_NAME
 from camtally.plans.quality.messages import REASON
-from camtally.sources.tables import Tables, read_stream
+from camtally.sources.tables import Tables
+from camtally.sources.versions import SmallFiles
 from camtally.sources.workspace import new_folder
 from camtally.streaming.archiving import JoinedArchiving, RawArchiving
 from camtally.streaming.counts import ChangeLog, LiveCounts, LiveRanking
 from camtally.streaming.dedup import DEFAULT_RETRY_WINDOW, RetryFilter
 from camtally.streaming.ingest import DELAY, LateRouting, MessageIngest
 from camtally.streaming.leaders import LeaderChanges
-from camtally.streaming.replay import drain, replay
-from camtally.streaming.serving import PUBLISHED_AT, Dashboard, NamingAsOfArrival, TimedServing
+from camtally.streaming.replay import drain, released_at, replay
+from camtally.streaming.serving import (
+    PUBLISHED_AT,
+    Dashboard,
+    FeedServing,
+    NamingAsOfArrival,
+    TimedServing,
+)
 
 LOCATION_GROUPS = 4
 
@@ -36,34 +36,33 @@ def stream_dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
     """The serving table after decoding the log, dropping repeats and naming the locations."""
     tables = Tables(spark, folder)
     job = Dashboard(spark, tables.path("locations"), new_folder(spark, "dashboard"))
-    return replay(job, tables.messages())
+    return replay(job, tables.message_stream())
 
 
 def stream_message_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The typed table after decoding the log, with the invalid messages quarantined."""
     job = MessageIngest(spark, new_folder(spark, "typed"), new_folder(spark, "quarantine"))
-    log = read_stream(spark, Tables(spark, folder).path("detection_messages"), MESSAGES)
-    return drain(job, log)
+    return drain(job, Tables(spark, folder).message_stream(whole_backlog=False))
 
 
 def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries that were set aside as late, dated in the future or undated."""
     job = LateRouting(spark, new_folder(spark, "on-time"), new_folder(spark, "set-aside"))
-    set_aside = drain(job, _feed_stream(spark, folder))
+    set_aside = drain(job, _feed_in_any_order(spark, folder))
     return set_aside.select(DELIVERY, DETECTION, CAMERA, REASON, DELAY)
 
 
 def stream_archive_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The archive of every delivery, organised by date and location."""
     archive = Archive(spark, new_folder(spark, "raw-archive"), LOCATION_GROUPS)
-    return drain(RawArchiving(archive), _feed_stream(spark, folder))
+    return drain(RawArchiving(archive), _feed_in_any_order(spark, folder))
 
 
 def stream_archive_joined(spark: SparkSession, folder: str) -> DataFrame:
     """The archive of unique detections with location names, organised by date and location."""
     tables = Tables(spark, folder)
     archive = Archive(spark, new_folder(spark, "joined-archive"), LOCATION_GROUPS)
-    return replay(JoinedArchiving(archive, tables.path("locations")), tables.feed())
+    return replay(JoinedArchiving(archive, tables.path("locations")), tables.feed_stream())
 
 
 def stream_dedup(
@@ -71,54 +70,78 @@ def stream_dedup(
 ) -> DataFrame:
     """The deliveries that pass when only the ids of one retry window are remembered."""
     job = RetryFilter(spark, new_folder(spark, "without-retries"), window_seconds)
-    return replay(job, Tables(spark, folder).feed())
+    return replay(job, Tables(spark, folder).feed_stream())
 
 
 def stream_location_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The unique detections, named by the location table as it was when each arrived."""
     tables = Tables(spark, folder)
     paths = tables.path("locations"), tables.path("location_updates"), new_folder(spark, "named")
-    named = replay(NamingAsOfArrival(spark, *paths), tables.feed())
+    named = replay(NamingAsOfArrival(spark, *paths), tables.feed_stream())
     return named.select(DETECTION, ARRIVED_AT, LOCATION, ITEM, LOCATION_NAME)
 
 
 def stream_count_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The log of +1 and -1 changes from which other systems can keep right counts."""
-    feed = Tables(spark, folder).feed()
-    return replay(ChangeLog(spark, new_folder(spark, "count-changes"), _size(feed)), feed)
+    job = ChangeLog(spark, new_folder(spark, "count-changes"))
+    return replay(job, Tables(spark, folder).feed_stream())
 
 
 def stream_retracting_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The live counts in which a late copy with a smaller timestamp takes back the earlier."""
-    feed = Tables(spark, folder).feed()
-    return replay(LiveCounts(spark, new_folder(spark, "live-counts"), _size(feed)), feed)
+    job = LiveCounts(spark, new_folder(spark, "live-counts"))
+    return replay(job, Tables(spark, folder).feed_stream())
 
 
 def stream_top_items(spark: SparkSession, folder: str) -> DataFrame:
     """The serving table of each known location's ten most detected items."""
     tables = Tables(spark, folder)
-    feed, output = tables.feed(), new_folder(spark, "live-ranking")
-    job = LiveRanking(spark, tables.path("locations"), output, expected_detections=_size(feed))
-    return replay(job, feed)
+    job = LiveRanking(spark, tables.path("locations"), new_folder(spark, "live-ranking"))
+    return replay(job, tables.feed_stream())
 
 
 def stream_leader_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The notices given whenever an hour ended with a new most detected item at a location."""
     tables = Tables(spark, folder)
     job = LeaderChanges(spark, tables.path("locations"), new_folder(spark, "leaders"))
-    return replay(job, tables.feed())
+    return replay(job, tables.feed_stream())
 
 
-def stream_visibility_latency(spark: SparkSession, folder: str, periods: int = 6) -> DataFrame:
-    """Per micro-batch, the measured time from publication until its detections can be read."""
-    tables = Tables(spark, folder)
-    job = TimedServing(spark, tables.path("locations"), new_folder(spark, "timed-serving"))
-    return replay(job, tables.feed(), periods, stamp_as=PUBLISHED_AT)
+def stream_serving_compaction(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    periods: int = 8,
+    small_files: int = 4,
+    small_file_rows: int = 100_000,
+) -> DataFrame:
+    """The serving table of a stream that folds its small files, and the file of each row.
+
+    The stream's progress lies with the table, so a run with the same ``output`` resumes it.
+    """
+    tables, tolerated = Tables(spark, folder), SmallFiles(small_files, small_file_rows)
+    path = output or new_folder(spark, "serving")
+    job = FeedServing(spark, tables.path("locations"), path, tolerated)
+    return replay(job, tables.feed_stream(), periods, progress_path=f"{path}/progress")
 
 
-def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_stream(spark, Tables(spark, folder).path("detection_feed"), FEED)
+def stream_visibility_latency(
+    spark: SparkSession, folder: str, periods: int = 6, trigger_seconds: int = 1
+) -> DataFrame:
+    """Per micro-batch, how long its detections took from publication until they can be read.
+
+    A detection first waits from its own arrival until the next trigger. The rest is on the clock.
+    """
+    require_positive("trigger_seconds", trigger_seconds)
+    wait = F.pmod(-F.unix_micros(ARRIVED_AT), F.lit(trigger_seconds * MICROS_PER_SECOND))
+
+    def with_publication_time(released: DataFrame) -> DataFrame:
+        return released.withColumn(PUBLISHED_AT, F.timestamp_micros(released_at() - wait))
+
+    tables = Tables(spark, folder)
+    job = TimedServing(spark, tables.path("locations"), new_folder(spark, "timed-serving"))
+    return replay(job, tables.feed_stream(), periods, with_publication_time)
 
 
-def _size(feed: DataFrame) -> int:
-    return max(1, feed.count())
+def _feed_in_any_order(spark: SparkSession, folder: str) -> DataFrame:
+    return Tables(spark, folder).feed_stream(whole_backlog=False)

@@ -1,21 +1,32 @@
-"""Running a streaming job over stored events, from the first to the last."""
+"""Feeding a streaming job its events in order of arrival, however large the backlog.
+
+Source files promise no order, so cutting a backlog file by file would let its size change the
+result. Instead an intake stream takes all that is waiting and sorts it into periods of equally
+many rows. Each period is then released to the job as one micro-batch, by a rename of its folder
+that the file system must do in one step.
+"""
 
 import math
 import time
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from camtally.arguments import require_positive
-from camtally.model import ARRIVED_AT
+from camtally.model import ARRIVAL_ORDER
 from camtally.session import overridden, shuffle_partitions
 from camtally.sources.files import Files, escape_glob
 from camtally.sources.workspace import scratch_folder
-from camtally.streaming.job import MIN_ROWS_PER_TASK, StreamJob
+from camtally.streaming.job import StreamJob
 
-MIN_PERIODS = 3
+REPLAY_PERIODS = 3
 BATCH_ROWS_PER_CORE = 2_000_000
 
+_MIN_FILE_ROWS = 10_000
+
 
 def drain(job: StreamJob, stream: DataFrame) -> DataFrame:
     """Run a job over all that a stream holds now, in whatever order, and return its table."""
@@ -25,61 +36,109 @@ def drain(job: StreamJob, stream: DataFrame) -> DataFrame:
 
 
 def replay(
-    job: StreamJob, events: DataFrame, periods: int = MIN_PERIODS, stamp_as: str | None = None
+    job: StreamJob,
+    stream: DataFrame,
+    periods: int = REPLAY_PERIODS,
+    on_release: Callable[[DataFrame], DataFrame] | None = None,
+    progress_path: str | None = None,
 ) -> DataFrame:
-    """Stream a stored table through a job in order of arrival, and return the job's table.
+    """Run a job in order of arrival over all that a stream holds now, and return its table."""
+    spark = stream.sparkSession
+    # Every partition commits its state in every batch, so idle ones are spared.
+    partitions = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    with scratch_folder(spark, "replay") as scratch:
+        progress = progress_path or scratch
+        with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            follow_in_order(job, stream, progress, None, periods, on_release, availableNow=True)
+    return job.read()
 
-    Stored rows have no order, so they are first cut, without a shuffle, into equal periods of
-    arrival time: at least ``periods``, more for a large table. Each period is then published to
-    the running job as one micro-batch, by a rename of its folder that the file system must do in
-    one step. ``stamp_as`` adds a column with the time of publication.
+
+def follow_in_order(
+    job: StreamJob,
+    stream: DataFrame,
+    progress_path: str,
+    batch_rows: int | None = None,
+    min_periods: int = 1,
+    on_release: Callable[[DataFrame], DataFrame] | None = None,
+    **trigger: str | bool,
+) -> None:
+    """Run a job until the ``trigger`` ends, or resume it from what ``progress_path`` records.
+
+    Every backlog makes at least ``min_periods`` micro-batches, of about ``batch_rows`` at most.
+    ``on_release`` can add columns to the released rows, for which it may use ``released_at``.
     """
-    require_positive("periods", periods)
-    spark = events.sparkSession
-    with scratch_folder(spark, "replay") as scratch:
-        files = Files(spark, scratch)
-        waiting, inbox = f"{scratch}/waiting", f"{scratch}/inbox"
-        rows = _write_periods(events, periods, waiting)
-        files.make_folder(inbox)
-
-        stream = spark.readStream.schema(events.schema).parquet(f"{escape_glob(inbox)}/*")
-        if stamp_as is not None:
-            folder_name = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-            stream = stream.withColumn(stamp_as, F.timestamp_micros(folder_name.cast("long")))
-        with overridden(spark, _stream_settings(spark, rows)):
-            query = job.start(stream, f"{scratch}/progress")
-        try:
-            for period in sorted(files.below(waiting, "period=*"), key=_period_number):
-                files.rename(f"{waiting}/{period}", f"{inbox}/{time.time_ns() // 1000}")
-                query.processAllAvailable()
-        finally:
+    spark = stream.sparkSession
+    batch_rows = batch_rows or BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    require_positive("batch_rows", batch_rows)
+    require_positive("min_periods", min_periods)
+    files = Files(spark, progress_path)
+    files.make_folder(f"{progress_path}/inbox")
+    reader = spark.readStream.schema(stream.schema)
+    released = reader.parquet(f"{escape_glob(progress_path)}/inbox/*")
+    running = [job.start(on_release(released) if on_release else released, progress_path)]
+    try:
+        intake = _Intake(files, progress_path, running[0], batch_rows, min_periods)
+        writer = stream.writeStream.option("checkpointLocation", f"{progress_path}/intake")
+        running.append(writer.foreachBatch(intake.take).trigger(**trigger).start())
+        running[-1].awaitTermination()
+    finally:
+        for query in reversed(running):
             query.stop()
-    return job.read()
 
 
-def _write_periods(events: DataFrame, periods: int, path: str) -> int:
-    """Write each period as a folder with files for all cores, and return the number of rows."""
-    arrival = F.unix_micros(ARRIVED_AT)
-    [(rows, first, last)] = events.agg(F.count("*"), F.min(arrival), F.max(arrival)).collect()
-    if not rows:
-        return 0
-    cores = events.sparkSession.sparkContext.defaultParallelism
-    periods = max(periods, math.ceil(rows / (BATCH_ROWS_PER_CORE * cores)))
-    length = (last - first) // periods + 1
-    writer = events.withColumn("period", F.floor((arrival - first) / length)).write
-    file_rows = max(MIN_ROWS_PER_TASK, rows // (periods * cores))
-    writer.option("maxRecordsPerFile", file_rows).partitionBy("period").parquet(path)
-    return rows
-
-
-def _stream_settings(spark: SparkSession, rows: int) -> dict[str, str]:
-    """Every partition commits its state in every batch, so spare idle partitions and batches."""
-    needed = max(spark.sparkContext.defaultParallelism, math.ceil(rows / BATCH_ROWS_PER_CORE))
-    return {
-        "spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark))),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-
-
-def _period_number(folder: str) -> int:
-    return int(folder.removeprefix("period="))
+def released_at() -> Column:
+    """The epoch microsecond at which a row's period was released to the job."""
+    folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+    return folder.cast("long")
+
+
+class _Intake:
+    """Sorts each backlog once. After a stop, the periods that are left are released."""
+
+    def __init__(
+        self, files: Files, path: str, job: StreamingQuery, batch_rows: int, min_periods: int
+    ):
+        self._files = files
+        self._path = path
+        self._job = job
+        self._batch_rows = batch_rows
+        self._min_periods = min_periods
+        self._own_backlog = None
+
+    def take(self, backlog: DataFrame, number: int) -> None:
+        waiting = f"{self._path}/backlog/{number}"
+        if not self._files.exists(waiting):
+            draft = f"{waiting}-{uuid.uuid4().hex}"
+            self._in_periods(backlog).write.partitionBy("period").parquet(draft)
+            self._files.rename(draft, waiting)
+            # The emptied folder of the last backlog showed until now that it had been sorted.
+            if self._own_backlog:
+                self._files.remove_own(self._own_backlog)
+            self._own_backlog = waiting
+
+        if waiting != self._own_backlog:
+            self._await_job()
+        periods = self._files.below(waiting, "period=*")
+        for period in sorted(periods, key=lambda name: int(name.removeprefix("period="))):
+            released = f"{self._path}/inbox/{time.time_ns() // 1000}"
+            self._files.rename(f"{waiting}/{period}", released)
+            self._await_job()
+            if waiting == self._own_backlog:
+                self._files.remove_own(released)
+
+    def _await_job(self) -> None:
+        self._job.processAllAvailable()
+        if not self._job.isActive:
+            raise InterruptedError("the job was stopped before it had taken all released periods")
+
+    def _in_periods(self, backlog: DataFrame) -> DataFrame:
+        """Ranges of the arrival order, so that neither outliers nor ties make a period large."""
+        rows = backlog.count()
+        periods = max(self._min_periods, math.ceil(rows / self._batch_rows))
+        if periods == 1:
+            return backlog.withColumn("period", F.lit(0))
+        cores = backlog.sparkSession.sparkContext.defaultParallelism
+        files_each = max(1, min(cores, rows // (periods * _MIN_FILE_ROWS)))
+        order = [name for name in ARRIVAL_ORDER if name in backlog.columns]
+        ranges = backlog.repartitionByRange(periods * files_each, *order)
+        return ranges.withColumn("period", F.floor(F.spark_partition_id() / files_each))

@@ -1,130 +1,121 @@
 """Count changes of a stream in which a late copy with a smaller timestamp replaces the earlier.
 
-Taking a count back needs the copy that stood before, which no built-in streaming operator gives.
-So the standing copies are custom state. One state row holds those of a block of neighbouring ids:
-a batch then makes one vectorised call per block instead of one per id, and since ids are handed
-out over time it touches few blocks.
+Taking a count back needs the copy that stood before. A built-in aggregate keeps each id's best
+copy, and the best of the batch that first brought it. That is the former copy unless the id has
+been replaced before, so only the few replaced ids need a table of their own. No Python runs on
+the executors, and nothing depends on how many ids there are or how they are spread.
 """
 
-import math
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from camtally.arguments import require_positive
-from camtally.model import ARRIVED_AT, DELIVERY, DELTA, DETECTED_AT, DETECTION, ITEM, LOCATION
-
-DEFAULT_EXPECTED_DETECTIONS = 10**12
-
-_BLOCK_BITS = 12
-_BEFORE_ANY_ARRIVAL = np.iinfo(np.int64).min
-_CHANGES = "delivery long, delta int, id long, has_location boolean, location long, item string"
-
-
-def count_changes(
-    feed: DataFrame, expected_detections: int = DEFAULT_EXPECTED_DETECTIONS, net: bool = False
-) -> DataFrame:
-    """Rows of delivery id, ``delta``, detection id, location and item, in ``append`` mode.
-
-    The first delivery of a detection gives +1. A later one with a smaller timestamp, or with the
-    first non-null one, gives -1 for the copy that stood and +1 for its own. With ``net``, copies
-    that are replaced within their batch may be skipped: the sums are the same, and an id sends few
-    rows per task even if every copy beats the one before.
-
-    ``expected_detections`` limits the number of state rows, so that ids scattered over the whole
-    64-bit range still share them. It never changes the result, but must stay fixed over restarts.
+from pyspark.sql.types import BooleanType, LongType
+
+from camtally.model import (
+    ARRIVED_AT,
+    DELIVERY,
+    DELTA,
+    DETECTED_AT,
+    DETECTION,
+    FEED,
+    ITEM,
+    LOCATION,
+    schema_of,
+)
+from camtally.operators.joins import lookup_join
+from camtally.plans.copies import DELIVERY_ORDER
+from camtally.sources.versions import VERSION, KeyedTable
+
+COPY = "copy"
+STANDING = "standing"
+FORMER = "former"
+
+_COPY_COLUMNS = (*DELIVERY_ORDER, LOCATION, ITEM)
+_COPY_TYPE = schema_of(
+    {"undated": BooleanType()}, {name: FEED[name].dataType for name in _COPY_COLUMNS}
+)
+_BLOCK_SECONDS = 10
+
+
+def copies_of(feed: DataFrame) -> DataFrame:
+    """Each delivery's detection id and its ``copy``, a struct that sorts the best copy first."""
+    copy = F.struct(F.isnull(DETECTED_AT).alias("undated"), *_COPY_COLUMNS)
+    return feed.select(DETECTION, copy.alias(COPY))
+
+
+def changed_ids(copies: DataFrame) -> DataFrame:
+    """The ids that a batch gives a new ``standing`` copy. Needs the ``update`` output mode.
+
+    ``former`` is null for a new id, and else the copy that stood after its first batch.
     """
-    require_positive("expected_detections", expected_detections)
-    state_rows = math.ceil(expected_detections / (1 << _BLOCK_BITS))
-    # Nulls travel as flags: pandas would turn a 64-bit column with a null into floats.
-    copies = feed.select(
-        F.col(DETECTION).alias("id"),
-        F.unix_micros(ARRIVED_AT).alias("arrival"),
-        F.col(DELIVERY).alias("delivery"),
-        F.isnull(DETECTED_AT).alias("undated"),
-        F.zeroifnull(DETECTED_AT).alias("time"),
-        F.isnotnull(LOCATION).alias("has_location"),
-        F.zeroifnull(LOCATION).alias("location"),
-        F.col(ITEM).alias("item"),
-    )
-    block = F.pmod(F.xxhash64(F.shiftright("id", _BLOCK_BITS)), F.lit(state_rows))
-    return (
-        copies.mapInArrow(partial(_drop_beaten_copies, net=net), copies.schema)
-        .withColumn("block", block)
-        .groupBy("block")
-        .applyInPandasWithState(
-            _update_block, _CHANGES, "standing binary", "append", GroupStateTimeout.NoTimeout
-        )
-        .select(
-            F.col("delivery").alias(DELIVERY),
-            F.col("delta").alias(DELTA),
-            F.col("id").alias(DETECTION),
-            F.when(F.col("has_location"), F.col("location")).alias(LOCATION),
-            F.col("item").alias(ITEM),
+    state = (
+        copies.withColumn("batch", F.current_timestamp())
+        .groupBy(DETECTION)
+        .agg(
+            F.min(F.struct(COPY, "batch")).alias("best"),
+            F.min(F.struct("batch", COPY)).alias("opening"),
+            F.max("batch").alias("latest"),
         )
     )
+    former = F.when(F.col("opening.batch") != F.col("latest"), F.col("opening")[COPY])
+    changed = state.where("best.batch = latest")
+    return changed.select(DETECTION, F.col("best")[COPY].alias(STANDING), former.alias(FORMER))
 
 
-def _standing_in_turn(copies: pa.Table) -> pa.Table:
-    """The copies that beat all that arrived before them, in order of id and arrival."""
-    arrived = copies.sort_by([(name, "ascending") for name in ("id", "arrival", "delivery")])
-    # Going from an id's best copy to its worst, those stand that arrived before all better ones.
-    # With the ids descending, one running minimum of the arrival places serves all of them.
-    best_first = [("id", "descending"), ("undated", "ascending"), ("time", "ascending")]
-    places = pc.sort_indices(arrived, best_first).to_numpy()
-    return arrived.take(places[places == np.minimum.accumulate(places)][::-1])
-
-
-def _is_replaced(turns: pa.Table) -> np.ndarray:
-    ids = turns["id"].to_numpy()
-    return np.append(ids[:-1] == ids[1:], False)[: len(ids)]
-
+class Replacements:
+    """The standing copies of the ids that were replaced after their first batch."""
 
-def _drop_beaten_copies(chunks: Iterator[pa.RecordBatch], net: bool) -> Iterator[pa.RecordBatch]:
-    """Run before the shuffle, so that an id in a retry loop does not flood one task."""
-    for chunk in chunks:
-        turns = _standing_in_turn(pa.Table.from_batches([chunk]))
-        yield from (turns.filter(~_is_replaced(turns)) if net else turns).to_batches()
+    def __init__(self, spark: SparkSession, path: str):
+        schema = schema_of({DETECTION: LongType(), STANDING: _COPY_TYPE, VERSION: LongType()})
+        self.table = KeyedTable(spark, path, schema)
 
+    def settle(self, changed: DataFrame, number: int) -> DataFrame:
+        """Record a batch of ``changed_ids``, and return it with the true ``former`` copies."""
+        replaced = changed.where(F.isnotnull(FORMER))
+        if replaced.isEmpty():
+            return changed
+        self.table.add(replaced, number)
+        earlier = self.table.rows_of(replaced, before=number)
+        earlier = earlier.select(DETECTION, F.col(STANDING).alias("earlier"))
+        settled = lookup_join(changed, earlier, DETECTION, "left", no_larger_than=replaced)
+        return settled.select(DETECTION, STANDING, F.coalesce("earlier", FORMER).alias(FORMER))
 
-def _update_block(
-    _block: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    tables = [_from_pandas(chunk) for chunk in chunks]
-    if state.exists:
-        tables.append(pa.ipc.open_stream(state.get[0]).read_all())
-    turns = _standing_in_turn(pa.concat_tables(tables))
-    is_new = turns["arrival"].to_numpy() != _BEFORE_ANY_ARRIVAL
-    if not is_new.any():
-        return
 
-    is_replaced = _is_replaced(turns)
-    state.update((_to_state(turns.filter(~is_replaced)),))
+def count_changes(changed: DataFrame) -> DataFrame:
+    """+1 for each ``standing`` copy and -1 for its ``former`` one, by the causing delivery."""
 
-    gains, losses = np.flatnonzero(is_new), np.flatnonzero(is_replaced)
-    changes = turns.select(["id", "has_location", "location", "item"]).take(np.r_[gains, losses])
-    deltas = np.repeat(np.int32([1, -1]), [len(gains), len(losses)])
-    causes = turns["delivery"].take(np.r_[gains, losses + 1])
-    yield changes.append_column("delta", [deltas]).append_column("delivery", causes).to_pandas()
+    def change(delta: int, copy: str) -> Column:
+        counted = (F.col(copy)[name].alias(name) for name in (LOCATION, ITEM))
+        return F.when(F.isnotnull(copy), F.struct(F.lit(delta).alias(DELTA), DETECTION, *counted))
 
+    both = F.array_compact(F.array(change(1, STANDING), change(-1, FORMER)))
+    return changed.select(F.col(STANDING)[DELIVERY].alias(DELIVERY), F.inline(both))
 
-def _from_pandas(chunk: pd.DataFrame) -> pa.Table:
-    columns = {name: chunk[name].to_numpy() for name in chunk.columns if name != "block"}
-    return pa.table({**columns, "item": pa.array(columns["item"], pa.string(), from_pandas=True)})
 
+def every_replacement(copies: DataFrame, changed: DataFrame) -> DataFrame:
+    """Each copy of a batch that became ``standing`` when it arrived, with its ``former`` one.
 
-def _to_state(standing: pa.Table) -> bytes:
-    arrivals = [np.full(len(standing), _BEFORE_ANY_ARRIVAL)]
-    standing = standing.set_column(standing.column_names.index("arrival"), "arrival", arrivals)
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, standing.schema, options=options) as writer:
-        writer.write_table(standing)
-    return sink.getvalue().to_pybytes()
+    An id's copies are cut into short blocks of arrival time. Each block is scanned on its own,
+    from the best copy before it, so an id in a retry loop is shared among tasks.
+    """
+    arrival = F.col(COPY)[ARRIVED_AT]
+    blocked = copies.withColumn("block", F.floor(F.unix_seconds(arrival) / _BLOCK_SECONDS))
+
+    def best_before(window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.least(FORMER, F.min(COPY).over(earlier))
+
+    beats_former = F.isnull(FORMER) | (F.col(COPY) < F.col(FORMER))
+    entered = (
+        blocked.groupBy(DETECTION, "block")
+        .agg(F.min(COPY).alias(COPY))
+        .join(changed.select(DETECTION, FORMER), DETECTION)
+        .withColumn(FORMER, best_before(Window.partitionBy(DETECTION).orderBy("block")))
+        .where(beats_former)
+    )
+    in_block = Window.partitionBy(DETECTION, "block").orderBy(arrival, F.col(COPY)[DELIVERY])
+    return (
+        blocked.join(entered.drop(COPY), [DETECTION, "block"])
+        .withColumn(FORMER, best_before(in_block))
+        .where(beats_former)
+        .select(DETECTION, F.col(COPY).alias(STANDING), FORMER)
+    )

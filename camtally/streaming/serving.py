@@ -27,9 +27,9 @@ from camtally.model import (
 from camtally.plans.locations.matching import with_location_names, with_names_as_of
 from camtally.plans.quality.messages import REASON, decode_messages
 from camtally.sources.tables import read_table
-from camtally.sources.versions import AppendTable
+from camtally.sources.versions import AppendTable, SmallFiles
 from camtally.sources.workspace import discarding_intermediates
-from camtally.streaming.dedup import FirstDeliveryJob, first_arrivals
+from camtally.streaming.dedup import FirstDeliveryJob, first_marked_rows, new_ids, with_marks
 from camtally.streaming.ingest import QUARANTINE
 from camtally.streaming.job import StreamJob
 
@@ -61,6 +61,7 @@ class Dashboard(StreamJob):
     """
 
     output_mode = "update"
+    needs_order = True
 
     def __init__(
         self,
@@ -76,7 +77,6 @@ class Dashboard(StreamJob):
         self.tables = [self._serving, self.quarantine]
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # An invalid message is keyed by its place in the log, so it passes and shadows nothing.
         is_invalid = F.col(REASON).isNotNull()
         decoded = decode_messages(stream).withColumns(
             {
@@ -84,9 +84,11 @@ class Dashboard(StreamJob):
                 PAYLOAD: F.when(is_invalid, F.col(PAYLOAD)),
             }
         )
-        return first_arrivals(
-            decoded.drop(CONFIDENCE), (ARRIVED_AT, SHARD, OFFSET), (DETECTION, "invalid_at")
-        )
+        return with_marks(decoded.drop(CONFIDENCE), new_ids(decoded.where(~is_invalid)))
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        """An invalid message is keyed by its place in the log, so it passes and shadows nothing."""
+        return first_marked_rows(batch, (DETECTION, "invalid_at"), F.isnotnull(REASON))
 
     def write(self, batch: DataFrame, number: int) -> None:
         valid = batch.where(F.col(REASON).isNull())
@@ -97,6 +99,28 @@ class Dashboard(StreamJob):
         return self._serving.read()
 
 
+class FeedServing(FirstDeliveryJob):
+    """From the decoded feed to a serving table, whose small files are folded as the stream runs."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        locations_path: str,
+        path: str,
+        small_files: SmallFiles = SmallFiles(),
+    ):
+        self._locations_path = locations_path
+        self._serving = AppendTable(spark, path, NAMED_DETECTIONS, small_files)
+        self.tables = [self._serving]
+
+    def write(self, batch: DataFrame, number: int) -> None:
+        self._serving.append(with_current_names(batch, self._locations_path), number)
+
+    def read(self) -> DataFrame:
+        """The served detections, each with the file that now holds it."""
+        return self._serving.read_with_file_names()
+
+
 class NamingAsOfArrival(FirstDeliveryJob):
     """Name each detection's location as it was when the detection first arrived.
 
@@ -144,11 +168,12 @@ class TimedServing(FirstDeliveryJob):
         self.tables = [self.serving, self._visibility]
 
     def write(self, batch: DataFrame, number: int) -> None:
-        self.serving.append(with_current_names(batch, self._locations_path), number)
+        named = with_current_names(batch, self._locations_path)
+        self.serving.append(named, number)
         visible_at = F.lit(datetime.now(UTC))
         latency = (F.unix_micros(visible_at) - F.unix_micros(PUBLISHED_AT)) / MICROS_PER_SECOND
         in_time = F.count_if(latency <= self._goal_seconds)
-        timing = self.serving.read_versions([number]).agg(
+        timing = named.agg(
             F.lit(number).cast("long").alias("batch_number"),
             visible_at.alias("visible_at"),
             F.count("*").alias("detection_count"),

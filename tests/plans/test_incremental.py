@@ -6,7 +6,7 @@ from camtally.model import LOCATION_UPDATES
 from camtally.plans.locations.directory import LocationStore
 from camtally.plans.ranking.incremental import DetectionStore, IncrementalRanking
 from camtally.plans.ranking.stored_counts import StoredCounts
-from camtally.sources.versions import SnapshotTable
+from camtally.sources.versions import SnapshotTable, read_current
 from tests.build import at, detections, files_below, locations, table
 from tests.compare import assert_rows
 
@@ -31,6 +31,19 @@ def test_the_earliest_copy_stands_and_history_is_never_rewritten(spark, tmp_path
     assert history < files_below(tmp_path)
 
 
+def test_old_loads_are_folded_and_their_names_remembered(spark, tmp_path):
+    store = DetectionStore(spark, str(tmp_path))
+    for load in range(5):
+        rows = [(1, 7, 0, "van", -load), (1, 7, load + 1, "fox", 0)]
+        store.merge(detections(spark, rows), str(load))
+    store.merge(detections(spark, [(1, 7, 0, "ignored", -99)]), "1")
+    foxes = [(1, 7, n, "fox", 0, "inserted" if n == 5 else "kept") for n in range(1, 6)]
+    assert_rows(store.read(), [(1, 7, 0, "van", -4, "replaced"), *foxes])
+    current = read_current(spark, str(tmp_path))
+    assert current.count() == 6
+    assert len({path.split("/")[-2] for path in current.inputFiles()}) == 2
+
+
 def apply(spark, path, rows, load, listed=(1, 2)):
     ranking = IncrementalRanking(spark, str(path))
     ranking.apply(detections(spark, rows), locations(spark, listed), load)

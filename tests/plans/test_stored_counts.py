@@ -4,9 +4,8 @@ from collections import Counter
 import pytest
 
 from camtally.model import RANKING
-from camtally.plans.ranking import stored_counts
 from camtally.plans.ranking.stored_counts import StoredCounts
-from camtally.sources.versions import SnapshotTable
+from camtally.sources.versions import SnapshotTable, read_current
 from tests.build import files_below, locations, table
 from tests.compare import assert_rows
 
@@ -37,7 +36,8 @@ class Ledger:
             self.expected[place, item] += delta
 
     def check_counts(self):
-        assert_rows(self.stored.read(), [(*key, count) for key, count in (+self.expected).items()])
+        counts = read_current(self.spark, self.stored.table.path)
+        assert_rows(counts, [(*key, count) for key, count in (+self.expected).items()])
 
     def check_ranking(self, n=3, listed=(1, 2, 4)):
         ranking = self.stored.ranking(locations(self.spark, listed), n, self.rankings)
@@ -58,22 +58,21 @@ def ledger(spark, tmp_path):
     return Ledger(spark, tmp_path)
 
 
-def test_a_small_step_writes_only_its_changes_and_counts_once(spark, ledger, tmp_path):
-    totals = files_below(tmp_path / "counts" / "totals")
+def test_a_small_step_writes_only_its_changes_and_shows_at_once(spark, ledger, tmp_path):
+    history = files_below(tmp_path / "counts")
     step = [(1, "new", 1), (1, "new", 1), (None, "item 0", -1), (1, None, -2)]
     ledger.add(step)
     ledger.stored.add(table(spark, CHANGES, step), ledger.version)
     ledger.check_counts()
-    assert files_below(tmp_path / "counts" / "totals") == totals
+    assert history < files_below(tmp_path / "counts")
+    assert ledger.stored.table.layer_sizes() == {0: len(HISTORY), 1: 3}
 
 
-def test_changes_are_folded_when_large_or_many(ledger, monkeypatch):
-    monkeypatch.setattr(stored_counts, "MAX_PENDING_STEPS", 2)
-    for changes in ([(1, "a", 1)], HISTORY, [(1, "a", 1)], [(1, "a", 1)], [(1, "a", -3)]):
-        ledger.add(changes)
+def test_small_steps_are_folded_without_rewriting_the_history(ledger):
+    for delta in (1, 1, 1, -3, 2, 1, 1, 1):
+        ledger.add([(1, "a", delta)])
     ledger.check_counts()
-    totals, pending = ledger.stored.tables
-    assert (totals.versions(), pending.versions()) == ([0, 2, 5], [3, 4])
+    assert ledger.stored.table.layer_sizes() == {0: len(HISTORY), 7: 1, 8: 1}
 
 
 def test_counts_before_a_step_ignore_that_step(spark, ledger):

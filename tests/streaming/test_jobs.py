@@ -3,23 +3,25 @@
 import json
 import logging
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from camtally.model import DETECTION_COLUMNS, LOCATION_UPDATES, LOCATIONS, MESSAGES
+from camtally.model import DETECTION_COLUMNS, FEED, LOCATION_UPDATES, LOCATIONS, MESSAGES, schema_of
 from camtally.sources.tables import Tables
+from camtally.sources.versions import read_current
 from camtally.streaming import queries
 from camtally.streaming.counts import ChangeLog, LiveCounts, LiveRanking
-from camtally.streaming.dedup import RetryFilter, rows_dropped_as_late
+from camtally.streaming.dedup import RetryFilter
 from camtally.streaming.ingest import LateRouting
 from camtally.streaming.leaders import LeaderChanges
-from camtally.streaming.replay import replay
 from camtally.streaming.serving import PUBLISHED_AT, Dashboard, NamingAsOfArrival, TimedServing
 from camtally.streaming.sql import STREAM_ARCHIVE_JOINED
 from tests.build import START_SECOND, at, delivery, feed, places, save
-from tests.compare import assert_rows, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
 def test_a_smaller_timestamp_takes_the_earlier_count_back(spark, stream, output):
@@ -65,14 +67,14 @@ def test_the_ranking_is_current_after_every_batch(spark, stream, listed, output)
     assert_rows(run([retraction]), [(1, 1, "item 00", 1), (3, 1, "car", 1)])
 
 
-def test_a_notice_is_stored_when_its_hour_closes(spark, stream, listed, output):
+def test_the_stored_notices_include_the_open_hour_as_it_stands(spark, stream, listed, output):
     job = LeaderChanges(spark, listed, output)
-    assert_rows(stream.run(job, [delivery(1, 0, 1)]), [(1, at(0), "car", 1, None)])
-    assert_rows(job.notices.read(), [])
+    stream.run(job, [delivery(1, 0, 1)])
+    assert_rows(read_current(spark, job.notices.path), [(1, at(0), "car", 1, None)])
 
     stream.run(job, [delivery(2, 3599, 2, item="bus"), delivery(3, 3600, 3)])
-    assert_rows(job.notices.read(), [(1, at(0), "bus", 1, None)])
-    assert_rows(job.read(), [(1, at(0), "bus", 1, None), (1, at(3600), "car", 2, "bus")])
+    notices = [(1, at(0), "bus", 1, None), (1, at(3600), "car", 2, "bus")]
+    assert_rows(read_current(spark, job.notices.path), notices)
 
 
 def test_retries_are_dropped_and_ids_forgotten_after_the_window(spark, stream, output):
@@ -83,8 +85,15 @@ def test_retries_are_dropped_and_ids_forgotten_after_the_window(spark, stream, o
     assert_rows(run([delivery(4, 59, 1), delivery(5, 1000, 3)]), [(1,), (2,), (3,)])
     assert stream.query.lastProgress.stateOperators[0].numRowsTotal == 1
 
-    assert_rows(run([delivery(6, 1001, 1), delivery(7, 5, 4)]), [(1,), (1,), (2,), (3,)])
-    assert rows_dropped_as_late(stream.query) == 1
+    far_behind = [delivery(7, 5, 4), delivery(8, 6, 4), delivery(9, 940, 5)]
+    assert_rows(run([delivery(6, 1001, 1), *far_behind]), [(1,), (1,), (2,), (3,), (4,), (5,)])
+
+
+def test_only_the_ids_of_the_last_window_are_remembered(spark, stream, output):
+    for start in (0, 500):
+        rows = [delivery(n, n, n) for n in range(start, start + 500)]
+        assert stream.run(RetryFilter(spark, output, 10), rows).count() == start + 500
+        assert stream.query.lastProgress.stateOperators[0].numRowsTotal <= 20
 
 
 @pytest.mark.parametrize("tables", ["sample_folder", "odd_folder"])
@@ -134,6 +143,10 @@ def test_the_dashboard_sets_invalid_messages_aside_and_serves_first_valid_ones(
     reasons = ["not_object", "not_object", "wrong_type"]
     assert_rows(job.quarantine.read(), [(*row, reason) for row, reason in zip(broken, reasons)])
 
+    state = spark.read.format("statestore").load(f"{stream.progress}/checkpoint")
+    assert_rows(state.select("key.*"), [(1,), (2,)])
+    assert "string" not in state.schema.simpleString()
+
 
 def test_a_running_stream_picks_up_location_updates(spark, stream, listed, output, tmp_path):
     updates = save(tmp_path / "updates", LOCATION_UPDATES, [])
@@ -162,11 +175,22 @@ def test_latency_is_measured_for_every_served_detection(spark, odd_folder):
     served = run_sql(STREAM_ARCHIVE_JOINED, odd_folder).num_rows
     assert sum(batch.detection_count for batch in batches) == served
     assert [batch.batch_number for batch in sorted(batches)] == [0, 1]
-    assert all(0 < b.mean_latency_seconds <= b.max_latency_seconds + 1e-6 < 300 for b in batches)
+    assert all(0 < b.mean_latency_seconds < b.max_latency_seconds - 0.1 < 300 for b in batches)
 
 
 @pytest.mark.parametrize(("goal", "within"), [(0.0, 0), (3600.0, 2)])
-def test_latency_is_held_against_the_goal(spark, listed, output, goal, within):
-    events = feed(spark, [delivery(1, 0, 1), delivery(2, 0, 2)])
-    report = replay(TimedServing(spark, listed, output, goal), events, stamp_as=PUBLISHED_AT)
+def test_latency_is_held_against_the_goal(spark, stream, listed, output, goal, within):
+    rows = [(*delivery(n, 0, n), datetime.now(UTC)) for n in (1, 2)]
+    schema = schema_of(FEED, {PUBLISHED_AT: TimestampType()})
+    report = stream.run(TimedServing(spark, listed, output, goal), rows, schema)
     assert_rows(report.select("within_goal_count", "meets_goal"), [(within, within == 2)])
+
+
+def test_a_serving_table_of_many_batches_ends_in_few_files(spark, odd_folder, output):
+    served = queries.stream_serving_compaction(spark, odd_folder, output)
+    named = f"SELECT * EXCLUDE (event_date) FROM ({STREAM_ARCHIVE_JOINED})"
+    assert_matches_sql(served.drop("file_name"), named, odd_folder)
+    assert_matches_sql(read_current(spark, output), named, odd_folder)
+    files = {name for (name,) in served.select("file_name").collect()}
+    assert len(files) <= 4 and max(files).startswith("v7-")
+    assert rows_of(queries.stream_serving_compaction(spark, odd_folder, output)) == rows_of(served)

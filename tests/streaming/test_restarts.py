@@ -13,11 +13,12 @@ from camtally.sources.files import Files
 from camtally.sources.tables import Tables
 from camtally.streaming.archiving import JoinedArchiving, RawArchiving
 from camtally.streaming.counts import ChangeLog, LiveCounts, LiveRanking
-from camtally.streaming.ingest import MessageIngest
+from camtally.streaming.dedup import RetryFilter
+from camtally.streaming.ingest import LateRouting, MessageIngest
 from camtally.streaming.leaders import LeaderChanges
-from camtally.streaming.serving import Dashboard
+from camtally.streaming.serving import Dashboard, NamingAsOfArrival
 from tests.build import delivery
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, run_sql
 
 JOBS = {
     "stream_dashboard_job": lambda spark, places, path: Dashboard(spark, places, path),
@@ -26,11 +27,17 @@ JOBS = {
     "stream_archive_joined": lambda spark, places, path: JoinedArchiving(
         Archive(spark, path), places
     ),
-    "stream_count_changes": lambda spark, _, path: ChangeLog(spark, path, expected_detections=1),
+    "stream_count_changes": lambda spark, _, path: ChangeLog(spark, path),
+    "stream_late_rows": lambda spark, _, path: LateRouting(spark, path, f"{path}-aside"),
+    "stream_location_refresh": lambda spark, places, path: NamingAsOfArrival(
+        spark, places, str(Path(places).with_stem("location_updates")), path
+    ),
+    "stream_dedup": lambda spark, _, path: RetryFilter(spark, path, window_seconds=10**7),
     "stream_top_items": lambda spark, places, path: LiveRanking(spark, places, path),
     "stream_leader_changes": lambda spark, places, path: LeaderChanges(spark, places, path),
 }
 LOG, DECODED_FEED = ("detection_messages", MESSAGES), ("detection_feed", FEED)
+EVERY_ID = "SELECT DISTINCT detection_oid FROM detection_feed"
 FROM_THE_LOG = ("stream_dashboard_job", "stream_message_ingest")
 
 
@@ -49,26 +56,25 @@ def test_a_stop_after_the_first_write_of_a_batch_loses_and_repeats_nothing(
         job = JOBS[name](spark, tables.path("locations"), output)
         return stream.run(job, new_rows, schema)
 
-    create_text = Files.create_text
+    replace_text = Files.replace_text
 
     def complete_then_stop(files, path, text):
-        create_text(files, path, text)
+        replace_text(files, path, text)
         raise InterruptedError
 
     run(first)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Files, "create_text", complete_then_stop)
+        patch.setattr(Files, "replace_text", complete_then_stop)
         run(second)
     run(third)
-    assert_matches_sql(run(), named_queries()[name].sql, odd_folder)
+    sql = named_queries()[name].sql or EVERY_ID
+    assert_matches_sql(run().select(run_sql(sql, odd_folder).column_names), sql, odd_folder)
 
 
 def test_progress_and_tables_must_belong_together(spark, stream, output, tmp_path):
     stream.run(ChangeLog(spark, output), [delivery(1, 0, 1)])
     with pytest.raises(ValueError, match="holds the progress of"):
         stream.run(LiveCounts(spark, str(tmp_path / "other")))
-    with pytest.raises(ValueError, match="holds the progress of"):
-        stream.run(ChangeLog(spark, output, expected_detections=5))
 
     stream.progress = str(Path(stream.progress).with_name("fresh"))
     with pytest.raises(ValueError, match="was not filled from"):

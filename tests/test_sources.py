@@ -14,7 +14,7 @@ from camtally.sources import versions
 from camtally.sources.files import Files
 from camtally.sources.synthetic import ITEM_NAMES, sample_detections, sample_locations
 from camtally.sources.tables import check_columns, read_stream
-from camtally.sources.versions import AppendTable, SnapshotTable, read_current
+from camtally.sources.versions import AppendTable, SmallFiles, SnapshotTable, read_current
 from camtally.sources.workspace import materialize, scratch_folder, shared_folder
 from tests.build import files_below, table
 from tests.compare import assert_rows, rows_of
@@ -31,9 +31,49 @@ def test_a_version_is_appended_once(spark, tmp_path):
     assert_rows(log.read(), [])
     log.append(ids(spark, 1), 0, "first")
     log.append(ids(spark, 2), 0, "again")
+    assert log.manifest().label == "first"
     log.append(ids(spark, 3), 10)
     assert_rows(log.read(), [(1,), (3,)])
-    assert (log.versions(), log.label(0)) == ([0, 10], "first")
+    assert log.last_version() == 10
+
+
+def test_small_files_are_folded_and_large_ones_left_alone(spark, tmp_path):
+    log = AppendTable(spark, str(tmp_path), IDS, SmallFiles(count=2, rows=100))
+    log.append(spark.range(100, numPartitions=1), 0)
+    [large], early_reader = log.manifest().files, log.read()
+    for version in range(1, 8):
+        log.append(ids(spark, 99 + version), version)
+        assert large in log.manifest().files and len(log.read().inputFiles()) <= 3
+    assert_rows(log.read(), [(n,) for n in range(107)])
+    assert early_reader.count() == 100
+
+
+def test_a_stop_in_mid_fold_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    log = AppendTable(spark, str(tmp_path), IDS, SmallFiles(count=1))
+    log.append(ids(spark, 1), 0)
+    commit = AppendTable._commit
+
+    def stop_at_the_fold(table, manifest):
+        if len(manifest.files) == 1:
+            raise InterruptedError
+        commit(table, manifest)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(AppendTable, "_commit", stop_at_the_fold)
+        log.append(ids(spark, 2), 1)
+    assert_rows(log.read(), [(1,), (2,)])
+    log.append(ids(spark, 2), 1)
+    assert_rows(log.read(), [(1,), (2,)])
+    assert len(log.manifest().files) == 1
+
+
+def test_neither_a_batch_nor_a_reader_lists_earlier_versions(spark, tmp_path, monkeypatch):
+    log, matches, listed = AppendTable(spark, str(tmp_path), IDS), Files.matches, []
+    log.append(ids(spark, 1), 9_999)
+    monkeypatch.setattr(Files, "matches", lambda *given: listed.append(given[1]) or matches(*given))
+    log.append(ids(spark, 2), 10_000)
+    assert_rows(read_current(spark, str(tmp_path)), [(1,), (2,)])
+    assert [pattern.startswith(f"{tmp_path}/v10000-") for pattern in listed] == [True]
 
 
 def test_a_failed_write_leaves_the_earlier_snapshot_readable(spark, tmp_path):
@@ -53,15 +93,15 @@ def test_rows_of_a_stopped_attempt_are_neither_read_nor_removed(spark, tmp_path,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Files, "create_text", stop)
+        patch.setattr(Files, "replace_text", stop)
         AppendTable(spark, str(tmp_path), IDS).append(ids(spark, 1), 0)
     left_behind = files_below(tmp_path)
 
+    monkeypatch.setattr(versions, "READER_GRACE_SECONDS", 0)
     later_run = AppendTable(spark, str(tmp_path), IDS)
     later_run.append(ids(spark, 2), 0)
     assert_rows(later_run.read(), [(2,)])
-    later_run.remove_own_before(1)
-    assert left_behind and files_below(tmp_path) == left_behind
+    assert left_behind and left_behind < files_below(tmp_path)
 
 
 def test_a_reader_needs_only_the_path(spark, tmp_path):
@@ -76,13 +116,13 @@ def test_a_reader_needs_only_the_path(spark, tmp_path):
 
 
 def test_a_writer_removes_only_old_snapshots_of_its_own(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "SNAPSHOTS_KEPT", 2)
+    monkeypatch.setattr(versions, "READER_GRACE_SECONDS", 0)
     SnapshotTable(spark, str(tmp_path), IDS).replace(ids(spark, 0), 0)
     later_run = SnapshotTable(spark, str(tmp_path), IDS)
-    for version in range(5):
+    for version in range(6):
         later_run.replace(ids(spark, version), version)
-    assert later_run.versions() == [0, 3, 4]
-    assert {path.name[-1] for path in tmp_path.glob("version=*")} == {"0", "3", "4"}
+    assert_rows(later_run.read(before=5), [(4,)])
+    assert {path.name[:2] for path in tmp_path.glob("v*")} == {"v0", "v3", "v4", "v5"}
 
 
 def test_intermediate_rows_lie_in_the_shared_folder_and_scratch_is_removed(spark):
