@@ -86,22 +86,24 @@ def compact(archive: Archive, target_file_bytes: int = DEFAULT_FILE_BYTES) -> li
     """
     require_positive("target_file_bytes", target_file_bytes)
     parts = archive.parts()
-    dates = list({p.event_date: None for p in parts if not p.load.startswith(f"{_COMPACTED}.")})
+    dates = list({p.event_date: None for p in parts if not p.load.startswith(f"{_COMPACTED}-")})
     old = [part for part in parts if part.event_date in dates]
     if not old:
+        archive.publish_manifest()
         return []
 
-    old_rows, old_bytes = _measure(archive, old)
     rows = archive.read_parts(old).drop(LOAD)
     idle_cores = min(len(dates), archive.spark.sparkContext.defaultParallelism)
-    ranges = max(math.ceil(old_bytes / target_file_bytes), idle_cores)
-    load = archive.stage(rows.repartitionByRange(ranges, *archive.file_order(rows)), _COMPACTED)
+    ranges = max(math.ceil(_bytes_of(archive, old) / target_file_bytes), idle_cores)
+    name = f"{_COMPACTED}-{uuid.uuid4().hex[:12]}"
+    load, new = archive.stage(rows.repartitionByRange(ranges, *archive.file_order(rows)), name)
 
-    new_rows, new_bytes = _measure(archive, [Part(day, load) for day in dates])
+    old_rows, new_rows = _rows_by_date(old), _rows_by_date(new)
     if new_rows != old_rows:
         raise RuntimeError(f"compaction changed the rows per date from {old_rows} to {new_rows}")
-    archive.publish(load, retiring=old)
-    logger.info("Compacted %d dates from %d to %d bytes", len(dates), old_bytes, new_bytes)
+    archive.publish(load, new, retiring=old)
+    files = (sum(len(part.files) for part in parts) for parts in (old, new))
+    logger.info("Compacted %d dates from %d to %d files", len(dates), *files)
     return dates
 
 
@@ -111,9 +113,15 @@ def _rows_per_date(archive: Archive, name: str) -> DataFrame:
     return materialize(counts, "archive-counts")
 
 
-def _measure(archive: Archive, parts: list[Part]) -> tuple[Counter, int]:
-    """The parts' rows per date and their total bytes."""
-    file = [F.col("_metadata.file_path"), F.col("_metadata.file_size")]
-    files = archive.read_parts(parts, _NO_COLUMNS).groupBy(EVENT_DATE, *file).count()
-    dates = files.groupBy(EVENT_DATE).agg(F.sum("count"), F.sum("file_size")).collect()
-    return Counter({day: rows for day, rows, _ in dates}), sum(size for _, _, size in dates)
+def _rows_by_date(parts: list[Part]) -> Counter:
+    rows = Counter()
+    for part in parts:
+        rows[part.event_date] += part.row_count
+    return rows
+
+
+def _bytes_of(archive: Archive, parts: list[Part]) -> int:
+    rows = archive.read_parts(parts, _NO_COLUMNS)
+    files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+    [(size,)] = files.agg(F.sum("file_size")).collect()
+    return size

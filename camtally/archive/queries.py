@@ -1,5 +1,7 @@
 """The archive jobs, each run on a new archive of the tables in a folder."""
 
+import logging
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,24 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from camtally.archive.maintenance import DEFAULT_FILE_BYTES, compact, expire, replay_ranking
 from camtally.archive.reports import daily_contents, file_positions
 from camtally.archive.store import Archive
-from camtally.model import CONFIDENCE, DETECTION_COLUMNS
+from camtally.arguments import require_positive
+from camtally.model import CONFIDENCE, DELIVERY, DETECTION_COLUMNS, FEED
+from camtally.operators.skew import salt
 from camtally.sources.tables import Tables
 from camtally.sources.workspace import new_folder
 from camtally.streaming.archiving import RawArchiving
 from camtally.streaming.replay import replay
 
+logger = logging.getLogger(__name__)
+
 
 def archive_replay_top_items(
     spark: SparkSession,
     folder: str,
     first_date: date = date(2025, 3, 24),
     last_date: date = date(2025, 3, 26),
+    output: str | None = None,
 ) -> DataFrame:
     """Archive the feed, then rank a past range of dates from the archive."""
     tables = Tables(spark, folder)
     archive = _new_archive(spark)
     archive.append(tables.feed(), "feed")
-    output = new_folder(spark, "replayed-ranking")
+    output = output or new_folder(spark, "replayed-ranking")
     return replay_ranking(archive, tables.locations(), first_date, last_date, output)
 
 
@@ -42,7 +49,7 @@ def archive_compaction(
 ) -> DataFrame:
     """Stream the feed into an archive, compact its small files and show where each row lies."""
     archive = _new_archive(spark)
-    replay(RawArchiving(archive), Tables(spark, folder).feed())
+    replay(RawArchiving(archive), Tables(spark, folder).feed_stream())
     compact(archive, target_file_bytes)
     return file_positions(archive)
 
@@ -56,5 +63,31 @@ def archive_retention(
     return expire(archive, retention_days, as_of)
 
 
+def archive_manifest(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    loads: int = 3,
+    retention_days: int = 14,
+    as_of: date = date(2025, 3, 29),
+) -> DataFrame:
+    """Archive the feed in loads, compact and expire it, and read back the list of live files.
+
+    An archive that an earlier run left at ``output`` gets only the deliveries that it lacks.
+    """
+    require_positive("loads", loads)
+    feed = Tables(spark, folder).feed()
+    archive = Archive(spark, output) if output else _new_archive(spark)
+    missing = feed.join(archive.read(FEED).select(DELIVERY), DELIVERY, "left_anti")
+    for load in range(loads):
+        rows = missing.where(salt(DELIVERY, loads) == load)
+        archive.append(rows, f"feed-{uuid.uuid4().hex[:12]}")
+    compact(archive)
+    expire(archive, retention_days, as_of)
+    for path in archive.unlisted_files():
+        logger.warning("Still on disk, but not in the manifest: %s", path)
+    return archive.manifest()
+
+
 def _new_archive(spark: SparkSession) -> Archive:
     return Archive(spark, new_folder(spark, "archive"))

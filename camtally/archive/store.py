@@ -5,27 +5,25 @@ Undated rows have a date folder of their own. Locations are hashed into groups,
 each of thousands of locations holds tiny files unless the volume is huge. For such a volume,
 ``EACH_LOCATION`` makes every location id a group of its own.
 
-Files are never changed. A load counts once its marker exists in ``_loads``, and the same marker can
-retire older parts. So every change shows at once or not at all, and appends can go on while one
-maintenance job runs.
+Files are never changed. A load counts once it is recorded, and the same record can retire older
+parts, so every change shows at once or not at all. Other tools find the live files in the manifest.
 """
 
-import json
 import re
 import uuid
 from collections.abc import Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
+from camtally.archive.manifest import LiveParts, Part
 from camtally.arguments import require_positive
 from camtally.functions.times import event_date
 from camtally.model import DELIVERY, DETECTED_AT, EVENT_DATE, LOCATION, schema_of
 from camtally.operators.skew import salt
-from camtally.session import overridden
+from camtally.session import overridden, unless_set
 from camtally.sources.files import Files, escape_glob
 from camtally.sources.versions import empty_table
 
@@ -34,21 +32,12 @@ LOAD = "load"
 EACH_LOCATION = 0
 
 _MERGE_SMALL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+# Starting a job to look at some hundred known files would take longer than looking.
+_LOOK_UP_IN_PLACE = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_TYPES = {EVENT_DATE: DateType(), GROUP: LongType(), LOAD: StringType()}
 
 
-class Part(NamedTuple):
-    """The rows that one load brought for one date."""
-
-    event_date: date | None
-    load: str
-
-    @property
-    def key(self) -> str:
-        return f"{self.event_date}/{self.load}" if self.event_date else self.load
-
-
 class Archive:
     """The archive at ``root``. An existing one keeps the location groups it was started with."""
 
@@ -62,20 +51,23 @@ class Archive:
         started = self._files.exists(self._layout)
         self._groups = int(self._files.read_text(self._layout)) if started else location_groups
         self._levels = [EVENT_DATE] if self._groups == 1 else [EVENT_DATE, GROUP]
+        self._live = LiveParts(spark, self.root)
         self._own_loads: set[str] = set()
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Add rows, which may have more columns than earlier ones. A name is taken only once."""
         if not re.fullmatch(r"[\w-]+", name, re.ASCII):
             raise ValueError(f"a load name takes letters, digits, - and _ only, not {name!r}")
-        if self._files.below(self.root, f"_loads/{name}.*"):
+        if self._live.published_load(name):
+            self.publish_manifest()
             return
         placed = rows.withColumn(EVENT_DATE, event_date())
         if GROUP in self._levels:
             placed = placed.withColumn(GROUP, self._group_of(F.col(LOCATION)))
         # Merging small partitions would save no file here, and leave many files to one task.
         with overridden(rows.sparkSession, {_MERGE_SMALL_PARTITIONS: "false"}):
-            self.publish(self.stage(placed.hint("rebalance", *self._levels), name))
+            load, parts = self.stage(placed.hint("rebalance", *self._levels), name)
+        self.publish(load, parts)
 
     def read(
         self,
@@ -99,33 +91,31 @@ class Archive:
 
     def parts(self, first_date: date | None = None, last_date: date | None = None) -> list[Part]:
         """The parts that readers see, published and not retired, of all dates or of a range."""
-        published, retired = self._read_markers()
-        stored = dict.fromkeys(self._folders(first_date, last_date).values())
-        return [part for part in stored if part.load in published and part.key not in retired]
+        parts = self._live.parts()
+        if first_date is None and last_date is None:
+            return parts
+        first, last = first_date or date.min, last_date or date.max
+        return [part for part in parts if part.event_date and first <= part.event_date <= last]
 
     def read_parts(self, parts: Sequence[Part], schema: StructType | None = None) -> DataFrame:
         """The rows of parts with their folder columns. Without a schema, with all they hold."""
-        levels = {name: _FOLDER_TYPES[name] for name in [*self._levels, LOAD]}
-        reader = self.spark.read.option("basePath", self.root)
-        if schema is None:
-            reader = reader.option("mergeSchema", True)
-        elif parts:
-            reader = reader.schema(schema_of(schema, levels))
-        else:
-            return empty_table(self.spark, schema_of(schema, levels))
-        dates = sorted({str(part.event_date or _UNDATED) for part in parts})
-        rows = reader.parquet(*(f"{escape_glob(self.root)}/{EVENT_DATE}={day}" for day in dates))
-        rows = rows.withColumn(EVENT_DATE, F.col(EVENT_DATE).cast("date"))
-        key = F.concat_ws("/", F.col(EVENT_DATE).cast("string"), LOAD)
-        return rows.where(key.isin([part.key for part in parts]))
+        return self._read_files([name for part in parts for name in part.files], schema)
+
+    def publish_manifest(self) -> None:
+        """Rewrite the manifest. This changes nothing unless a writer stopped just before it did."""
+        self._live.publish_manifest()
+
+    def manifest(self) -> DataFrame:
+        """Per date the live ``file_paths`` with their rows and times, as stored for other tools."""
+        return self._live.read_manifest()
 
     def file_order(self, rows: DataFrame) -> list[Column]:
         """The order of rows across folders and within a file."""
         inside = [name for name in (LOCATION, DETECTED_AT, DELIVERY) if name in rows.columns]
         return [*map(F.asc, self._levels), *map(F.asc_nulls_last, inside)]
 
-    def stage(self, rows: DataFrame, name: str) -> str:
-        """Write rows that have their folder columns, unseen until the returned id is published."""
+    def stage(self, rows: DataFrame, name: str) -> tuple[str, list[Part]]:
+        """Write rows that have their folder columns as a load, unseen until it is published."""
         load = _new_load_id(name)
         if not self._files.exists(self._layout):
             self._files.create_text(self._layout, str(self._groups))
@@ -137,56 +127,71 @@ class Archive:
         writer = rows.withColumn(LOAD, F.lit(load)).sortWithinPartitions(*order).write
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._levels, LOAD).parquet(self.root)
-        return load
-
-    def publish(self, load: str, retiring: Sequence[Part] = ()) -> None:
-        """In one step, show a staged load to readers and hide the parts it replaces.
+        written = self._data_files(load)
+        time = F.col(DETECTED_AT)
+        stored = self._read_files(written, schema_of({DETECTED_AT: LongType()}))
+        parts = []
+        for day, *figures in (
+            stored.groupBy(EVENT_DATE).agg(F.count("*"), F.min(time), F.max(time)).collect()
+        ):
+            own = (name for name in written if name.startswith(f"{EVENT_DATE}={day or _UNDATED}/"))
+            parts.append(Part(day, load, tuple(own), *figures))
+        return load, parts
+
+    def publish(self, load: str, parts: Sequence[Part], retiring: Sequence[Part] = ()) -> None:
+        """In one step, show a staged load's parts to readers and hide the parts it replaces.
 
         The files of a retired part are removed only if this very object wrote them. All others are
         left to whoever owns the storage; ``retired_folders`` lists them.
         """
-        marker = f"{self.root}/_loads/{load}.{'retires' if retiring else 'adds'}"
-        self._files.create_text(marker, json.dumps([part.key for part in retiring]))
-        own = {part for part in retiring if part.load in self._own_loads}
-        if own:
-            for folder, part in self._folders().items():
-                if part in own:
-                    self._files.remove_own(folder)
+        self._live.record(load, parts, retiring)
+        own = (part for part in retiring if part.load in self._own_loads)
+        for folder in {name.rsplit("/", 1)[0] for part in own for name in part.files}:
+            self._files.remove_own(f"{self.root}/{folder}")
 
     def retire(self, parts: Sequence[Part]) -> None:
         """Hide parts from readers without replacing them."""
         if parts:
-            self.publish(_new_load_id("retirement"), parts)
+            self.publish(_new_load_id(f"retirement-{uuid.uuid4().hex[:12]}"), [], parts)
+        else:
+            self.publish_manifest()
+
+    def unlisted_files(self) -> list[str]:
+        """The data files on disk that are not live: retired, abandoned or not yet published."""
+        stored = self._data_files()
+        live = {name for part in self.parts() for name in part.files}
+        return [f"{self.root}/{name}" for name in stored if name not in live]
 
     def retired_folders(self) -> list[str]:
-        """The folders that still take up space although no reader will use them again."""
-        _, retired = self._read_markers()
-        return [folder for folder, part in self._folders().items() if part.key in retired]
-
-    def _read_markers(self) -> tuple[set[str], set[str]]:
-        """The ids of the published loads and the keys of the retired parts."""
-        published, retired = set(), set()
-        for marker in self._files.below(f"{self.root}/_loads", "*.{adds,retires}"):
-            load, kind = marker.rsplit(".", 1)
-            published.add(load)
-            if kind == "retires":
-                retired.update(json.loads(self._files.read_text(f"{self.root}/_loads/{marker}")))
-        return published, retired
+        """The folders of the unlisted files that were live once, and so can safely be deleted."""
+        folders = {name.rsplit("/", 1)[0] for name in self._data_files()}
+        loads = {folder.rsplit("=", 1)[1] for folder in folders}
+        published = {self._live.published_load(load.split(".")[0]) for load in loads}
+        # Read last, so that a load that is published meanwhile cannot pass for a retired one.
+        folders -= {name.rsplit("/", 1)[0] for part in self.parts() for name in part.files}
+        retired = (folder for folder in folders if folder.rsplit("=", 1)[1] in published)
+        return sorted(f"{self.root}/{folder}" for folder in retired)
+
+    def _read_files(self, names: Sequence[str], schema: StructType | None) -> DataFrame:
+        levels = {name: _FOLDER_TYPES[name] for name in [*self._levels, LOAD]}
+        reader = self.spark.read.option("basePath", self.root)
+        if schema is None:
+            reader = reader.option("mergeSchema", True)
+        elif names:
+            reader = reader.schema(schema_of(schema, levels))
+        else:
+            return empty_table(self.spark, schema_of(schema, levels))
+        with overridden(self.spark, unless_set(self.spark, _LOOK_UP_IN_PLACE)):
+            rows = reader.parquet(*(escape_glob(f"{self.root}/{name}") for name in names))
+        return rows.withColumn(EVENT_DATE, F.col(EVENT_DATE).cast("date"))
 
     def _group_of(self, location: Column) -> Column:
         return location if self._groups == EACH_LOCATION else salt(location, self._groups)
 
-    def _folders(self, first: date | None = None, last: date | None = None) -> dict[str, Part]:
-        """The folder of every stored part. Dates outside the range are not even listed."""
-        pattern = "/".join(f"{level}=*" for level in [*self._levels[1:], LOAD])
-        folders = {}
-        for name in self._files.below(self.root, f"{EVENT_DATE}=*"):
-            day = None if name.endswith(_UNDATED) else date.fromisoformat(name.split("=")[1])
-            if (first or last) and not (day and (first or day) <= day <= (last or day)):
-                continue
-            for inner in self._files.below(f"{self.root}/{name}", pattern):
-                folders[f"{self.root}/{name}/{inner}"] = Part(day, inner.split("=")[-1])
-        return folders
+    def _data_files(self, load: str = "*") -> list[str]:
+        """The files on disk of one load or of all, relative to the root."""
+        folders = [*(f"{level}=*" for level in self._levels), f"{LOAD}={load}"]
+        return self._files.below(self.root, "/".join([*folders, "*.parquet"]))
 
 
 def _new_load_id(name: str) -> str:

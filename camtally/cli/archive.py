@@ -12,6 +12,7 @@ from camtally.archive.maintenance import (
     expire,
     replay_ranking,
 )
+from camtally.archive.manifest import MANIFEST
 from camtally.archive.store import Archive
 from camtally.cli.options import add_command, add_group, instant, positive
 from camtally.model import EVENT_DATE, FEED, LOCATIONS
@@ -58,12 +59,16 @@ def _backfill(spark: SparkSession, given: Namespace) -> None:
 
 def _compact(spark: SparkSession, given: Namespace) -> None:
     """Rewrite small files into few sorted ones."""
-    compact(Archive(spark, given.archive), given.file_bytes)
+    archive = Archive(spark, given.archive)
+    compact(archive, given.file_bytes)
+    _print_leftovers(archive)
 
 
 def _expire(spark: SparkSession, given: Namespace) -> None:
     """Retire the dates beyond the retention period."""
-    _print(expire(Archive(spark, given.archive), given.days, given.as_of))
+    archive = Archive(spark, given.archive)
+    _print(expire(archive, given.days, given.as_of))
+    _print_leftovers(archive)
 
 
 def _retired(spark: SparkSession, given: Namespace) -> None:
@@ -74,3 +79,9 @@ def _retired(spark: SparkSession, given: Namespace) -> None:
 
 def _print(rows_per_date: DataFrame) -> None:
     print(rows_per_date.orderBy(EVENT_DATE).toPandas().to_string(index=False))
+
+
+def _print_leftovers(archive: Archive) -> None:
+    print(f"The live files are listed in {archive.root}/{MANIFEST}.")
+    if unlisted := archive.unlisted_files():
+        print(f"{len(unlisted)} other data files are still on disk; see 'archive retired'.")

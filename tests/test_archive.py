@@ -1,19 +1,24 @@
 """The archive's layout and the jobs that maintain it."""
 
+import json
 from collections import defaultdict
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from camtally.archive import queries
 from camtally.archive.maintenance import backfill, compact, expire, replay_ranking
+from camtally.archive.manifest import MANIFEST, LiveParts
 from camtally.archive.reports import file_positions
 from camtally.archive.store import EACH_LOCATION, Archive
 from camtally.model import DETECTION_COLUMNS, FEED
+from camtally.plans.sql import EVENT_DATE
+from camtally.sources.files import Files
 from camtally.sources.tables import Tables
 from tests.build import LARGEST, at, delivery, feed, files_below, locations
-from tests.compare import assert_rows, plan_of, rows_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 
 DAY = 86_400
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (24, 25, 26))
@@ -175,3 +180,53 @@ def test_replaying_twice_gives_the_same_and_leaves_the_archive_alone(
     with pytest.raises(ValueError, match="overlaps"):
         replay_ranking(archive, listed, MONDAY, TUESDAY, str(root))
     assert files_below(root) == files
+
+
+def deliveries_by_manifest(root):
+    """Read as another tool would, without the library."""
+    lines = map(json.loads, (root / MANIFEST).read_text().splitlines())
+    files = (pq.ParquetFile(path) for line in lines for path in line["file_paths"])
+    return sorted(number for file in files for number in file.read()["delivery_id"].to_pylist())
+
+
+def test_a_plain_reader_of_the_manifest_gets_each_live_row_once(archive, root, monkeypatch):
+    old = files_below(root)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(LiveParts, "publish_manifest", stop)
+        compact(archive)
+    assert deliveries_by_manifest(root) == [1, 2, 3, 4, 5, 6]
+    compact(archive)
+    assert deliveries_by_manifest(root) == [1, 2, 3, 4, 5, 6]
+    expire(archive, 1, WEDNESDAY)
+    assert deliveries_by_manifest(root) == [3, 4, 5, 6]
+    assert set(archive.unlisted_files()) == set(map(str, old))
+
+
+def test_a_load_that_comes_during_a_compaction_is_kept(spark, archive, root, monkeypatch):
+    publish = archive.publish
+
+    def append_first(*given, **named):
+        Archive(spark, str(root)).append(feed(spark, [delivery(7, 0, 7)]), "meanwhile")
+        publish(*given, **named)
+
+    monkeypatch.setattr(archive, "publish", append_first)
+    compact(archive)
+    assert deliveries_by_manifest(root) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_a_reader_lists_no_folder(archive, monkeypatch):
+    monkeypatch.setattr(Files, "matches", stop)
+    assert_rows(archive.read(FEED), DATED_ROWS)
+
+
+def test_the_manifest_sums_up_the_unexpired_feed_and_stays_on_a_second_run(spark, odd_folder, root):
+    live = f"""
+        SELECT {EVENT_DATE} AS event_date, count(*) AS row_count,
+               min(timestamp_detected) AS min_timestamp, max(timestamp_detected) AS max_timestamp
+        FROM detection_feed WHERE event_date IS NULL OR event_date >= DATE '2025-03-15' GROUP BY ALL
+    """
+    manifest = queries.archive_manifest(spark, odd_folder, str(root))
+    assert_matches_sql(manifest.drop("file_paths"), live, odd_folder)
+    first = rows_of(manifest)
+    assert len(set(deliveries_by_manifest(root))) == sum(row[2] for row in first)
+    assert rows_of(queries.archive_manifest(spark, odd_folder, str(root), loads=1)) == first
