@@ -1,6 +1,6 @@
 """Learning which item names mean the same thing.
 
-Names are first grouped by spelling. Spellings are then linked by four kinds of evidence, and all
+Names are first grouped by spelling. Spellings are then linked by several kinds of evidence, and all
 names that the links connect are mapped to the most used one among them.
 """
 
@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from camtally.functions.text import plain_words
 from camtally.functions.values import as_rows
-from camtally.model import DETECTION, DETECTION_COLUMNS, ITEM, TRUE_ITEM
+from camtally.model import DETECTION, DETECTION_COLUMNS, ITEM, ITEM_CATALOG, TRUE_ITEM
 from camtally.operators.components import connected_components
 from camtally.operators.dedup import keep_highest
 from camtally.operators.edits import one_edit_links
 from camtally.operators.joins import lookup_join
 from camtally.plans.detector.evaluation import reviewed_detections
 from camtally.plans.quality.names import ROW_COUNT, most_used_name
-from camtally.sources.workspace import materialize, scratch_folder
+from camtally.sources.versions import empty_table
+from camtally.sources.workspace import materialize, materialize_only
 
 STANDARD_NAME = "standard_name"
 
@@ -32,31 +33,45 @@ TYPO_MIN_LETTERS = 5
 EVIDENCE_PER_CONFIRMATION = 10
 
 _Z_95 = 1.96
-_TALLIES = (ROW_COUNT, "detections", "confirmed")
+_TALLIES = (ROW_COUNT, "detections", "confirmed", "listed")
 
 
-def learn_aliases(detections: DataFrame, feed: DataFrame, reviews: DataFrame) -> DataFrame:
+def learn_aliases(
+    detections: DataFrame,
+    feed: DataFrame,
+    reviews: DataFrame,
+    catalog: DataFrame | None = None,
+    labels: DataFrame | None = None,
+    known: DataFrame | None = None,
+) -> DataFrame:
     """One row per item name with its ``row_count``, ``standard_name`` and ``evidence``.
 
     * ``standard``: the name maps to itself;
     * ``spelling``: it differs only in case, separators, accents or letter width;
+    * ``known``: the caller's table ``known`` gives it a ``standard_name``, which always holds;
+    * ``labels``: of the ``catalog`` names in its detections' ``labels``, one has a clear majority;
     * ``reviews``: human checks turn it into one other name in a clear majority of cases;
     * ``copies``: a clear majority of its detections were also sent under one other name;
-    * ``short_form``: it abbreviates, word by word, a far more common name;
+    * ``short_form``: it abbreviates, word by word, just one far more common name;
     * ``typo``: it is one edit away from a far more common name.
 
-    Reviews and copies need no likeness between the names, so they find translations. Things that
-    the detector merely confuses stay apart: a name that reviews often give as the truth is an item
-    in its own right and is never redirected.
+    Labels, reviews and copies need no likeness between the names, so they find translations.
+    Things that the detector merely confuses stay apart: a name that the catalog lists, or that
+    reviews often give as the truth, is an item in its own right and is not redirected.
     """
     rows = detections.select(*DETECTION_COLUMNS).union(feed.select(*DETECTION_COLUMNS))
-    with scratch_folder(detections.sparkSession, "aliases") as scratch:
+    listed = empty_table(rows.sparkSession, ITEM_CATALOG) if catalog is None else catalog
+    listed = listed.select(ITEM)
+    if known is not None:
+        known = known.select(ITEM, STANDARD_NAME).dropna()
+        listed = listed.union(known.select(STANDARD_NAME))
+
+    def build() -> DataFrame:
         pairs = reviewed_detections(feed, reviews).groupBy(ITEM, TRUE_ITEM).count().dropna()
-        verdicts = materialize(pairs, "verdicts", scratch)
-        sent = rows.dropna(subset=ITEM).groupBy(DETECTION, ITEM).count()
-        sent = materialize(sent, "sent", scratch)
-        names = materialize(_vocabulary(sent, verdicts), "names", scratch)
-        spellings = materialize(_spellings(names), "spellings", scratch)
+        verdicts = materialize(pairs, "verdicts")
+        sent = materialize(rows.dropna(subset=ITEM).groupBy(DETECTION, ITEM).count(), "sent")
+        names = materialize(_vocabulary(sent, verdicts, listed.dropna()), "names")
+        spellings = materialize(_spellings(names), "spellings")
 
         proposals = [
             _review_links(verdicts),
@@ -64,13 +79,19 @@ def learn_aliases(detections: DataFrame, feed: DataFrame, reviews: DataFrame) ->
             _short_links(spellings),
             _typo_links(spellings),
         ]
-        links = materialize(_accepted_links(proposals, spellings), "links", scratch)
-        standards = materialize(_standard_names(spellings, links), "standards", scratch)
+        if labels is not None:
+            proposals.append(_label_links(sent, labels, listed))
+        if known is not None:
+            proposals.append(_known_links(known))
+        links = materialize(_accepted_links(proposals, spellings), "links")
+        standards = materialize(_standard_names(spellings, links), "standards")
         evidence = F.when(F.col(ITEM) == F.col(STANDARD_NAME), "standard").otherwise(
             F.coalesce("evidence", F.lit("spelling"))
         )
         mapping = lookup_join(names, standards, "spelling").withColumn("evidence", evidence)
-        return materialize(mapping.select(ITEM, ROW_COUNT, STANDARD_NAME, "evidence"), "aliases")
+        return mapping.select(ITEM, ROW_COUNT, STANDARD_NAME, "evidence")
+
+    return materialize_only(rows.sparkSession, build, "aliases")
 
 
 def apply_aliases(rows: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -80,31 +101,54 @@ def apply_aliases(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return renamed.withColumn(ITEM, F.coalesce(STANDARD_NAME, ITEM)).select(*rows.columns)
 
 
-def _vocabulary(sent: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Every name in use, with its rows, its detections and its mentions as a review's truth."""
-    detected = sent.select(ITEM, F.col("count").alias(ROW_COUNT), F.lit(1).alias("detections"))
-    confirmed = verdicts.select(F.col(TRUE_ITEM).alias(ITEM), F.col("count").alias("confirmed"))
+def _vocabulary(sent: DataFrame, verdicts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Every name with its rows, its detections, and its mentions as a truth and in the catalog."""
+    mentions = [
+        sent.select(ITEM, F.col("count").alias(ROW_COUNT), F.lit(1).alias("detections")),
+        verdicts.select(F.col(TRUE_ITEM).alias(ITEM), F.col("count").alias("confirmed")),
+        listed.withColumn("listed", F.lit(1)),
+    ]
+    stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), mentions)
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _TALLIES)
-    names = detected.unionByName(confirmed, allowMissingColumns=True).groupBy(ITEM).agg(*sums)
-    return names.withColumn("spelling", _spelling(ITEM))
+    return stacked.groupBy(ITEM).agg(*sums).withColumn("spelling", _spelling(ITEM))
 
 
 def _spellings(names: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in _TALLIES)
-    grouped = names.groupBy("spelling").agg(most_used_name().alias(ITEM), *sums)
+    usual = F.coalesce(F.min(F.when(F.col("listed") > 0, F.col(ITEM))), most_used_name())
+    grouped = names.groupBy("spelling").agg(usual.alias(ITEM), *sums)
     numbered = grouped.withColumn("node", F.monotonically_increasing_id())
     return numbered.withColumn("words", plain_words(ITEM))
 
 
+def _known_links(known: DataFrame) -> DataFrame:
+    pairs = _spelt_pairs(known.withColumn("count", F.lit(1)), STANDARD_NAME)
+    return _as_proposals(pairs, "other", "support", "known")
+
+
+def _label_links(sent: DataFrame, labels: DataFrame, listed: DataFrame) -> DataFrame:
+    """A detection counts once, and only if its labels agree on one catalog name."""
+    standard = lookup_join(labels.select(DETECTION, ITEM), listed, ITEM, "left_semi")
+    named = standard.groupBy(DETECTION).agg(F.min(ITEM).alias("label"), F.max(ITEM).alias("last"))
+    votes = sent.join(named.where("label = last"), DETECTION).groupBy(ITEM, "label").count()
+    return _majority_links(_spelt_pairs(votes, "label"), "labels")
+
+
 def _review_links(verdicts: DataFrame) -> DataFrame:
-    pairs = verdicts.groupBy(
-        _spelling(ITEM).alias("spelling"), _spelling(TRUE_ITEM).alias("other")
-    ).agg(F.sum("count").alias("support"))
+    return _majority_links(_spelt_pairs(verdicts, TRUE_ITEM), "reviews")
+
+
+def _spelt_pairs(counted: DataFrame, other: str) -> DataFrame:
+    pairs = counted.groupBy(_spelling(ITEM).alias("spelling"), _spelling(other).alias("other"))
+    return pairs.agg(F.sum("count").alias("support"))
+
+
+def _majority_links(pairs: DataFrame, evidence: str) -> DataFrame:
     favourites = pairs.groupBy("spelling").agg(
         F.max(F.struct("support", "other")).alias("best"), F.sum("support").alias("cases")
     )
     clear = favourites.where(_is_clear_majority(F.col("best.support"), F.col("cases")))
-    return _as_proposals(clear, "best.other", "best.support", "reviews")
+    return _as_proposals(clear, "best.other", "best.support", evidence)
 
 
 def _copy_links(sent: DataFrame, spellings: DataFrame) -> DataFrame:
@@ -123,20 +167,40 @@ def _copy_links(sent: DataFrame, spellings: DataFrame) -> DataFrame:
 
 
 def _short_links(spellings: DataFrame) -> DataFrame:
-    """Among the names whose words start alike, compare each with the dominant one only."""
-    stems = F.transform("words", lambda word: F.left(word, F.lit(STEM_LETTERS)))
-    worded = spellings.withColumn("stems", F.array_join(stems, " "))
-    dominant = (
-        worded.groupBy("stems")
+    """Pair each name with all the far more common ones that it abbreviates, and take a clear best.
+
+    They meet on the short form's first word and the stems of its other words.
+    """
+    first = F.get("words", 0)
+    rest = F.slice("words", 2, F.size("words"))
+    stems = F.transform(rest, lambda word: F.left(word, F.lit(STEM_LETTERS)))
+    lengths = F.sequence(F.least(F.lit(STEM_LETTERS), F.length(first)), F.length(first))
+    worded = spellings.where(first.isNotNull()).withColumn("stems", F.xxhash64(stems))
+    long = (
+        worded.where(F.col(ROW_COUNT) >= SHORT_FORM_RARITY)
+        .withColumn("length", F.explode(lengths))
+        .select(
+            F.xxhash64(F.left(first, "length"), "stems").alias("start"),
+            F.col("node").alias("other_node"),
+            F.col(ROW_COUNT).alias("other_rows"),
+        )
+    )
+    short = worded.withColumn("start", F.xxhash64(first, "stems"))
+    is_far_rarer = F.col(ROW_COUNT).between(1, F.col("other_rows") / SHORT_FORM_RARITY)
+    met = short.join(long, "start").where(is_far_rarer)
+    others = spellings.select("node", "spelling", "words").toDF("other_node", "other", "long_words")
+    abbreviates = F.forall(F.zip_with("long_words", "words", F.startswith), lambda starts: starts)
+    judged = (
+        met.join(others, "other_node")
+        .where(abbreviates)
+        .groupBy("spelling", "detections")
         .agg(
-            F.max(F.struct(ROW_COUNT, "spelling", "words")).alias("long"),
-            (F.sum(ROW_COUNT) - F.max(ROW_COUNT)).alias("other_rows"),
+            F.max(F.struct("other_rows", "other")).alias("best"),
+            (F.sum("other_rows") - F.max("other_rows")).alias("rival_rows"),
         )
-        .where(F.col("other_rows").between(1, F.col("long")[ROW_COUNT] / SHORT_FORM_RARITY))
     )
-    abbreviates = F.forall(F.zip_with("long.words", "words", F.startswith), lambda starts: starts)
-    short = lookup_join(worded, dominant, "stems").where(abbreviates & (F.size("words") > 0))
-    return _as_proposals(short, "long.spelling", "detections", "short_form")
+    clear = judged.where(F.col("best.other_rows") >= SHORT_FORM_RARITY * F.col("rival_rows"))
+    return _as_proposals(clear, "best.other", "detections", "short_form")
 
 
 def _typo_links(spellings: DataFrame) -> DataFrame:
@@ -166,11 +230,17 @@ def _as_targets(spellings: DataFrame) -> DataFrame:
 
 
 def _accepted_links(proposals: list[DataFrame], spellings: DataFrame) -> DataFrame:
-    """At most one link for each spelling, and none for one that reviews often confirm."""
+    """At most one link for each spelling: a known one, else one from labels, else the strongest.
+
+    Labels name a standard item outright, so unlike the rest they need not outweigh the reviews.
+    """
     proposed = reduce(DataFrame.unionByName, proposals).where("spelling != other")
+    is_known, is_labelled = F.col("evidence") == "known", F.col("evidence") == "labels"
     outweighs = F.col("support") > EVIDENCE_PER_CONFIRMATION * F.col("confirmed")
-    accepted = proposed.join(spellings, "spelling").where(outweighs)
-    best = keep_highest(accepted, "spelling", ["support", "evidence"])
+    holds = is_known | ((F.col("listed") == 0) & (is_labelled | outweighs))
+    accepted = proposed.join(spellings, "spelling").where(holds)
+    strength = [is_known, is_labelled, "support", "evidence", "other"]
+    best = keep_highest(accepted, "spelling", strength)
     linked = lookup_join(best, _as_targets(spellings), "other")
     return linked.select("node", "other_node", "evidence")
 

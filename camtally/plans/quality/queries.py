@@ -84,16 +84,25 @@ def item_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return names.misspelling_families(Tables(spark, folder).detections())
 
 
-def item_alias_mapping(spark: SparkSession, folder: str) -> DataFrame:
-    """Every item name with the standard name it stands for, and the evidence for that."""
+def item_alias_mapping(
+    spark: SparkSession, folder: str, known_aliases: str | None = None
+) -> DataFrame:
+    """Every item name with the standard name it stands for, and the evidence for that.
+
+    ``known_aliases`` is the path of a table of ``item_name`` and ``standard_name``.
+    """
     tables = Tables(spark, folder)
-    return learn_aliases(tables.detections(), tables.feed(), tables.reviews())
+    known = spark.read.parquet(known_aliases) if known_aliases else None
+    evidence = tables.reviews(), tables.item_catalog(), tables.detection_labels(), known
+    return learn_aliases(tables.detections(), tables.feed(), *evidence)
 
 
-def top_items_standard_names(spark: SparkSession, folder: str) -> DataFrame:
+def top_items_standard_names(
+    spark: SparkSession, folder: str, known_aliases: str | None = None
+) -> DataFrame:
     """Each known location's top items when the aliases of an item count together."""
     tables = Tables(spark, folder)
     counts = item_counts(tables.detections(), tables.locations())
-    renamed = apply_aliases(counts, item_alias_mapping(spark, folder))
+    renamed = apply_aliases(counts, item_alias_mapping(spark, folder, known_aliases))
     merged = renamed.groupBy(LOCATION, ITEM).agg(F.sum(ITEM_COUNT).alias(ITEM_COUNT))
     return rank_items(merged, DEFAULT_TOP)

@@ -81,6 +81,8 @@ def write_odd_tables(folder: Path, rows: int = 1500) -> str:
         ),
         "part": (_PARTS, min(rows, 8), lambda n: (n, pick(["nut", "bolt", "cog", "pin", None]))),
         "supplier": (_SUPPLIERS, min(rows, 4), lambda n: (CAMERAS[n],)),
+        "detection_labels": (model.DETECTION_LABELS, rows // 3, lambda n: draw.review(n)[1:3]),
+        "item_catalog": (model.ITEM_CATALOG, min(rows, 9), lambda _: (pick(["car", "bus", None]),)),
     }
     for name, (schema, size, make) in makers.items():
         made = [make(number) for number in range(size)]

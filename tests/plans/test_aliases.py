@@ -5,7 +5,7 @@ from itertools import count
 
 import pytest
 
-from camtally.model import REVIEWS
+from camtally.model import DETECTION_LABELS, ITEM_CATALOG, REVIEWS
 from camtally.plans.quality.aliases import apply_aliases, learn_aliases
 from camtally.plans.quality.queries import item_alias_mapping, top_items_standard_names
 from camtally.plans.ranking.queries import location_item_counts
@@ -21,6 +21,12 @@ ROWS_PER_NAME = {
     "bicyxle": 2,
     "café": 9,
     "CAFE": 1,
+    "tram": 300,
+    "tractor": 100,
+    "tract": 4,
+    "tra": 2,
+    "bic": 2,
+    "Kran": 3,
     "crane": 90,
     "crate": 40,
     "car": 200,
@@ -45,10 +51,18 @@ def aliases(spark):
     rows = [(1, 1, next(ids), name, 0) for name in Counter(ROWS_PER_NAME).elements()]
     for twin in [next(ids) for _ in range(8)]:
         rows += [(1, 1, twin, "汽车", 0), (1, 1, twin, "car", 0)]
+    labels = []
+    for n in [next(ids) for _ in range(12)]:
+        rows += [(1, 1, n, "тачка", 0), (1, 1, -n, "blur", 0)]
+        labels += [(n, "Handcart" if n % 12 else "tram"), (n, "thing")]
+        labels.append((-n, ["tram", "car"][n % 2]))
     checked = [(next(ids), *pair) for pair in Counter(VERDICTS).elements()]
     deliveries = feed(spark, [delivery(n, 0, n, item=name) for n, name, _ in checked])
     reviews = table(spark, REVIEWS, [(n, n, truth, at(0)) for n, _, truth in checked])
-    return learn_aliases(detections(spark, rows), deliveries, reviews)
+    catalog = table(spark, ITEM_CATALOG, [("Handcart",), ("tram",), ("car",), ("bic",), (None,)])
+    known = table(spark, "item_name string, standard_name string", [("Kran", "crane"), ("", None)])
+    evidence = reviews, catalog, table(spark, DETECTION_LABELS, labels), known
+    return learn_aliases(detections(spark, rows), deliveries, *evidence)
 
 
 def test_just_the_planted_aliases_are_found(aliases):
@@ -58,6 +72,9 @@ def test_just_the_planted_aliases_are_found(aliases):
             ("Traffic-Light", "traffic light", "spelling"),
             ("CAFE", "café", "spelling"),
             ("traf lig", "traffic light", "short_form"),
+            ("tract", "tractor", "short_form"),
+            ("тачка", "Handcart", "labels"),
+            ("Kran", "crane", "known"),
             ("bicyxle", "bicycle", "typo"),
             ("Fahrrad", "bicycle", "reviews"),
             ("汽车", "car", "copies"),
