@@ -27,10 +27,15 @@ def mark_known(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return marked.withColumn(IS_KNOWN, F.col(IS_KNOWN).isNotNull())
 
 
-def with_location_names(rows: DataFrame, locations: DataFrame, strategy: str = "auto") -> DataFrame:
-    """The rows at known locations, each with its location's name."""
+def with_location_names(
+    rows: DataFrame,
+    locations: DataFrame,
+    strategy: str = "auto",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """The rows at known locations, each with its location's name. See ``lookup_join``."""
     names = location_names(locations)
-    return lookup_join(rows, names, LOCATION, strategy=strategy, no_larger_than=locations)
+    return lookup_join(rows, names, LOCATION, "inner", strategy, locations, skewed_like)
 
 
 def with_names_as_of(

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from camtally.plans.copies import unique_detections
-from camtally.plans.locations.directory import LocationStore, describe_locations, location_versions
+from camtally.plans.locations.directory import (
+    LocationStore,
+    describe_locations,
+    location_versions,
+    updated_locations,
+)
 from camtally.plans.locations.matching import with_location_names
 from camtally.plans.locations.orphans import coverage, find_orphans, suggest_locations
+from camtally.plans.locations.restatement import NamedDetections, compare_namings
 from camtally.sources.sinks import replace_table
 from camtally.sources.tables import Tables
 from camtally.sources.workspace import new_folder
@@ -25,17 +31,18 @@ def locations_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
-def location_history(spark: SparkSession, folder: str) -> DataFrame:
+def location_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the periods in which each location existed under each of its names."""
     tables = Tables(spark, folder)
     versions = location_versions(tables.locations(), tables.location_updates())
-    return replace_table(versions, new_folder(spark, "location-history"))
+    return replace_table(versions, output or new_folder(spark, "location-history"))
 
 
 def detections_with_location(spark: SparkSession, folder: str, strategy: str = "auto") -> DataFrame:
     """The unique detections at known locations, each with its location's name."""
     tables = Tables(spark, folder)
-    return with_location_names(unique_detections(tables.detections()), tables.locations(), strategy)
+    received = tables.detections()
+    return with_location_names(unique_detections(received), tables.locations(), strategy, received)
 
 
 def detections_with_location_sort_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,11 +55,25 @@ def detections_with_location_shuffle_hash(spark: SparkSession, folder: str) -> D
     return detections_with_location(spark, folder, "shuffle_hash")
 
 
-def orphan_detections(spark: SparkSession, folder: str) -> DataFrame:
+def serving_restatement(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Restate the stored named detections for the updated locations, and show each row's fate.
+
+    The table at ``output`` is started from the unchanged locations, unless an earlier run has.
+    """
+    tables = Tables(spark, folder)
+    detections, locations = tables.detections(), tables.locations()
+    stored = NamedDetections(spark, output or new_folder(spark, "named-detections"))
+    stored.start_from(detections, locations)
+    before = stored.read()
+    stored.restate(detections, updated_locations(locations, tables.location_updates()))
+    return compare_namings(before, stored.read())
+
+
+def orphan_detections(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine the detections that are dropped because their location is unknown."""
     tables = Tables(spark, folder)
     orphans = find_orphans(tables.detections(), tables.locations())
-    return replace_table(orphans, new_folder(spark, "orphan-quarantine"))
+    return replace_table(orphans, output or new_folder(spark, "orphan-quarantine"))
 
 
 def orphan_location_suggestions(spark: SparkSession, folder: str) -> DataFrame:

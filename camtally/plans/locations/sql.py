@@ -54,6 +54,20 @@ DETECTIONS_WITH_LOCATION = f"""
 DETECTIONS_WITH_LOCATION_SORT_MERGE = DETECTIONS_WITH_LOCATION
 DETECTIONS_WITH_LOCATION_SHUFFLE_HASH = DETECTIONS_WITH_LOCATION
 
+SERVING_RESTATEMENT = f"""
+    SELECT kept.*, old.geographical_location AS previous_location, new.geographical_location,
+           CASE WHEN old.geographical_location_oid IS NULL THEN 'admitted'
+                WHEN new.geographical_location_oid IS NULL THEN 'withdrawn'
+                WHEN previous_location IS DISTINCT FROM new.geographical_location THEN 'renamed'
+                ELSE 'unchanged' END AS outcome
+    FROM {UNIQUE} kept
+    LEFT JOIN {LOCATION_NAMES} old
+      ON old.geographical_location_oid = kept.geographical_location_oid
+    LEFT JOIN ({LOCATIONS_REFRESH}) new
+      ON new.geographical_location_oid = kept.geographical_location_oid
+    WHERE coalesce(old.geographical_location_oid, new.geographical_location_oid) IS NOT NULL
+"""
+
 ORPHAN_DETECTIONS = f"""
     SELECT *,
            detection_oid IN (SELECT detection_oid FROM detections WHERE {IS_KNOWN})
