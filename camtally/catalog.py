@@ -21,18 +21,23 @@ _PACKAGES = (
 
 
 class Query(NamedTuple):
-    """A job, and the DuckDB SQL for its result if SQL can state that."""
+    """A job and the package that holds it."""
 
     run: Reader
-    sql: str | None
+    package: str
+
+    @property
+    def sql(self) -> str | None:
+        """The DuckDB SQL for the job's result, if SQL can state that. No command loads it."""
+        return getattr(import_module(f"{self.package}.sql"), self.run.__name__.upper(), None)
 
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of each package's ``queries``, with their namesakes in its ``sql``."""
+    """The public functions of each package's ``queries``."""
     found = {}
     for package in _PACKAGES:
-        queries, sql = import_module(f"{package}.queries"), import_module(f"{package}.sql")
+        queries = import_module(f"{package}.queries")
         for name, function in inspect.getmembers(queries, inspect.isfunction):
             if function.__module__ == queries.__name__ and not name.startswith("_"):
-                found[name] = Query(function, getattr(sql, name.upper(), None))
+                found[name] = Query(function, package)
     return found

@@ -66,8 +66,9 @@ def add_commands(commands) -> None:
     queries = add_group(commands, "query", "Run a named job over a folder of tables.")
     for name, query in named_queries().items():
         parser = add_command(queries, name, query.run, tables="a folder of NAME.parquet tables")
-        parser.add_argument("--output", metavar="PATH", help="write here instead of printing")
         parameters = add_parameters(parser, query.run)
+        if "output" not in parameters:
+            parser.add_argument("--output", metavar="PATH", help="write here instead of printing")
         parser.set_defaults(run=_query, query=query.run, parameters=parameters)
 
 
@@ -118,7 +119,12 @@ def _show(spark: SparkSession, given: Namespace) -> None:
 def _query(spark: SparkSession, given: Namespace) -> None:
     query = partial(given.query, **{name: getattr(given, name) for name in given.parameters})
     with discarding_intermediates(spark):
-        _deliver(spark, query, given.tables, given.output)
+        if given.output and "output" in given.parameters:
+            # The job writes there itself, in its own layout.
+            check_output_path(spark, given.output, [given.tables])
+            query(spark, given.tables)
+        else:
+            _deliver(spark, query, given.tables, given.output)
 
 
 def _deliver(spark: SparkSession, read: Reader, source: str, output: str | None) -> None:

@@ -24,16 +24,18 @@ def add_command(commands, name: str, run: Callable, **paths: str) -> argparse.Ar
 
 def add_parameters(parser: argparse.ArgumentParser, function: Callable) -> list[str]:
     """Add an option for each parameter of a function that has a default, and return their names."""
-    readers = {int: int, str: str, date: date.fromisoformat, datetime: instant}
+    readers = {int: int, date: date.fromisoformat, datetime: instant}
     names = []
     for name, parameter in inspect.signature(function).parameters.items():
         if parameter.default is not parameter.empty:
             names.append(name)
+            is_path = parameter.default is None
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
-                type=readers[parameter.annotation],
+                type=readers.get(parameter.annotation, str),
                 default=parameter.default,
-                help="default: %(default)s",
+                metavar="PATH" if is_path else None,
+                help=None if is_path else "default: %(default)s",
             )
     return names
 

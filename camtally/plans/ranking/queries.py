@@ -27,10 +27,12 @@ from camtally.sources.tables import Tables
 from camtally.sources.workspace import new_folder
 
 
-def top_items_job(spark: SparkSession, folder: str, n: int = DEFAULT_TOP) -> DataFrame:
+def top_items_job(
+    spark: SparkSession, folder: str, n: int = DEFAULT_TOP, output: str | None = None
+) -> DataFrame:
     """Write each known location's ten most detected items and read them back."""
     tables = Tables(spark, folder)
-    output = new_folder(spark, "top-items")
+    output = output or new_folder(spark, "top-items")
     return run_job(spark, tables.path("detections"), tables.path("locations"), output, n)
 
 
@@ -85,10 +87,10 @@ def staff_top_items(spark: SparkSession, folder: str) -> DataFrame:
     return reports.staff_ranking(counts, Tables(spark, folder).location_grants())
 
 
-def top_items_daily(spark: SparkSession, folder: str) -> DataFrame:
+def top_items_daily(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the top items of every known location and day, one folder per date."""
     ranking = trends.daily_ranking(_rankable(spark, folder))
-    return replace_table(ranking, new_folder(spark, "daily-top-items"), EVENT_DATE)
+    return replace_table(ranking, output or new_folder(spark, "daily-top-items"), EVENT_DATE)
 
 
 def weekly_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,9 +98,9 @@ def weekly_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     return trends.weekly_changes(_rankable(spark, folder))
 
 
-def serving_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def serving_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the counts per hour, location and item for a dashboard, one folder per date."""
-    return _stored_rollup(spark, folder).drop(EVENT_DATE)
+    return _stored_rollup(spark, folder, output).drop(EVENT_DATE)
 
 
 def top_items_in_period(
@@ -106,9 +108,15 @@ def top_items_in_period(
     folder: str,
     start: datetime = datetime(2025, 3, 10, 6, tzinfo=UTC),
     end: datetime = datetime(2025, 3, 14, 18, tzinfo=UTC),
+    rollup: str | None = None,
 ) -> DataFrame:
-    """Answer a dashboard's question for the top items of a period from the stored hourly counts."""
-    return trends.ranking_of_period(_stored_rollup(spark, folder), start, end)
+    """Answer a dashboard's question for the top items of a period from the stored hourly counts.
+
+    ``rollup`` is the output of ``serving_rollup``; then only the period's dates of it are read.
+    Without one, a rollup is first made from the folder's tables.
+    """
+    stored = spark.read.parquet(rollup) if rollup else _stored_rollup(spark, folder)
+    return trends.ranking_of_period(stored, start, end)
 
 
 def top_items_without_resends(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,18 +148,22 @@ def top_items_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.read()
 
 
-def detections_sorted_export(spark: SparkSession, folder: str) -> DataFrame:
+def detections_sorted_export(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Export the unique detections, numbered, in one order by location and time across files."""
     order = [LOCATION, DETECTED_AT, DETECTION]
     numbered = sort_and_number(dedup_earliest(spark, folder), order, "row_position")
-    return replace_table(numbered, new_folder(spark, "sorted-detections"))
+    return replace_table(numbered, output or new_folder(spark, "sorted-detections"))
 
 
-def detections_locally_sorted_export(spark: SparkSession, folder: str) -> DataFrame:
+def detections_locally_sorted_export(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Export the unique detections sorted within each file only, which needs no further shuffle."""
     order = map(F.asc_nulls_last, [LOCATION, DETECTED_AT, DETECTION])
     ordered = dedup_earliest(spark, folder).sortWithinPartitions(*order)
-    return replace_table(ordered, new_folder(spark, "locally-sorted-detections"))
+    return replace_table(ordered, output or new_folder(spark, "locally-sorted-detections"))
 
 
 def dedup_lowest_any_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,9 +202,9 @@ def top_parts_per_supplier(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.withColumnsRenamed({LOCATION: "l_suppkey", ITEM: "p_name"})
 
 
-def _stored_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def _stored_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     rollup = trends.hourly_rollup(_rankable(spark, folder))
-    return replace_table(rollup, new_folder(spark, "hourly-rollup"), EVENT_DATE)
+    return replace_table(rollup, output or new_folder(spark, "hourly-rollup"), EVENT_DATE)
 
 
 def _rankable(spark: SparkSession, folder: str) -> DataFrame:
