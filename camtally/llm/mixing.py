@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from camtally.arguments import require_positive, require_share
 from camtally.llm.texts import clean_text
 from camtally.operators.joins import fits_broadcast, lookup_join
-from camtally.sources.workspace import materialize, materialize_only
+from camtally.sources.workspace import materialize_narrow, materialize_only
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +47,8 @@ def with_tokens_and_topic(docs: DataFrame, topics: int) -> DataFrame:
     words = F.regexp_extract_all(F.lower(clean_text("text")), F.lit(_WORD), 0)
     topic = F.pmod(F.array_min(F.transform("words", content_hash)), F.lit(topics)).cast("int")
     split = docs.drop("n_tokens", "topic").select(F.struct("*").alias("row"), words.alias("words"))
-    return split.select("row.*", F.size("words").cast("long").alias("n_tokens"), topic.alias("topic"))
+    n_tokens = F.size("words").cast("long")
+    return split.select("row.*", n_tokens.alias("n_tokens"), topic.alias("topic"))
 
 
 def mix_to_targets(
@@ -87,7 +88,7 @@ def mix_to_targets(
 
     def build() -> DataFrame:
         cells = rows.groupBy(*wanted).agg(F.sum("tokens").alias("tokens"))
-        return _rake(materialize(cells, "cells"), wanted, keep_share, tolerance, max_sweeps)
+        return _rake(materialize_narrow(cells, "cells"), wanted, keep_share, tolerance, max_sweeps)
 
     probabilities = materialize_only(docs.sparkSession, build, "probabilities")
     draw = F.shiftrightunsigned(F.xxhash64("row.doc_id", F.lit(seed)), 11) / 2**53
@@ -113,22 +114,23 @@ def _rake(
     def with_margin(rows: DataFrame, margin: DataFrame, level: str) -> DataFrame:
         if is_small:
             return rows.join(F.broadcast(margin), level)
-        return materialize(lookup_join(rows, margin, level, strategy="merge"), "cells")
+        return materialize_narrow(lookup_join(rows, margin, level, strategy="merge"), "cells")
 
     state = cells.withColumn("rate", F.lit(float(keep_share)))
     for level, target in targets.items():
         state = with_margin(state, _wanted_tokens(cells, level, target, budget), level)
-    state = materialize(state.repartition(1) if is_small else state, "cells")
+    state = materialize_narrow(state, "cells")
 
     for _ in range(max_sweeps):
-        state = state.withColumn("before", fitted)
+        # Few cells are summed in one task, which spares a shuffle for every margin.
+        state = (state.coalesce(1) if is_small else state).withColumn("before", fitted)
         for level in targets:
             wanted = F.max(f"wanted_{level}")
             factor = F.coalesce(F.try_divide(wanted, F.sum(fitted)), F.signum(wanted))
             raked = with_margin(state, state.groupBy(level).agg(factor.alias("factor")), level)
             rate = F.least(F.col("rate") * F.col("factor"), F.lit(_HIGHEST_RATE))
             state = raked.withColumn("rate", rate).drop("factor")
-        state = materialize(state, "cells")
+        state = materialize_narrow(state, "cells")
         [(moved,)] = state.agg(F.zeroifnull(F.sum(F.abs(fitted - F.col("before"))))).collect()
         if moved <= tolerance * budget:
             break

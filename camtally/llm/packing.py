@@ -79,8 +79,8 @@ def pack_sequences(
     An example is the ids of the column ``prompt``, which bear no loss, then those of ``text`` and
     ``end_id``. It is cut only if it exceeds a limit by itself or, given ``max_padding``, to fill a
     larger gap than that. ``token_ids`` holds little-endian unsigned 32-bit ids, unpadded. A segment
-    has ``doc_id``, ``start`` in its example, ``length``, the example's ``doc_tokens``, ``offset`` in
-    the sequence, and the number of ``loss_tokens`` at its end.
+    has ``doc_id``, ``start`` in its example, ``length``, the example's ``doc_tokens``, ``offset``
+    in the sequence, and the number of ``loss_tokens`` at its end.
 
     Every task packs its own partition, so nothing is shuffled and no source can be hot. It does so
     in id order, so a retried task gives the same sequences. Their ids are unique but not dense.

@@ -13,7 +13,7 @@ from camtally.llm.hashing import distinct_hashes, owners, word_hashes
 from camtally.llm.ordinal import SparseRows, fit_cumulative_logit
 from camtally.llm.texts import clean_text, lists_of, sliced, slices, texts_of
 from camtally.operators.dedup import keep_lowest
-from camtally.sources.workspace import discarding_intermediates, materialize
+from camtally.sources.workspace import discarding_intermediates, materialize_narrow
 
 MAX_EXAMPLES = 50_000
 MAX_FEATURES = 8192
@@ -71,11 +71,11 @@ def sample_examples(
     counted = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(_word_counts, schema)
     with discarding_intermediates(docs.sparkSession):
         longest = [-F.col("n_words"), F.hash("word", "count")]
-        sample = materialize(keep_lowest(counted, "doc_id", longest), "examples")
+        sample = materialize_narrow(keep_lowest(counted, "doc_id", longest), "examples")
         heads = sample.select("doc_id", "grade", "n_words").toArrow().sort_by("doc_id")
         ids, grades, n_words = (column.to_numpy() for column in heads)
         entries = sample.select("doc_id", "grade", F.inline(F.arrays_zip("word", "count")))
-        words = materialize(_telling_words(entries, grades).limit(max_features), "vocabulary")
+        words = materialize_narrow(_telling_words(entries, grades).limit(max_features), "words")
         kept = entries.join(F.broadcast(words), "word").select("doc_id", "word", "count").toArrow()
     vocabulary, column = np.unique(kept["word"].to_numpy().view(np.uint32), return_inverse=True)
     row = np.searchsorted(ids, kept["doc_id"].to_numpy())
@@ -113,7 +113,8 @@ def fit_severity_model(examples: Examples, penalty: float = 0.01) -> SeverityMod
     excess = np.bincount(column, ranks[row] - ranks.sum() / max(1, len(ranks)), size)
     scale = abs(excess) / (np.bincount(column, minlength=size) + 1)
     values = _feature(count, examples.n_words[row]) * scale[column]
-    weights, thresholds = fit_cumulative_logit(SparseRows(row, column, values, size), ranks, penalty)
+    features = SparseRows(row, column, values, size)
+    weights, thresholds = fit_cumulative_logit(features, ranks, penalty)
     known = tuple(grades.tolist()) or (0,)
     return SeverityModel(examples.vocabulary, weights * scale, tuple(thresholds.tolist()), known)
 

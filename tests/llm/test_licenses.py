@@ -30,14 +30,17 @@ def test_the_filters_lose_no_pair_that_comparing_all_finds(spark, threshold):
     rows = [(n, words(n)) for n in range(90)]
     expected = list(matches_by_hand(rows, templates, threshold, 10))
     assert len(expected) > 100
-    assert_rows(scan_licenses(documents(spark, rows), templates, {}, threshold, 10).matches, expected)
+    scan = scan_licenses(documents(spark, rows), templates, {}, threshold, 10)
+    assert_rows(scan.matches, expected)
 
 
 def test_phrases_and_reworded_notices_are_labelled_and_odd_rows_are_not(spark):
     # The second notice is deliberately reworded and wrapped.
     cases = {
         "MIT-license; the mit\nLICENSE, Apache license é": (8, 3, 0, 5, *["apache,mit"] * 2, 0.0),
-        "ALL RIGHTS RESERVED. Émit license, mit licenses": (7, 0, None, None, "", "proprietary", 1.0),
+        "ALL RIGHTS RESERVED. Émit license, mit licenses": (
+            (7, 0, None, None, "", "proprietary", 1.0)
+        ),
         "This is free and\nunencumbered software released\ninto the public realm.": (
             (11, 0, None, None, "", "unlicense", 0.9)
         ),

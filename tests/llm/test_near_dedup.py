@@ -78,7 +78,8 @@ def test_the_band_widens_for_a_passage_that_has_moved():
 
 def test_keys_agree_as_often_as_the_similarity_predicts():
     text = prose("base", 404)
-    assert share_of_equal_keys(text, f"{text} {prose('more', 100)}") == pytest.approx(0.41, abs=0.04)
+    longer = f"{text} {prose('more', 100)}"
+    assert share_of_equal_keys(text, longer) == pytest.approx(0.41, abs=0.04)
 
 
 def test_keys_feel_order_and_repetition_where_a_set_of_shingles_would_not():

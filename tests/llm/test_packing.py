@@ -55,8 +55,8 @@ def test_instruction_examples_stay_whole_and_only_answers_bear_loss(spark):
     sequences = pack_sequences(chats, tokenizer_path(WORD_BPE), 2, Limits(128, 5, 48), "question")
     assert "Exchange" not in plan_of(sequences)
     expected = [
-        (n, np.array([*library_ids(a), *library_ids(b), 2], "<u4").tobytes(), len(library_ids(b)) + 1)
-        for n, a, b in rows
+        (n, np.array([*asked, *answered, 2], "<u4").tobytes(), len(answered) + 1)
+        for n, asked, answered in ((n, library_ids(a), library_ids(b)) for n, a, b in rows)
     ]
     assert_rows(segments_of(sequences).select("doc_id", "token_ids", "loss_tokens"), expected)
 
@@ -71,4 +71,5 @@ def test_odd_rows_are_packed_without_gaps(spark):
         ids = enumerate(np.frombuffer(piece.token_ids, "<u4").tolist(), piece.start)
         placed.update((piece.doc_id, piece.doc_tokens, *token) for token in ids)
     encoded = [(doc_id, [*library_ids(text), 2]) for doc_id, text in ODD_ROWS]
-    assert placed == Counter((n, len(ids), *token) for n, ids in encoded for token in enumerate(ids))
+    expected = Counter((n, len(ids), *token) for n, ids in encoded for token in enumerate(ids))
+    assert placed == expected

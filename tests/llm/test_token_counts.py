@@ -21,6 +21,7 @@ SCRAPS = [
     *(" ", "  ", "\n", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", "\u3000", "\x00"),
     *("the", "ing", "'s", "'", "'LL", "12", "!", "...", "e", "\u0301", "\u0323", "İ", "ΑΣ", "ß"),
     *("汽车", "，", "🚕", "\u1100", "\u1161", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>"),
+    *("The", "É", "ÿ", "µ", ",", "_", "=", "\u0338"),
 ]
 
 
@@ -70,7 +71,8 @@ def test_spliced_counts_equal_those_of_whole_texts(spark, name):
 
 
 def test_overlaps_widen_only_for_the_texts_that_need_it(spark):
-    rows = [(1, prose(1, 400)), (2, f"{prose(2, 200)} {'ab' * 130} {prose(3, 200)}"), (3, "ab" * 900)]
+    with_long_word = f"{prose(2, 200)} {'ab' * 130} {prose(3, 200)}"
+    rows = [(1, prose(1, 400)), (2, with_long_word), (3, "ab" * 900)]
     counts = count_tokens(documents(spark, rows), tokenizer_path(WORD_BPE), 120, 50)
     assert_rows(counts.select("doc_id", "n_bytes", "n_tokens"), counted_by_library(rows))
     ways = counts.selectExpr("doc_id", "overlap_chars", "n_chunks > 1")

@@ -26,7 +26,7 @@ def examples(spark):
     docs = documents(spark, [*map(graded_text, range(400)), graded_text(7), (None, "no id")])
     odd = [(None, 3), (0, None), (7, 0), (999, 3)]
     labels = table(spark, LABELS, [*((n, n % 4) for n in range(400)), *odd])
-    return toxicity.sample_examples(docs, labels, max_examples=300, max_features=20)
+    return toxicity.sample_examples(docs, labels, max_examples=300, max_features=4)
 
 
 def test_the_fit_recovers_known_weights_and_thresholds():
@@ -39,7 +39,7 @@ def test_the_fit_recovers_known_weights_and_thresholds():
 
 
 def test_the_sample_keeps_its_bounds(examples):
-    assert (len(examples.grades), len(examples.vocabulary)) == (300, 20)
+    assert (len(examples.grades), len(examples.vocabulary)) == (300, 4)
 
 
 def test_held_out_documents_get_their_grade(spark, examples):
@@ -68,6 +68,7 @@ def test_odd_clean_rows_stay_whole_and_the_end_of_a_long_text_is_read(spark, exa
 @pytest.mark.parametrize(("labels", "grade"), [([], 0), ([(4, 2), (1, 2)], 2)])
 def test_without_two_grades_the_prediction_is_constant(spark, labels, grade):
     docs = documents(spark, ODD_ROWS)
-    model = toxicity.fit_severity_model(toxicity.sample_examples(docs, table(spark, LABELS, labels)))
+    examples = toxicity.sample_examples(docs, table(spark, LABELS, labels))
+    model = toxicity.fit_severity_model(examples)
     constant = (float(grade), grade, float(grade > 0), grade > 0)
     assert_rows(toxicity.grade_documents(docs, model), [(row[0], *constant) for row in ODD_ROWS])

@@ -34,7 +34,9 @@ def embeddings(spark, rows):
 
 
 @settings(deadline=None)
-@given(st.integers(0, 999), st.integers(1, 90), st.sampled_from([0, 1, 9, 2**29]), st.integers(2, 9))
+@given(
+    st.integers(0, 999), st.integers(1, 90), st.sampled_from([0, 1, 9, 2**29]), st.integers(2, 9)
+)
 def test_a_tree_is_exact_with_ties_and_any_lengths(seed, size, largest, page_entries):
     vectors = np.random.default_rng(seed).integers(-largest, largest + 1, (size, 1 + seed % 4))
     check_tree(vectors, list(range(0, size, 3)), 1 + seed % 7, page_entries)
@@ -64,7 +66,8 @@ def test_odd_vectors(spark):
     usable = [(1, [1.0, -0.1]), (1, [1.0, -0.1]), (2, [3.0]), (2, [4.0]), (3, [])]
     vectors = quantize(embeddings(spark, [*usable, (None, [1.0]), *enumerate(unusable, 4)]), 2)
     found = top_inner_products(build_forest(vectors), vectors, 5)
-    expected = [(1, 1, 2, 12), (1, 2, 3, 0), (2, 1, 1, 12), (2, 2, 3, 0), (3, 1, 1, 0), (3, 2, 2, 0)]
+    with_the_empty = [(1, 2, 3, 0), (2, 2, 3, 0), (3, 1, 1, 0), (3, 2, 2, 0)]
+    expected = [(1, 1, 2, 12), (2, 1, 1, 12), *with_the_empty]
     assert_rows(found, expected)
 
 
