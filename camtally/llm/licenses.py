@@ -60,7 +60,7 @@ def scan_licenses(
     of up to ``stride`` words lies whole in a block, however its lines are wrapped.
 
     The corpus is read once. Only tokens that some template has can add to an overlap, so only
-    those are stored and shuffled. All that is broadcast is bounded by the templates.
+    those are stored and shuffled. All that is collected or broadcast is bounded by the templates.
 
     A null text counts as empty and long ones are read whole. Repeated rows are each scanned, null
     ids pass through, further columns are ignored and no rows give no rows.
@@ -75,7 +75,8 @@ def scan_licenses(
         raise ValueError("there must be a template, and a word in every phrase")
     vocabulary = sorted({token for template in prepared for token in template.tokens})
     scanned = materialize(_scan(docs, vocabulary, phrases), "license-scan")
-    matches = _containment_join(_block_tokens(scanned, stride), prepared, vocabulary)
+    order = _rarest_first(scanned, vocabulary)
+    matches = _containment_join(_blocks(scanned, order, stride), prepared, order)
 
     found = matches.groupBy("row").agg(
         F.collect_set("label").alias("found"), F.max("containment").alias("score")
@@ -143,52 +144,56 @@ def _scan(docs: DataFrame, vocabulary: list[str], phrases: Mapping[str, str]) ->
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
-            F.concat(no_phrases, *(occurrences(*pair) for pair in phrases.items())).alias("phrases"),
+            F.concat(no_phrases, *map(occurrences, phrases, phrases.values())).alias("phrases"),
             tokens.alias("tokens"),
         )
     )
 
 
-def _block_tokens(scanned: DataFrame, stride: int) -> DataFrame:
-    """One row per block and ``token`` in it. A token lies in its own block and the one before."""
+def _rarest_first(scanned: DataFrame, vocabulary: list[str]) -> list[str]:
+    """The vocabulary, ordered by how often the whole corpus holds each token."""
+    tokens = scanned.select(F.explode("tokens.token").alias("token"))
+    frequency = dict(tokens.groupBy("token").count().collect())
+    return sorted(vocabulary, key=lambda token: (frequency.get(token, 0), token))
+
+
+def _blocks(scanned: DataFrame, order: list[str], stride: int) -> DataFrame:
+    """The ranks that each block ``held``. A token lies in its own block and the one before."""
     own = F.col("place") - F.col("place") % stride
-    starts = F.explode(F.array(own, own - stride)).alias("block_start")
-    placed = scanned.select("row", "doc_id", F.inline("tokens"))
-    return placed.select("row", "doc_id", starts, "token").where("block_start >= 0").distinct()
+    rank = (F.array_position(F.lit(order), F.col("token")) - 1).cast("int")
+    return (
+        scanned.select("row", "doc_id", F.inline("tokens"))
+        .select("row", "doc_id", "place", rank.alias("rank"))
+        .repartition("row")
+        .withColumn("block_start", F.explode(F.array(own, own - stride)))
+        .where("block_start >= 0")
+        .groupBy("row", "doc_id", "block_start")
+        .agg(F.sort_array(F.collect_set("rank")).alias("held"))
+    )
 
 
-def _containment_join(
-    block_tokens: DataFrame, templates: list[_Template], vocabulary: list[str]
-) -> DataFrame:
+def _containment_join(blocks: DataFrame, templates: list[_Template], order: list[str]) -> DataFrame:
     """Every pair of a block and a template that share the tokens ``needed``.
 
     With all sets ordered from the corpus's rarest token to its commonest, the first token that a
     matching pair shares lies in a short prefix of each. Pairs meet on such tokens only, so the
     common ones, which would pair nearly everything, rarely take part.
     """
-    literals = (
-        F.struct(*(F.lit(value).alias(name) for name, value in template._asdict().items()))
-        for template in templates
-    )
-    listed = block_tokens.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*literals)))
-    template_tokens = listed.select("label", "template", "needed", F.explode("tokens").alias("token"))
-
-    occurrences = block_tokens.select("token").union(template_tokens.select("token"))
-    rank = F.count("*") * len(vocabulary) + F.array_position(F.lit(vocabulary), F.col("token"))
-    order = materialize(occurrences.groupBy("token").agg(rank.alias("rank")), "token-order")
 
-    def ordered_sets(tokens: DataFrame, name: str) -> DataFrame:
-        ranked = tokens.join(F.broadcast(order), "token")
-        members = F.sort_array(F.collect_set("rank")).alias(name)
-        return ranked.groupBy(*tokens.drop("token").columns).agg(members)
+    def as_struct(template: _Template) -> Column:
+        fields = template._asdict()
+        fields["wanted"] = sorted(map(order.index, fields.pop("tokens")))
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
     def with_prefix(sets: DataFrame, name: str, needed: Column) -> DataFrame:
         prefix = F.slice(name, 1, F.greatest(F.size(name) - needed + 1, F.lit(0)))
         return sets.select("*", F.posexplode(prefix).alias(f"{name}_skipped", "rank"))
 
     least_needed = F.lit(min(template.needed for template in templates))
-    probes = with_prefix(ordered_sets(block_tokens, "held"), "held", least_needed)
-    index = with_prefix(ordered_sets(template_tokens, "wanted"), "wanted", F.col("needed"))
+    probes = with_prefix(blocks, "held", least_needed)
+    listed = F.inline(F.array(*map(as_struct, templates)))
+    one_row = blocks.sparkSession.range(1, numPartitions=1)
+    index = with_prefix(one_row.select(listed), "wanted", F.col("needed"))
     is_long_enough = F.size("held") >= F.col("needed")
     has_enough_left = F.size("held") - F.col("held_skipped") >= F.col("needed")
     shared = F.array_intersect("wanted", "held")
