@@ -57,8 +57,9 @@ def changed_ids(copies: DataFrame) -> DataFrame:
         )
     )
     former = F.when(F.col("opening.batch") != F.col("latest"), F.col("opening")[COPY])
-    changed = state.where("best.batch = latest")
-    return changed.select(DETECTION, F.col("best")[COPY].alias(STANDING), former.alias(FORMER))
+    row = F.struct(DETECTION, F.col("best")[COPY].alias(STANDING), former.alias(FORMER))
+    # Spark 4.1 cannot cache a micro-batch that it knows to be sorted. A generator hides the order.
+    return state.where("best.batch = latest").select(F.inline(F.array(row)))
 
 
 class Replacements:
