@@ -8,13 +8,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from camtally.session import overridden, shuffle_partitions
+from camtally.session import shuffle_partitions
 from camtally.sources.files import Files, escape_glob
 
-_INTERMEDIATES_SETTING = "spark.camtally.intermediatesFolder"
+# Kept per thread, since several streams can run their batches in one session.
+_INTERMEDIATES: ContextVar[str | None] = ContextVar("intermediates", default=None)
 _NARROW_PARTITIONS_PER_FILE = 16
 
 
@@ -52,8 +54,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     """Remove all that is materialized inside a ``with`` block when it ends."""
     with scratch_folder(spark, "intermediates") as folder:
-        with overridden(spark, {_INTERMEDIATES_SETTING: folder}):
+        outer = _INTERMEDIATES.set(folder)
+        try:
             yield
+        finally:
+            _INTERMEDIATES.reset(outer)
 
 
 def materialize(rows: DataFrame, purpose: str, inside: str | None = None) -> DataFrame:
@@ -89,7 +94,7 @@ def materialize_only(
 
 
 def _intermediate_path(spark: SparkSession, purpose: str, inside: str | None = None) -> str:
-    return new_folder(spark, purpose, inside or spark.conf.get(_INTERMEDIATES_SETTING, None))
+    return new_folder(spark, purpose, inside or _INTERMEDIATES.get())
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
