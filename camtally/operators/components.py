@@ -14,6 +14,8 @@ from camtally.sources.workspace import in_few_files, materialize_narrow, materia
 
 EDGES_PER_TASK = 500_000
 
+_ROOTS = "node long, root long"
+
 
 def connected_components(
     edges: DataFrame, source: str, target: str, edges_per_task: int = EDGES_PER_TASK
@@ -36,13 +38,13 @@ def _label(links: DataFrame, edges_per_task: int) -> DataFrame:
     while True:
         links = materialize_narrow(links, "links")
         tasks = max(1, math.ceil(links.count() / edges_per_task))
-        roots = _contract(links, tasks, seed=len(passes))
         if tasks == 1:
             break
-        passes.append(materialize_narrow(roots, "roots"))
+        passes.append(materialize_narrow(_contract(links, tasks, seed=len(passes)), "roots"))
         links = _distinct_links(passes[-1], "root", "component")
 
-    labels = roots.where("is_first").select("node", "component")
+    last = links.coalesce(1).mapInArrow(lambda batches: _roots_of_range(batches, 0), _ROOTS)
+    labels = last.toDF("node", "component")
     for roots in reversed(passes):
         later = materialize_narrow(labels, "labels").toDF("component", "_final")
         joined = lookup_join(roots.where("is_first"), later, "component", "left")
@@ -58,9 +60,8 @@ def _distinct_links(edges: DataFrame, source: str, target: str) -> DataFrame:
 
 def _contract(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """A node's ``root`` in each task that saw it, and the lowest of those as its ``component``."""
-    pieces = links.repartitionByRange(tasks, "high", "low").mapInArrow(
-        lambda batches: _roots_of_range(batches, seed), "node long, root long"
-    )
+    ranges = links.repartitionByRange(tasks, "high", "low")
+    pieces = ranges.mapInArrow(lambda batches: _roots_of_range(batches, seed), _ROOTS)
     per_node = Window.partitionBy("node").orderBy("root").rowsBetween(Window.unboundedPreceding, 0)
     return pieces.withColumns(
         {"component": F.min("root").over(per_node), "is_first": F.row_number().over(per_node) == 1}
