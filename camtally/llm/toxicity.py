@@ -24,8 +24,9 @@ THRESHOLD = 0.25
 _LENGTH_SMOOTHING = 100
 # A word marks toxicity if its toxic examples outnumber its clean ones, plus one, by this factor.
 _MARKER_ODDS = 3
-# A feature's trend with the grade must exceed this many standard deviations.
+# In standard deviations: how sure a word's trend must be, and how far it must shift the grade.
 _LEAST_TREND = 3
+_LEAST_SHIFT = 0.25
 
 
 @dataclass(frozen=True)
@@ -200,8 +201,8 @@ def _telling_words(entries: DataFrame, grades: np.ndarray) -> DataFrame:
     """The words of several examples, by the Cochran-Armitage test for trend, clearest first."""
     mean, deviation = (float(grades.mean()), float(grades.std())) if len(grades) else (0.0, 0.0)
     holders = F.count("*")
-    spread = F.sqrt(holders * (1 - holders / (len(grades) + 1)))
-    trend = F.abs(F.sum("grade") - holders * mean) / spread
-    tested = entries.groupBy("word").agg(holders.alias("holders"), trend.alias("trend"))
-    is_telling = (F.col("holders") > 1) & (F.col("trend") > _LEAST_TREND * deviation)
-    return tested.where(is_telling).orderBy(F.desc("trend"), "word").select("word")
+    shift = F.abs(F.avg("grade") - mean)
+    trend = shift * F.sqrt(holders / (1 - holders / (len(grades) + 1)))
+    tells = (holders > 1) & (trend > _LEAST_TREND * deviation) & (shift > _LEAST_SHIFT * deviation)
+    tested = entries.groupBy("word").agg(F.when(tells, trend).alias("trend")).dropna()
+    return tested.orderBy(F.desc("trend"), "word").select("word")
