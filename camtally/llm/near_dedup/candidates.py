@@ -10,29 +10,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from camtally.llm.hashing import bounds_of, owners
+from camtally.llm.hashing import bounds_of, owners, places
 from camtally.llm.near_dedup.alignment import LINKS, links_in_cell
 from camtally.llm.near_dedup.sketch import ROUNDING_SLACK, OrderMinHash, label_occurrences
 from camtally.operators.components import connected_components
-from camtally.operators.joins import lookup_join
+from camtally.operators.joins import broadcast_if_small, lookup_join
 from camtally.session import shuffle_partitions
-from camtally.sources.workspace import materialize
+from camtally.sources.workspace import materialize_narrow
 
 # A text takes one more seat in a cell for every so many words.
 WORDS_PER_SEAT = 4096
 
 _TEXTS_AT_ONCE = 256
+_COUNTERS = 1 << 20
 
 
 def neighbourhoods(entries: DataFrame) -> DataFrame:
     """From rows of ``key``, ``node`` and ``seats``, the members of each ``leader``."""
-    buckets = entries.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    leaders = buckets.where("size > 1").drop("size")
-    members = lookup_join(entries, leaders, "key", strategy="merge")
-    return materialize(members.select("leader", "node", "seats").distinct(), "neighbourhoods")
+    leader = F.when(F.count("*") > 1, F.min("node"))
+    members = _with_group_value(entries, "key", leader, "leader")
+    return materialize_narrow(members.select("leader", "node", "seats").distinct(), "members")
 
 
 def linked_components(
@@ -41,22 +41,31 @@ def linked_components(
     """The ``component`` of each linked ``node``. ``texts`` has the members' words and keys."""
 
     def links_of(cells: DataFrame) -> DataFrame:
-        seated = cells.join(texts, "node").repartition(shuffle_partitions(cells.sparkSession), "cell")
+        partitions = shuffle_partitions(cells.sparkSession)
+        seated = cells.join(texts, "node").repartition(partitions, "cell")
         links = seated.groupBy("cell").applyInArrow(lambda cell: links_in_cell(cell, sketch), LINKS)
-        return materialize(links, "links")
+        return materialize_narrow(links, "links")
 
     parts = members.groupBy("leader").agg(_cells_for(F.col("seats"), cell_seats).alias("parts"))
-    crowded = materialize(parts.where("parts > 1"), "crowded")
+    crowded = materialize_narrow(parts.where("parts > 1"), "crowded")
     links = links_of(_overlapping_cells(lookup_join(members, crowded, "leader", "left")))
     components = connected_components(links, "left", "right")
     if crowded.isEmpty():
         return components
 
-    crowd = _labelled(lookup_join(members, crowded, "leader", "left_semi"), components)
-    unsettled = texts.join(_unsettled(materialize(crowd, "crowd"), "leader"), "node", "left_semi")
-    prefixes = materialize(_labelled(_rare_shingles(unsettled, sketch), components), "prefixes")
-    rivals = _labelled(neighbourhoods(materialize(_unsettled(prefixes, "key"), "open")), components)
-    more_links = links_of(_tiles(materialize(rivals, "rivals"), cell_seats))
+    known = broadcast_if_small(components)
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        component = F.coalesce("component", "node")
+        joined = rows.join(known, "node", "left").withColumn("component", component)
+        return materialize_narrow(joined, "labelled")
+
+    crowd = labelled(lookup_join(members, crowded, "leader", "left_semi"))
+    crowd = _with_group_value(crowd, "leader", F.when(_is_unsettled(), True), "is_unsettled")
+    unsettled = materialize_narrow(crowd.select("node").distinct(), "unsettled")
+    prefixes = labelled(_prefixes(texts.join(broadcast_if_small(unsettled), "node"), sketch))
+    rivals = labelled(neighbourhoods(_hopeful(prefixes, sketch)))
+    more_links = links_of(_tiles(rivals, cell_seats))
     return connected_components(links.union(more_links), "left", "right")
 
 
@@ -76,52 +85,67 @@ def _overlapping_cells(members: DataFrame) -> DataFrame:
     return members.select("node", F.col("node").alias("component"), cell)
 
 
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components, "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
+def _with_group_value(rows: DataFrame, group: str, aggregate: Column, name: str) -> DataFrame:
+    """Add an aggregate of each row's group, which may be hot. Groups where it is null go."""
+    values = rows.groupBy(group).agg(aggregate.alias(name)).dropna()
+    return lookup_join(rows, materialize_narrow(values, name), group)
 
 
-def _unsettled(rows: DataFrame, group: str) -> DataFrame:
-    """The rows of the groups that still hold several components."""
-    differ = (F.min("component") != F.max("component")).alias("differ")
-    groups = rows.groupBy(group).agg(differ).where("differ").drop("differ")
-    return lookup_join(rows, groups, group, strategy="merge")
+def _is_unsettled() -> Column:
+    """Aggregate: whether a group still holds several components."""
+    return F.min("component") != F.max("component")
 
 
-def _rare_shingles(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
+def _prefixes(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
     """As ``key``, each shingle of a text that can be the rarest it shares with a near duplicate.
 
     ``room`` counts the text's shingles that are no rarer, which is the most the two then share.
-    A text whose only tie to the crowd is a common passage has too little room, and drops out.
+    Any order that all texts agree on makes this exact. So rarity is read from a fixed number of
+    hashed counters, and only the prefixes ever leave a task. A common passage is in none.
     """
-    schema = "node long, seats long, size long, key long"
-    shingles = texts.drop("keys").mapInArrow(lambda batches: _shingle_rows(batches, sketch), schema)
-    shingles = materialize(shingles, "shingles")
-    frequencies = shingles.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
-    room = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), "key"))
-    ranked = lookup_join(shingles, frequencies, "key", strategy="merge").withColumn("room", room)
-    in_prefix = F.col("room") >= F.col("size") * sketch.threshold - ROUNDING_SLACK
-    prefixes = materialize(ranked.where(in_prefix).drop("texts"), "ranked")
-    shortest = prefixes.groupBy("key").agg(F.min("size").alias("shortest"))
-    return (
-        lookup_join(prefixes, shortest, "key", strategy="merge")
-        .where(F.col("room") >= sketch.matches_needed(F.col("size"), F.col("shortest")))
-        .select("key", "node", "seats")
-    )
 
-
-def _shingle_rows(
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_COUNTERS, np.int64)
+        for _, keys, _ in _shingle_keys(batches, sketch):
+            np.add.at(counts, keys % _COUNTERS, 1)
+        yield pa.record_batch({"counter": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, keys, bounds in _shingle_keys(batches, sketch):
+            text = owners(bounds)
+            size = np.diff(bounds)[text]
+            room = size - places(bounds)
+            rarest_first = keys[np.lexsort((keys, shared.value[keys % _COUNTERS], text))]
+            columns = [*rows.take(text).columns, size, room, rarest_first]
+            ranked = pa.record_batch(columns, names=["node", "seats", "size", "room", "key"])
+            yield ranked.filter(room >= size * sketch.threshold - ROUNDING_SLACK)
+
+    texts = texts.drop("keys")
+    counted = texts.mapInArrow(count, "counter long, count long").groupBy("counter").sum("count")
+    counters, totals = (column.to_numpy() for column in counted.toArrow())
+    shared = texts.sparkSession.sparkContext.broadcast(np.bincount(counters, totals, _COUNTERS))
+    return texts.mapInArrow(prefixes, "node long, seats long, size long, room long, key long")
+
+
+def _shingle_keys(
     batches: Iterator[pa.RecordBatch], sketch: OrderMinHash
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """A few texts at a time, with their occurrence-labelled shingles and the bounds of those."""
     for batch in batches:
         for first in range(0, len(batch), _TEXTS_AT_ONCE):
             texts = batch.slice(first, _TEXTS_AT_ONCE)
             words = texts["words"].flatten().to_numpy().view(np.uint32)
             lengths = texts["words"].value_lengths().to_numpy()
             shingles, bounds = sketch.shingles(words, bounds_of(lengths))
-            rows = texts.select(["node", "seats"]).append_column("size", pa.array(np.diff(bounds)))
             keys = label_occurrences(shingles, bounds).view(np.int64)
-            yield rows.take(owners(bounds)).append_column("key", pa.array(keys))
+            yield texts.select(["node", "seats"]), keys, bounds
+
+
+def _hopeful(prefixes: DataFrame, sketch: OrderMinHash) -> DataFrame:
+    """The entries whose key another component has too, and that have room for its shortest text."""
+    shared = _with_group_value(prefixes, "key", F.when(_is_unsettled(), F.min("size")), "shortest")
+    has_room = F.col("room") >= sketch.matches_needed(F.col("size"), F.col("shortest"))
+    return materialize_narrow(shared.where(has_room).select("key", "node", "seats"), "hopeful")
 
 
 def _tiles(members: DataFrame, cell_seats: int) -> DataFrame:
@@ -141,7 +165,8 @@ def _tiles(members: DataFrame, cell_seats: int) -> DataFrame:
     block = F.when(is_inner, outer + _draw(inner, 0)).otherwise(_draw(outer, 0))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     cells = F.transform(
-        partners, lambda other: F.xxhash64("leader", F.least(block, other), F.greatest(block, other))
+        partners, lambda other: F.xxhash64("leader", F.sort_array(F.array(block, other)))
     )
-    laid_out = lookup_join(members, layouts, "leader", strategy="merge")
+    layouts = materialize_narrow(layouts.where(outer > 0), "layouts")
+    laid_out = lookup_join(members, layouts, "leader")
     return laid_out.select("node", "component", F.explode(cells).alias("cell"))

@@ -13,8 +13,13 @@ from camtally.llm.near_dedup.candidates import WORDS_PER_SEAT, linked_components
 from camtally.llm.near_dedup.sketch import OrderMinHash
 from camtally.llm.texts import clean_text, lists_of, sliced, texts_of
 from camtally.operators.dedup import keep_lowest
-from camtally.operators.joins import lookup_join
-from camtally.sources.workspace import materialize, materialize_only
+from camtally.operators.joins import broadcast_if_small, lookup_join
+from camtally.sources.workspace import (
+    in_few_files,
+    materialize,
+    materialize_narrow,
+    materialize_only,
+)
 
 CELL_SEATS = 256
 
@@ -36,8 +41,11 @@ def near_duplicate_classes(
 
     def build() -> DataFrame:
         rows, classes = _classify(docs, sketch, cell_seats)
-        classed = lookup_join(rows, classes, "digest", strategy="merge")
-        return classed.select("doc_id", F.col("keeper.doc_id").alias("class_id"), "class_size")
+        shared = classes.where("class_size > 1").select("digest", "keeper.doc_id", "class_size")
+        shared = materialize_narrow(shared.withColumnRenamed("doc_id", "class_id"), "shared")
+        classed = lookup_join(rows, shared, "digest", "left").fillna({"class_size": 1})
+        class_id = F.coalesce("class_id", "doc_id").alias("class_id")
+        return classed.select("doc_id", class_id, "class_size")
 
     return materialize_only(docs.sparkSession, build, "classes")
 
@@ -52,7 +60,7 @@ def drop_near_duplicates(
 
     def build() -> DataFrame:
         _, classes = _classify(docs, sketch, cell_seats)
-        return classes.where("digest = keeper.digest").select("keeper")
+        return in_few_files(classes.where("digest = keeper.digest").select("keeper"))
 
     keepers = materialize_only(docs.sparkSession, build, "keepers")
     identity = _identity(F.col("doc_id").cast("long"), _digest(clean_text("text")))
@@ -83,7 +91,8 @@ def _classify(
     distinct = rows.groupBy("digest", "seats", "keys").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    numbered = in_few_files(distinct).withColumn("node", F.monotonically_increasing_id())
+    nodes = materialize(numbered, "nodes")
     members = neighbourhoods(nodes.select("node", "seats", F.explode("keys").alias("key")))
 
     wanted = nodes.join(members.select("node").distinct(), "node")
@@ -94,14 +103,15 @@ def _classify(
         .select("node", "seats", "keys", "text")
         .mapInArrow(_words, "node long, seats long, keys array<long>, words array<int>")
     )
-    components = linked_components(members, materialize(candidates, "words"), sketch, cell_seats)
+    candidates = materialize(candidates, "words")
+    components = broadcast_if_small(linked_components(members, candidates, sketch, cell_seats))
 
-    linked = materialize(nodes.drop("keys").join(components, "node"), "linked")
+    linked = materialize_narrow(nodes.drop("keys").join(components, "node"), "linked")
     first = F.min(F.struct(F.isnull("doc_id"), identity.alias("identity")))["identity"]
     groups = linked.groupBy("component").agg(
         first.alias("keeper"), F.sum("copies").alias("class_size")
     )
-    grouped = lookup_join(linked, groups, "component", strategy="merge")
+    grouped = lookup_join(linked, materialize_narrow(groups, "groups"), "component")
     alone = nodes.join(components, "node", "left_anti").select("digest", identity, "copies")
     classes = grouped.select("digest", "keeper", "class_size").union(alone)
     return rows.select("doc_id", "digest"), classes
