@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +21,9 @@ ENCODE_BYTES = 4 << 20
 _REMEMBERED_WORDS = 1 << 21
 _WORDS_PER_CALL = 512
 
+# Letters that stay single letters under every normalizer below.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+
 # Steps of a tokenizer file that let no word affect another across white space.
 _SPACE_DROPPING_SPLIT = {
     "type": "Split",
@@ -52,7 +57,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.encodes_by_word = _encodes_by_word(json.loads(definition))
+        settings = json.loads(definition)
+        self.encodes_by_word = _encodes_by_word(settings)
+        self._shares_stems = _shares_stems(settings)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +69,8 @@ class Encoder:
             return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())
         words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         coded = words.flatten().dictionary_encode()
-        places = self._places_of(coded.dictionary)
-        ids = self._ids.take(places).take(coded.indices)
+        look_up = self._ids_by_stem if self._shares_stems else self._remembered_ids
+        ids = look_up(coded.dictionary).take(coded.indices)
         word_bounds = bounds_of(words.value_lengths().to_numpy())
         return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())[word_bounds]
 
@@ -74,8 +81,19 @@ class Encoder:
     def _ids_of_text(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _places_of(self, words: pa.Array) -> np.ndarray:
-        """Where these distinct words are remembered, after encoding the new ones."""
+    def _ids_by_stem(self, words: pa.Array) -> pa.ListArray:
+        """Look up "Word," as "word" and ",", so that its variants need no encoding of their own."""
+        stems, tails = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
+        length = pc.add(pc.binary_length(stems), pc.binary_length(tails))
+        splits = pc.equal(length, pc.binary_length(words))
+        halves = [pc.if_else(splits, pc.ascii_lower(stems), words), pc.if_else(splits, tails, "")]
+        coded = pa.concat_arrays(halves).dictionary_encode()
+        in_pairs = coded.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids = self._remembered_ids(coded.dictionary).take(in_pairs)
+        return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
+
+    def _remembered_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, of which only the new ones are encoded."""
         if max(len(self._words), self._words.nbytes // 32) > _REMEMBERED_WORDS:
             self._forget()
         wanted = pc.index_in(self._words, value_set=words)
@@ -86,7 +104,7 @@ class Encoder:
         calls = (new.slice(first, _WORDS_PER_CALL) for first in range(0, len(new), _WORDS_PER_CALL))
         ids = pa.concat_arrays([self._ids, *map(self._ids_of_words, calls)])
         self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return places
+        return ids.take(places)
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
         found = self.tokenizer.encode(
@@ -111,16 +129,31 @@ class SharedEncoder:
         return shared["encoder"]
 
 
-def _encodes_by_word(definition: dict) -> bool:
-    def steps(name: str, members: str) -> list[dict]:
-        step = definition.get(name)
-        return step.get(members, [step]) if step else []
+def _steps(settings: dict) -> tuple[list[dict], list[dict]]:
+    """The normalizers and the pre-tokenizers of a tokenizer file."""
+    stages = (settings.get("normalizer"), settings.get("pre_tokenizer"))
+    return tuple(
+        stage.get(members, [stage]) if stage else []
+        for stage, members in zip(stages, ("normalizers", "pretokenizers"))
+    )
+
+
+def _encodes_by_word(settings: dict) -> bool:
+    normalizers, splitters = _steps(settings)
+    return (
+        any(splitters[:1] == [splitter] for splitter in _WORD_SPLITTERS)
+        and all(step["type"] == "ByteLevel" for step in splitters[1:])
+        and all(step in _WORD_NORMALIZERS for step in normalizers)
+        and not any(re.search(r"\s", added["content"]) for added in settings["added_tokens"])
+        and not settings["model"].get("dropout")
+    )
+
 
-    first, *later = steps("pre_tokenizer", "pretokenizers") or [None]
+def _shares_stems(settings: dict) -> bool:
+    """Whether letters are lower-cased and split from punctuation, and hide no added token."""
+    normalizers, splitters = _steps(settings)
     return (
-        first in _WORD_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(step in _WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and all([added["content"]] == added["content"].split() for added in definition["added_tokens"])
-        and not definition["model"].get("dropout")
+        splitters[:1] == [_SPACE_DROPPING_SPLIT]
+        and {"type": "Lowercase"} in normalizers
+        and all(re.search(r"\W[a-z]", added["content"]) for added in settings["added_tokens"])
     )
