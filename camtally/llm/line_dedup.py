@@ -15,7 +15,7 @@ from camtally.llm.hashing import bounds_of, owners, places
 from camtally.llm.perfect_hash import CountTable
 from camtally.llm.texts import clean_text, sliced
 from camtally.operators.joins import fits_broadcast, lookup_join
-from camtally.sources.workspace import materialize, materialize_only
+from camtally.sources.workspace import materialize, materialize_narrow, materialize_only
 
 SHARD_LINES = 1 << 17
 PROBES_PER_TASK = 1 << 20
@@ -49,7 +49,7 @@ def build_line_index(docs: DataFrame, floor: int = 2, shard_lines: int = SHARD_L
         texts = docs.select(clean_text("text").alias("text"))
         keys = texts.mapInArrow(_keys_once_per_document, "hash long, fingerprint long")
         counted = keys.groupBy("hash", "fingerprint").count().where(F.col("count") >= floor)
-        counted = materialize(counted, "line-counts")
+        counted = materialize_narrow(counted, "line-counts")
         n_shards = max(1, math.ceil(counted.count() / shard_lines))
         dealt = counted.withColumn("shard", F.pmod("hash", F.lit(n_shards)))
         return dealt.groupBy("shard").applyInArrow(_shard_row, f"shard long, {CountTable.SCHEMA}")
@@ -177,7 +177,8 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int) -> D
         dealt = lookup_join(probes, loads, "shard").withColumn("part", part)
         every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         copies = index.shards.join(loads, "shard").withColumn("part", every_part)
-        by_probe, by_copy = (side.drop("parts").groupBy("shard", "part") for side in (dealt, copies))
+        by_probe = dealt.drop("parts").groupBy("shard", "part")
+        by_copy = copies.drop("parts").groupBy("shard", "part")
         hits = by_probe.cogroup(by_copy).applyInArrow(hits_of, "sender binary, line long")
         return hits.groupBy("sender").agg(F.collect_set("line").alias("dropped"))
 
