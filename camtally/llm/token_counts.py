@@ -12,9 +12,9 @@ from tokenizers import Encoding
 
 from camtally.arguments import require_positive
 from camtally.llm.texts import sliced, texts_of
-from camtally.llm.tokenizing import ENCODE_BYTES, SharedEncoder
+from camtally.llm.tokenizing import ENCODE_BYTES, Encoder, SharedEncoder
 from camtally.session import shuffle_partitions
-from camtally.sources.workspace import materialize, materialize_only
+from camtally.sources.workspace import in_few_files, materialize, materialize_only
 
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 96
@@ -69,9 +69,10 @@ def count_tokens(
         numbered = texts.where(is_huge).withColumn("row", F.monotonically_increasing_id())
         huge = materialize(numbered, "huge")
         counts = _count_in_chunks(huge.select("row", "text"), shared, chunk_chars, overlap_chars)
-        return huge.drop("text").join(counts, "row").drop("row")
+        return in_few_files(huge.drop("text").join(counts, "row").drop("row"))
 
-    whole = texts.where(~is_huge).mapInArrow(count_whole, "doc_id long, n_bytes long, n_tokens long")
+    schema = "doc_id long, n_bytes long, n_tokens long"
+    whole = texts.where(~is_huge).mapInArrow(count_whole, schema)
     whole = whole.withColumns({"n_chunks": F.lit(1), "overlap_chars": F.lit(0)})
     return whole.unionByName(materialize_only(docs.sparkSession, count_huge, "token-counts"))
 
@@ -84,7 +85,7 @@ def _count_in_chunks(
         # Cores of two overlaps keep a chunk's two splices in order.
         encoded = _encode_chunks(waiting, shared, max(chunk_chars, 2 * overlap), overlap)
         counts = _splice(encoded).withColumn("overlap_chars", F.lit(overlap).cast("long"))
-        counts = materialize(counts, "counts")
+        counts = materialize(in_few_files(counts), "counts")
         settled.append(counts.where("n_tokens IS NOT NULL"))
         failed = counts.where("n_tokens IS NULL")
         if failed.isEmpty():
@@ -93,7 +94,7 @@ def _count_in_chunks(
 
 
 def _encode_chunks(texts: DataFrame, shared: SharedEncoder, core: int, overlap: int) -> DataFrame:
-    """Each chunk's ``n_tokens``, and the boundaries at which its ``head`` and ``tail`` can splice."""
+    """Each chunk's ``n_tokens``, and the boundaries where its ``head`` and ``tail`` can splice."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -105,20 +106,9 @@ def _encode_chunks(texts: DataFrame, shared: SharedEncoder, core: int, overlap:
             yield pa.RecordBatch.from_pylist(chunks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = shared.in_task().tokenizer
-        # An edge may cut through the string of a special token, so splices keep that far off.
-        specials = tokenizer.get_added_tokens_decoder().values()
-        reach = overlap - max((len(special.content) for special in specials), default=0)
-
-        def encoded(row: int, at: int, text: str) -> dict:
-            found = tokenizer.encode(text, add_special_tokens=False)
-            head, tail = _boundaries_near(found, max(0, at - overlap), (at, at + core), reach)
-            tail = {boundary: len(found) - before for boundary, before in tail.items()}
-            return dict(zip(_ENCODED_CHUNKS.names, (row, at, len(found), head, tail)))
-
-        for batch in sliced(batches):
-            rows = [encoded(**chunk) for chunk in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, _ENCODED_CHUNKS)
+        for batch in sliced(batches, ENCODE_BYTES):
+            rows = _encoded_chunks(batch, shared.in_task(), core, overlap)
+            yield pa.RecordBatch.from_pylist(list(rows), _ENCODED_CHUNKS)
 
     return (
         texts.mapInArrow(cut, "row long, at long, text string")
@@ -127,16 +117,44 @@ def _encode_chunks(texts: DataFrame, shared: SharedEncoder, core: int, overlap:
     )
 
 
+def _encoded_chunks(
+    chunks: pa.RecordBatch, encoder: Encoder, core: int, overlap: int
+) -> Iterator[dict]:
+    """Only the overlaps need offsets, so the words between them take the encoder's faster way."""
+    # An edge may cut through the string of a special token, so splices keep that far off.
+    specials = encoder.tokenizer.get_added_tokens_decoder().values()
+    reach = overlap - max((len(special.content) for special in specials), default=0)
+    rows, ats, texts = (column.to_pylist() for column in chunks.columns)
+    by_word = encoder.encodes_by_word
+    inners = [_inner(text, 2 * overlap) if by_word else slice(0, 0) for text in texts]
+    _, bounds = encoder.encode(pa.array([text[inner] for text, inner in zip(texts, inners)]))
+    for row, at, text, inner, inner_tokens in zip(rows, ats, texts, inners, np.diff(bounds)):
+        outer = text[: inner.start] + text[inner.stop :]
+        ends = encoder.tokenizer.encode(outer, add_special_tokens=False)
+        offsets = np.array(ends.offsets, np.int64).reshape(-1, 2)
+        offsets[offsets[:, 0] >= inner.start] += inner.stop - inner.start
+        head, tail = _boundaries_near(ends, offsets + max(0, at - overlap), (at, at + core), reach)
+        tail = {boundary: len(ends) - before for boundary, before in tail.items()}
+        yield dict(zip(_ENCODED_CHUNKS.names, (row, at, len(ends) + inner_tokens, head, tail)))
+
+
+def _inner(text: str, margin: int) -> slice:
+    """The longest stretch from one space to another that keeps a margin from both ends."""
+    last = max(0, len(text) - margin)
+    start = text.find(" ", margin, last)
+    return slice(start, text.rfind(" ", margin, last)) if start >= 0 else slice(0, 0)
+
+
 def _boundaries_near(
-    chunk: Encoding, origin: int, seams: tuple[int, int], reach: int
+    encoding: Encoding, offsets: np.ndarray, seams: tuple[int, int], reach: int
 ) -> Iterator[dict[str, int]]:
     """For each seam, the safe boundaries within ``reach`` and the number of tokens before each.
 
     A boundary is known by its offset in the document and the ids of the pre-tokens on both sides.
     """
-    ids, offsets = chunk.ids, chunk.offsets
-    firsts = np.flatnonzero(np.diff(chunk.word_ids, prepend=-1)).tolist()
-    starts = np.array([origin + offsets[first][0] for first in firsts], np.int64)
+    ids = encoding.ids
+    firsts = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1)).tolist()
+    starts = offsets[firsts, 0]
     safe = range(_UNSAFE_PRETOKENS + 1, len(firsts) - _UNSAFE_PRETOKENS)
     for seam in seams:
         yield {
