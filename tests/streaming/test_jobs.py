@@ -20,7 +20,7 @@ from camtally.streaming.ingest import LateRouting
 from camtally.streaming.leaders import LeaderChanges
 from camtally.streaming.serving import PUBLISHED_AT, Dashboard, NamingAsOfArrival, TimedServing
 from camtally.streaming.sql import STREAM_ARCHIVE_JOINED
-from tests.build import START_SECOND, at, delivery, feed, places, save
+from tests.build import LARGEST, SMALLEST, START_SECOND, at, delivery, feed, places, save
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
@@ -55,6 +55,15 @@ def test_of_many_ever_better_copies_only_the_best_is_counted(spark, stream, outp
     assert_rows(stream.run(LiveCounts(spark, output), copies[100:]), [(1, "item 199", 1)])
 
 
+def test_scattered_ids_are_replaced_in_batch_after_batch(spark, stream, output):
+    ids = [SMALLEST, -(2**40), 3, LARGEST]
+    for turn in range(7):
+        rows = [delivery(turn, turn, n, item=f"item {turn}", time=-turn) for n in ids[turn % 2 :]]
+        counts = stream.run(LiveCounts(spark, output), rows)
+        left_behind = [(1, f"item {turn - 1}", 1)] * (turn % 2)
+        assert_rows(counts, [(1, f"item {turn}", len(rows)), *left_behind])
+
+
 def test_the_ranking_is_current_after_every_batch(spark, stream, listed, output):
     def run(rows):
         return stream.run(LiveRanking(spark, listed, output, n=1), rows)

@@ -104,6 +104,16 @@ def test_rows_of_a_stopped_attempt_are_neither_read_nor_removed(spark, tmp_path,
     assert left_behind and left_behind < files_below(tmp_path)
 
 
+def test_a_manifest_is_replaced_on_other_file_systems_too(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.tests.link./tables"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    path = "viewfs://tests/tables/manifest.json"
+    files = Files(spark, path)
+    for text in ("old", "new"):
+        files.replace_text(path, text)
+        assert files.read_text(path) == text
+
+
 def test_a_reader_needs_only_the_path(spark, tmp_path):
     log, snapshots = str(tmp_path / "log [1]"), str(tmp_path / "snapshots")
     for version, values in enumerate([(1,), (2,), ()]):
