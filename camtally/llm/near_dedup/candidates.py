@@ -6,16 +6,12 @@ crowded one is dealt over overlapping cells, which connects a large group of nea
 work. What that leaves apart is settled exactly by prefix filtering, so no link is lost.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from camtally.llm.hashing import bounds_of, owners, places
 from camtally.llm.near_dedup.alignment import LINKS, links_in_cell
-from camtally.llm.near_dedup.sketch import ROUNDING_SLACK, OrderMinHash, label_occurrences
+from camtally.llm.near_dedup.prefixes import rare_shingles
+from camtally.llm.near_dedup.sketch import OrderMinHash
 from camtally.operators.components import connected_components
 from camtally.operators.joins import broadcast_if_small, lookup_join
 from camtally.session import shuffle_partitions
@@ -24,9 +20,6 @@ from camtally.sources.workspace import materialize_narrow
 # A text takes one more seat in a cell for every so many words.
 WORDS_PER_SEAT = 4096
 
-_TEXTS_AT_ONCE = 256
-_COUNTERS = 1 << 20
-
 
 def neighbourhoods(entries: DataFrame) -> DataFrame:
     """From rows of ``key``, ``node`` and ``seats``, the members of each ``leader``."""
@@ -63,7 +56,7 @@ def linked_components(
     crowd = labelled(lookup_join(members, crowded, "leader", "left_semi"))
     crowd = _with_group_value(crowd, "leader", F.when(_is_unsettled(), True), "is_unsettled")
     unsettled = materialize_narrow(crowd.select("node").distinct(), "unsettled")
-    prefixes = labelled(_prefixes(texts.join(broadcast_if_small(unsettled), "node"), sketch))
+    prefixes = labelled(rare_shingles(texts.join(broadcast_if_small(unsettled), "node"), sketch))
     rivals = labelled(neighbourhoods(_hopeful(prefixes, sketch)))
     more_links = links_of(_tiles(rivals, cell_seats))
     return connected_components(links.union(more_links), "left", "right")
@@ -96,51 +89,6 @@ def _is_unsettled() -> Column:
     return F.min("component") != F.max("component")
 
 
-def _prefixes(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """As ``key``, each shingle of a text that can be the rarest it shares with a near duplicate.
-
-    ``room`` counts the text's shingles that are no rarer, which is the most the two then share.
-    Any order that all texts agree on makes this exact. So rarity is read from a fixed number of
-    hashed counters, and only the prefixes ever leave a task. A common passage is in none.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_COUNTERS, np.int64)
-        for _, keys, _ in _shingle_keys(batches, sketch):
-            np.add.at(counts, keys % _COUNTERS, 1)
-        yield pa.record_batch({"counter": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, keys, bounds in _shingle_keys(batches, sketch):
-            text = owners(bounds)
-            size = np.diff(bounds)[text]
-            room = size - places(bounds)
-            rarest_first = keys[np.lexsort((keys, shared.value[keys % _COUNTERS], text))]
-            columns = [*rows.take(text).columns, size, room, rarest_first]
-            ranked = pa.record_batch(columns, names=["node", "seats", "size", "room", "key"])
-            yield ranked.filter(room >= size * sketch.threshold - ROUNDING_SLACK)
-
-    texts = texts.drop("keys")
-    counted = texts.mapInArrow(count, "counter long, count long").groupBy("counter").sum("count")
-    counters, totals = (column.to_numpy() for column in counted.toArrow())
-    shared = texts.sparkSession.sparkContext.broadcast(np.bincount(counters, totals, _COUNTERS))
-    return texts.mapInArrow(prefixes, "node long, seats long, size long, room long, key long")
-
-
-def _shingle_keys(
-    batches: Iterator[pa.RecordBatch], sketch: OrderMinHash
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """A few texts at a time, with their occurrence-labelled shingles and the bounds of those."""
-    for batch in batches:
-        for first in range(0, len(batch), _TEXTS_AT_ONCE):
-            texts = batch.slice(first, _TEXTS_AT_ONCE)
-            words = texts["words"].flatten().to_numpy().view(np.uint32)
-            lengths = texts["words"].value_lengths().to_numpy()
-            shingles, bounds = sketch.shingles(words, bounds_of(lengths))
-            keys = label_occurrences(shingles, bounds).view(np.int64)
-            yield texts.select(["node", "seats"]), keys, bounds
-
-
 def _hopeful(prefixes: DataFrame, sketch: OrderMinHash) -> DataFrame:
     """The entries whose key another component has too, and that have room for its shortest text."""
     shared = _with_group_value(prefixes, "key", F.when(_is_unsettled(), F.min("size")), "shortest")
