@@ -66,11 +66,22 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Words are separated by the ASCII characters that are neither letters nor digits.
     """
-    nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
-    data, bounds = bytes_of(pc.binary_join_element_wise(pc.utf8_lower(texts), nothing, space))
-    edges = np.flatnonzero(np.diff(_IS_WORD_BYTE.take(data), prepend=False))
-    starts, ends = edges[::2], edges[1::2]
-    return hash_spans(data, starts, ends - starts), np.searchsorted(starts, bounds)
+    data, starts, lengths, bounds = _word_spans(texts)
+    return hash_spans(data, starts, lengths), bounds
+
+
+def term_hashes(
+    texts: pa.Array, stem_bytes: tuple[int, ...]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the texts' words and stems, each text's bounds, and its number of words.
+
+    A word has a stem for each of ``stem_bytes`` that it exceeds, which hashes like a word so spelt.
+    """
+    data, starts, lengths, bounds = _word_spans(texts)
+    cuts = np.array([0, *stem_bytes])
+    word, cut = np.nonzero(lengths[:, None] > cuts)
+    hashes = hash_spans(data, starts[word], np.where(cut, cuts[cut], lengths[word]))
+    return hashes, np.searchsorted(word, bounds), np.diff(bounds)
 
 
 def distinct_hashes(
@@ -79,3 +90,12 @@ def distinct_hashes(
     """Each sequence's distinct 32-bit hashes ascending, how often each occurs, and their bounds."""
     keys, counts = np.unique(owners(bounds) << 32 | hashes, return_counts=True)
     return keys.astype(np.uint32), counts, np.searchsorted(keys, np.arange(len(bounds)) << 32)
+
+
+def _word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-cased bytes, each word's start and length there, and each text's bounds."""
+    nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
+    data, bounds = bytes_of(pc.binary_join_element_wise(pc.utf8_lower(texts), nothing, space))
+    edges = np.flatnonzero(np.diff(_IS_WORD_BYTE.take(data), prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    return data, starts, ends - starts, np.searchsorted(starts, bounds)

@@ -1,4 +1,4 @@
-"""Grading how toxic documents are, by ordinal regression on their words."""
+"""Grading how toxic documents are, by ordinal regression on their terms: words and word stems."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from camtally.arguments import require_positive
-from camtally.llm.hashing import distinct_hashes, owners, word_hashes
+from camtally.llm.hashing import distinct_hashes, owners, term_hashes
 from camtally.llm.ordinal import SparseRows, fit_cumulative_logit
 from camtally.llm.texts import clean_text, lists_of, sliced, slices, texts_of
 from camtally.operators.dedup import keep_lowest
@@ -20,18 +20,20 @@ MAX_FEATURES = 8192
 # Keeping a toxic document is taken to cost three times as much as losing a clean one.
 THRESHOLD = 0.25
 
+# Inflected forms and compounds share their first bytes, so a form without examples gets a weight.
+_STEM_BYTES = (4, 6)
 # Added to a text's length, so that one word does not weigh too much in a very short text.
 _LENGTH_SMOOTHING = 100
-# A word marks toxicity if its toxic examples outnumber its clean ones, plus one, by this factor.
+# A term marks toxicity if its toxic examples outnumber its clean ones, plus one, by this factor.
 _MARKER_ODDS = 3
-# In standard deviations: how sure a word's trend must be, and how far it must shift the grade.
+# In standard deviations: how sure a term's trend must be, and how far it must shift the grade.
 _LEAST_TREND = 3
 _LEAST_SHIFT = 0.25
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled documents: how often each holds each word of an ascending ``vocabulary``."""
+    """Labelled documents: how often each holds each term of an ascending ``vocabulary``."""
 
     vocabulary: np.ndarray
     counts: SparseRows
@@ -41,7 +43,7 @@ class Examples:
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """A weight per word hash, and one threshold between every two neighbouring ``grades``."""
+    """A weight per term hash, and one threshold between every two neighbouring ``grades``."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -57,7 +59,7 @@ def sample_examples(
 ) -> Examples:
     """Gather training data from ``labels`` of ``doc_id`` and ``grade``, where grade 0 is clean.
 
-    A hash picks at most ``max_examples`` labelled documents. Spark counts all their words, and
+    A hash picks at most ``max_examples`` labelled documents. Spark counts all their terms, and
     keeps the ``max_features`` whose presence has the clearest trend with the grade. Only those
     counts are collected. Labels with a null or without a document are skipped. An id counts once,
     with its highest grade and its longest text.
@@ -68,17 +70,17 @@ def sample_examples(
     grades = labels.groupBy("doc_id").agg(F.max("grade").cast("long").alias("grade")).dropna()
     usable = grades.join(texts.select("doc_id").distinct(), "doc_id")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    schema = "doc_id long, grade long, n_words long, word array<int>, count array<int>"
-    counted = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(_word_counts, schema)
+    schema = "doc_id long, grade long, n_words long, term array<int>, count array<int>"
+    counted = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(_counted_examples, schema)
     with discarding_intermediates(docs.sparkSession):
-        longest = [-F.col("n_words"), F.hash("word", "count")]
+        longest = [-F.col("n_words"), F.hash("term", "count")]
         sample = materialize_narrow(keep_lowest(counted, "doc_id", longest), "examples")
         heads = sample.select("doc_id", "grade", "n_words").toArrow().sort_by("doc_id")
         ids, grades, n_words = (column.to_numpy() for column in heads)
-        entries = sample.select("doc_id", "grade", F.inline(F.arrays_zip("word", "count")))
-        words = materialize_narrow(_telling_words(entries, grades).limit(max_features), "words")
-        kept = entries.join(F.broadcast(words), "word").select("doc_id", "word", "count").toArrow()
-    vocabulary, column = np.unique(kept["word"].to_numpy().view(np.uint32), return_inverse=True)
+        entries = sample.select("doc_id", "grade", F.inline(F.arrays_zip("term", "count")))
+        terms = materialize_narrow(_telling_terms(entries, grades).limit(max_features), "terms")
+        kept = entries.join(F.broadcast(terms), "term").select("doc_id", "term", "count").toArrow()
+    vocabulary, column = np.unique(kept["term"].to_numpy().view(np.uint32), return_inverse=True)
     row = np.searchsorted(ids, kept["doc_id"].to_numpy())
     order = np.lexsort((column, row))
     counts = SparseRows(row[order], column[order], kept["count"].to_numpy()[order], len(vocabulary))
@@ -107,7 +109,7 @@ def fit_severity_model(examples: Examples, penalty: float = 0.01) -> SeverityMod
     """Fit the cumulative-link model. With one grade it predicts that one; with none, grade 0.
 
     Each feature is scaled by how far its examples' ranks lie from the mean, after Wang and Manning
-    (2012). So the penalty weighs most on the common words that say little.
+    (2012). So the penalty weighs most on the common terms that say little.
     """
     grades, ranks = np.unique(examples.grades, return_inverse=True)
     row, column, count, size = examples.counts
@@ -126,7 +128,7 @@ def grade_documents(
     """Each row's ``doc_id``, ``expected_severity``, median ``grade`` and ``toxic_probability``.
 
     That is the probability of a grade above 0, and the document ``is_toxic`` if it reaches
-    ``threshold``. Nothing is shuffled. Null and empty texts score as texts without a known word,
+    ``threshold``. Nothing is shuffled. Null and empty texts score as texts without a known term,
     and long ones are read whole. Repeated rows score alike, null ids pass through, further columns
     are ignored and no rows give no rows.
     """
@@ -162,7 +164,7 @@ def _toxic_probability(score: Column, model: SeverityModel) -> Column:
 
 
 def _feature(count: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """The root of a word's occurrences per hundred words."""
+    """The root of a term's occurrences per hundred words."""
     return np.sqrt(100.0 * count / (n_words + _LENGTH_SMOOTHING))
 
 
@@ -170,13 +172,12 @@ def _score(model: SeverityModel) -> Column:
     """The weighted sum of the features of ``text``."""
 
     def scores_of(texts: pa.Array) -> np.ndarray:
-        hashes, word_bounds = word_hashes(texts)
-        words, counts, bounds = distinct_hashes(hashes, word_bounds)
-        place = np.searchsorted(model.vocabulary, words)
-        known = np.append(model.vocabulary, -1)[place] == words
+        terms, counts, bounds, n_words = _term_counts(texts)
+        place = np.searchsorted(model.vocabulary, terms)
+        known = np.append(model.vocabulary, -1)[place] == terms
         row = owners(bounds)[known]
-        terms = model.weights[place[known]] * _feature(counts[known], np.diff(word_bounds)[row])
-        return np.bincount(row, terms, len(texts))
+        weighted = model.weights[place[known]] * _feature(counts[known], n_words[row])
+        return np.bincount(row, weighted, len(texts))
 
     @F.arrow_udf("double")
     def severity_score(texts: pa.Array) -> pa.Array:
@@ -185,24 +186,33 @@ def _score(model: SeverityModel) -> Column:
     return severity_score(clean_text("text"))
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct terms, how often each occurs, their bounds, and its number of words."""
+    hashes, bounds, n_words = term_hashes(texts, _STEM_BYTES)
+    return *distinct_hashes(hashes, bounds), n_words
+
+
+def _counted_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
-        hashes, word_bounds = word_hashes(batch["text"])
-        words, counts, bounds = distinct_hashes(hashes, word_bounds)
+        terms, counts, bounds, n_words = _term_counts(batch["text"])
         yield (
             batch.select(["doc_id", "grade"])
-            .append_column("n_words", pa.array(np.diff(word_bounds)))
-            .append_column("word", lists_of(words.view(np.int32), bounds))
+            .append_column("n_words", pa.array(n_words))
+            .append_column("term", lists_of(terms.view(np.int32), bounds))
             .append_column("count", lists_of(counts.astype(np.int32), bounds))
         )
 
 
-def _telling_words(entries: DataFrame, grades: np.ndarray) -> DataFrame:
-    """The words of several examples, by the Cochran-Armitage test for trend, clearest first."""
+def _telling_terms(entries: DataFrame, grades: np.ndarray) -> DataFrame:
+    """The terms of several examples, by the Cochran-Armitage test for trend, clearest first.
+
+    Terms with equal counts in every example, like a word and a stem of it alone, take one place.
+    """
     mean, deviation = (float(grades.mean()), float(grades.std())) if len(grades) else (0.0, 0.0)
     holders = F.count("*")
     shift = F.abs(F.avg("grade") - mean)
     trend = shift * F.sqrt(holders / (1 - holders / (len(grades) + 1)))
     tells = (holders > 1) & (trend > _LEAST_TREND * deviation) & (shift > _LEAST_SHIFT * deviation)
-    tested = entries.groupBy("word").agg(F.when(tells, trend).alias("trend")).dropna()
-    return tested.orderBy(F.desc("trend"), "word").select("word")
+    pattern = F.bit_xor(F.xxhash64("doc_id", "count")).alias("pattern")
+    tested = entries.groupBy("term").agg(F.when(tells, trend).alias("trend"), pattern).dropna()
+    return keep_lowest(tested, "pattern", "term").orderBy(F.desc("trend"), "term").select("term")

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from camtally.llm.hashing import distinct_hashes, word_hashes
+from camtally.llm.hashing import distinct_hashes, term_hashes, word_hashes
 from camtally.llm.texts import slices
 
 
@@ -23,6 +23,13 @@ def test_words_hash_alike_exactly_if_they_are_equal_but_for_case(texts):
     assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
 
 
+def test_a_stem_hashes_like_the_word_that_it_spells():
+    hashes, bounds, n_words = term_hashes(pa.array(["Walkers walk on", "", "walker"]), (4, 6))
+    spelt = ["walkers walk walker walk on", "", "walker walk"]
+    assert [part.tolist() for part in np.split(hashes, bounds[1:-1])] == hashes_of(spelt)
+    assert n_words.tolist() == [3, 0, 1]
+
+
 def test_every_byte_of_a_long_word_counts():
     words = ["x" * place + "y" + "x" * (99 - place) for place in range(100)]
     assert len(set(*hashes_of([" ".join(words)]))) == 100

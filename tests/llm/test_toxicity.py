@@ -52,6 +52,18 @@ def test_held_out_documents_get_their_grade(spark, examples):
     assert np.mean([abs(row.expected_severity - row.doc_id % 4) for row in rows]) < 0.1
 
 
+def test_a_form_that_no_example_has_is_known_by_its_stem(spark):
+    def text_of(doc_id):
+        forms = (f"grobnik{ending}{doc_id}" for ending in ("ish", "ery", "ed") if doc_id % 2)
+        return doc_id, " ".join([prose(doc_id), *forms])
+
+    labels = table(spark, LABELS, [(n, n % 2) for n in range(100)])
+    examples = toxicity.sample_examples(documents(spark, map(text_of, range(100))), labels)
+    held_out = documents(spark, map(text_of, range(100, 160)))
+    graded = toxicity.grade_documents(held_out, toxicity.fit_severity_model(examples))
+    assert_rows(graded.select("doc_id", "is_toxic"), [(n, n % 2 == 1) for n in range(100, 160)])
+
+
 def test_binary_labels_are_refined_in_the_order_of_intensity(examples):
     refined = toxicity.graded_by_intensity(examples, 3).grades
     assert ((refined > 0) == (examples.grades > 0)).all()
