@@ -95,15 +95,7 @@ def _classify(
     nodes = materialize(numbered, "nodes")
     members = neighbourhoods(nodes.select("node", "seats", F.explode("keys").alias("key")))
 
-    wanted = nodes.join(members.select("node").distinct(), "node")
-    candidates = (
-        texts.select(identity.alias("identity"), "text")
-        .join(wanted.select(identity.alias("identity"), "node", "seats", "keys"), "identity")
-        .dropDuplicates(["identity"])
-        .select("node", "seats", "keys", "text")
-        .mapInArrow(_words, "node long, seats long, keys array<long>, words array<int>")
-    )
-    candidates = materialize(candidates, "words")
+    candidates = _with_words(nodes.join(members.select("node").distinct(), "node"), texts)
     components = broadcast_if_small(linked_components(members, candidates, sketch, cell_seats))
 
     linked = materialize_narrow(nodes.drop("keys").join(components, "node"), "linked")
@@ -117,6 +109,20 @@ def _classify(
     return rows.select("doc_id", "digest"), classes
 
 
+def _with_words(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch the ``words`` of some nodes, each from its row with the lowest id.
+
+    Those rows are picked by an eight-byte tag. While the tags fit a broadcast, no other text
+    leaves its task; beyond that, a row that is repeated very often is spread over many tasks.
+    """
+    nodes = materialize_narrow(nodes, "wanted")
+    tag = F.xxhash64("doc_id", "digest").alias("tag")
+    picked = lookup_join(texts.select(tag, "digest", "text"), nodes.select(tag), "tag", "left_semi")
+    words = picked.drop("tag").mapInArrow(_words, "digest binary, words array<int>")
+    fetched = words.dropDuplicates(["digest"]).join(nodes.hint("merge"), "digest")
+    return materialize(fetched.select("node", "seats", "keys", "words"), "words")
+
+
 def _sketches(batches: Iterator[pa.RecordBatch], sketch: OrderMinHash) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         words, bounds = word_hashes(batch["text"])

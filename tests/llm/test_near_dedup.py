@@ -104,6 +104,12 @@ def test_odd_rows_have_defined_classes(spark):
     assert_rows(near_duplicate_classes(documents(spark, rows)), expected)
 
 
+def test_a_much_repeated_row_finds_its_near_copy_without_a_broadcast(spark, no_broadcast):
+    rows = [*[(None, prose("hot"))] * 300, (1, edited(prose("hot"), 1, 1)), (2, prose("other"))]
+    expected = [*[(None, 1, 301)] * 300, (1, 1, 301), (2, 2, 1)]
+    assert_rows(near_duplicate_classes(documents(spark, rows)), expected)
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     kept = drop_near_duplicates(documents(spark, [*ODD_ROWS, (7, edited(prose("repeated"), 1, 1))]))
     assert_rows(kept, [(*row, *["kept"] * len(CLASHING)) for row in set(ODD_ROWS) - {(2, "")}])
