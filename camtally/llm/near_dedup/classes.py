@@ -55,18 +55,26 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one whole row, with the lowest id, of each of the ``near_duplicate_classes``.
 
-    All columns stay, whatever their names. Ties are settled by the rows' contents.
+    All columns stay, whatever their names. Ties are settled by the rows' contents. The texts are
+    shuffled once at most, and only if a row is repeated or the rows to drop exceed a broadcast.
     """
 
     def build() -> DataFrame:
-        _, classes = _classify(docs, sketch, cell_seats)
-        return in_few_files(classes.where("digest = keeper.digest").select("keeper"))
+        digests, classes = _classify(docs, sketch, cell_seats)
+        keepers = classes.where("digest = keeper.digest").select(
+            F.col("keeper").alias("identity"), F.lit(True).alias("stays")
+        )
+        counted = digests.groupBy(_identity(F.col("doc_id"), F.col("digest"))).count()
+        judged = counted.join(keepers, "identity", "left").fillna({"stays": False})
+        return in_few_files(judged.where("NOT stays OR count > 1"))
 
-    keepers = materialize_only(docs.sparkSession, build, "keepers")
+    surplus = materialize_only(docs.sparkSession, build, "surplus")
     identity = _identity(F.col("doc_id").cast("long"), _digest(clean_text("text")))
-    rows = docs.select(F.struct("*").alias("row"), identity.alias("keeper"))
-    single = keep_lowest(rows, "keeper", F.to_json(F.col("row").dropFields("text")))
-    return single.join(keepers, "keeper", "left_semi").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), identity)
+    if not surplus.where("count > 1").isEmpty():
+        rows = keep_lowest(rows, "identity", F.to_json(F.col("row").dropFields("text")))
+    losers = broadcast_if_small(surplus.where("NOT stays").select("identity"))
+    return rows.join(losers, "identity", "left_anti").select("row.*")
 
 
 def _digest(text: Column) -> Column:
@@ -75,7 +83,7 @@ def _digest(text: Column) -> Column:
 
 def _identity(doc_id: Column, digest: Column) -> Column:
     """What tells rows apart. As a struct it matches itself also if the id is null."""
-    return F.struct(doc_id.alias("doc_id"), digest.alias("digest"))
+    return F.struct(doc_id.alias("doc_id"), digest.alias("digest")).alias("identity")
 
 
 def _classify(
@@ -99,7 +107,7 @@ def _classify(
     components = broadcast_if_small(linked_components(members, candidates, sketch, cell_seats))
 
     linked = materialize_narrow(nodes.drop("keys").join(components, "node"), "linked")
-    first = F.min(F.struct(F.isnull("doc_id"), identity.alias("identity")))["identity"]
+    first = F.min(F.struct(F.isnull("doc_id"), identity))["identity"]
     groups = linked.groupBy("component").agg(
         first.alias("keeper"), F.sum("copies").alias("class_size")
     )

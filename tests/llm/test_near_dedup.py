@@ -12,7 +12,7 @@ from camtally.llm.hashing import word_hashes
 from camtally.llm.near_dedup.alignment import aligns, matches_in_band
 from camtally.llm.near_dedup.classes import drop_near_duplicates, near_duplicate_classes
 from camtally.llm.near_dedup.sketch import OrderMinHash
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, edited, prose
 
 SEQUENCES = st.lists(st.integers(0, 4), max_size=30).map(np.array)
@@ -115,6 +115,19 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert_rows(kept, [(*row, *["kept"] * len(CLASHING)) for row in set(ODD_ROWS) - {(2, "")}])
 
 
+def test_few_copies_are_dropped_where_the_texts_lie(spark):
+    rows = [(None, prose("a")), (1, prose("b")), (2, edited(prose("b"), 1, 1)), (None, prose("b"))]
+    kept = drop_near_duplicates(documents(spark, rows)).select("doc_id", "text")
+    assert "hashpartitioning" not in plan_of(kept)
+    assert_rows(kept, rows[:2])
+
+
+def test_the_same_rows_stay_without_a_broadcast(spark, no_broadcast):
+    copies = [(7, edited(prose("repeated"), 1, 1))] * 2
+    kept = drop_near_duplicates(documents(spark, [*ODD_ROWS, *copies]))
+    assert_rows(kept.select("doc_id", "text"), set(ODD_ROWS) - {(2, "")})
+
+
 @pytest.mark.parametrize("setting", [{"threshold": 0}, {"picks": 0}, {"shingle_words": 1.5}])
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError):
