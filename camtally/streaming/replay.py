@@ -9,9 +9,10 @@ that the file system must do in one step.
 import math
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,11 +27,12 @@ REPLAY_PERIODS = 3
 BATCH_ROWS_PER_CORE = 2_000_000
 
 _MIN_FILE_ROWS = 10_000
+_NO_SNAPSHOTS = {"spark.sql.streaming.stateStore.minDeltasForSnapshot": str(10**8)}
 
 
 def drain(job: StreamJob, stream: DataFrame) -> DataFrame:
     """Run a job over all that a stream holds now, in whatever order, and return its table."""
-    with scratch_folder(stream.sparkSession, "progress") as progress:
+    with _scratch_progress(stream.sparkSession) as progress:
         job.start(stream, progress, availableNow=True).awaitTermination()
     return job.read()
 
@@ -46,8 +48,7 @@ def replay(
     spark = stream.sparkSession
     # Every partition commits its state in every batch, so idle ones are spared.
     partitions = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    with scratch_folder(spark, "replay") as scratch:
-        progress = progress_path or scratch
+    with nullcontext(progress_path) if progress_path else _scratch_progress(spark) as progress:
         with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             follow_in_order(job, stream, progress, None, periods, on_release, availableNow=True)
     return job.read()
@@ -92,6 +93,17 @@ def released_at() -> Column:
     return folder.cast("long")
 
 
+@contextmanager
+def _scratch_progress(spark: SparkSession) -> Iterator[str]:
+    """A progress folder for one run, in which a lost executor's state is rebuilt from changes.
+
+    Spark uploads snapshots of the state in the background, also after a stream has ended, so one
+    could bring the folder back once it is removed.
+    """
+    with scratch_folder(spark, "progress") as progress, overridden(spark, _NO_SNAPSHOTS):
+        yield progress
+
+
 class _Intake:
     """Sorts each backlog once. After a stop, the periods that are left are released."""
 
